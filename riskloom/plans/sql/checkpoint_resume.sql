@@ -1,0 +1,2 @@
+SELECT topic_partition, topic_offset, score AS prediction_proba, 'first' AS run_id
+FROM routed_messages WHERE route = 'alert'
