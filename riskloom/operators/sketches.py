@@ -90,7 +90,8 @@ def heavy_receivers(rows: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(nameDest, {counters}) AS sketch"), F.count("*").alias("count"))
     )
-    merged = partial.agg(
+    # Spark cannot combine zero sketches. With a constant group, empty input gives no row instead.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("count").alias("total_rows")
     )
     busiest = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
