@@ -1,5 +1,6 @@
 """The conventions for missing values: NaN counts as null, and empty sums and ratios are 0."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_double(value: float) -> str:
+    """The SQL literal for exactly this double."""
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """Spark orders NaN above every number and groups it apart from null; null has neither surprise."""
     return F.nanvl(value, F.lit(None).cast("double"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.measures import is_fraud, logistic_loss
-from riskloom.functions.values import all_finite, count_total, signed_log
+from riskloom.functions.values import all_finite, count_total, signed_log, sql_double
 from riskloom.functions.verdicts import sigmoid
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.columns import compute_once
@@ -52,7 +52,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], start: Sequence[float
     ]
 
     def measure(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        z = " + ".join(f"{value!r}D * {term}" for value, term in zip(point.tolist(), terms, strict=True))
+        z = " + ".join(f"{sql_double(value)} * {term}" for value, term in zip(point.tolist(), terms, strict=True))
         total_weight, *totals = compute_once(rows.withColumn("_z", F.expr(z)), per_row).selectExpr(*sums).first()
         loss, gradient, triangle = np.split(np.array(totals) / total_weight, [1, 1 + len(terms)])
         hessian = np.zeros_like(penalty)

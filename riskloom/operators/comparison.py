@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import measures
@@ -27,9 +27,13 @@ def quality_by_version(rows: DataFrame, models: Mapping[int, FraudModel]) -> Dat
 
 def leaderboard(rows: DataFrame, models: Mapping[int, FraudModel]) -> DataFrame:
     """The versions ranked by F2. Of two equally good ones the newer comes first."""
-    place = F.row_number().over(Window.orderBy(F.desc("f2"), F.desc("version")))
-    return quality_by_version(rows, models).select(
-        "version", place.alias("place"), *CONFUSION_COUNTS, "recall", "f2", "average_precision", "roc_auc"
+    standings = F.sort_array(F.collect_list(F.struct("f2", "version", F.struct("*").alias("entry"))), asc=False)
+    return (
+        quality_by_version(rows, models)
+        .agg(standings.alias("one_per_version"))
+        .select(F.posexplode("one_per_version.entry"))
+        .select("col.*", (F.col("pos") + 1).alias("place"))
+        .select("version", "place", *CONFUSION_COUNTS, "recall", "f2", "average_precision", "roc_auc")
     )
 
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import count_total
+from riskloom.functions.values import count_total, sql_double
 from riskloom.functions.verdicts import is_alert
 from riskloom.operators.features import feature_values, with_model_inputs
 from riskloom.operators.ordering import exact_quantiles, running_totals
@@ -25,7 +25,7 @@ def _decile_bins(history: DataFrame) -> dict[str, Column]:
     for row in exact_quantiles(feature_values(history), ["feature"], _DECILES).collect():
         edges[row.feature].append(row.value)
     passed = {
-        name: " + ".join(["0", *(f"int({name} > double('{edge!r}'))" for edge in sorted(edges[name]))])
+        name: " + ".join(["0", *(f"int({name} > {sql_double(edge)})" for edge in sorted(edges[name]))])
         for name in FEATURES
     }
     return {name: F.expr(f"if({name} IS NULL, {_MISSING_BIN}, {passed[name]})") for name in FEATURES}

@@ -6,7 +6,7 @@ counted per distinct score, and only those counts are ever ordered.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import measures
@@ -14,7 +14,7 @@ from riskloom.functions.measures import CONFUSION_COUNTS, confusion_counts, f_be
 from riskloom.functions.values import count_total, money_total, nan_to_null, ratio
 from riskloom.functions.verdicts import is_alert, is_risky_type
 from riskloom.operators.cleaning import labelled
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.ordering import running_totals, trailing_days
 from riskloom.session import small_table
 
 BUDGETS_PER_MILLE = (1, 2, 5, 10, 20, 50, 100, 200, 500, 1000)
@@ -96,10 +96,16 @@ def classifier_summary(scored: DataFrame) -> DataFrame:
 
 def daily_quality(scored: DataFrame) -> DataFrame:
     """Quality per `batch_date`, and as `f2_7d` the F2 of the counts pooled over the trailing week."""
-    week = Window.orderBy(F.unix_date("batch_date")).rangeBetween(-6, 0)
-    pooled = [F.sum(count).over(week) for count in ("tp", "fp", "fn")]
-    return model_quality(scored, ["batch_date"]).select(
-        "batch_date", "unlabelled", *CONFUSION_COUNTS, *rates(), "average_precision", f_beta(*pooled).alias("f2_7d")
+    own = F.struct("unlabelled", *CONFUSION_COUNTS, *rates(), "average_precision")
+    return (
+        trailing_days(model_quality(scored, ["batch_date"]), F.lit(7))
+        .groupBy("batch_date")
+        .agg(
+            F.first(F.when(F.col("is_own_day"), own), ignorenulls=True).alias("own"),
+            f_beta(F.sum("tp"), F.sum("fp"), F.sum("fn")).alias("f2_7d"),
+        )
+        .where(F.isnotnull("own"))
+        .select("batch_date", "own.*", "f2_7d")
     )
 
 

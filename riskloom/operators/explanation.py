@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.measures import logistic_loss
+from riskloom.functions.values import sql_double
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.features import feature_values, with_model_inputs
@@ -64,9 +65,8 @@ def _snap_to_thresholds(feature: str, thresholds: Sequence[float]) -> Column:
 
     def search(floors: Sequence[float]) -> str:
         middle = len(floors) // 2
-        if not middle:
-            return f"double('{floors[0]!r}')"
-        return f"if({feature} < double('{floors[middle]!r}'), {search(floors[:middle])}, {search(floors[middle:])})"
+        cut = sql_double(floors[middle])
+        return f"if({feature} < {cut}, {search(floors[:middle])}, {search(floors[middle:])})" if middle else cut
 
     return F.when(F.col(feature).isNotNull(), F.expr(search([-math.inf, *thresholds])))
 

@@ -159,17 +159,20 @@ def spread_risk(scored: DataFrame, steps: int = 10, kept: float = 0.15) -> DataF
         .agg(F.max(predicted_class()).alias("alerted"))
     )
     links = materialize(links, "payment-links")
-    facts = [F.max("alerted").alias("alerted"), F.sum("payees").alias("payees")]
     ends = links.selectExpr("stack(2, account, 0, 1, receiver, alerted, 0) AS (account, alerted, payees)")
-    accounts = materialize(ends.groupBy("account").agg(*facts), "accounts")
+    accounts = ends.groupBy("account").agg(F.max("alerted").alias("alerted"), F.sum("payees").alias("payees"))
+    accounts = materialize(accounts, "accounts")
     hot = find_hot_keys(links, ["account"])
+    shares = salted_join(links.drop("alerted"), accounts, ["account"], hot_keys=hot)
+    shares = materialize(shares.select("account", "receiver", ((1 - kept) / F.col("payees")).alias("share")), "shares")
 
-    risks = accounts.withColumn("risk", F.col("alerted").cast("double"))
+    # Only accounts that have some risk take part in a step.
+    alerted = accounts.where("alerted = 1").select("account")
+    risks = alerted.withColumn("risk", F.lit(1.0))
     for step in range(steps):
         if step and step % _SPREAD_STEPS_PER_SAVE == 0:
             risks = materialize(risks, "risks")
-        shares = risks.where("risk > 0 AND payees > 0").selectExpr("account", "risk / payees AS inflow")
-        flows = salted_join(links, shares, ["account"], hot_keys=hot).selectExpr("receiver AS account", "inflow")
-        risk = kept * F.max("alerted") + (1 - kept) * F.coalesce(F.sum("inflow"), F.lit(0.0))
-        risks = accounts.unionByName(flows, allowMissingColumns=True).groupBy("account").agg(*facts, risk.alias("risk"))
-    return risks.select("account", "alerted", "risk")
+        passed_on = salted_join(shares, risks, ["account"], hot_keys=hot).selectExpr("receiver", "risk * share")
+        parts = alerted.withColumn("risk", F.lit(kept)).union(passed_on)
+        risks = parts.groupBy("account").agg(F.sum("risk").alias("risk"))
+    return accounts.join(risks, "account", "left").select("account", "alerted", F.zeroifnull("risk").alias("risk"))

@@ -5,17 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.json import only_if_string, parse_loosely, parse_typed, parsed_cleanly
 from riskloom.functions.values import ColumnOrName, as_column, nan_to_null
 from riskloom.functions.verdicts import is_alert
 from riskloom.models.trees import FraudModel
 from riskloom.operators.columns import compute_once
 from riskloom.operators.scoring import score
-from riskloom.schema import ALL_FIELDS, CORE_FIELDS, FIELD_TYPES, MONEY_FIELDS, ddl
-
-_UNREADABLE = "_unreadable"
-
-# What `schema_of_variant` calls the JSON literals that an optional field of each type accepts.
-_VARIANT_KINDS = {"string": "STRING", "int": "BIGINT"}
+from riskloom.schema import ACCOUNT_FIELDS, ALL_FIELDS, CORE_FIELDS, MONEY_FIELDS, ddl
 
 
 def encode_payload(fields: Sequence[str] = ALL_FIELDS) -> Column:
@@ -31,11 +27,9 @@ def payload_text(payload: ColumnOrName = "payload") -> Column:
 
 def _field_value(name: str) -> Column:
     value = F.col("_parsed")[name]
-    if name in CORE_FIELDS:
-        return nan_to_null(value) if name in MONEY_FIELDS else value
-    declared = FIELD_TYPES[name]
-    well_typed = F.schema_of_variant(value) == _VARIANT_KINDS[declared]
-    return F.when(well_typed, F.try_variant_get(value, "$", declared))
+    if name in ACCOUNT_FIELDS:
+        return only_if_string(value, payload_text(), name)
+    return nan_to_null(value) if name in MONEY_FIELDS else value
 
 
 def parse_messages(messages: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
@@ -46,19 +40,18 @@ def parse_messages(messages: DataFrame, optional: Sequence[str] = ()) -> DataFra
     are null unless it is "ok". Absent keys are no fault, and neither is an optional field of the
     wrong type: both are just null.
     """
-    schema = ", ".join([ddl(CORE_FIELDS), *(f"{name} variant" for name in optional), f"{_UNREADABLE} string"])
-    parsed = F.from_json(payload_text(), schema, {"columnNameOfCorruptRecord": _UNREADABLE})
-    is_ok = F.col("_parsed").isNotNull() & F.col("_parsed")[_UNREADABLE].isNull()
-    # Only payloads that failed reach the second, untyped parse.
+    status = F.when(parsed_cleanly(F.col("_parsed")), "ok")
+    if optional:
+        status = status.when(parsed_cleanly(parse_typed(payload_text(), ddl(CORE_FIELDS))), "ok")
     status = (
-        F.when(is_ok, "ok")
-        .when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty")
-        .when(F.from_json(payload_text(), "map<string, string>").isNotNull(), "mistyped")
+        status.when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty")
+        .when(parse_loosely(payload_text()).isNotNull(), "mistyped")
         .otherwise("malformed")
     )
-    fields = {name: F.when(is_ok, _field_value(name)) for name in (*CORE_FIELDS, *optional)}
-    typed = compute_once(compute_once(messages, {"_parsed": parsed}), {"status": status}).withColumns(fields)
-    return typed.drop("_parsed")
+    names = (*CORE_FIELDS, *optional)
+    parsed = compute_once(messages, {"_parsed": parse_typed(payload_text(), ddl(names))})
+    fields = {name: F.when(is_readable(), _field_value(name)) for name in names}
+    return compute_once(parsed, {"status": status}).withColumns(fields).drop("_parsed")
 
 
 def is_readable() -> Column:

@@ -25,8 +25,10 @@ def running_totals(
     The ranges are written out first, because Spark would choose other ones on a recomputation.
     """
     ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    range_count = max(len(ranged.inputFiles()), 1)
     # Unlike bare columns, structs with null members are equal in a join.
-    ranged = materialize(ranged, "ranges").withColumn("_group", F.struct(F.lit(0), *by))
+    ranged = ranged.withColumn("_group", F.struct(F.lit(0), *by))
 
     group = Window.partitionBy("_group")
     offsets = (
@@ -45,9 +47,23 @@ def running_totals(
         )
     )
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.zeroifnull(f"_before_{name}") + F.sum(totals[name]).over(so_far) for name in totals}
-    helpers = ["_group", "_range", *(f"_before_{name}" for name in totals)]
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(sums).drop(*helpers)
+    return (
+        ranged.repartitionById(range_count, "_range")
+        .withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+        .join(offsets, ["_group", "_range"])
+        .withColumns({name: F.zeroifnull(f"_before_{name}") + F.col(name) for name in totals})
+        .drop("_group", "_range", *(f"_before_{name}" for name in totals))
+    )
+
+
+def trailing_days(daily: DataFrame, span: Column) -> DataFrame:
+    """Repeat each day's row under every `batch_date` whose trailing `span` of dates includes that day.
+
+    `is_own_day` marks the original. Grouping by `batch_date` then gives a moving total.
+    """
+    ages = daily.withColumn("_age", F.explode(F.sequence(F.lit(0), span - 1)))
+    moved = {"batch_date": F.date_add("batch_date", "_age"), "is_own_day": F.col("_age") == 0}
+    return ages.withColumns(moved).drop("_age")
 
 
 def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:

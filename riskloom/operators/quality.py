@@ -25,19 +25,17 @@ from riskloom.workspace import materialize
 
 def file_calendar(incoming: DataFrame) -> DataFrame:
     """Every date from the first day to the last, with the number of files and rows that came for it."""
-    arrived = (
-        dated(incoming.groupBy("file_name").count())
+    deliveries = materialize(dated(incoming.groupBy("file_name").count()), "deliveries")
+    calendar = deliveries.agg(F.sequence(F.min("batch_date"), F.max("batch_date")).alias("days"))
+    return (
+        calendar.select(F.explode("days").alias("batch_date"))
+        .unionByName(deliveries, allowMissingColumns=True)
         .groupBy("batch_date")
-        .agg(F.count("*").alias("file_count"), F.sum("count").alias("row_count"))
-    )
-    # One row per day is left here, so a single window is enough.
-    next_arrival = F.lead("batch_date").over(Window.orderBy("batch_date"))
-    spans = arrived.withColumn("until", F.coalesce(F.date_sub(next_arrival, 1), "batch_date"))
-    present = F.col("offset") == 0
-    return spans.select("*", F.posexplode(F.sequence("batch_date", "until")).alias("offset", "day")).select(
-        F.col("day").alias("batch_date"),
-        present.alias("present"),
-        *[F.when(present, F.col(name)).otherwise(0).alias(name) for name in ("file_count", "row_count")],
+        .agg(
+            (F.count("file_name") > 0).alias("present"),
+            F.count("file_name").alias("file_count"),
+            count_total("count").alias("row_count"),
+        )
     )
 
 

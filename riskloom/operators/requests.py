@@ -8,37 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import verdicts
+from riskloom.functions.json import only_if_string, parse_loosely, parse_typed, parsed_cleanly
 from riskloom.functions.values import nan_to_null
 from riskloom.models.trees import FraudModel
 from riskloom.operators.columns import compute_once
 from riskloom.operators.messages import route_messages
 from riskloom.operators.scoring import score
-from riskloom.schema import CORE_FIELDS, MONEY_FIELDS
+from riskloom.schema import CORE_FIELDS, MONEY_FIELDS, ddl
 
 VERDICT_COLUMNS = ("status", "decision", "probability", "prediction", "note")
 
-_MALFORMED = "_malformed"
 _DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 
-def _sent(name: str) -> Column:
-    """The JSON value sent for a field, of whatever kind. Null only if the key is absent."""
-    return F.col("_body")[name]
+def _value(name: str) -> Column:
+    """The field if it is of an acceptable kind, else null. Numbers may come as strings that spell one."""
+    typed, text = F.col("_typed")[name], F.col("_loose")[name]
+    if name == "type":
+        return only_if_string(typed, F.col("body"), name)
+    number = F.coalesce(typed, F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double")))
+    return F.when(number == F.rint(number), number.try_cast("int")) if name == "step" else number
 
 
-def _number(name: str) -> Column:
-    """The field as a double if it is a JSON number or a string that spells one, else null."""
-    kind = F.schema_of_variant(_sent(name))
-    text = F.try_variant_get(_sent(name), "$", "string")
-    acceptable = ~kind.isin("STRING", "BOOLEAN") | text.rlike(_DECIMAL_TEXT)
-    return F.when(acceptable, F.try_variant_get(_sent(name), "$", "double"))
+def _fault(name: str) -> Column:
+    is_absent = ~F.map_contains_key("_loose", name)
+    fault = F.when(is_absent, f"{name}:absent").when(F.isnull(name), f"{name}:wrong_type")
+    return fault.when(~_is_positive(), "amount:not_positive") if name == "amount" else fault
 
 
-def _fault(name: str) -> Column:
-    fault = F.when(_sent(name).isNull(), f"{name}:absent").when(F.col(name).isNull(), f"{name}:wrong_type")
-    if name == "amount":
-        return fault.when(F.isnan(name) | (F.col(name) <= 0), "amount:not_positive")
-    return fault
+def _is_positive() -> Column:
+    return (F.col("amount") > 0) & ~F.isnan("amount")
+
+
+def _all_present(prefix: str = "") -> Column:
+    return F.expr(" AND ".join(f"{prefix}{name} IS NOT NULL" for name in CORE_FIELDS))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -47,20 +50,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     A body that is no JSON object has the single error "body:malformed". Otherwise each field has at
     most one: "absent", "wrong_type" (null included) or, for the amount, "not_positive".
     """
-    schema = ", ".join([*(f"{name} variant" for name in CORE_FIELDS), f"{_MALFORMED} string"])
-    body = F.from_json("body", schema, {"columnNameOfCorruptRecord": _MALFORMED})
-    type_text = F.when(F.schema_of_variant(_sent("type")) == "STRING", _sent("type").cast("string"))
-    values = {"step": _number("step"), "type": type_text} | {name: _number(name) for name in MONEY_FIELDS}
-    whole_step = F.when(F.col("step") == F.rint("step"), F.col("step").try_cast("int"))
-    typed = compute_once(compute_once(requests, {"_body": body}), values).withColumn("step", whole_step)
-
-    is_object = F.col("_body").isNotNull() & _sent(_MALFORMED).isNull()
-    faults = F.concat_ws(",", *[_fault(name) for name in CORE_FIELDS])
-    checked = compute_once(typed, {"_faults": F.when(is_object, faults).otherwise("body:malformed")})
-    is_valid = F.col("_faults") == ""
-    errors = F.when(is_valid, F.array().cast("array<string>")).otherwise(F.split("_faults", ","))
+    body = F.col("body")
+    parsed = compute_once(requests, {"_typed": parse_typed(body, f"step double, {ddl(CORE_FIELDS[1:])}")})
+    is_plain = parsed_cleanly(F.col("_typed")) & _all_present("_typed.")
+    parsed = compute_once(parsed, {"_loose": F.when(~is_plain, parse_loosely(body))})
+    is_object = is_plain | F.isnotnull("_loose")
+    typed = compute_once(parsed, {name: _value(name) for name in CORE_FIELDS} | {"_is_object": is_object})
+
+    is_valid = F.col("_is_object") & _all_present() & _is_positive()
+    errors = (
+        F.when(is_valid, F.array())
+        .when(F.col("_is_object"), F.array_compact(F.array(*map(_fault, CORE_FIELDS))))
+        .otherwise(F.array(F.lit("body:malformed")))
+    )
     money = {name: nan_to_null(name) for name in MONEY_FIELDS}
-    return checked.withColumns(money | {"is_valid": is_valid, "errors": errors}).drop("_body", "_faults")
+    return typed.withColumns(money | {"is_valid": is_valid, "errors": errors}).drop("_typed", "_loose", "_is_object")
 
 
 def decide(transactions: DataFrame, model: FraudModel) -> DataFrame:

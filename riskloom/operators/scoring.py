@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import sql_double
 from riskloom.functions.verdicts import sigmoid
 from riskloom.models.trees import FraudModel, Split, Tree
 from riskloom.operators.columns import compute_once
@@ -18,14 +19,10 @@ from riskloom.operators.columns import compute_once
 _TREES_PER_STAGE = 50
 
 
-def _double(value: float) -> str:
-    return f"double('{value!r}')"
-
-
 def _tree_sql(tree: Tree, prefix: str) -> str:
     if not isinstance(tree, Split):
-        return _double(tree)
-    value, threshold = prefix + tree.feature, _double(tree.threshold)
+        return sql_double(tree)
+    value, threshold = prefix + tree.feature, sql_double(tree.threshold)
     left, right = _tree_sql(tree.left, prefix), _tree_sql(tree.right, prefix)
     # A comparison with null takes the else branch, so that is where the missing side goes.
     if tree.missing_left:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.verdicts import is_alert
 from riskloom.operators.features import with_model_inputs
+from riskloom.operators.ordering import trailing_days
 from riskloom.schema import ERROR_FEATURES, RAW_FEATURES
 from riskloom.session import small_table
 
@@ -64,11 +65,10 @@ def active_accounts(scored: DataFrame, spans: Sequence[int] = (1, 7)) -> DataFra
         F.count("*").alias("row_count"), *[_account_sketch(accounts[name]).alias(name) for name in accounts]
     )
     return (
-        days.withColumn("span_days", F.explode(F.lit(list(spans))))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1)))
-        .groupBy(F.date_add("batch_date", "age").alias("batch_date"), "span_days")
+        trailing_days(days.withColumn("span_days", F.explode(F.lit(list(spans)))), F.col("span_days"))
+        .groupBy("batch_date", "span_days")
         .agg(
-            F.some(F.col("age") == 0).alias("day_has_rows"),
+            F.some("is_own_day").alias("day_has_rows"),
             F.sum("row_count").alias("row_count"),
             *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in accounts],
         )

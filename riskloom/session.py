@@ -26,6 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def column_names(schema: str) -> list[str]:
+    """The columns that a schema in DDL notation declares."""
+    return StructType.fromDDL(schema).names
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of Python rows into a table whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema)

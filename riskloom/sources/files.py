@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import small_table
+from riskloom.session import column_names, small_table
 
 # Keeps a micro-batch within what a cluster can cache while it catches up on a backlog.
 MICRO_BATCH_BYTES = 32 * 2**30
@@ -40,10 +40,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table in the declared schema and column order; empty if it was never written."""
-    empty = small_table(spark, [], schema)
     if not exists(spark, path):
-        return empty
-    return spark.read.schema(schema).parquet(path).select(*empty.columns)
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(column_names(schema))
 
 
 def stream_parquet(

@@ -7,10 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.schema import ALL_FIELDS, INCOMING_SCHEMA, UNLABELLED_FIELDS, ddl
-from riskloom.session import small_table
+from riskloom.session import column_names, small_table
 from riskloom.sources import files
 
 BRONZE_SCHEMA = f"row_id bigint, batch_date date, file_name string, {ddl(ALL_FIELDS)}"
@@ -54,7 +53,7 @@ class DayTable:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return column_names(self.schema)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Store the days that occur in `rows`, in place of what they held. Other days are not touched."""

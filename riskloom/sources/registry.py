@@ -76,7 +76,10 @@ class ModelRegistry:
 
     def load_all(self) -> dict[int, FraudModel]:
         """Every registered version."""
-        return {row.version: _to_model(row) for row in self._versions().collect()}
+        models = {row.version: _to_model(row) for row in self._versions().collect()}
+        if not models:
+            raise UnknownModelError(f"{self.root} has no model versions")
+        return dict(sorted(models.items()))
 
     def load_aliases(self, *aliases: str) -> dict[str, FraudModel]:
         """The models that the aliases name, all resolved at the same moment."""

@@ -12,10 +12,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.schema import MESSAGE_ID
-from riskloom.session import small_table
+from riskloom.session import column_names, small_table
 from riskloom.sources import files
 from riskloom.sources.lake import gather_days
 
@@ -39,7 +38,7 @@ class Layout:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return column_names(self.schema)
 
     def surroundings(self, rows: DataFrame) -> Column:
         """A filter that all `rows` pass and that Parquet statistics or a database index can answer."""
@@ -146,7 +145,7 @@ class UpsertTable:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return column_names(self.schema)
 
     def revisions(self) -> list[int]:
         """The completed revisions, oldest first."""

@@ -10,7 +10,7 @@ from riskloom.operators.requests import VERDICT_COLUMNS, judge_requests
 from riskloom.schema import REQUEST_SCHEMA
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.sources.sinks import AppendOnlyTable, Layout, ParquetTable, UpsertTable
-from riskloom.streaming.runner import StreamRun
+from riskloom.streaming.runner import StreamRun, with_cached_batch
 
 _BY_REQUEST = {"key": ("request_id",), "near": ("request_id",), "near_per": None}
 VERDICTS = Layout(
@@ -53,6 +53,7 @@ def start_decisions(
     )
     counts = outputs.daily_outcomes
 
+    @with_cached_batch
     def store(batch: DataFrame, batch_id: int) -> None:
         outputs.verdicts.add(batch.where(is_valid))
         outputs.rejects.add(batch.where(~is_valid))

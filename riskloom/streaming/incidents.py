@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from riskloom.functions.values import fingerprint, total_of_totals
 from riskloom.functions.verdicts import is_alert
@@ -14,9 +13,10 @@ from riskloom.models.trees import FraudModel
 from riskloom.operators.messages import readable_messages
 from riskloom.operators.scoring import score
 from riskloom.schema import ACCOUNT_FIELDS, MESSAGE_ID, MESSAGE_ID_SCHEMA, UNLABELLED_FIELDS
+from riskloom.session import column_names
 from riskloom.sources.sinks import UpsertTable
 from riskloom.sources.topics import Topic
-from riskloom.streaming.runner import StreamRun
+from riskloom.streaming.runner import StreamRun, with_cached_batch
 
 ESCALATION_SCHEMA = (
     "transfer_partition bigint, transfer_offset bigint, cashout_partition bigint, cashout_offset bigint, "
@@ -107,6 +107,7 @@ def start_bursts(
         F.col("score").alias("max_score"),
     )
 
+    @with_cached_batch
     def merge(batch: DataFrame, batch_id: int) -> None:
         known = table.read(among=batch.select("nameDest").distinct())
         bursts = _join_close_bursts(_combine_bursts(batch, "slot").unionByName(known), max_gap)
@@ -144,5 +145,5 @@ def start_escalations(
     cashouts = side("cashout", legs.where(~is_transfer), slot)
     in_time = F.col("cashout_time").between(F.col("transfer_time"), F.col("transfer_time") + F.lit(within))
     pairs = transfers.join(cashouts, ["account", "slot"]).where(in_time)
-    pairs = pairs.select(StructType.fromDDL(ESCALATION_SCHEMA).names)
+    pairs = pairs.select(column_names(ESCALATION_SCHEMA))
     return run.launch(pairs.sparkSession, pairs.writeStream.format("parquet").option("path", path))

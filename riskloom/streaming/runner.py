@@ -1,5 +1,6 @@
 """How a streaming job is started, where it keeps its progress and how long it remembers."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,20 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
+
+
+def with_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """For a handler that reads its micro-batch more than once: parse the batch and update state only once."""
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle_cached
 
 
 @contextmanager
@@ -66,20 +81,11 @@ class StreamRun:
 
     def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_store_defaults(spark):
+        with _ONE_START_AT_A_TIME, _state_store_defaults(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Start a query that computes each micro-batch once, however often `handle` reads it."""
-
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                handle(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        return self.launch(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_cached))
+        return self.launch(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def upsert_into(
         self, table: UpsertTable, stream: DataFrame, merge: BatchHandler | None = None

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.values import fingerprint
 from riskloom.functions.verdicts import is_alert, predicted_class
-from riskloom.operators.cleaning import conform, with_batch_date
+from riskloom.operators.cleaning import conform, strip_labels, with_batch_date
 from riskloom.operators.messages import is_readable, parse_messages, readable_messages
 from riskloom.operators.scoring import score, score_as_of
 from riskloom.schema import (
@@ -28,7 +28,7 @@ from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.sources.sinks import AppendOnlyTable, Layout
 from riskloom.sources.topics import Topic
 from riskloom.streaming.alerts import keep_corrupt_payloads
-from riskloom.streaming.runner import StreamRun
+from riskloom.streaming.runner import StreamRun, with_cached_batch
 
 ARCHIVE = Layout(f"{MESSAGE_ID_SCHEMA}, batch_date date, {ddl(ALL_FIELDS)}", near=(*MESSAGE_ID, "batch_date"))
 SCORES = Layout(f"{MESSAGE_ID_SCHEMA}, version bigint, prediction_proba double, is_fraud_alert boolean")
@@ -45,6 +45,7 @@ def start_archive(topic: Topic, bronze: AppendOnlyTable, rejects: AppendOnlyTabl
     """Store each readable message, with its accounts and labels, under the day on which it was sent."""
     parsed = parse_messages(run.subscribe(topic), optional=(*ACCOUNT_FIELDS, *LABEL_FIELDS))
 
+    @with_cached_batch
     def store(batch: DataFrame, _: int) -> None:
         bronze.add(batch.where(is_readable()).withColumn("batch_date", F.to_date("sent_at")))
         rejects.add(batch.where(~is_readable()))
@@ -58,6 +59,7 @@ def start_scoring(
     """Store the score of every readable message under the model that the alias names at the start."""
     model = registry.load(alias)
 
+    @with_cached_batch
     def store(batch: DataFrame, _: int) -> None:
         scores.add(_as_verdicts(score(batch, model).withColumn("version", F.lit(model.version).cast("bigint"))))
 
@@ -72,6 +74,7 @@ def start_scoring_as_sent(
     The alias is looked up again for each micro-batch, so promotions and rollbacks need no restart.
     """
 
+    @with_cached_batch
     def store(batch: DataFrame, _: int) -> None:
         scores.add(_as_verdicts(score_as_of(batch, registry.timeline(alias), F.col("sent_at"))))
 
@@ -100,11 +103,12 @@ def start_files_to_gold(
     `fingerprint` of all its fields, by which later arrivals of the same day are recognised.
     """
     model = registry.load(alias)
-    added = {"prediction_isfraud": predicted_class(), "fingerprint": F.unhex(fingerprint(ALL_FIELDS))}
+    has_day = F.col("batch_date").isNotNull()
 
     def store(batch: DataFrame, _: int) -> None:
-        has_day = F.col("batch_date").isNotNull()
         quarantine.add(batch.where(~has_day))
-        gold.add(score(batch.where(has_day), model).withColumns(added))
+        arrivals = batch.where(has_day).withColumn("fingerprint", F.unhex(fingerprint(ALL_FIELDS)))
+        fresh = gold.unseen(strip_labels(arrivals).drop("row_id", "file_name"))
+        gold.append(score(fresh, model).withColumn("prediction_isfraud", predicted_class()))
 
     return run.for_each_batch(with_batch_date(conform(incoming)), store)
