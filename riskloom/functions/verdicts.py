@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import ColumnOrName, as_column
+from riskloom.schema import KNOWN_TYPES
 
 # The business rules, and the note that callers of the decision service expect word for word.
 ALERT_THRESHOLD = 0.5
@@ -32,6 +33,11 @@ def is_risky_type() -> Column:
     return F.coalesce(F.col("type").isin(*RISKY_TYPES), F.lit(False))
 
 
+def type_group() -> Column:
+    """The type if it is one of the five known ones, else "OTHER"."""
+    return F.when(F.col("type").isin(*KNOWN_TYPES), F.col("type")).otherwise("OTHER")
+
+
 def gate_by_type(score: ColumnOrName = "score") -> Column:
     """The score for risky types and 0 for all others."""
     return F.when(is_risky_type(), as_column(score)).otherwise(0.0)

@@ -105,7 +105,7 @@ def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
 def export_model(pipeline: PipelineModel) -> FraudModel:
     """The same model as plain data. It scores complete rows exactly as the pipeline does.
 
-    MLlib never sees a missing value, so at each split they go the way most training rows went.
+    MLlib never sees a missing value, so at each split they go the way most distinct training rows went.
     """
     features, _, classifier = pipeline.stages
 

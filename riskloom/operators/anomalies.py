@@ -2,72 +2,91 @@
 
 The method is the histogram-based outlier score (Goldstein and Dengel, 2012), with separate
 histograms for each transaction type: a row is as unusual as its traits are rare among rows of its
-type. Fitting is one aggregation, and the histograms have a fixed number of possible bins.
+type. The traits say how each side's balance reacted to the amount, and how large all three are.
 """
 
-import json
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.balances import destination_balance_error, origin_balance_error
-from riskloom.functions.values import nan_to_null, signed_log
-from riskloom.functions.verdicts import is_alert
-from riskloom.operators.columns import compute_once
-from riskloom.schema import KNOWN_TYPES, MONEY_FIELDS
+from riskloom.functions.values import signed_log
+from riskloom.functions.verdicts import is_alert, type_group
+
+_ABOUT_A_CENT = 0.015
+
+# Large amounts and large balances go together, so the three sizes share the weight of one trait.
+_SIZES = {"amount_size": "amount", "sender_size": "oldbalanceOrg", "receiver_size": "oldbalanceDest"}
 
-# Bins are one unit of signed logarithm wide. The outermost ones also take everything beyond them.
-_LARGEST_LOG = 30
-_MISSING_BIN = 2 * _LARGEST_LOG + 1
-_BINS = _MISSING_BIN + 1
+# Added to every count, so that a trait never seen before is very rare rather than impossible.
 _SMOOTHING = 0.5
 
 
+def _movement(before_name: str, after_name: str) -> Column:
+    """How a balance moved, in words; null if that cannot be told."""
+    before, after, amount = F.col(before_name), F.col(after_name), F.col("amount")
+    paid = F.abs(before - amount - after) < _ABOUT_A_CENT
+    emptied = after < _ABOUT_A_CENT
+    return (
+        F.when(F.isnull(before + after + amount), None)
+        .when((before == 0) & (after == 0), "stayed at zero")
+        .when(before == after, "unchanged")
+        .when(paid & emptied, "paid out exactly")
+        .when(paid, "paid")
+        .when(F.abs(before + amount - after) < _ABOUT_A_CENT, "received")
+        .when(emptied, "overdrawn")
+        .otherwise("unrelated to the amount")
+    )
+
+
 def _traits() -> dict[str, Column]:
-    """`step` is left out on purpose: every new hour would look unusual."""
-    return {name: F.col(name) for name in MONEY_FIELDS} | {
-        "errorBalanceOrig": origin_balance_error(),
-        "errorBalanceDest": destination_balance_error(),
-        "balance_minus_amount": nan_to_null(F.col("oldbalanceOrg") - F.col("amount")),
+    """Each has a fixed, small set of values. `step` is no trait, as every new hour would look unusual."""
+    return {
+        "sender_movement": _movement("oldbalanceOrg", "newbalanceOrig"),
+        "receiver_movement": _movement("oldbalanceDest", "newbalanceDest"),
+        **{name: F.floor(signed_log(field)).cast("string") for name, field in _SIZES.items()},
     }
 
 
-def _with_cells(rows: DataFrame) -> DataFrame:
-    """Add `cells`: for each trait, the position of the row's bin in one flat table over types and traits."""
+def learn_normal(history: DataFrame) -> DataFrame:
+    """One row per `type_group`, with a map for each trait from its values to how often they occurred."""
     traits = _traits()
-    type_number = F.coalesce(F.array_position(F.lit(list(KNOWN_TYPES)), F.col("type")), F.lit(0))
-    cells = []
-    for number, value in enumerate(traits.values()):
-        log = F.greatest(F.least(F.rint(signed_log(value)), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
-        position = F.when(value.isNull(), _MISSING_BIN).otherwise(log + _LARGEST_LOG)
-        cells.append(((type_number * len(traits) + number) * _BINS + position).cast("int"))
-    return compute_once(rows, {"cells": F.array(*cells)})
-
+    return (
+        history.withColumns(traits | {"type_group": type_group()})
+        .unpivot("type_group", list(traits), "trait", "value")
+        .dropna()
+        .groupBy("type_group", "trait", "value")
+        .count()
+        .groupBy("type_group")
+        .pivot("trait", list(traits))
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", "count"))))
+    )
 
-def fit_rarities(history: DataFrame) -> list[float]:
-    """For each cell, how much rarer it is in the history than its histogram's fullest bin, as a logarithm."""
-    counts = np.full((len(KNOWN_TYPES) + 1) * len(_traits()) * _BINS, _SMOOTHING)
-    for cell, count in _with_cells(history).select(F.explode("cells")).groupBy("col").count().collect():
-        counts[cell] += count
-    histograms = counts.reshape(-1, _BINS)
-    return (-np.log(histograms / histograms.max(axis=1, keepdims=True))).ravel().tolist()
 
+def with_anomaly_score(rows: DataFrame, normal: DataFrame) -> DataFrame:
+    """Add `anomaly_score` and the `rarest_trait` behind it.
 
-def with_anomaly_score(rows: DataFrame, rarities: list[float]) -> DataFrame:
-    """Add `anomaly_score`, the summed rarity of the row's traits, and `rarest_trait`."""
-    table = F.from_json(F.lit(json.dumps(rarities)), "array<double>")
-    rarity = {name: table[F.col("cells")[number]] for number, name in enumerate(_traits())}
-    rarest = F.greatest(*[F.struct(rarity[name].alias("rarity"), F.lit(name).alias("trait")) for name in rarity])
-    added = {"anomaly_score": sum(rarity.values()), "rarest_trait": rarest["trait"]}
-    return _with_cells(rows).withColumns(added).drop("cells")
+    The score sums how much rarer each trait is than that trait's most common value, as logarithms.
+    A trait that cannot be told adds nothing: gaps are a matter of data quality, not of behaviour.
+    """
+    rarities = {}
+    for name, value in _traits().items():
+        most_common, this_common = F.array_max(F.map_values(name)), F.zeroifnull(F.col(name)[value])
+        rarity = F.log((most_common + _SMOOTHING) / (this_common + _SMOOTHING))
+        rarities[name] = F.zeroifnull(F.when(value.isNotNull(), rarity / len(_SIZES) if name in _SIZES else rarity))
+    rarest = F.greatest(*[F.struct(F.col(name).alias("rarity"), F.lit(name).alias("trait")) for name in rarities])
+    return (
+        rows.withColumn("type_group", type_group())
+        .join(F.broadcast(normal), "type_group", "left")
+        .withColumns(rarities)
+        .withColumns({"anomaly_score": F.expr(" + ".join(rarities)), "rarest_trait": rarest["trait"]})
+        .drop("type_group", *rarities)
+    )
 
 
 def overlooked_anomalies(scored: DataFrame, history: DataFrame, per_day: int = 50) -> DataFrame:
     """Each day's most unusual transactions among those that raised no alert."""
     most_unusual_first = Window.partitionBy("batch_date").orderBy(F.desc("anomaly_score"), "row_id")
     return (
-        with_anomaly_score(scored.where(~is_alert()), fit_rarities(history))
+        with_anomaly_score(scored.where(~is_alert()), learn_normal(history))
         .withColumn("place", F.row_number().over(most_unusual_first))
         .where(F.col("place") <= per_day)
         .select("batch_date", "place", "row_id", "type", "amount", "score", "anomaly_score", "rarest_trait")

@@ -5,21 +5,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.measures import is_fraud, is_legitimate
 from riskloom.functions.values import count_total, money_total, nan_to_null
-from riskloom.functions.verdicts import is_alert
+from riskloom.functions.verdicts import is_alert, type_group
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import dated
 from riskloom.operators.features import BalanceFeatures
 from riskloom.operators.ordering import exact_quantiles, running_totals
 from riskloom.operators.scoring import score
-from riskloom.schema import (
-    ALL_FIELDS,
-    CORE_FIELDS,
-    DERIVED_FEATURES,
-    ERROR_FEATURES,
-    FIELD_TYPES,
-    KNOWN_TYPES,
-    UNLABELLED_FIELDS,
-)
+from riskloom.schema import ALL_FIELDS, CORE_FIELDS, DERIVED_FEATURES, ERROR_FEATURES, FIELD_TYPES, UNLABELLED_FIELDS
 from riskloom.workspace import materialize
 
 
@@ -181,7 +173,7 @@ def reconcile_paths(filed: DataFrame, streamed: DataFrame, model: FraudModel) ->
 def feature_report(scored: DataFrame) -> DataFrame:
     """Alerts, flags and the exact median balance errors by type and label, with "ALL" for subtotals."""
     groups = {
-        "type_group": F.when(F.col("type").isin(*KNOWN_TYPES), F.col("type")).otherwise("OTHER"),
+        "type_group": type_group(),
         "label_group": F.when(is_fraud(), "fraud").when(is_legitimate(), "legitimate").otherwise("unlabelled"),
     }
     narrow = BalanceFeatures().transform(scored).withColumns(groups | {"alert": is_alert()})

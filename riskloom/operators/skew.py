@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,20 @@ HOT_KEY_ROWS = 10_000
 _MOST_HOT_KEYS = 100
 _SKETCH_SIZE = 2_000
 
+# Pieces land in partitions at random, so they must be much smaller than a partition to even out.
+_PIECES_PER_PARTITION = 32
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the busiest keys, from one sketching pass without a shuffle of the rows."""
-    busiest = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS}, {_SKETCH_SIZE})")
-    estimates = rows.select(F.xxhash64(*on).alias("key")).agg(busiest).first()[0]
-    return [key for key, count in estimates if count >= HOT_KEY_ROWS]
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the busiest keys, each with the number of pieces that its rows should be cut into.
+
+    This takes one sketching pass over the key columns and does not shuffle the rows.
+    """
+    sketch = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS}, {_SKETCH_SIZE})")
+    busiest, total = rows.select(F.xxhash64(*on).alias("key")).agg(sketch, F.count("*")).first()
+    all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = {key: count * all_pieces // total for key, count in busiest if count >= HOT_KEY_ROWS}
+    return {key: count for key, count in pieces.items() if count > 1}
 
 
 def salted_join(
@@ -25,20 +33,19 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot_keys: Sequence[int] | None = None,
+    hot_keys: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """An inner or left join of distinct `rows` with a `lookup` that has few rows per key.
 
-    The rows of a hot key are spread over all shuffle partitions, and its lookup rows are copied to
-    each. Which keys count as hot affects only the balance, never the result. Pass `hot_keys` if
-    they are known; otherwise `rows` is read once more to find them, so it should be stored.
+    The rows of a hot key are cut into pieces, and its lookup rows are copied to each. Which keys
+    count as hot affects only the balance, never the result. Pass `hot_keys` if they are known;
+    otherwise `rows` is read once more to find them, so it should be stored.
     """
     hot_keys = find_hot_keys(rows, on) if hot_keys is None else hot_keys
     if not hot_keys:
         return rows.join(lookup, list(on), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*on).isin(list(hot_keys))
-    one_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    spread, copied = rows.withColumn("_salt", one_salt), lookup.withColumn("_salt", every_salt)
+    pieces_by_key = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
+    pieces = F.coalesce(pieces_by_key[F.xxhash64(*on)], F.lit(1))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

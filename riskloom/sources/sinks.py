@@ -18,7 +18,9 @@ from riskloom.session import column_names, small_table
 from riskloom.sources import files
 from riskloom.sources.lake import gather_days
 
+# Beyond this many, ranges are shared. That only makes them wider than they need to be.
 _MOST_RANGES = 64
+
 _REVISIONS_PER_SNAPSHOT = 24
 
 
@@ -27,14 +29,14 @@ class Layout:
     """The columns of an append-only table and what identifies a row in it.
 
     To look for rows that are already there, only the stored rows within the new rows' range of the
-    `near` columns are read. With `near_per`, each value of that column gets a range of its own.
+    `near` columns are read. Each value of `near_per`, an integer in SQL, gets a range of its own.
     The defaults suit a table of messages.
     """
 
     schema: str
     key: Sequence[str] = MESSAGE_ID
     near: Sequence[str] = MESSAGE_ID
-    near_per: str | None = "topic_partition"
+    near_per: str = "topic_partition"
 
     @property
     def columns(self) -> list[str]:
@@ -42,7 +44,7 @@ class Layout:
 
     def surroundings(self, rows: DataFrame) -> Column:
         """A filter that all `rows` pass and that Parquet statistics or a database index can answer."""
-        group = F.pmod(F.hash(self.near_per), F.lit(_MOST_RANGES)) if self.near_per else F.lit("all")
+        group = F.expr(f"pmod({self.near_per}, {_MOST_RANGES})")
         spans = [F.struct(F.min(name), F.max(name)).alias(name) for name in self.near]
         ranges = [
             reduce(operator.and_, (F.col(name).between(*found[name]) for name in self.near))

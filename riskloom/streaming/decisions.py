@@ -12,7 +12,7 @@ from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.sources.sinks import AppendOnlyTable, Layout, ParquetTable, UpsertTable
 from riskloom.streaming.runner import StreamRun, with_cached_batch
 
-_BY_REQUEST = {"key": ("request_id",), "near": ("request_id",), "near_per": None}
+_BY_REQUEST = {"key": ("request_id",), "near": ("request_id",), "near_per": "0"}
 VERDICTS = Layout(
     "request_id bigint, status string, decision string, probability double, prediction int, note string",
     **_BY_REQUEST,

@@ -1,6 +1,5 @@
 """Live alerts put together into what an analyst works on: cases, bursts and escalations."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,8 +23,8 @@ ESCALATION_SCHEMA = (
 )
 
 
-def _scored_messages(topic: Topic, model: FraudModel, run: StreamRun, accounts: Sequence[str]) -> DataFrame:
-    return score(readable_messages(run.subscribe(topic), optional=accounts).drop("payload"), model)
+def _alerts(topic: Topic, model: FraudModel, run: StreamRun) -> DataFrame:
+    return score(readable_messages(run.subscribe(topic), optional=ACCOUNT_FIELDS), model).where(is_alert())
 
 
 def _time_slot(instant: str, length: timedelta) -> Column:
@@ -45,8 +44,7 @@ def start_cases(topic: Topic, model: FraudModel, table: UpsertTable, run: Stream
 
     A case points at its earliest message, even if that arrives last. `case_id` never changes.
     """
-    alerts = _scored_messages(topic, model, run, ACCOUNT_FIELDS).where(is_alert())
-    alerts = alerts.withColumn("case_id", fingerprint(UNLABELLED_FIELDS))
+    alerts = _alerts(topic, model, run).withColumn("case_id", fingerprint(UNLABELLED_FIELDS))
     cases = (
         run.once_each(alerts.select("case_id", *MESSAGE_ID, "sent_at", "nameDest", "amount", "score"))
         .groupBy("case_id")
@@ -96,7 +94,7 @@ def start_bursts(
     Alerts within one slot of `max_gap` always share a burst and are summed first, so an account
     under attack costs one row per slot.
     """
-    alerts = _scored_messages(topic, model, run, ["nameDest"]).where(is_alert() & F.isnotnull("nameDest"))
+    alerts = _alerts(topic, model, run).where(F.isnotnull("nameDest"))
     single_alerts = run.once_each(alerts.select(*MESSAGE_ID, "sent_at", "nameDest", "amount", "score")).select(
         "nameDest",
         _time_slot("event_time", max_gap).alias("slot"),
@@ -124,25 +122,23 @@ def start_escalations(
     Either may arrive first. The join is by account and time slot, which spreads a busy account over
     many tasks and keeps messages that are far apart from ever being compared.
     """
-    is_transfer = F.col("type") == "TRANSFER"
-    messages = _scored_messages(topic, model, run, ACCOUNT_FIELDS)
-    legs = messages.where((is_transfer & is_alert()) | (F.col("type") == "CASH_OUT")).select(
-        *MESSAGE_ID,
-        "sent_at",
-        "type",
-        "amount",
-        F.when(is_transfer, F.col("nameDest")).otherwise(F.col("nameOrig")).alias("account"),
-    )
-    legs = run.once_each(legs.where(F.isnotnull("account")))
+    messages = readable_messages(run.subscribe(topic), optional=ACCOUNT_FIELDS)
     slot = _time_slot("event_time", within)
 
-    def side(name: str, rows: DataFrame, slots: Column) -> DataFrame:
-        columns = {"partition": "topic_partition", "offset": "topic_offset", "amount": "amount", "time": "event_time"}
-        renamed = [F.col(source).alias(f"{name}_{column}") for column, source in columns.items()]
-        return rows.select("account", slots.alias("slot"), *renamed)
+    def leg(name: str, rows: DataFrame, account: str, slots: Column) -> DataFrame:
+        known = rows.select(*MESSAGE_ID, "sent_at", "amount", account).where(F.isnotnull(account))
+        return run.once_each(known).select(
+            F.col(account).alias("account"),
+            slots.alias("slot"),
+            F.col("topic_partition").alias(f"{name}_partition"),
+            F.col("topic_offset").alias(f"{name}_offset"),
+            F.col("amount").alias(f"{name}_amount"),
+            F.col("event_time").alias(f"{name}_time"),
+        )
 
-    transfers = side("transfer", legs.where(is_transfer), F.explode(F.array(slot, slot + 1)))
-    cashouts = side("cashout", legs.where(~is_transfer), slot)
+    alerted = score(messages.where(F.col("type") == "TRANSFER"), model).where(is_alert())
+    transfers = leg("transfer", alerted, "nameDest", F.explode(F.array(slot, slot + 1)))
+    cashouts = leg("cashout", messages.where(F.col("type") == "CASH_OUT"), "nameOrig", slot)
     in_time = F.col("cashout_time").between(F.col("transfer_time"), F.col("transfer_time") + F.lit(within))
     pairs = transfers.join(cashouts, ["account", "slot"]).where(in_time)
     pairs = pairs.select(column_names(ESCALATION_SCHEMA))

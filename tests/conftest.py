@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.debug.maxToStringFields": "1000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -56,3 +57,19 @@ def odd(spark, odd_dir) -> Inputs:
 @pytest.fixture
 def registry(odd):
     return odd.registry
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan small tables the way large ones are planned: many partitions, and no automatic broadcasts."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)

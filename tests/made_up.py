@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.trees import FraudModel, Split, trees_to_nodes
 from riskloom.schema import ALL_FIELDS, CORE_FIELDS, FIELD_TYPES, MONEY_FIELDS
+from riskloom.sources.inputs import TABLE_SCHEMAS
 
 NAN, INF = math.nan, math.inf
 NOON = datetime(2026, 3, 8, 12)
@@ -34,7 +35,7 @@ SCHEMAS = {
     "daily_transactions": {"row_id": _ID, "file_name": pa.string(), **_FIELDS},
     "resent_transactions": {"row_id": _ID, "file_name": pa.string(), **_FIELDS},
     "training_transactions": {"row_id": _ID, **_FIELDS},
-    "topic_messages": {"topic_offset": _ID, "topic_partition": _ID, "sent_at": _TIME, "payload": pa.binary()},
+    "topic_messages": {"topic_partition": _ID, "topic_offset": _ID, "sent_at": _TIME, "payload": pa.binary()},
     "decision_requests": {"request_id": _ID, "received_at": _TIME, "body": pa.string()},
     "model_versions": {"version": _ID, "created_at": _TIME, "base_margin": pa.float64(), "nodes": pa.list_(_NODE)},
     "model_aliases": {"change_id": _ID, "alias_name": pa.string(), "version": _ID, "set_at": _TIME},
@@ -107,7 +108,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
