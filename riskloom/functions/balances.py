@@ -5,29 +5,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import nan_to_null
+from riskloom.functions.values import sql_double
 from riskloom.schema import RAW_FEATURES
 
+# The addition comes first and nothing is rounded, because models split on the residues.
+_ORIGIN_ERROR = "nanvl((double(newbalanceOrig) + amount) - oldbalanceOrg, NULL)"
+_DESTINATION_ERROR = "nanvl((double(oldbalanceDest) + amount) - newbalanceDest, NULL)"
 
-def _number(name: str) -> Column:
-    return F.col(name).cast("double")
 
-
-def _flag(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False)).cast("tinyint")
+def _flag(condition: str) -> Column:
+    return F.expr(f"tinyint(if({condition}, 1, 0))")
 
 
 def origin_balance_error() -> Column:
-    """Money that left without being taken from the sender's balance.
-
-    The addition comes first and nothing is rounded, because models split on the residues.
-    """
-    return nan_to_null((_number("newbalanceOrig") + _number("amount")) - _number("oldbalanceOrg"))
+    """Money that left without being taken from the sender's balance; null if that is unknown."""
+    return F.expr(_ORIGIN_ERROR)
 
 
 def destination_balance_error() -> Column:
-    """Money that was sent but did not show up in the receiver's balance."""
-    return nan_to_null((_number("oldbalanceDest") + _number("amount")) - _number("newbalanceDest"))
+    """Money that was sent but did not show up in the receiver's balance; null if that is unknown."""
+    return F.expr(_DESTINATION_ERROR)
 
 
 @dataclass(frozen=True)
@@ -39,11 +36,11 @@ class FeatureStep:
 
     def account_empty_flag(self) -> Column:
         """1 if the sender is left with at most `empty_balance`; 0 otherwise, also when unknown."""
-        return _flag(_number("newbalanceOrig") <= self.empty_balance)
+        return _flag(f"newbalanceOrig <= {sql_double(self.empty_balance)}")
 
     def suspicious_destination_flag(self) -> Column:
         """1 if more than `suspicious_error` went missing at the receiver; 0 otherwise, also when unknown."""
-        return _flag(destination_balance_error() > self.suspicious_error)
+        return _flag(f"{_DESTINATION_ERROR} > {sql_double(self.suspicious_error)}")
 
     def derived(self) -> dict[str, Column]:
         """The four derived features by name."""
@@ -56,5 +53,5 @@ class FeatureStep:
 
     def model_inputs(self) -> dict[str, Column]:
         """All ten features in model order, as doubles that are null when missing."""
-        raw = {name: nan_to_null(_number(name)) for name in RAW_FEATURES}
+        raw = {name: F.expr(f"nanvl(double({name}), NULL)") for name in RAW_FEATURES}
         return raw | {name: feature.cast("double") for name, feature in self.derived().items()}

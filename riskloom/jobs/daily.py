@@ -15,7 +15,7 @@ from riskloom.functions.verdicts import predicted_class
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import conform, drop_repeats, strip_labels, with_batch_date
 from riskloom.operators.scoring import score
-from riskloom.sources.lake import Lake, MissingDayError, gather_days
+from riskloom.sources.lake import Lake, MissingDayError, days_in, gather_days
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.workspace import materialize
 
@@ -26,21 +26,25 @@ def land(incoming: DataFrame, lake: Lake) -> list[date]:
     """Store incoming rows in bronze under the day of their `file_name`, and return the days landed.
 
     Files whose name gives no day go to the quarantine. A day must come with all of its files,
-    because it replaces what bronze held for that day.
+    because it replaces what bronze held for that day. Rows arrive file by file and so day by day,
+    which is why they can be written without a shuffle.
     """
-    names = incoming.select("file_name").distinct()
-    found = {row.batch_date for row in with_batch_date(names).select("batch_date").distinct().collect()}
+    found = days_in(with_batch_date(incoming.select("file_name").distinct()))
     rows = with_batch_date(conform(incoming))
     if None in found:
         log.warning("some files have no usable date; their rows go to %s", lake.quarantine.path)
         lake.quarantine.replace_files(rows.where(F.col("batch_date").isNull()))
-    lake.bronze.replace_days(gather_days(rows.where(F.col("batch_date").isNotNull())))
+    lake.bronze.replace_days(rows.where(F.col("batch_date").isNotNull()))
     return sorted(found - {None})
 
 
-def store_silver(bronze: DataFrame, lake: Lake) -> None:
-    """Drop the repeats within each day, then the labels, and store the days in silver."""
-    lake.silver.replace_days(gather_days(strip_labels(drop_repeats(conform(bronze)))))
+def store_silver(bronze: DataFrame, lake: Lake, single_day: bool = False) -> None:
+    """Drop the repeats within each day, then the labels, and store the days in silver.
+
+    Dropping repeats mixes the days over all tasks. A `single_day` needs no second shuffle to undo that.
+    """
+    silver = strip_labels(drop_repeats(conform(bronze)))
+    lake.silver.replace_days(silver if single_day else gather_days(silver))
 
 
 def gold_rows(silver: DataFrame, model: FraudModel, run_id: str | None = None) -> DataFrame:
@@ -81,10 +85,10 @@ def run_daily(
     if not days:
         return {}
     bronze = lake.bronze.read_days(days)
-    if empty := days - {row.batch_date for row in bronze.select("batch_date").distinct().collect()}:
+    if empty := days - days_in(bronze):
         raise MissingDayError(lake.bronze.path, empty)
 
-    store_silver(bronze, lake)
+    store_silver(bronze, lake, single_day=len(days) == 1)
     store_gold(lake, days, model, run_id)
 
     predictions = dict(sorted(lake.gold.read_days(days).groupBy("batch_date").count().collect()))

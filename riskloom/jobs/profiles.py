@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.investigation import combine_profiles, receiver_profiles
 from riskloom.session import small_table
 from riskloom.sources import files
+from riskloom.sources.lake import days_in
 from riskloom.sources.sinks import UpsertTable
 
 PROFILE_SCHEMA = (
@@ -37,7 +38,7 @@ class ReceiverProfiles:
         journal = files.read_or_empty(self.spark, self._journal_path, _JOURNAL_SCHEMA).collect()
         completed = set(self._table.revisions())
         merged = {entry.batch_date for entry in journal if entry.revision in completed}
-        days = sorted({row.batch_date for row in scored.select("batch_date").distinct().collect()} - merged)
+        days = sorted(days_in(scored) - merged)
         if not days:
             return []
 

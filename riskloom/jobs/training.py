@@ -14,7 +14,6 @@ from riskloom.functions.days import week_start
 from riskloom.functions.measures import CONFUSION_COUNTS
 from riskloom.functions.verdicts import ALERT_THRESHOLD, sigmoid
 from riskloom.models.boosting import Boosting, Fit, fit_boosted_trees, fit_examples, prepare_examples
-from riskloom.models.logistic import Calibration, fit_calibration
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.comparison import quality_by_version
@@ -223,10 +222,3 @@ def backtest_weekly(history: DataFrame, recent: DataFrame, settings: Boosting =
         F.coalesce(*offered, F.lit(0)).cast("bigint").alias("available_rows"),
         F.col("score").alias("probability"),
     )
-
-
-def recalibrate(scored: DataFrame, model: FraudModel, runs: RunLog) -> Calibration:
-    """Fit a calibration to rows that the model has scored, and store it under the model's version."""
-    calibration = fit_calibration(scored)
-    runs.record([Run("calibration", model.version, {"method": "sigmoid"}, asdict(calibration))])
-    return calibration

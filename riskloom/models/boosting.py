@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.balances import FeatureStep
@@ -19,7 +19,7 @@ from riskloom.models.trees import FraudModel, Split, Tree
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.features import BalanceFeatures, feature_assembler, with_model_inputs
 from riskloom.schema import FEATURES, RAW_FEATURES
-from riskloom.workspace import materialize
+from riskloom.workspace import materialize, new_folder
 
 # Fitting makes one pass per tree level, so tasks should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 20_000
@@ -92,7 +92,8 @@ def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
     )
     stages = [BalanceFeatures(settings.feature_step), feature_assembler(), classifier]
     pipeline = Pipeline(stages=stages).fit(_in_fixed_layout(usable, facts.distinct_usable))
-    return Fit(export_model(pipeline), pipeline, settings, facts.offered, facts.left_out, fraud_weight)
+    model = export_model(examples.sparkSession, pipeline)
+    return Fit(model, pipeline, settings, facts.offered, facts.left_out, fraud_weight)
 
 
 def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
@@ -102,27 +103,30 @@ def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(tasks, *rows.columns).sortWithinPartitions(F.xxhash64(*rows.columns))
 
 
-def export_model(pipeline: PipelineModel) -> FraudModel:
+def export_model(spark: SparkSession, pipeline: PipelineModel) -> FraudModel:
     """The same model as plain data. It scores complete rows exactly as the pipeline does.
 
     MLlib never sees a missing value, so at each split they go the way most distinct training rows went.
     """
     features, _, classifier = pipeline.stages
-
-    def export(node, scale: float) -> Tree:
-        if node.numDescendants() == 0:
-            return scale * node.prediction()
-        split, left, right = node.split(), node.leftChild(), node.rightChild()
+    # PySpark has no accessor for the nodes of a tree, but saves them as a small Parquet table.
+    saved = new_folder(spark, "classifier")
+    classifier.save(saved)
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{saved}/data").collect()}
+
+    def export(tree: int, node: Row, scale: float) -> Tree:
+        if node.leftChild < 0:
+            return scale * node.prediction
+        left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
         return Split(
-            feature=FEATURES[split.featureIndex()],
+            feature=FEATURES[node.split.featureIndex],
             # MLlib goes left at or below its threshold, a `Split` strictly below.
-            threshold=math.nextafter(split.threshold(), math.inf),
-            missing_left=left.impurityStats().rawCount() >= right.impurityStats().rawCount(),
-            left=export(left, scale),
-            right=export(right, scale),
+            threshold=math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf),
+            missing_left=left.rawCount >= right.rawCount,
+            left=export(tree, left, scale),
+            right=export(tree, right, scale),
         )
 
-    # PySpark has no accessor for the nodes of a tree. MLlib's margin is half the log-odds.
-    roots = [tree.rootNode() for tree in classifier._java_obj.trees()]
-    trees = [export(root, 2 * weight) for root, weight in zip(roots, classifier.treeWeights, strict=True)]
+    # MLlib's margin is half the log-odds.
+    trees = [export(tree, nodes[tree, 0], 2 * weight) for tree, weight in enumerate(classifier.treeWeights)]
     return FraudModel(base_margin=0.0, trees=tuple(trees), feature_step=features.feature_step())

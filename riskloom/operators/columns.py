@@ -13,6 +13,9 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     mention, which would parse the same JSON or walk the same trees many times. Passing the values
     through a one-row generator stops that. Filters on other columns still reach the scan.
     """
-    staged = {f"_once_{name}": column for name, column in columns.items()}
-    values = F.struct(*[F.col(f"_once_{name}").alias(name) for name in columns])
-    return rows.withColumns(staged).drop(*columns).select("*", F.inline(F.array(values))).drop(*staged)
+    staged = {name: f"_once_{name}" for name in columns}
+    values = F.struct(*[F.col(staged[name]).alias(name) for name in columns])
+    # A generator remembers its inputs by position. They go first, because Spark shifts all later
+    # positions without telling it when it prunes the fields of a struct column.
+    inputs_first = rows.select(*[column.alias(staged[name]) for name, column in columns.items()], "*")
+    return inputs_first.drop(*columns).select("*", F.inline(F.array(values))).drop(*staged.values())

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import measures
 from riskloom.functions.measures import CONFUSION_COUNTS, confusion_counts, f_beta, is_fraud, rates
-from riskloom.functions.values import count_total, money_total, nan_to_null, ratio
+from riskloom.functions.values import all_finite, count_total, money_total, nan_to_null, ratio
 from riskloom.functions.verdicts import is_alert, is_risky_type
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.ordering import running_totals, trailing_days
 from riskloom.session import small_table
 
 BUDGETS_PER_MILLE = (1, 2, 5, 10, 20, 50, 100, 200, 500, 1000)
+ALERT_COSTS = (100.0, 1_000.0, 10_000.0, 100_000.0)
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
@@ -125,6 +126,35 @@ def best_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return chosen.select(*by, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f2", "default_f2")
 
 
+def cheapest_thresholds(scored: DataFrame, alert_costs: Sequence[float] = ALERT_COSTS) -> DataFrame:
+    """For each cost of handling an alert, the threshold above which flagging keeps the total cost lowest.
+
+    A missed fraud costs its amount, if that is a positive, finite number. Zero and every distinct
+    score are tried, and of equally cheap thresholds the highest wins.
+    """
+    loss = F.when(is_fraud() & (F.col("amount") > 0) & all_finite(["amount"]), F.col("amount"))
+    zero = small_table(scored.sparkSession, [(0.0, 0, 0.0)], "score double, count int, loss double")
+    tally = (
+        zero.union(labelled(scored).select("score", F.lit(1), loss))
+        .groupBy("score")
+        .agg(F.sum("count").alias("count"), money_total("loss").alias("loss"))
+    )
+    curve = running_totals(tally, (), ["score"], {"passed": F.col("count"), "missed_amount": F.col("loss")})
+    alerts = F.col("passed_all") - F.col("passed")
+    option = F.struct(
+        (alerts * F.col("alert_cost") + F.col("missed_amount")).alias("total_cost"),
+        alerts.alias("alerts"),
+        F.col("score").alias("threshold"),
+        "missed_amount",
+    )
+    return (
+        curve.withColumn("alert_cost", F.explode(F.lit(list(alert_costs))))
+        .groupBy("alert_cost")
+        .agg(F.min(option).alias("best"))
+        .select("alert_cost", "best.threshold", "best.alerts", "best.missed_amount", "best.total_cost")
+    )
+
+
 def budget_gains(scored: DataFrame, budgets: Sequence[int] = BUDGETS_PER_MILLE) -> DataFrame:
     """What is caught if only the top so many per mille of the labelled rows can be looked at.
 

@@ -1,6 +1,6 @@
 """Exact running totals and quantiles for groups that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,46 +13,59 @@ _BINS_PER_LOG_UNIT = 64
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, Column]
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, for each name in `totals`, the sum of its values up to and including the row.
+    """Add, for each name in `values`, the sum within the group up to and including the row.
 
     `NAME_all` holds the sum over the whole group. Values must not be null, and `order` must leave
     no ties within a group.
+    """
+    return _accumulate(rows, by, order, values, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
+
+
+def running_maxima(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], values: Mapping[str, Column]
+) -> DataFrame:
+    """Like `running_totals`, with the maximum in place of the sum."""
+    return _accumulate(rows, by, order, values, F.max, F.greatest)
+
+
+def _accumulate(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Mapping[str, Column],
+    aggregate: Callable[[ColumnOrName], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """A cumulative window that does not sort a whole group in one task.
 
-    A plain window would sort each group in one task. Here the rows are cut into ranges of about
-    equal size, each range is summed on its own, and the totals of the earlier ranges are added.
-    The ranges are written out first, because Spark would choose other ones on a recomputation.
+    The rows are cut into ranges of about equal size, each range is accumulated on its own, and the
+    result for all earlier ranges is combined with that. The ranges are written out first, because
+    Spark would choose other ones on a recomputation.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "ranges")
     range_count = max(len(ranged.inputFiles()), 1)
     # Unlike bare columns, structs with null members are equal in a join.
     ranged = ranged.withColumn("_group", F.struct(F.lit(0), *by))
+    piece = ["_group", "_range"]
 
     group = Window.partitionBy("_group")
+    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(
-            "_group",
-            "_range",
-            *[F.sum(name).over(group).alias(f"{name}_all") for name in totals],
-            *[
-                F.sum(name)
-                .over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-                .alias(f"_before_{name}")
-                for name in totals
-            ],
-        )
+        ranged.groupBy(piece)
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        .withColumns({f"{name}_all": aggregate(name).over(group) for name in values})
+        .withColumns({f"_before_{name}": aggregate(name).over(earlier_ranges) for name in values})
+        .drop(*values)
     )
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.repartitionById(range_count, "_range")
-        .withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(offsets, ["_group", "_range"])
-        .withColumns({name: F.zeroifnull(f"_before_{name}") + F.col(name) for name in totals})
-        .drop("_group", "_range", *(f"_before_{name}" for name in totals))
+        .withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+        .join(offsets, piece)
+        .withColumns({name: combine(F.col(f"_before_{name}"), F.col(name)) for name in values})
+        .drop(*piece, *(f"_before_{name}" for name in values))
     )
 
 

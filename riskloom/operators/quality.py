@@ -1,19 +1,33 @@
 """Checks that data arrived whole and that the paths it takes agree."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.measures import is_fraud, is_legitimate
-from riskloom.functions.values import count_total, money_total, nan_to_null
+from riskloom.functions.values import count_total, money_total, nan_to_null, ratio
 from riskloom.functions.verdicts import is_alert, type_group
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import dated
 from riskloom.operators.features import BalanceFeatures
-from riskloom.operators.ordering import exact_quantiles, running_totals
+from riskloom.operators.ordering import exact_quantiles, running_maxima, running_totals
 from riskloom.operators.scoring import score
-from riskloom.schema import ALL_FIELDS, CORE_FIELDS, DERIVED_FEATURES, ERROR_FEATURES, FIELD_TYPES, UNLABELLED_FIELDS
+from riskloom.schema import (
+    ALL_FIELDS,
+    CORE_FIELDS,
+    DERIVED_FEATURES,
+    ERROR_FEATURES,
+    FIELD_TYPES,
+    MESSAGE_ID,
+    UNLABELLED_FIELDS,
+)
 from riskloom.workspace import materialize
 
+# In minutes: from one minute to one week.
+LATENESS_LIMITS = (1, 10, 60, 6 * 60, 24 * 60, 2 * 24 * 60, 4 * 24 * 60, 7 * 24 * 60)
+
 
 def file_calendar(incoming: DataFrame) -> DataFrame:
     """Every date from the first day to the last, with the number of files and rows that came for it."""
@@ -148,6 +162,58 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return gaps.drop("gap")
 
 
+def lateness_losses(routed: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
+    """For each limit in minutes, how many distinct messages and alerts were later than that.
+
+    A message is as late as its `sent_at` lies behind the latest one up to its offset. That is how
+    far a watermark could have passed it, so this shows what a limit on lateness would lose.
+    """
+    messages = routed.select(*MESSAGE_ID, "sent_at", "is_fraud_alert").distinct()
+    timed = running_maxima(messages, ["topic_partition"], ["topic_offset"], {"latest": F.col("sent_at")})
+    results = []
+    for limit in limits:
+        too_late = F.col("latest") - F.col("sent_at") > timedelta(minutes=limit)
+        results.append(
+            F.struct(
+                F.lit(limit).alias("limit_minutes"),
+                F.count_if(too_late).alias("later_messages"),
+                F.count_if(too_late & F.col("is_fraud_alert")).alias("later_alerts"),
+                ratio(F.count_if(too_late), F.count("*")).alias("later_share"),
+            )
+        )
+    return timed.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def filing_delays(scored: DataFrame) -> DataFrame:
+    """Per day, its rows and alerts by how many days before that day they took place.
+
+    `step` counts hours from 1, and the 24 steps that hold most of a day's rows are taken to be that
+    day's own. `days_late` is null for rows without a step, and negative for rows from the future.
+    """
+    step_day = F.floor((F.col("step").cast("bigint") - 1) / 24).alias("step_day")
+    counts = scored.groupBy("batch_date", step_day).agg(
+        F.count("*").alias("row_count"), F.count_if(is_alert()).alias("alerts")
+    )
+    fullest_first = Window.partitionBy("batch_date").orderBy(
+        F.isnull("step_day"), F.desc("row_count"), F.desc("step_day")
+    )
+    days_late = F.first("step_day").over(fullest_first) - F.col("step_day")
+    return counts.select("batch_date", days_late.alias("days_late"), "row_count", "alerts")
+
+
+def request_faults(validated: DataFrame) -> DataFrame:
+    """Per date and error, how many requests had it, their share of that date's requests and an example."""
+    # Every request also counts once under a null error, which gives the date's total in the same pass.
+    error = F.explode(F.array_append("errors", F.lit(None).cast("string"))).alias("error")
+    return (
+        validated.select(F.to_date("received_at").alias("request_date"), error, "request_id")
+        .groupBy("request_date", "error")
+        .agg(F.count("*").alias("requests"), F.min("request_id").alias("first_request_id"))
+        .withColumn("share", F.col("requests") / F.max("requests").over(Window.partitionBy("request_date")))
+        .where(F.isnotnull("error"))
+    )
+
+
 def reconcile_paths(filed: DataFrame, streamed: DataFrame, model: FraudModel) -> DataFrame:
     """Per `step`, the distinct transactions seen by both paths or by one only, and the alerts among those."""
     sightings = filed.select(*CORE_FIELDS, F.lit(True).alias("filed")).unionByName(

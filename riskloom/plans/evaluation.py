@@ -40,6 +40,11 @@ def best_f2_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_thresholds(Inputs(spark, data_dir).scored_silver().where(is_risky_type()), ["type"])
 
 
+def cheapest_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold that loses least money to missed fraud and handled alerts together, by cost per alert."""
+    return evaluation.cheapest_thresholds(Inputs(spark, data_dir).scored_silver())
+
+
 def alert_budget_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fraud and stolen money is caught if only a top share of transactions can be looked at."""
     return evaluation.budget_gains(Inputs(spark, data_dir).scored_silver())

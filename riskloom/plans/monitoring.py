@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.daily import gold_rows
 from riskloom.operators import drift, quality, sketches
 from riskloom.operators.cleaning import dated
-from riskloom.operators.messages import readable_messages
+from riskloom.operators.messages import readable_messages, route_messages
+from riskloom.operators.requests import validate_requests
 from riskloom.sources.inputs import Inputs
 
 
@@ -41,6 +42,22 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.offset_gaps(Inputs(spark, data_dir).messages())
 
 
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages and alerts each limit on lateness would cost, to choose one for the streaming jobs."""
+    inputs = Inputs(spark, data_dir)
+    return quality.lateness_losses(route_messages(inputs.messages(), inputs.production))
+
+
+def late_filed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's rows and alerts reached the batch job days after they took place."""
+    return quality.filing_delays(Inputs(spark, data_dir).scored_silver())
+
+
+def daily_request_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why requests were rejected on each date, which shows when a caller starts sending bad ones."""
+    return quality.request_faults(validate_requests(Inputs(spark, data_dir).requests()))
+
+
 def stream_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the transactions and alerts that only the daily files or only the stream saw."""
     inputs = Inputs(spark, data_dir)

@@ -117,7 +117,7 @@ def feature_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select("row_id", F.transform(vector_to_array("features"), nan_to_null).alias("features"))
 
 
-def fit_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees of a model fitted on the history, node by node, as the registry would store them."""
     nodes = trees_to_nodes(fit_boosted_trees(Inputs(spark, data_dir).history()).model.trees)
     return small_table(spark, [tuple(node.values()) for node in nodes], NODE_SCHEMA)
@@ -219,7 +219,7 @@ def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's fields, score and alert flag. All are null if it is corrupt."""
     inputs = Inputs(spark, data_dir)
-    return messages.route_messages(inputs.messages(), inputs.production).select(alerts.SCORED_MESSAGES.columns)
+    return messages.route_messages(inputs.messages(), inputs.production).select(alerts.SCORED_COLUMNS)
 
 
 def filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score that a stream gives each readable message."""
     inputs, scores = Inputs(spark, data_dir), new_table(spark, "scores", tables.SCORES)
     tables.start_scoring(inputs.topic(), inputs.registry, scores, from_the_start(spark)).awaitTermination()
-    return scores.read()
+    return scores.read().drop("batch_date")
 
 
 def microbatch_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,4 +266,4 @@ def jdbc_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts as stored in a SQL database. A local session without one uses Derby inside its own process."""
     inputs, outputs = Inputs(spark, data_dir), replace(new_alert_outputs(spark), alerts=_alert_database(spark))
     alerts.start_alerts(inputs.topic(), inputs.registry, outputs, from_the_start(spark)).awaitTermination()
-    return outputs.alerts.read().select(alerts.SCORED_MESSAGES.columns)
+    return outputs.alerts.read().select(alerts.SCORED_COLUMNS)

@@ -33,7 +33,7 @@ def stream_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after the production model has scored the whole topic."""
     inputs, outputs = Inputs(spark, data_dir), new_alert_outputs(spark)
     start_alerts(inputs.topic(), inputs.registry, outputs, from_the_start(spark)).awaitTermination()
-    return outputs.alerts.read().drop("run_id")
+    return outputs.alerts.read().select(*alerts.SCORED_COLUMNS, "batch_id")
 
 
 def legitimate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def legitimate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, outputs = Inputs(spark, data_dir), replace(new_alert_outputs(spark), preview=remember)
     start_alerts(inputs.topic(), inputs.registry, outputs, from_the_start(spark)).awaitTermination()
     numbered = [(number, *row) for number, row in enumerate(shown, start=1)]
-    return small_table(spark, numbered, f"shown_as int, {alerts.SCORED_MESSAGES.schema}")
+    return small_table(spark, numbered, f"shown_as int, {alerts.SCORED_SCHEMA}")
 
 
 def replay_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, run = Inputs(spark, data_dir), from_the_start(spark)
     scores = new_table(spark, "scores", tables.SCORES)
     tables.start_scoring_as_sent(inputs.topic(), inputs.registry, scores, run).awaitTermination()
-    return scores.read()
+    return scores.read().drop("batch_date")
 
 
 def stream_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.verdicts import is_risky_type, predicted_class
 from riskloom.jobs import training
 from riskloom.models.boosting import Boosting, fit_boosted_trees
-from riskloom.models.logistic import odds_ratios
+from riskloom.models.logistic import fit_calibration, odds_ratios
 from riskloom.operators import features
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.messages import encode_payload
@@ -120,6 +120,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def sigmoid_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver row's score, and that score bent to fit the fraud rates seen in the daily data."""
     inputs = Inputs(spark, data_dir)
+    registry, version = inputs.registry.copy_to(new_folder(spark, "registry")), inputs.production.version
     scored = materialize(inputs.scored_silver().select("row_id", "isFraud", "margin", "score"), "scored")
-    calibration = training.recalibrate(scored, inputs.production, new_run_log(spark))
-    return scored.select("row_id", "score", calibration.probability().alias("calibrated"))
+    registry.set_calibration(version, fit_calibration(scored))
+    return scored.select("row_id", "score", registry.calibration(version).probability().alias("calibrated"))

@@ -38,6 +38,11 @@ def _replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
+def days_in(rows: DataFrame) -> set[date | None]:
+    """The distinct values of `batch_date`. The calendar bounds how many there can be."""
+    return {row.batch_date for row in rows.select("batch_date").distinct().collect()}
+
+
 def gather_days(rows: DataFrame) -> DataFrame:
     """Shuffle rows so that a write by day gives few, evenly sized files. A heavy day is split over tasks."""
     return rows.hint("rebalance", "batch_date")

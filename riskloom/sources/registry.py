@@ -1,17 +1,18 @@
-"""The model registry: an append-only table of versions and an append-only log of alias moves.
+"""The model registry: append-only tables of versions, alias moves and calibrations.
 
 Its size follows the number of models, never the number of transactions. It expects one writer at
 a time.
 """
 
 from collections.abc import Iterable
-from dataclasses import asdict, replace
+from dataclasses import asdict, astuple, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.balances import FeatureStep
+from riskloom.models.logistic import Calibration
 from riskloom.models.trees import NODE_SCHEMA, FraudModel, trees_from_nodes, trees_to_nodes
 from riskloom.session import small_table
 from riskloom.sources import files
@@ -25,6 +26,7 @@ VERSION_SCHEMA = (
     "feature_step struct<empty_balance double, suspicious_error double>"
 )
 ALIAS_SCHEMA = "change_id bigint, alias_name string, version bigint, set_at timestamp_ntz"
+CALIBRATION_SCHEMA = "version bigint, fitted_at timestamp_ntz, slope double, intercept double"
 
 
 class UnknownModelError(LookupError):
@@ -41,13 +43,14 @@ def _to_model(stored: Row) -> FraudModel:
 
 
 class ModelRegistry:
-    """The tables `model_versions.parquet` and `model_aliases.parquet` in one folder."""
+    """The registry in one folder. Its tables come into being when they are first written."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._versions_path = f"{root}/model_versions.parquet"
         self._aliases_path = f"{root}/model_aliases.parquet"
+        self._calibrations_path = f"{root}/model_calibrations.parquet"
         self._loaded: dict[int, FraudModel] = {}
 
     def _versions(self) -> DataFrame:
@@ -56,6 +59,9 @@ class ModelRegistry:
     def _aliases(self) -> DataFrame:
         return files.read_or_empty(self.spark, self._aliases_path, ALIAS_SCHEMA)
 
+    def _calibrations(self) -> DataFrame:
+        return files.read_or_empty(self.spark, self._calibrations_path, CALIBRATION_SCHEMA)
+
     def moves(self) -> list[Row]:
         """Every move of an alias in the order of taking effect: by time, then by `change_id`."""
         return sorted(self._aliases().collect(), key=lambda move: (move.set_at, move.change_id))
@@ -121,9 +127,22 @@ class ModelRegistry:
         move = small_table(self.spark, [(change_id, alias, version, set_at)], ALIAS_SCHEMA)
         move.write.mode("append").parquet(self._aliases_path)
 
+    def set_calibration(self, version: int, calibration: Calibration) -> None:
+        """Store a calibration with the version whose margins it was fitted to."""
+        self.load_versions([version])
+        row = small_table(self.spark, [(version, _now(), *astuple(calibration))], CALIBRATION_SCHEMA)
+        row.write.mode("append").parquet(self._calibrations_path)
+
+    def calibration(self, version: int) -> Calibration:
+        """The version's latest calibration; one that changes nothing if it has none."""
+        latest = self._calibrations().where(F.col("version") == version).orderBy(F.desc("fitted_at")).first()
+        return Calibration(latest.slope, latest.intercept) if latest else Calibration()
+
     def copy_to(self, root: str) -> "ModelRegistry":
-        """Start a new registry with this one's versions and moves."""
+        """Start a new registry with everything that this one holds."""
         copy = ModelRegistry(self.spark, root)
         self._versions().write.parquet(copy._versions_path)
         self._aliases().write.parquet(copy._aliases_path)
+        if files.exists(self.spark, self._calibrations_path):
+            self._calibrations().write.parquet(copy._calibrations_path)
         return copy

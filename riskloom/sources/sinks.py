@@ -4,7 +4,9 @@ Spark repeats a micro-batch after a failure, brokers deliver messages twice, and
 progress is lost starts over. These sinks make all three harmless.
 """
 
+import math
 import operator
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.schema import MESSAGE_ID
 from riskloom.session import column_names, small_table
 from riskloom.sources import files
-from riskloom.sources.lake import gather_days
+from riskloom.sources.lake import DayTable, days_in, gather_days
 
 # Beyond this many, ranges are shared. That only makes them wider than they need to be.
 _MOST_RANGES = 64
@@ -44,6 +46,8 @@ class Layout:
 
     def surroundings(self, rows: DataFrame) -> Column:
         """A filter that all `rows` pass and that Parquet statistics or a database index can answer."""
+        if not self.near:
+            return F.lit(True)
         group = F.expr(f"pmod({self.near_per}, {_MOST_RANGES})")
         spans = [F.struct(F.min(name), F.max(name)).alias(name) for name in self.near]
         ranges = [
@@ -66,16 +70,14 @@ class AppendOnlyTable(ABC):
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be new."""
 
-    def may_hold_rows(self) -> bool:
-        return True
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """A small part of the table that holds every stored copy of the given rows."""
+        return self.read().where(self.layout.surroundings(rows))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each row whose key is not stored yet. Rows with equal keys must be copies."""
-        if not self.may_hold_rows():
-            return rows.distinct()
         key = list(self.layout.key)
-        stored = self.read().where(self.layout.surroundings(rows)).select(*key)
-        return rows.distinct().join(stored, key, "left_anti")
+        return rows.distinct().join(self.read_near(rows).select(key), key, "left_anti")
 
     def add(self, rows: DataFrame) -> None:
         """Store the rows that are not there yet. Stored rows stay as they are."""
@@ -84,22 +86,34 @@ class AppendOnlyTable(ABC):
 
 @dataclass(frozen=True)
 class ParquetTable(AppendOnlyTable):
-    """An append-only table in a folder, partitioned by `batch_date` if it has that column."""
+    """An append-only table in a folder.
+
+    With a `batch_date` column it is partitioned by day, and a write looks only at the days it adds
+    to, so it does not slow down as the table ages.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
 
+    @property
+    def by_day(self) -> bool:
+        return "batch_date" in self.layout.columns
+
     def read(self) -> DataFrame:
         return files.read_or_empty(self.spark, self.path, self.layout.schema)
 
-    def may_hold_rows(self) -> bool:
-        return files.exists(self.spark, self.path)
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            return self.read()
+        if not self.by_day:
+            return super().read_near(rows)
+        table = DayTable(self.spark, self.path, self.layout.schema)
+        return table.read_days(days_in(rows).intersection(table.days())).where(self.layout.surroundings(rows))
 
     def append(self, rows: DataFrame) -> None:
-        rows = rows.select(*self.layout.columns)
-        by_day = "batch_date" in rows.columns
-        writer = gather_days(rows).write.partitionBy("batch_date") if by_day else rows.write
+        rows = rows.select(self.layout.columns)
+        writer = gather_days(rows).write.partitionBy("batch_date") if self.by_day else rows.write
         writer.mode("append").parquet(self.path)
 
 
@@ -109,7 +123,8 @@ class JdbcTable(AppendOnlyTable):
 
     `options` go to Spark's JDBC connector, credentials included. Index the key columns, because
     every write looks up a range of them. A task that is lost between its commit and its report is
-    run again and inserts its rows twice; `read` folds such copies.
+    run again and inserts its rows twice; `read` folds such copies. Many databases have no infinity,
+    and one such amount must not stop a stream, so it is stored as the largest double.
     """
 
     spark: SparkSession
@@ -124,11 +139,18 @@ class JdbcTable(AppendOnlyTable):
 
     def read(self) -> DataFrame:
         stored = self.spark.read.options(**self.options).jdbc(self.url, self.name)
-        return stored.select(*self.layout.columns).dropDuplicates(list(self.layout.key))
+        restored = _swap_extremes(stored.select(self.layout.columns), sys.float_info.max, math.inf)
+        return restored.dropDuplicates(list(self.layout.key))
 
     def append(self, rows: DataFrame) -> None:
-        writer = rows.select(*self.layout.columns).write.option("numPartitions", self.connections)
-        writer.options(**self.options).jdbc(self.url, self.name, mode="append")
+        storable = _swap_extremes(rows.select(self.layout.columns), math.inf, sys.float_info.max)
+        writer = storable.write.option("numPartitions", self.connections).options(**self.options)
+        writer.jdbc(self.url, self.name, mode="append")
+
+
+def _swap_extremes(rows: DataFrame, old: float, new: float) -> DataFrame:
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.replace({old: new, -old: -new}, subset=doubles)
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,11 @@ from riskloom.streaming.runner import StreamRun, with_cached_batch
 
 _BY_REQUEST = {"key": ("request_id",), "near": ("request_id",), "near_per": "0"}
 VERDICTS = Layout(
-    "request_id bigint, status string, decision string, probability double, prediction int, note string",
+    "request_id bigint, status string, decision string, probability double, prediction int, note string, "
+    "batch_date date",
     **_BY_REQUEST,
 )
-REJECTED_REQUESTS = Layout(f"{REQUEST_SCHEMA}, errors array<string>", **_BY_REQUEST)
+REJECTED_REQUESTS = Layout(f"{REQUEST_SCHEMA}, errors array<string>, batch_date date", **_BY_REQUEST)
 DAILY_OUTCOME_SCHEMA = "request_date date, outcome string, requests bigint, total_amount double"
 
 
@@ -44,6 +45,7 @@ def start_decisions(
     judged = judge_requests(requests, registry.load(alias)).select(
         "request_id",
         "received_at",
+        F.to_date("received_at").alias("batch_date"),
         "is_valid",
         "errors",
         "outcome",
@@ -57,7 +59,7 @@ def start_decisions(
     def store(batch: DataFrame, batch_id: int) -> None:
         outputs.verdicts.add(batch.where(is_valid))
         outputs.rejects.add(batch.where(~is_valid))
-        arrivals = batch.select(F.to_date("received_at"), "outcome", F.lit(1), "amount")
+        arrivals = batch.select("batch_date", "outcome", F.lit(1), "amount")
         totals = counts.read().union(arrivals).groupBy(*counts.key)
         counts.upsert(batch_id, totals.agg(*[F.sum(name).alias(name) for name in ("requests", "total_amount")]))
 

@@ -15,7 +15,7 @@ from riskloom.schema import ACCOUNT_FIELDS, MESSAGE_ID, MESSAGE_ID_SCHEMA, UNLAB
 from riskloom.session import column_names
 from riskloom.sources.sinks import UpsertTable
 from riskloom.sources.topics import Topic
-from riskloom.streaming.runner import StreamRun, with_cached_batch
+from riskloom.streaming.runner import StreamRun, once_each, with_cached_batch
 
 ESCALATION_SCHEMA = (
     "transfer_partition bigint, transfer_offset bigint, cashout_partition bigint, cashout_offset bigint, "
@@ -23,8 +23,12 @@ ESCALATION_SCHEMA = (
 )
 
 
-def _alerts(topic: Topic, model: FraudModel, run: StreamRun) -> DataFrame:
-    return score(readable_messages(run.subscribe(topic), optional=ACCOUNT_FIELDS), model).where(is_alert())
+def _messages(topic: Topic, run: StreamRun) -> DataFrame:
+    return readable_messages(run.subscribe_in_event_time(topic), optional=ACCOUNT_FIELDS)
+
+
+def _alerts(messages: DataFrame, model: FraudModel) -> DataFrame:
+    return score(messages, model).where(is_alert())
 
 
 def _time_slot(instant: str, length: timedelta) -> Column:
@@ -44,9 +48,9 @@ def start_cases(topic: Topic, model: FraudModel, table: UpsertTable, run: Stream
 
     A case points at its earliest message, even if that arrives last. `case_id` never changes.
     """
-    alerts = _alerts(topic, model, run).withColumn("case_id", fingerprint(UNLABELLED_FIELDS))
+    alerts = _alerts(_messages(topic, run), model).withColumn("case_id", fingerprint(UNLABELLED_FIELDS))
     cases = (
-        run.once_each(alerts.select("case_id", *MESSAGE_ID, "sent_at", "nameDest", "amount", "score"))
+        once_each(alerts, "case_id", "sent_at", "nameDest", "amount", "score")
         .groupBy("case_id")
         .agg(
             F.min(F.struct(F.col("sent_at").alias("first_sent_at"), *MESSAGE_ID, "nameDest", "amount")).alias("first"),
@@ -94,8 +98,8 @@ def start_bursts(
     Alerts within one slot of `max_gap` always share a burst and are summed first, so an account
     under attack costs one row per slot.
     """
-    alerts = _alerts(topic, model, run).where(F.isnotnull("nameDest"))
-    single_alerts = run.once_each(alerts.select(*MESSAGE_ID, "sent_at", "nameDest", "amount", "score")).select(
+    alerts = _alerts(_messages(topic, run), model).where(F.isnotnull("nameDest"))
+    single_alerts = once_each(alerts, "sent_at", "nameDest", "amount", "score").select(
         "nameDest",
         _time_slot("event_time", max_gap).alias("slot"),
         F.col("sent_at").alias("first_sent_at"),
@@ -122,12 +126,11 @@ def start_escalations(
     Either may arrive first. The join is by account and time slot, which spreads a busy account over
     many tasks and keeps messages that are far apart from ever being compared.
     """
-    messages = readable_messages(run.subscribe(topic), optional=ACCOUNT_FIELDS)
+    messages = _messages(topic, run)
     slot = _time_slot("event_time", within)
 
     def leg(name: str, rows: DataFrame, account: str, slots: Column) -> DataFrame:
-        known = rows.select(*MESSAGE_ID, "sent_at", "amount", account).where(F.isnotnull(account))
-        return run.once_each(known).select(
+        return once_each(rows.where(F.isnotnull(account)), account, "amount").select(
             F.col(account).alias("account"),
             slots.alias("slot"),
             F.col("topic_partition").alias(f"{name}_partition"),
@@ -136,7 +139,7 @@ def start_escalations(
             F.col("event_time").alias(f"{name}_time"),
         )
 
-    alerted = score(messages.where(F.col("type") == "TRANSFER"), model).where(is_alert())
+    alerted = _alerts(messages.where(F.col("type") == "TRANSFER"), model)
     transfers = leg("transfer", alerted, "nameDest", F.explode(F.array(slot, slot + 1)))
     cashouts = leg("cashout", messages.where(F.col("type") == "CASH_OUT"), "nameOrig", slot)
     in_time = F.col("cashout_time").between(F.col("transfer_time"), F.col("transfer_time") + F.lit(within))

@@ -15,10 +15,9 @@ from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.messages import readable_messages, route_messages
 from riskloom.operators.scoring import score
-from riskloom.schema import MESSAGE_ID
 from riskloom.sources.sinks import UpsertTable
 from riskloom.sources.topics import Topic
-from riskloom.streaming.runner import StreamRun
+from riskloom.streaming.runner import StreamRun, once_each
 
 
 def hourly_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -31,10 +30,10 @@ def hourly_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def start_hourly_traffic(topic: Topic, model: FraudModel, table: UpsertTable, run: StreamRun) -> StreamingQuery:
     """Count messages, corrupt ones and alerts per clock hour. The alert rate is among readable messages."""
-    routed = route_messages(run.subscribe(topic), model).select(*MESSAGE_ID, "sent_at", "route", "amount")
+    routed = route_messages(run.subscribe_in_event_time(topic), model)
     alert = F.col("route") == "alert"
     hours = (
-        run.once_each(routed)
+        once_each(routed, "route", "amount")
         .groupBy(F.window("event_time", "1 hour"))
         .agg(
             F.count("*").alias("messages"),
@@ -65,9 +64,9 @@ def start_live_quality(
     slide: str = "6 hours",
 ) -> StreamingQuery:
     """Measure the model over sliding windows, on the messages that carry a label."""
-    scored = score(labelled(readable_messages(run.subscribe(topic), optional=["isFraud"])), model)
+    messages = labelled(readable_messages(run.subscribe_in_event_time(topic), optional=["isFraud"]))
     windows = (
-        run.once_each(scored.select(*MESSAGE_ID, "sent_at", "isFraud", "score"))
+        once_each(score(messages, model), "isFraud", "score")
         .groupBy(F.window("event_time", length, slide))
         .agg(*confusion_counts(is_alert()))
         .withColumns({"window_start": utc_clock_time("window.start")} | rates())

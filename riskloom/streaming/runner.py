@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.functions.days import utc_instant
@@ -13,6 +14,7 @@ from riskloom.schema import MESSAGE_ID
 from riskloom.sources import files
 from riskloom.sources.sinks import UpsertTable
 from riskloom.sources.topics import StartPosition, Topic
+from riskloom.workspace import runs_in_one_process
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -26,6 +28,12 @@ _STATE_STORE = {
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
+def once_each(messages: DataFrame, *keep: str) -> DataFrame:
+    """Drop redeliveries from a stream in event time. Only the identity, the time and `keep` are shuffled."""
+    identity = [*MESSAGE_ID, "event_time"]
+    return messages.select(*identity, *keep).dropDuplicates(identity)
+
+
 def with_cached_batch(handle: BatchHandler) -> BatchHandler:
     """For a handler that reads its micro-batch more than once: parse the batch and update state only once."""
 
@@ -42,9 +50,13 @@ def with_cached_batch(handle: BatchHandler) -> BatchHandler:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_STORE)
+    if runs_in_one_process(spark):
+        # Every shuffle partition opens a store of its own, and Spark never merges those of a stream.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -70,14 +82,16 @@ class StreamRun:
     max_lateness: str | None = None
 
     def subscribe(self, topic: Topic) -> DataFrame:
-        return topic.subscribe(self.start, self.checkpoint)
-
-    def once_each(self, messages: DataFrame) -> DataFrame:
-        """Drop redeliveries, and add `sent_at` as the instant `event_time` that state is kept by."""
-        timed = messages.withColumn("event_time", utc_instant("sent_at"))
-        if self.max_lateness:
-            timed = timed.withWatermark("event_time", self.max_lateness)
-        return timed.dropDuplicates([*MESSAGE_ID, "event_time"])
+        """The topic's messages, with the day they were sent on as `batch_date`."""
+        return topic.subscribe(self.start, self.checkpoint).withColumn("batch_date", F.to_date("sent_at"))
+
+    def subscribe_in_event_time(self, topic: Topic) -> DataFrame:
+        """For jobs with state: the messages with `sent_at` as the instant `event_time`.
+
+        The watermark is set here, ahead of any filter, so that all traffic moves it on.
+        """
+        timed = self.subscribe(topic).withColumn("event_time", utc_instant("sent_at"))
+        return timed.withWatermark("event_time", self.max_lateness) if self.max_lateness else timed
 
     def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -30,13 +30,14 @@ from riskloom.sources.topics import Topic
 from riskloom.streaming.alerts import keep_corrupt_payloads
 from riskloom.streaming.runner import StreamRun, with_cached_batch
 
-ARCHIVE = Layout(f"{MESSAGE_ID_SCHEMA}, batch_date date, {ddl(ALL_FIELDS)}", near=(*MESSAGE_ID, "batch_date"))
-SCORES = Layout(f"{MESSAGE_ID_SCHEMA}, version bigint, prediction_proba double, is_fraud_alert boolean")
+ARCHIVE = Layout(f"{MESSAGE_ID_SCHEMA}, batch_date date, {ddl(ALL_FIELDS)}")
+SCORES = Layout(
+    f"{MESSAGE_ID_SCHEMA}, batch_date date, version bigint, prediction_proba double, is_fraud_alert boolean"
+)
 GOLD = Layout(
     f"batch_date date, {ddl(UNLABELLED_FIELDS)}, prediction_isfraud int, fingerprint binary",
     key=("batch_date", "fingerprint"),
-    near=("batch_date",),
-    near_per="unix_date(batch_date)",
+    near=(),
 )
 UNDATED = Layout(INCOMING_SCHEMA, key=("file_name", "row_id"), near=("row_id",), near_per="hash(file_name)")
 
@@ -47,7 +48,7 @@ def start_archive(topic: Topic, bronze: AppendOnlyTable, rejects: AppendOnlyTabl
 
     @with_cached_batch
     def store(batch: DataFrame, _: int) -> None:
-        bronze.add(batch.where(is_readable()).withColumn("batch_date", F.to_date("sent_at")))
+        bronze.add(batch.where(is_readable()))
         rejects.add(batch.where(~is_readable()))
 
     return run.for_each_batch(keep_corrupt_payloads(parsed), store)
@@ -82,7 +83,7 @@ def start_scoring_as_sent(
 
 
 def _model_input(messages: DataFrame) -> DataFrame:
-    return readable_messages(messages).select(*MESSAGE_ID, "sent_at", *RAW_FEATURES)
+    return readable_messages(messages).select(*MESSAGE_ID, "sent_at", "batch_date", *RAW_FEATURES)
 
 
 def _as_verdicts(scored: DataFrame) -> DataFrame:

@@ -3,16 +3,14 @@
 import numpy as np
 import pytest
 
-from riskloom.jobs.training import recalibrate
 from riskloom.models.logistic import Calibration, fit_calibration, odds_ratios
 from riskloom.operators.cleaning import labelled
 from riskloom.plans.training import logistic_baseline, sigmoid_recalibration
 from riskloom.schema import FEATURES
 from riskloom.session import small_table
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.runs import RunLog
 from tests import by_hand
-from tests.made_up import MODELS, filed, frame, theft, transaction
+from tests.made_up import filed, frame, theft, transaction
 
 
 def margins(spark, rows):
@@ -54,12 +52,10 @@ def test_calibration_is_at_the_optimum(spark, sample_dir):
     assert np.abs([residual.mean(), (residual * margin).mean()]).max() < 1e-10
 
 
-def test_separated_classes_are_calibrated_to_their_targets_and_stored(spark, tmp_path):
-    runs = RunLog(spark, str(tmp_path / "runs"))
-    line = recalibrate(margins(spark, [(-40.0, 0)] * 98 + [(55.0, 1)] * 2), MODELS[7], runs)
-    assert [by_hand.sigmoid(line.slope * margin + line.intercept) for margin in (-40, 55)] == pytest.approx([0.01, 0.75])
-    stored = runs.read().select("version", "metric", "metric_value").collect()
-    assert sorted(stored) == [(7, "intercept", line.intercept), (7, "slope", line.slope)]
+def test_separated_classes_are_calibrated_to_their_targets(spark):
+    line = fit_calibration(margins(spark, [(-40.0, 0)] * 98 + [(55.0, 1)] * 2))
+    calibrated = [by_hand.sigmoid(line.slope * margin + line.intercept) for margin in (-40, 55)]
+    assert calibrated == pytest.approx([0.01, 0.75])
 
 
 @pytest.mark.parametrize("rows", [[], [(1.0, 0), (1.0, 1), (2.0, None)]])

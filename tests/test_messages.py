@@ -10,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.jobs.publishing import publish_transactions
-from riskloom.operators.messages import encode_payload, parse_messages
+from riskloom.operators.messages import encode_payload, parse_messages, readable_messages
+from riskloom.operators.scoring import score
 from riskloom.plans.steps import json_encode
 from riskloom.schema import ACCOUNT_FIELDS, ALL_FIELDS, CORE_FIELDS, FIELD_TYPES, LABEL_FIELDS, MESSAGE_ID
 from riskloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from tests.compare import assert_same_rows
 from tests.made_up import NOON, filed, frame, message, transaction
 
 OPTIONAL = (*ACCOUNT_FIELDS, *LABEL_FIELDS)
@@ -51,6 +53,13 @@ def test_mistyped_accounts_and_labels_are_null_but_leave_the_message_readable(sp
     assert [[row[name] for name in wrong] for row in rows] == [[None, None, None, None, 3], list(right.values())]
 
 
+def test_parsed_fields_can_be_filtered_and_pruned_around_scoring(odd):
+    messages = readable_messages(odd.messages(), ACCOUNT_FIELDS)
+    alerted = score(messages.where("type = 'TRANSFER'"), odd.production).where("score > 0.5")
+    expected = [(row.amount, row.nameDest) for row in alerted.collect() if row.nameDest is not None]
+    assert_same_rows(alerted.select("amount", "nameDest").where("nameDest IS NOT NULL").collect(), expected)
+
+
 VALUES = {"int": st.integers(-(2**31), 2**31 - 1), "double": st.floats(), "string": st.text()}
 any_transaction = st.fixed_dictionaries({name: st.none() | VALUES[kind] for name, kind in FIELD_TYPES.items()})
 

@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 
 from riskloom.functions.balances import FeatureStep
+from riskloom.models.logistic import Calibration
 from riskloom.plans.steps import run_metrics_sink
 from riskloom.sources.registry import ModelRegistry, UnknownModelError
 from riskloom.sources.runs import Run, RunLog
@@ -42,6 +43,14 @@ def test_what_is_not_registered_cannot_be_used(spark, tmp_path):
     assert registry.moves() == []
 
 
+def test_a_version_has_the_calibration_last_stored_with_it(registry, tmp_path):
+    registry = registry.copy_to(str(tmp_path / "first"))
+    registry.set_calibration(7, Calibration(2.0, -1.0))
+    registry.set_calibration(7, Calibration(0.5, 0.25))
+    copy = registry.copy_to(str(tmp_path / "second"))
+    assert (copy.calibration(7), copy.calibration(2)) == (Calibration(0.5, 0.25), Calibration(1.0, 0.0))
+
+
 def test_runs_accumulate_per_experiment(spark, tmp_path):
     runs, elsewhere = (RunLog(spark, str(tmp_path / "runs"), name) for name in ("one", "other"))
     for log, value in ((runs, 0.5), (elsewhere, 0.6), (runs, 0.7)):

@@ -74,13 +74,14 @@ def offsets(table) -> list[int]:
 
 def test_alerts_legitimate_messages_and_rejects_add_up(feed, outputs, odd):
     feed.play(lambda: start_alerts(feed.topic, odd.registry, outputs, feed.run, run_id="only"))
-    assert_matches_sql(outputs.alerts.read().drop("batch_id", "run_id"), odd.folder, sql.statement("stream_alert_job"))
+    stored = outputs.alerts.read().select(alerts.SCORED_COLUMNS)
+    assert_matches_sql(stored, odd.folder, sql.statement("stream_alert_job"))
 
     (totals,) = alerts.run_totals(outputs.receipts.read()).collect()
     assert totals.deliveries == odd.messages().count()
     assert totals.alerts + totals.legitimate + totals.corrupt == totals.messages == odd.messages().distinct().count()
     assert (outputs.alerts.read().count(), outputs.rejects.read().count()) == (totals.alerts, totals.corrupt)
-    assert outputs.rejects.read().drop("status").exceptAll(odd.messages()).isEmpty()
+    assert outputs.rejects.read().drop("status", "batch_date").exceptAll(odd.messages()).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -129,7 +130,7 @@ def test_streamed_verdicts_equal_batch_verdicts(spark, feed, odd):
     requests = stream_parquet(spark, str(feed.inbox), TABLE_SCHEMAS["decision_requests"], batch_bytes=1)
     feed.play(lambda: decisions.start_decisions(requests, odd.registry, outputs, feed.run), "decision_requests")
     assert_matches_sql(outputs.daily_outcomes.read(), odd.folder, sql.statement("stream_decisions"))
-    assert_matches_sql(outputs.verdicts.read(), odd.folder, sql.statement("decide_transactions"))
+    assert_matches_sql(outputs.verdicts.read().drop("batch_date"), odd.folder, sql.statement("decide_transactions"))
     assert outputs.verdicts.read().count() + outputs.rejects.read().count() == odd.requests().count()
 
 
@@ -176,7 +177,7 @@ def test_a_lateness_limit_frees_the_state_of_escalations(spark, feed):
     query = incidents.start_escalations(feed.topic, MODELS[2], feed.output, replace(feed.run, max_lateness="1 day"))
     query.awaitTermination()
     assert [row.cashout_offset for row in spark.read.parquet(feed.output).collect()] == [1]
-    assert {state.numRowsTotal for state in query.lastProgress.stateOperators} == {1}
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [0, 1, 1]
 
 
 def test_a_table_of_totals_refuses_a_job_that_lost_its_progress(spark, feed):

@@ -78,7 +78,7 @@ def test_one_class_can_be_fitted_but_no_rows_cannot(spark):
 
 
 def test_the_default_model_has_ten_trees_of_depth_three(spark, odd_dir):
-    nodes = steps.fit_pipeline(spark, odd_dir).collect()
+    nodes = steps.fit_model(spark, odd_dir).collect()
     assert len(trees_from_nodes(nodes)) == 10
     assert 7 <= max(node.node for node in nodes) <= 14
 
