@@ -30,7 +30,11 @@ log = logging.getLogger(__name__)
 
 def evaluation_run(name: str, version: int | None, quality: Row, params: Mapping[str, object]) -> Run:
     """A row of `model_quality` as a run, under the metric names that dashboards know."""
-    metrics = {"f2_score_custom": quality.f2, "auc_pr_custom": quality.average_precision, "recall_custom": quality.recall}
+    metrics = {
+        "f2_score_custom": quality.f2,
+        "auc_pr_custom": quality.average_precision,
+        "recall_custom": quality.recall,
+    }
     matrix = [[quality.tn, quality.fp], [quality.fn, quality.tp]]
     return Run(name, version, {**params, "alert_threshold": ALERT_THRESHOLD}, metrics, matrix)
 

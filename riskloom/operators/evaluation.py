@@ -165,7 +165,7 @@ def budget_gains(scored: DataFrame, budgets: Sequence[int] = BUDGETS_PER_MILLE)
         labelled(scored).select("score", "row_id", "isFraud", stolen.alias("stolen")),
         by=(),
         order=[F.desc("score"), "row_id"],
-        totals={"reviewed": F.lit(1), "frauds_caught": F.col("isFraud"), "amount_caught": F.col("stolen")},
+        values={"reviewed": F.lit(1), "frauds_caught": F.col("isFraud"), "amount_caught": F.col("stolen")},
     )
     last_taken = ranked.withColumn("budget_per_mille", F.explode(F.lit(list(budgets)))).where(
         "reviewed = (reviewed_all * budget_per_mille + 999) div 1000"

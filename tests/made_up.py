@@ -115,8 +115,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Store a full set of input tables. Those not given are empty, except for the registry."""
     registry = {
         "model_versions": [
-            {"version": version, "created_at": NOON, "base_margin": m.base_margin, "nodes": trees_to_nodes(m.trees)[::-1]}
-            for version, m in MODELS.items()
+            {
+                "version": version,
+                "created_at": NOON,
+                "base_margin": model.base_margin,
+                "nodes": trees_to_nodes(model.trees)[::-1],
+            }
+            for version, model in MODELS.items()
         ],
         "model_aliases": [
             {"change_id": number, "alias_name": alias, "version": version, "set_at": set_at}

@@ -23,7 +23,8 @@ def test_from_an_empty_registry_to_gold_alerts_and_verdicts(spark, run, tmp_path
     pq.write_table(rows.drop_columns("row_id"), tmp_path / "incoming" / "data_2026_03_08.parquet")
     pq.write_table(arrow_table("decision_requests", [request(1, theft()), request(2, {})]), tmp_path / "requests")
 
-    assert run("train --history @/incoming --registry @/models --runs @/runs --trees 1") == "produccion now names version 1"
+    trained = run("train --history @/incoming --registry @/models --runs @/runs --trees 1")
+    assert trained == "produccion now names version 1"
     assert run("promote --registry @/models --alias challenger --version 1") == "challenger now names version 1"
     assert run("ingest --incoming @/incoming --lake @/lake") == "2026-03-08 landed"
     assert run("daily --lake @/lake --registry @/models") == "2026-03-08 3 predictions"
@@ -32,7 +33,8 @@ def test_from_an_empty_registry_to_gold_alerts_and_verdicts(spark, run, tmp_path
     assert run("decide --requests @/requests --registry @/models --output @/decisions") == "1 verdicts, 1 rejects"
 
     run("publish --transactions @/incoming --topic-folder @/topic")
-    run("stream alerts --topic-folder @/topic --registry @/models --checkpoint @/saved --output @/live --start earliest")
+    source = "--topic-folder @/topic --registry @/models --start earliest"
+    run(f"stream alerts {source} --checkpoint @/saved --output @/live")
     assert spark.read.parquet(str(tmp_path / "live" / "fraud_alerts")).count() == 2
 
 

@@ -67,7 +67,8 @@ def test_landing_twice_is_landing_once(odd, lake):
 def test_a_run_reports_its_predictions_and_stamps_them_alike(lake, registry, two_days):
     assert run_daily(lake, registry, two_days) == {FIRST: 2, SECOND: 1}
     gold = lake.gold.read().sort("row_id").collect()
-    assert [(row.row_id, row.prediction_isfraud, row.model_version) for row in gold] == [(1, 1, 2), (3, 0, 2), (4, 1, 2)]
+    assert [(row.row_id, row.prediction_isfraud) for row in gold] == [(1, 1), (3, 0), (4, 1)]
+    assert {row.model_version for row in gold} == {2}
     assert len({row.inference_timestamp for row in gold} - {None}) == 1
 
 

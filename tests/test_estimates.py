@@ -121,7 +121,8 @@ def test_the_audit_sample_covers_every_stratum_with_exact_weights(spark, inputs)
 
 
 def test_the_audit_draw_depends_on_the_seed_alone_and_favours_no_position(spark):
-    rows = spark.range(20_000).selectExpr("id AS row_id", "date_from_unix_date(int(id / 100)) AS batch_date", "0D AS score")
+    hundred_a_day = "date_from_unix_date(int(id / 100)) AS batch_date"
+    rows = spark.range(20_000).selectExpr("id AS row_id", hundred_a_day, "0D AS score")
 
     def draw(rows, seed):
         return {row.row_id for row in investigation.audit_sample(rows, seed=seed).collect()}

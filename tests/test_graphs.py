@@ -21,7 +21,7 @@ def saved_tables(monkeypatch) -> list[str]:
 
 
 def transfers(spark, hops):
-    rows = [theft(nameOrig=sender, nameDest=receiver, step=step, isFraud=label) for sender, receiver, step, label in hops]
+    rows = [theft(nameOrig=source, nameDest=target, step=step, isFraud=label) for source, target, step, label in hops]
     return frame(spark, "daily_transactions", filed(rows))
 
 

@@ -24,7 +24,7 @@ STATUSES = {
     "empty": [None, b""],
     "malformed": [b" ", b"null", b"[{}]", b'{"step": 1', b'{"step": "x", "amount":', b"\xff", b'{"type": "\xff"}'],
     "mistyped": [b'{"step": 1.0}', b'{"step": "1"}', b'{"step": 3000000000}', b'{"step": 1, "amount": "2.5"}'],
-    "ok": [b"{}", b'{"STEP": "x"}', b'{"amount": NaN}', b'{"step": null}', b'{"meta": {"step": 1}}', b'{"_failed": "x"}'],
+    "ok": [b"{}", b'{"STEP": "x"}', b'{"amount": NaN}', b'{"step": null}', b'{"a": {"step": 1}}', b'{"_failed": "x"}'],
 }
 
 

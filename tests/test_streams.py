@@ -163,8 +163,8 @@ def test_a_late_alert_joins_two_bursts(spark, feed):
 def test_a_lateness_limit_frees_state_and_drops_what_is_later(spark, feed):
     hours, run = monitors.hourly_traffic_table(spark, feed.output), replace(feed.run, max_lateness="1 day")
     week = 7 * 24 * 60
-    for arrivals in ([message(0, theft()), message(1, theft(), week)], [message(2, theft()), message(3, theft(), week)]):
-        feed.arrive(arrivals)
+    for offset in (0, 2):
+        feed.arrive([message(offset, theft()), message(offset + 1, theft(), week)])
         query = monitors.start_hourly_traffic(feed.topic, MODELS[2], hours, run)
         query.awaitTermination()
     assert [row.messages for row in hours.read().sort("hour_start").collect()] == [1, 2]

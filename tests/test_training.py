@@ -160,9 +160,8 @@ def test_weekly_retraining_beats_the_plain_rule(spark, large):
 def test_a_week_cannot_see_its_own_or_later_labels(odd):
     monday = date(2026, 3, 9)
     flipped = F.when(F.col("batch_date") >= monday, 1 - F.col("isFraud")).otherwise(F.col("isFraud"))
-    honest, tampered = (
-        backtest_weekly(odd.history(), rows, QUICK) for rows in (odd.silver(), odd.silver().withColumn("isFraud", flipped))
-    )
+    honest = backtest_weekly(odd.history(), odd.silver(), QUICK)
+    tampered = backtest_weekly(odd.history(), odd.silver().withColumn("isFraud", flipped), QUICK)
     assert {row.week_start for row in honest.exceptAll(tampered).collect()} == {date(2026, 4, 13)}
 
 
