@@ -5,6 +5,8 @@ the same way.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -91,16 +93,23 @@ def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
         seed=settings.seed,
     )
     stages = [BalanceFeatures(settings.feature_step), feature_assembler(), classifier]
-    pipeline = Pipeline(stages=stages).fit(_in_fixed_layout(usable, facts.distinct_usable))
+    with _in_fixed_layout(usable, facts.distinct_usable) as rows:
+        pipeline = Pipeline(stages=stages).fit(rows)
     model = export_model(examples.sparkSession, pipeline)
     return Fit(model, pipeline, settings, facts.offered, facts.left_out, fraud_weight)
 
 
-def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
-    """Arrange rows by their values alone. MLlib samples by position, so this makes a fit repeatable."""
+@contextmanager
+def _in_fixed_layout(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Cache the rows, arranged by their values alone. MLlib samples by position, so this makes a fit repeatable."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(count / _FEWEST_ROWS_PER_TASK), cores), math.ceil(count / _MOST_ROWS_PER_TASK))
-    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(F.xxhash64(*rows.columns))
+    arranged = rows.repartition(tasks, *rows.columns).sortWithinPartitions(F.xxhash64(*rows.columns)).persist()
+    try:
+        arranged.count()
+        yield arranged
+    finally:
+        arranged.unpersist()
 
 
 def export_model(spark: SparkSession, pipeline: PipelineModel) -> FraudModel:

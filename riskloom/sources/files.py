@@ -17,7 +17,8 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
-def _literal(path: str) -> str:
+def literal(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
@@ -33,7 +34,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """What matches a glob pattern below `folder`; nothing if the folder is absent."""
-    system, location = _locate(spark, f"{_literal(folder)}/{pattern}")
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     matches = [(match.getPath().toString(), match.isDirectory()) for match in system.globStatus(location) or []]
     return sorted(Entry(path, path.rpartition("/")[2], is_folder) for path, is_folder in matches)
 
@@ -52,6 +53,6 @@ def stream_parquet(
     if not exists(spark, path):
         raise FileNotFoundError(f"there is nothing to stream at {path}")
     # A file stream refuses the path of a single file, but accepts a pattern that matches only it.
-    parent, slash, name = _literal(path.rstrip("/")).rpartition("/")
+    parent, slash, name = literal(path.rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{parent}{slash}{{{name}}}")

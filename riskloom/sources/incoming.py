@@ -1,8 +1,11 @@
 """Reading a folder of daily files whose writers did not agree on a layout."""
 
+import logging
 from collections import defaultdict
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +15,8 @@ from riskloom.schema import ALL_FIELDS
 from riskloom.session import side_by_side
 from riskloom.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def _stored_name(is_folder: bool) -> Column:
     """The name of the delivery a row came in, which is a file or a folder of part files."""
@@ -19,6 +24,17 @@ def _stored_name(is_folder: bool) -> Column:
     return F.url_decode(F.replace(F.substring_index(tail, "/", 1), F.lit("+"), F.lit("%2B")))
 
 
+def _layout(spark: SparkSession, entry: files.Entry) -> StructType | None:
+    """The file's own schema; None for an unreadable file under a provisional name, such as a running upload."""
+    try:
+        return spark.read.parquet(files.literal(entry.path)).schema
+    except (Py4JJavaError, PySparkException):
+        if entry.name.endswith(".parquet"):
+            raise
+        log.warning("skipping %s, which cannot be read as Parquet", entry.path)
+        return None
+
+
 def _read_layout(spark: SparkSession, layout: StructType, is_folder: bool, paths: list[str]) -> DataFrame:
     rows = spark.read.schema(layout).parquet(*paths).withColumn("file_name", _stored_name(is_folder))
     row_id = F.col("row_id") if "row_id" in layout.names else F.lit(None)
@@ -37,12 +53,12 @@ def read_daily_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
         for entry in files.find(spark, folder, pattern)
         if ".parquet" in entry.name.lower() and not entry.name.startswith((".", "_"))
     ]
-    if not entries:
-        raise FileNotFoundError(f"there are no Parquet files in {folder}")
-    layouts = side_by_side(spark, lambda entry: spark.read.parquet(entry.path).schema, entries)
     alike = defaultdict(list)
-    for entry, layout in zip(entries, layouts, strict=True):
-        alike[layout, entry.is_folder].append(entry.path)
+    for entry, layout in zip(entries, side_by_side(spark, lambda entry: _layout(spark, entry), entries), strict=True):
+        if layout:
+            alike[layout, entry.is_folder].append(files.literal(entry.path))
+    if not alike:
+        raise FileNotFoundError(f"there are no Parquet files in {folder}")
     scans = [_read_layout(spark, layout, is_folder, paths) for (layout, is_folder), paths in alike.items()]
     rows = reduce(DataFrame.unionByName, scans)
     return rows.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id()))

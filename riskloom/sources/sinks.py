@@ -123,8 +123,10 @@ class JdbcTable(AppendOnlyTable):
 
     `options` go to Spark's JDBC connector, credentials included. Index the key columns, because
     every write looks up a range of them. A task that is lost between its commit and its report is
-    run again and inserts its rows twice; `read` folds such copies. Many databases have no infinity,
-    and one such amount must not stop a stream, so it is stored as the largest double.
+    run again and inserts its rows twice; `read` folds such copies.
+
+    One odd message must not stop a stream, so what many databases refuse is replaced: infinity by
+    the largest double (which `read` undoes), and the NUL character by U+FFFD.
     """
 
     spark: SparkSession
@@ -143,7 +145,9 @@ class JdbcTable(AppendOnlyTable):
         return restored.dropDuplicates(list(self.layout.key))
 
     def append(self, rows: DataFrame) -> None:
-        storable = _swap_extremes(rows.select(self.layout.columns), math.inf, sys.float_info.max)
+        rows = rows.select(self.layout.columns)
+        texts = {name: F.replace(name, F.lit("\0"), F.lit("\ufffd")) for name, kind in rows.dtypes if kind == "string"}
+        storable = _swap_extremes(rows.withColumns(texts), math.inf, sys.float_info.max)
         writer = storable.write.option("numPartitions", self.connections).options(**self.options)
         writer.jdbc(self.url, self.name, mode="append")
 

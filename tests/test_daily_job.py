@@ -144,12 +144,13 @@ def test_files_of_any_layout_land_in_one_schema(spark, lake, tmp_path):
         "data_2026_03_02.parquet": pa.Table.from_pylist([dict(reversed(row.items())) | {"__index_level_0__": 0}]),
         "2026_03_03.parquet/part-0.parquet": pa.Table.from_pylist([row | {"step": 7.0, "amount": 100, "isFraud": NAN}]),
         "2026_03_04.parquet": pa.Table.from_pylist([row, row]).drop_columns(list(LABEL_FIELDS)),
-        "2026_03_05 (1)+.parquet": pa.Table.from_pylist([row]),
+        "2026_03_05 [1]+.parquet": pa.Table.from_pylist([row]),
     }
     for name, table in deliveries.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(table, folder / name)
     (folder / "notes.txt").write_text("not a delivery")
+    (folder / "2026_03_06.parquet.part").write_text("PAR1, and the rest is still on its way")
     before = stored_files(folder)
 
     land(read_daily_files(spark, str(folder)), lake)
@@ -159,10 +160,16 @@ def test_files_of_any_layout_land_in_one_schema(spark, lake, tmp_path):
     expected = [row, row, row | {"isFraud": None}, unlabelled, unlabelled]
     assert [landed.asDict() for landed in bronze.select(*ALL_FIELDS).collect()] == expected
     assert bronze.select("batch_date", "row_id").dropna().distinct().count() == 5
-    assert [aside.file_name for aside in lake.quarantine.read().collect()] == ["2026_03_05 (1)+.parquet"]
+    assert [aside.file_name for aside in lake.quarantine.read().collect()] == ["2026_03_05 [1]+.parquet"]
     assert stored_files(folder) == before
 
 
+def test_a_damaged_daily_file_is_never_skipped(spark, tmp_path):
+    (tmp_path / "2026_03_06.parquet").write_text("damaged on purpose for the test")
+    with pytest.raises(Exception, match="2026_03_06.parquet"):
+        read_daily_files(spark, str(tmp_path))
+
+
 def test_a_folder_without_files_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no Parquet files"):
         read_daily_files(spark, str(tmp_path))

@@ -11,6 +11,7 @@ from riskloom.operators.investigation import receiver_profiles
 from riskloom.session import small_table
 from riskloom.sources.sinks import JdbcTable, Layout, ParquetTable, UpsertTable
 from tests.compare import assert_same_rows
+from tests.made_up import INF
 
 NOTES = Layout("topic_partition bigint, topic_offset bigint, note string")
 COUNTERS = "name string, value bigint"
@@ -35,6 +36,13 @@ def test_a_key_is_stored_once_and_never_changed(spark, notes):
     assert_same_rows(notes.read().collect(), [(0, 5, "a"), (1, 2**40, None), (1, 5, "c")])
 
 
+def test_values_that_databases_refuse_do_not_fail_a_write(spark):
+    layout = Layout(f"{NOTES.schema}, amount double")
+    table = JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "notes", layout)
+    table.add(small_table(spark, [(0, 1, "a\0b", INF), (0, 2, None, -INF), (0, 3, "", 0.1)], layout.schema))
+    assert_same_rows(table.read().collect(), [(0, 1, "a\ufffdb", INF), (0, 2, None, -INF), (0, 3, "", 0.1)])
+
+
 def test_only_nearby_offsets_are_searched_for_repeats(spark):
     batch = small_table(spark, [(0, 10, ""), (0, 12, ""), (1, 900, "")], NOTES.schema)
     stored = small_table(spark, [(0, 9, ""), (0, 11, "near"), (0, 900, ""), (1, 11, ""), (2, 11, "")], NOTES.schema)
