@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -12,12 +12,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.jobs.daily import land, resume_daily, run_daily
+from riskloom.jobs.daily import land, rescore_history, resume_daily, run_daily
 from riskloom.jobs.decisions import decide_requests
 from riskloom.jobs.publishing import publish_transactions
 from riskloom.jobs.training import train_and_promote
 from riskloom.models.boosting import Boosting
 from riskloom.operators.cleaning import conform
+from riskloom.operators.quality import reconcile_layers
 from riskloom.plans import daily, evaluation, investigation, monitoring, serving, steps, streams, training
 from riskloom.schema import REQUEST_SCHEMA
 from riskloom.session import build_session
@@ -32,7 +33,18 @@ from riskloom.streaming.runner import StreamRun
 
 Arguments = argparse.Namespace
 
-STREAM_JOBS = ("alerts", "archive", "scores", "traffic", "quality", "cases", "bursts", "escalations")
+STREAM_JOBS = {
+    "alerts": "Append the fraud alerts to the table fraud_alerts, and set corrupt messages aside.",
+    "archive": "Store every readable message by day, with its accounts and labels.",
+    "scores": "Store every score, by the model that was in production when the message was sent.",
+    "traffic": "Keep hourly counts of messages, corrupt messages and alerts.",
+    "quality": "Keep precision, recall and F2 over a sliding day.",
+    "cases": "Fold alerts about the same transaction into one case.",
+    "bursts": "Group each receiver's alerts into bursts.",
+    "escalations": "Pair alerted transfers with the cash-outs that follow them.",
+}
+
+_LAKE_HELP = "root of the bronze, silver and gold tables"
 
 
 def available_queries() -> dict[str, Callable]:
@@ -62,6 +74,19 @@ def score_days(spark: SparkSession, args: Arguments) -> None:
         print(f"{day} {count} predictions")
 
 
+def rescore(spark: SparkSession, args: Arguments) -> None:
+    """Score all of silver again with the model that an alias names now, and store the verdicts that changed."""
+    changes = rescore_history(Lake(spark, args.lake), ModelRegistry(spark, args.registry), args.output, args.alias)
+    print(f"{changes.count()} verdicts changed")
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Show, day by day, the rows and the money that each layer of a lake holds."""
+    lake = Lake(spark, args.lake)
+    per_day = reconcile_layers(lake.bronze.read(), lake.silver.read(), lake.gold.read())
+    print(per_day.sort("batch_date").toPandas().to_string(index=False))
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit a model on labelled transactions, register it and move an alias to it."""
     settings = Boosting(trees=args.trees, max_depth=args.max_depth, balance_classes=args.balance_classes)
@@ -158,21 +183,35 @@ def build_parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable) -> argparse.ArgumentParser:
-        parser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable, choices: Mapping[str, str] | None = None) -> argparse.ArgumentParser:
+        parser = commands.add_parser(
+            name,
+            help=action.__doc__,
+            description=action.__doc__,
+            epilog="\n".join(f"{choice}: {purpose}" for choice, purpose in (choices or {}).items()),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         parser.set_defaults(action=action)
         return parser
 
     parser = command("ingest", ingest)
     parser.add_argument("--incoming", required=True, help="folder of daily Parquet files")
     parser.add_argument("--pattern", default="*", help="take only the files that match this glob")
-    parser.add_argument("--lake", required=True, help="root of the bronze, silver and gold tables")
+    parser.add_argument("--lake", required=True, help=_LAKE_HELP)
 
     parser = command("daily", score_days)
-    parser.add_argument("--lake", required=True, help="root of the bronze, silver and gold tables")
+    parser.add_argument("--lake", required=True, help=_LAKE_HELP)
     parser.add_argument("--day", nargs="+", type=date.fromisoformat, help="days to run, or to run again")
     _add_model_options(parser)
 
+    parser = command("rescore", rescore)
+    parser.add_argument("--lake", required=True, help=_LAKE_HELP)
+    parser.add_argument("--output", required=True, help="new folder for the changed verdicts")
+    _add_model_options(parser)
+
+    parser = command("reconcile", reconcile)
+    parser.add_argument("--lake", required=True, help=_LAKE_HELP)
+
     parser = command("train", train)
     parser.add_argument("--history", required=True, help="Parquet table of labelled transactions")
     parser.add_argument("--runs", required=True, help="table that parameters and metrics are appended to")
@@ -194,7 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--transactions", required=True, help="Parquet table of transactions")
     _add_topic_options(parser)
 
-    parser = command("stream", stream)
+    parser = command("stream", stream, STREAM_JOBS)
     parser.add_argument("job", choices=STREAM_JOBS)
     parser.add_argument("--checkpoint", required=True, help="folder for this job's progress and state")
     parser.add_argument("--output", required=True, help="root of the job's tables")
@@ -206,8 +245,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_topic_options(parser)
     _add_model_options(parser)
 
-    parser = command("query", query)
-    parser.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
+    purposes = {name: function.__doc__ for name, function in sorted(available_queries().items())}
+    parser = command("query", query, purposes)
+    parser.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")
     parser.add_argument("--data", required=True, help="folder of input tables")
     parser.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     return root

@@ -17,7 +17,6 @@ from riskloom.operators.cleaning import conform, drop_repeats, strip_labels, wit
 from riskloom.operators.scoring import score
 from riskloom.sources.lake import Lake, MissingDayError, days_in, gather_days
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
-from riskloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -117,10 +116,11 @@ def resume_daily(
     return run_daily(lake, registry, unfinished_days(lake, days), alias, run_id)
 
 
-def rescore_history(lake: Lake, registry: ModelRegistry, alias: str = PRODUCTION) -> DataFrame:
+def rescore_history(lake: Lake, registry: ModelRegistry, changes_path: str, alias: str = PRODUCTION) -> DataFrame:
     """Bring gold up to the model that the alias names now, and return the verdicts that changed.
 
-    Gold keeps the fields it was scored on, so old and new verdicts meet without a join.
+    Those are stored in the new folder `changes_path` first, while the old verdicts still exist. Gold
+    keeps the fields it was scored on, so old and new verdicts meet without a join.
     """
     model = registry.load(alias)
     changed = score(lake.gold.read(), model).where(predicted_class() != F.col("prediction_isfraud"))
@@ -133,6 +133,6 @@ def rescore_history(lake: Lake, registry: ModelRegistry, alias: str = PRODUCTION
         F.col("score").alias("new_score"),
         F.when(F.col("prediction_isfraud") == 0, "raised").otherwise("withdrawn").alias("verdict_change"),
     )
-    changes = materialize(changes, "verdict-changes")
+    changes.write.parquet(changes_path)
     store_gold(lake, lake.silver.days(), model)
-    return changes
+    return lake.spark.read.schema(changes.schema).parquet(changes_path)

@@ -9,17 +9,17 @@ from riskloom.operators.investigation import combine_profiles, receiver_profiles
 from riskloom.session import small_table
 from riskloom.sources import files
 from riskloom.sources.lake import days_in
-from riskloom.sources.sinks import UpsertTable
+from riskloom.sources.upserts import UpsertTable
 
 PROFILE_SCHEMA = (
     "nameDest string, transactions bigint, alerts bigint, alert_amount double, max_score double, "
     "first_date date, last_date date, last_alert_date date"
 )
-_JOURNAL_SCHEMA = "revision bigint, batch_date date"
+_JOURNAL_SCHEMA = "revision bigint, days array<date>"
 
 
 class ReceiverProfiles:
-    """The profile table, and a journal of which revision of it took in which days."""
+    """The profile table, and a journal of the days that each revision of it covers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -35,18 +35,18 @@ class ReceiverProfiles:
         Days may come in any order, and a day that is already in is skipped. Only the accounts that
         were active on the new days are written.
         """
-        journal = files.read_or_empty(self.spark, self._journal_path, _JOURNAL_SCHEMA).collect()
-        completed = set(self._table.revisions())
-        merged = {entry.batch_date for entry in journal if entry.revision in completed}
-        days = sorted(days_in(scored) - merged)
+        journal = dict(files.read_or_empty(self.spark, self._journal_path, _JOURNAL_SCHEMA).collect())
+        revisions = self._table.revisions()
+        merged = journal[revisions[-1]] if revisions else []
+        days = sorted(days_in(scored).difference(merged))
         if not days:
             return []
 
         # The journal is written first: if the merge then fails, its revision never completes, the
         # entry does not count, and the next attempt takes a new number.
-        revision = max((entry.revision + 1 for entry in journal), default=0)
-        entries = small_table(self.spark, [(revision, day) for day in days], _JOURNAL_SCHEMA)
-        entries.coalesce(1).write.mode("append").parquet(self._journal_path)
+        revision = max(journal, default=-1) + 1
+        entry = small_table(self.spark, [(revision, merged + days)], _JOURNAL_SCHEMA)
+        entry.write.mode("append").parquet(self._journal_path)
 
         arrivals = receiver_profiles(scored.where(F.col("batch_date").isin(days)))
         known = self._table.read(among=arrivals.select("nameDest"))

@@ -86,4 +86,4 @@ def promote_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     store_silver(dated(inputs.daily()), lake)
     store_gold(lake, lake.silver.days(), registry.load(PRODUCTION))
     registry.set_alias(PRODUCTION, registry.load(CHALLENGER).version)
-    return rescore_history(lake, registry)
+    return rescore_history(lake, registry, new_folder(spark, "verdict-changes"))

@@ -4,7 +4,6 @@ They show what a row looks like at any point along the way, which is how a surpr
 tracked down.
 """
 
-import uuid
 from dataclasses import replace
 
 from pyspark.ml.functions import vector_to_array
@@ -27,9 +26,8 @@ from riskloom.schema import CORE_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
 from riskloom.session import small_table
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.registry import PRODUCTION
-from riskloom.sources.sinks import JdbcTable, Layout
+from riskloom.sources.sinks import JdbcTable, Layout, embedded_database
 from riskloom.streaming import alerts, tables
-from riskloom.workspace import runs_in_one_process
 
 # The Spark setting that names the database for `jdbc_alert_sink`.
 ALERT_DATABASE_SETTING = "spark.riskloom.alerts.url"
@@ -254,16 +252,10 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.alerts.read().select(*MESSAGE_ID, "prediction_proba", "run_id")
 
 
-def _alert_database(spark: SparkSession) -> JdbcTable:
-    if url := spark.conf.get(ALERT_DATABASE_SETTING, None):
-        return JdbcTable(spark, url, alerts.ALERT_TABLE, alerts.ALERTS)
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {ALERT_DATABASE_SETTING} to a JDBC URL that all executors can reach")
-    return JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", alerts.ALERT_TABLE, alerts.ALERTS)
-
-
 def jdbc_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts as stored in a SQL database. A local session without one uses Derby inside its own process."""
-    inputs, outputs = Inputs(spark, data_dir), replace(new_alert_outputs(spark), alerts=_alert_database(spark))
+    url = spark.conf.get(ALERT_DATABASE_SETTING, None) or embedded_database(spark)
+    database = JdbcTable(spark, url, alerts.ALERT_TABLE, alerts.ALERTS)
+    inputs, outputs = Inputs(spark, data_dir), replace(new_alert_outputs(spark), alerts=database)
     alerts.start_alerts(inputs.topic(), inputs.registry, outputs, from_the_start(spark)).awaitTermination()
     return outputs.alerts.read().select(alerts.SCORED_COLUMNS)

@@ -99,11 +99,16 @@ class ModelRegistry:
         """The model that the alias names now. Later moves do not affect it."""
         return self.load_aliases(alias)[alias]
 
-    def timeline(self, alias: str = PRODUCTION) -> list[tuple[datetime, FraudModel]]:
-        """When the alias moved and to which model, oldest first and rollbacks included."""
+    def timeline(self, alias: str = PRODUCTION, since: datetime | None = None) -> list[tuple[datetime, FraudModel]]:
+        """When the alias moved and to which model, oldest first and rollbacks included.
+
+        With `since`, moves that had already been superseded by then are left out.
+        """
         moves = [move for move in self.moves() if move.alias_name == alias]
         if not moves:
             raise UnknownModelError(f"{self.root} has no alias {alias!r}")
+        while since and len(moves) > 1 and moves[1].set_at <= since:
+            del moves[0]
         models = self.load_versions(move.version for move in moves)
         return [(move.set_at, models[move.version]) for move in moves]
 

@@ -7,24 +7,24 @@ progress is lost starts over. These sinks make all three harmless.
 import math
 import operator
 import sys
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schema import MESSAGE_ID
 from riskloom.session import column_names, small_table
 from riskloom.sources import files
 from riskloom.sources.lake import DayTable, days_in, gather_days
+from riskloom.workspace import runs_in_one_process
 
 # Beyond this many, ranges are shared. That only makes them wider than they need to be.
 _MOST_RANGES = 64
 
-_REVISIONS_PER_SNAPSHOT = 24
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -152,69 +152,15 @@ class JdbcTable(AppendOnlyTable):
         writer.jdbc(self.url, self.name, mode="append")
 
 
+def embedded_database(spark: SparkSession) -> str:
+    """The JDBC URL of a new Derby database in this process's memory, for trying things out locally."""
+    if not runs_in_one_process(spark):
+        raise RuntimeError("executors cannot reach an embedded database; name one by its JDBC URL")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def _swap_extremes(rows: DataFrame, old: float, new: float) -> DataFrame:
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     return rows.replace({old: new, -old: -new}, subset=doubles)
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """A keyed Parquet table whose rows are inserted, updated and deleted in numbered revisions.
-
-    A revision stores only the rows it changes, and a read takes the newest row of each key. Now and
-    then a revision stores the whole table, so that a read never opens more than a few of them. A
-    revision counts only once it is completely written, and nothing is ever overwritten.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
-
-    @property
-    def columns(self) -> list[str]:
-        return column_names(self.schema)
-
-    def revisions(self) -> list[int]:
-        """The completed revisions, oldest first."""
-        markers = files.find(self.spark, self.path, "revision=*/_SUCCESS")
-        return sorted(int(marker.path.split("/")[-2].partition("=")[2]) for marker in markers)
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match one of its rows in its key columns."""
-        revisions = self.revisions()
-        if not revisions:
-            return small_table(self.spark, [], self.schema)
-        needed = [number for number in revisions if _same_snapshot(number, revisions[-1])]
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, revision bigint")
-        changes = reader.option("basePath", self.path).parquet(*map(self._folder, needed))
-        if among is not None:
-            changes = changes.join(among, among.columns, "left_semi")
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"), "deleted")
-        current = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return current.where(~F.col("deleted")).select(*self.columns)
-
-    def upsert(self, revision: int, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Remove the keys in `delete`, then insert or update `rows`.
-
-        An unfinished revision may be written again with the same changes, but not with other ones.
-        """
-        revisions = self.revisions()
-        if revisions and revision <= revisions[-1]:
-            raise ValueError(f"{self.path} is already at revision {revisions[-1]}, so {revision} is too late")
-        changes = rows.select(*self.columns, F.lit(False).alias("deleted"))
-        if delete is not None:
-            removals = delete.select(*self.key, F.lit(True).alias("deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        if revisions and not _same_snapshot(revision, revisions[-1]):
-            untouched = self.read().join(changes.select(*self.key), list(self.key), "left_anti")
-            changes = changes.unionByName(untouched.withColumn("deleted", F.lit(False)))
-        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").parquet(self._folder(revision))
-
-    def _folder(self, revision: int) -> str:
-        return f"{self.path}/revision={revision}"
-
-
-def _same_snapshot(one: int, other: int) -> bool:
-    return one // _REVISIONS_PER_SNAPSHOT == other // _REVISIONS_PER_SNAPSHOT

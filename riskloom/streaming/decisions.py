@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.requests import VERDICT_COLUMNS, judge_requests
 from riskloom.schema import REQUEST_SCHEMA
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
-from riskloom.sources.sinks import AppendOnlyTable, Layout, ParquetTable, UpsertTable
-from riskloom.streaming.runner import StreamRun, with_cached_batch
+from riskloom.sources.sinks import AppendOnlyTable, Layout, ParquetTable
+from riskloom.sources.upserts import UpsertTable
+from riskloom.streaming.runner import StreamRun
 
 _BY_REQUEST = {"key": ("request_id",), "near": ("request_id",), "near_per": "0"}
 VERDICTS = Layout(
@@ -55,7 +56,6 @@ def start_decisions(
     )
     counts = outputs.daily_outcomes
 
-    @with_cached_batch
     def store(batch: DataFrame, batch_id: int) -> None:
         outputs.verdicts.add(batch.where(is_valid))
         outputs.rejects.add(batch.where(~is_valid))

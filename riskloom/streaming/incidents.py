@@ -13,9 +13,9 @@ from riskloom.operators.messages import readable_messages
 from riskloom.operators.scoring import score
 from riskloom.schema import ACCOUNT_FIELDS, MESSAGE_ID, MESSAGE_ID_SCHEMA, UNLABELLED_FIELDS
 from riskloom.session import column_names
-from riskloom.sources.sinks import UpsertTable
 from riskloom.sources.topics import Topic
-from riskloom.streaming.runner import StreamRun, once_each, with_cached_batch
+from riskloom.sources.upserts import UpsertTable
+from riskloom.streaming.runner import StreamRun, once_each
 
 ESCALATION_SCHEMA = (
     "transfer_partition bigint, transfer_offset bigint, cashout_partition bigint, cashout_offset bigint, "
@@ -109,7 +109,6 @@ def start_bursts(
         F.col("score").alias("max_score"),
     )
 
-    @with_cached_batch
     def merge(batch: DataFrame, batch_id: int) -> None:
         known = table.read(among=batch.select("nameDest").distinct())
         bursts = _join_close_bursts(_combine_bursts(batch, "slot").unionByName(known), max_gap)

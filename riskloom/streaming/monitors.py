@@ -15,8 +15,8 @@ from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.messages import readable_messages, route_messages
 from riskloom.operators.scoring import score
-from riskloom.sources.sinks import UpsertTable
 from riskloom.sources.topics import Topic
+from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming.runner import StreamRun, once_each
 
 

@@ -12,18 +12,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from riskloom.functions.days import utc_instant
 from riskloom.schema import MESSAGE_ID
 from riskloom.sources import files
-from riskloom.sources.sinks import UpsertTable
 from riskloom.sources.topics import StartPosition, Topic
+from riskloom.sources.upserts import UpsertTable
 from riskloom.workspace import runs_in_one_process
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lives on the executors' disks instead of their heaps, and only its changes are checkpointed.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State lives on the executors' disks instead of their heaps, only its changes are checkpointed, and
+# a join keeps one store per partition instead of four.
+_ROCKSDB = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _ONE_START_AT_A_TIME = threading.Lock()
 
@@ -50,7 +52,7 @@ def with_cached_batch(handle: BatchHandler) -> BatchHandler:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
-    defaults = dict(_STATE_STORE)
+    defaults = {} if spark.conf.get(_PROVIDER, None) else dict(_ROCKSDB)
     if runs_in_one_process(spark):
         # Every shuffle partition opens a store of its own, and Spark never merges those of a stream.
         defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
@@ -101,9 +103,7 @@ class StreamRun:
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         return self.launch(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def upsert_into(
-        self, table: UpsertTable, stream: DataFrame, merge: BatchHandler | None = None
-    ) -> StreamingQuery:
+    def upsert_into(self, table: UpsertTable, stream: DataFrame, merge: BatchHandler | None = None) -> StreamingQuery:
         """Start a query that makes each micro-batch one revision of the table.
 
         By default the rows that the batch changed are upserted. `merge` may write the revision instead.
@@ -111,6 +111,7 @@ class StreamRun:
         if table.revisions() and not files.exists(table.spark, f"{self.checkpoint}/offsets"):
             raise ValueError(f"{table.path} was not filled with the progress in {self.checkpoint}")
 
+        @with_cached_batch
         def store(batch: DataFrame, batch_id: int) -> None:
             if batch_id in table.revisions():
                 # A repeated batch is already stored, but must be read for its state to be saved.

@@ -77,7 +77,8 @@ def start_scoring_as_sent(
 
     @with_cached_batch
     def store(batch: DataFrame, _: int) -> None:
-        scores.add(_as_verdicts(score_as_of(batch, registry.timeline(alias), F.col("sent_at"))))
+        timeline = registry.timeline(alias, since=batch.agg(F.min("sent_at")).first()[0])
+        scores.add(_as_verdicts(score_as_of(batch, timeline, F.col("sent_at"))))
 
     return run.for_each_batch(_model_input(run.subscribe(topic)), store)
 

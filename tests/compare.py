@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, as multisets of typed rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -51,8 +52,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert _close(got, wanted), f"{got} instead of {wanted}"
 
 
+def _spark_type(duckdb_type) -> str:
+    names = {"integer": "int", "varchar": "string", "blob": "binary", "timestamp": "timestamp_ntz"}
+    text = re.sub(r"\b[A-Z]+\b", lambda word: names.get(word[0].lower(), word[0].lower()), str(duckdb_type))
+    text = text.replace(", ", ",").translate(str.maketrans("() ", "<>:", '"'))
+    return f"array<{text[:-2]}>" if text.endswith("[]") else text
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     with open_duckdb(data_dir) as connection:
         expected = connection.sql(statement)
-        assert result.columns == expected.columns
+        assert result.dtypes == list(zip(expected.columns, map(_spark_type, expected.types), strict=True))
         assert_same_rows(result.collect(), expected.fetchall())

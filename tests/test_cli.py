@@ -30,6 +30,8 @@ def test_from_an_empty_registry_to_gold_alerts_and_verdicts(spark, run, tmp_path
     assert run("daily --lake @/lake --registry @/models") == "2026-03-08 3 predictions"
     assert run("daily --lake @/lake --registry @/models") == ""
     assert run("daily --lake @/lake --registry @/models --day 2026-03-08") == "2026-03-08 3 predictions"
+    assert run("rescore --lake @/lake --registry @/models --output @/changes") == "0 verdicts changed"
+    assert run("reconcile --lake @/lake").splitlines()[1].split()[:6] == ["2026-03-08", "4", "1", "3", "1", "2"]
     assert run("decide --requests @/requests --registry @/models --output @/decisions") == "1 verdicts, 1 rejects"
 
     run("publish --transactions @/incoming --topic-folder @/topic")

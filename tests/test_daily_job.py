@@ -130,7 +130,7 @@ def test_rescoring_updates_gold_and_leaves_silver(lake, registry, two_days, tmp_
     run_daily(lake, registry, two_days)
     silver = stored_files(lake.silver.path)
     registry.set_alias("produccion", 1)
-    changes = rescore_history(lake, registry)
+    changes = rescore_history(lake, registry, str(tmp_path / "changes"))
     assert sorted(changes.select("row_id", "verdict_change").collect()) == [(1, "withdrawn"), (4, "withdrawn")]
     assert lake.gold.read().select("model_version", "prediction_isfraud").collect() == [(1, 0)] * 3
     assert stored_files(lake.silver.path) == silver

@@ -8,7 +8,7 @@ from riskloom.models.logistic import Calibration
 from riskloom.plans.steps import run_metrics_sink
 from riskloom.sources.registry import ModelRegistry, UnknownModelError
 from riskloom.sources.runs import Run, RunLog
-from tests.made_up import MODELS, write_tables
+from tests.made_up import MODELS, NOON, write_tables
 
 
 def test_an_alias_names_its_latest_move_not_the_highest_version(registry):
@@ -17,6 +17,11 @@ def test_an_alias_names_its_latest_move_not_the_highest_version(registry):
     assert registry.load_all() == MODELS
 
 
+def test_a_timeline_can_start_with_the_model_in_force_at_a_time(registry):
+    assert [model.version for _, model in registry.timeline(since=NOON)] == [7, 2]
+    assert registry.timeline(since=datetime(2000, 1, 1)) == registry.timeline()
+
+
 def test_a_new_version_keeps_its_feature_step_and_leaves_the_rest_usable(spark, registry, tmp_path):
     copy = registry.copy_to(str(tmp_path))
     model = replace(MODELS[1], feature_step=FeatureStep(1.0, 2.0), version=None)

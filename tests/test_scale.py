@@ -4,14 +4,20 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.cli import available_queries
+from riskloom.jobs.daily import land
+from riskloom.jobs.publishing import publish_transactions
 from riskloom.operators import skew
 from riskloom.operators.requests import judge_requests
 from riskloom.plans import sql
+from riskloom.schema import MESSAGE_ID
+from riskloom.sources.lake import Lake
+from riskloom.sources.topics import FolderTopic
 from riskloom.workspace import shared_root
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -78,6 +84,28 @@ def test_results_hold_when_keys_are_salted_and_groups_are_split(spark, odd_dir,
     assert_matches_sql(available_queries()[name](spark, odd_dir), odd_dir, sql.statement(name))
 
 
+def dying_once(rows):
+    """The same rows, but each task's first attempt fails after it has handed all of them on."""
+
+    def hand_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose for the test")
+
+    return rows.mapInArrow(hand_on_and_die, rows.schema)
+
+
+def test_tasks_that_die_while_writing_lose_and_double_nothing(spark, odd, tmp_path):
+    rows, lake, topic = odd.daily(), Lake(spark, str(tmp_path / "lake")), FolderTopic(spark, str(tmp_path / "topic"))
+    unreliable = dying_once(rows.repartition(3, "row_id"))
+    land(unreliable, lake)
+    publish_transactions(unreliable, topic)
+
+    landed = lake.bronze.read().drop("batch_date").unionByName(lake.quarantine.read())
+    assert_same_rows(landed.collect(), rows.collect())
+    assert topic.read().count() == topic.read().select(*MESSAGE_ID).distinct().count() == rows.count()
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

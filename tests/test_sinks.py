@@ -1,5 +1,4 @@
 import random
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.jobs.profiles import ReceiverProfiles
 from riskloom.operators.investigation import receiver_profiles
 from riskloom.session import small_table
-from riskloom.sources.sinks import JdbcTable, Layout, ParquetTable, UpsertTable
+from riskloom.sources.sinks import JdbcTable, Layout, ParquetTable, embedded_database
+from riskloom.sources.upserts import UpsertTable
 from tests.compare import assert_same_rows
 from tests.made_up import INF
 
@@ -21,7 +21,7 @@ COUNTERS = "name string, value bigint"
 def notes(request, spark, tmp_path):
     if request.param == "parquet":
         return ParquetTable(spark, str(tmp_path / "notes"), NOTES)
-    return JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "notes", NOTES)
+    return JdbcTable(spark, embedded_database(spark), "notes", NOTES)
 
 
 @pytest.fixture
@@ -38,7 +38,7 @@ def test_a_key_is_stored_once_and_never_changed(spark, notes):
 
 def test_values_that_databases_refuse_do_not_fail_a_write(spark):
     layout = Layout(f"{NOTES.schema}, amount double")
-    table = JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "notes", layout)
+    table = JdbcTable(spark, embedded_database(spark), "notes", layout)
     table.add(small_table(spark, [(0, 1, "a\0b", INF), (0, 2, None, -INF), (0, 3, "", 0.1)], layout.schema))
     assert_same_rows(table.read().collect(), [(0, 1, "a\ufffdb", INF), (0, 2, None, -INF), (0, 3, "", 0.1)])
 
@@ -61,16 +61,17 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_snapshots(spark, co
     assert {Path(path).parent.name for path in counters.read().inputFiles()} == {"revision=100", "revision=101"}
 
 
-def test_an_unfinished_revision_is_invisible_and_can_be_written_again(spark, counters):
-    counters.upsert(0, small_table(spark, [("a", 1)], COUNTERS))
+@pytest.mark.parametrize("revision", [1, 24])
+def test_an_unfinished_revision_is_invisible_and_can_be_written_again(spark, counters, revision):
+    counters.upsert(0, small_table(spark, [("a", 1), ("b", 1)], COUNTERS))
     change = small_table(spark, [("a", 2)], COUNTERS)
-    counters.upsert(1, change)
-    Path(counters.path, "revision=1", "_SUCCESS").unlink()
-    assert counters.read().collect() == [("a", 1)]
-    counters.upsert(1, change)
-    assert counters.read().collect() == [("a", 2)]
-    with pytest.raises(ValueError, match="already at revision 1"):
-        counters.upsert(1, change)
+    counters.upsert(revision, change)
+    next(Path(counters.path).glob(f"*/revision={revision}/_SUCCESS")).unlink()
+    assert sorted(counters.read().collect()) == [("a", 1), ("b", 1)]
+    counters.upsert(revision, change)
+    assert sorted(counters.read().collect()) == [("a", 2), ("b", 1)]
+    with pytest.raises(ValueError, match=f"already at revision {revision}"):
+        counters.upsert(revision, change)
 
 
 def test_profiles_take_days_in_any_order_and_survive_a_failed_merge(spark, odd, tmp_path, monkeypatch):
