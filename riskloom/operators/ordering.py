@@ -44,12 +44,13 @@ def _accumulate(
     result for all earlier ranges is combined with that. The ranges are written out first, because
     Spark would choose other ones on a recomputation.
     """
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "ranges")
-    range_count = max(len(ranged.inputFiles()), 1)
     # Unlike bare columns, structs with null members are equal in a join.
-    ranged = ranged.withColumn("_group", F.struct(F.lit(0), *by))
-    piece = ["_group", "_range"]
+    keys = {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumns(keys), "ranges")
+    range_count = max(len(ranged.inputFiles()), 1)
+    piece = list(keys)
 
+    # These windows see one row per range.
     group = Window.partitionBy("_group")
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

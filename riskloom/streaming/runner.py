@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,9 +32,19 @@ _ONE_START_AT_A_TIME = threading.Lock()
 
 
 def once_each(messages: DataFrame, *keep: str) -> DataFrame:
-    """Drop redeliveries from a stream in event time. Only the identity, the time and `keep` are shuffled."""
+    """Drop redeliveries from a stream in event time. Only the identity, the time and `keep` are shuffled.
+
+    On a stream, Spark sends all copies of a row to one task without combining any first. Folding
+    them within each Arrow batch beforehand keeps a flood of one message from swamping that task.
+    """
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
     identity = [*MESSAGE_ID, "event_time"]
-    return messages.select(*identity, *keep).dropDuplicates(identity)
+    narrow = messages.select(*identity, *keep)
+    return narrow.mapInArrow(fold_copies, narrow.schema).dropDuplicates(identity)
 
 
 def with_cached_batch(handle: BatchHandler) -> BatchHandler:

@@ -160,6 +160,16 @@ def test_a_late_alert_joins_two_bursts(spark, feed):
         assert [row.alerts for row in bursts.read().sort("first_sent_at").collect()] == sizes
 
 
+def test_a_flood_of_redeliveries_is_folded_before_it_is_shuffled(spark, feed):
+    hours = monitors.hourly_traffic_table(spark, feed.output)
+    feed.arrive([message(0, theft())] * 30_000 + [message(1, theft())])
+    query = monitors.start_hourly_traffic(feed.topic, MODELS[2], hours, feed.run)
+    query.awaitTermination()
+    assert hours.read().first().messages == 2
+    (dedup,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert dedup.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_lateness_limit_frees_state_and_drops_what_is_later(spark, feed):
     hours, run = monitors.hourly_traffic_table(spark, feed.output), replace(feed.run, max_lateness="1 day")
     week = 7 * 24 * 60
