@@ -54,6 +54,21 @@ def rates() -> dict[str, Column]:
     return {"precision": precision(), "recall": recall(), "f2": f_beta()}
 
 
+def weighted_rates() -> dict[str, Column]:
+    """Accuracy, and the precision, recall and F1 of both classes weighted by their rows. Null without rows."""
+    tp, fp, fn, tn = map(F.col, CONFUSION_COUNTS)
+
+    def weighted(for_fraud: Column, for_others: Column) -> Column:
+        return F.try_divide(for_fraud * (tp + fn) + for_others * (tn + fp), tp + fp + fn + tn)
+
+    return {
+        "accuracy": F.try_divide(tp + tn, tp + fp + fn + tn),
+        "weighted_precision": weighted(precision(tp, fp), precision(tn, fn)),
+        "weighted_recall": weighted(recall(tp, fn), recall(tn, fp)),
+        "weighted_f1": weighted(f_beta(tp, fp, fn, beta=1), f_beta(tn, fn, fp, beta=1)),
+    }
+
+
 def surprise(probability: Column) -> Column:
     """The log loss of an outcome that was given this probability, kept finite."""
     return -F.log(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)))

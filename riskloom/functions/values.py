@@ -1,4 +1,4 @@
-"""The conventions for missing values: NaN counts as null, and empty sums and ratios are 0."""
+"""Small building blocks. Throughout, NaN counts as null, and empty sums and ratios are 0."""
 
 import math
 from collections.abc import Sequence

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.days import week_start
-from riskloom.functions.measures import CONFUSION_COUNTS
+from riskloom.functions.measures import CONFUSION_COUNTS, weighted_rates
 from riskloom.functions.verdicts import ALERT_THRESHOLD, sigmoid
 from riskloom.models.boosting import Boosting, Fit, fit_boosted_trees, fit_examples, prepare_examples
 from riskloom.models.trees import FraudModel
@@ -28,12 +28,15 @@ from riskloom.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def evaluation_run(name: str, version: int | None, quality: Row, params: Mapping[str, object]) -> Run:
-    """A row of `model_quality` as a run, under the metric names that dashboards know."""
+def evaluation_run(
+    name: str, version: int | None, quality: Row, params: Mapping[str, object], also: Sequence[str] = ()
+) -> Run:
+    """A row of `model_quality` as a run: the three metrics that dashboards know, and the columns in `also`."""
     metrics = {
         "f2_score_custom": quality.f2,
         "auc_pr_custom": quality.average_precision,
         "recall_custom": quality.recall,
+        **{column: quality[column] for column in also},
     }
     matrix = [[quality.tn, quality.fp], [quality.fn, quality.tp]]
     return Run(name, version, {**params, "alert_threshold": ALERT_THRESHOLD}, metrics, matrix)
@@ -70,9 +73,10 @@ def train_and_promote(
     """
     fit = fit_boosted_trees(history, settings)
     log.info("left out %d of %d labelled rows as incomplete", fit.left_out_rows, fit.offered_rows)
-    quality = model_quality(score(history if evaluation is None else evaluation, fit.model)).first()
+    rates = weighted_rates()
+    quality = model_quality(score(history if evaluation is None else evaluation, fit.model)).withColumns(rates).first()
     model = registry.register(fit.model)
-    runs.record([evaluation_run("training", model.version, quality, _fit_params(fit))])
+    runs.record([evaluation_run("training", model.version, quality, _fit_params(fit), [*rates, "log_loss", "roc_auc"])])
     registry.set_alias(alias, model.version)
     return model
 

@@ -76,23 +76,8 @@ def model_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def classifier_summary(scored: DataFrame) -> DataFrame:
     """One row: accuracy, the class-weighted precision, recall and F1, log loss and ROC AUC."""
-    tp, fp, fn, tn = map(F.col, CONFUSION_COUNTS)
-    rows = tp + fp + fn + tn
-    fraud_and_other = {
-        "weighted_precision": (measures.precision(tp, fp), measures.precision(tn, fn)),
-        "weighted_recall": (measures.recall(tp, fn), measures.recall(tn, fp)),
-        "weighted_f1": (f_beta(tp, fp, fn, beta=1), f_beta(tn, fn, fp, beta=1)),
-    }
-    return model_quality(labelled(scored)).select(
-        rows.alias("row_count"),
-        F.try_divide(tp + tn, rows).alias("accuracy"),
-        *[
-            F.try_divide(fraud * (tp + fn) + other * (tn + fp), rows).alias(name)
-            for name, (fraud, other) in fraud_and_other.items()
-        ],
-        "log_loss",
-        "roc_auc",
-    )
+    summary = {"row_count": F.expr("tp + fp + fn + tn")} | measures.weighted_rates()
+    return model_quality(labelled(scored)).withColumns(summary).select(*summary, "log_loss", "roc_auc")
 
 
 def daily_quality(scored: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Accounts as a graph: rings, money trails and the spread of risk.
 
 Each loop writes its state to the shared workspace, so plans stay short and a lost executor costs
-one pass at most. Joins on accounts are salted, because a few merchants touch most of the graph.
+little. Joins on accounts are salted, because a few merchants touch most of the graph.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,7 +95,7 @@ def earliest_arrivals(hops: DataFrame, seeds: DataFrame) -> DataFrame:
 
     A hop means: what is at `account` by the step `leaves` is at `receiver` by the step `arrives`.
     The given hops take no time. Each pass follows all hops until nothing improves, and adds
-    shortcuts twice as long as the last ones, so a chain takes a logarithmic number of passes.
+    shortcuts twice as long as the last ones, so a plain chain takes a logarithmic number of passes.
     """
     reached = materialize(seeds.groupBy("account").agg(F.min("first_step").alias("first_step")), "reached")
     shortcuts = materialize(_first_shortcuts(hops), "shortcuts")

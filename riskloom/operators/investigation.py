@@ -78,8 +78,8 @@ def receiver_activity(scored: DataFrame, hours: int = 24) -> DataFrame:
 def transfer_cashout_pairs(scored: DataFrame, max_steps: int = 24) -> DataFrame:
     """Each transfer whose receiver cashed out the same amount within `max_steps`, with the first such cash-out.
 
-    Only the first cash-out of each account, amount and step can be the answer. Those are filed by
-    block of steps, so a transfer looks at one short list instead of meeting every candidate.
+    Only the first cash-out of each account, amount and step can be the answer, and the join is by
+    blocks of steps. However busy its account, a transfer meets one candidate per step of two blocks.
     """
     is_transfer = F.col("type") == "TRANSFER"
     legs = scored.where(F.col("type").isin("TRANSFER", "CASH_OUT")).select(
@@ -97,21 +97,21 @@ def transfer_cashout_pairs(scored: DataFrame, max_steps: int = 24) -> DataFrame:
         legs.where(~F.col("is_transfer"))
         .groupBy(*key, "step")
         .agg(F.min("row_id").alias("row_id"), F.min_by("alerted", "row_id").alias("alerted"))
-        .withColumn("block", F.explode(F.array(F.col("block") - 1, "block")))
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("step", "row_id", "alerted")).alias("in_two_blocks"))
+        .select(*key, F.struct("step", "row_id", "alerted").alias("cashout"))
     )
-    in_time = F.filter("in_two_blocks", lambda cashout: (cashout.step - F.col("step")).between(0, max_steps))
+    transfers = legs.where("is_transfer").withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
+    steps_apart = F.col("cashout.step") - F.col("step")
     return (
-        salted_join(legs.where("is_transfer"), cashouts, key)
-        .withColumn("cashout", F.array_min(in_time))
-        .where(F.col("cashout").isNotNull())
+        salted_join(transfers, cashouts, key)
+        .where(steps_apart.between(0, max_steps))
+        .groupBy("row_id", "account", "amount", "step", "alerted")
+        .agg(F.min("cashout").alias("cashout"))
         .select(
             F.col("row_id").alias("transfer_row_id"),
             F.col("cashout.row_id").alias("cashout_row_id"),
             "account",
             "amount",
-            (F.col("cashout.step") - F.col("step")).cast("int").alias("steps_apart"),
+            steps_apart.cast("int").alias("steps_apart"),
             (F.col("alerted") + F.col("cashout.alerted")).alias("alerted_legs"),
         )
     )

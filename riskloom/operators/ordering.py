@@ -20,14 +20,14 @@ def running_totals(
     `NAME_all` holds the sum over the whole group. Values must not be null, and `order` must leave
     no ties within a group.
     """
-    return _accumulate(rows, by, order, values, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
+    return _accumulate(rows, by, order, values, F.sum)
 
 
 def running_maxima(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], values: Mapping[str, Column]
 ) -> DataFrame:
     """Like `running_totals`, with the maximum in place of the sum."""
-    return _accumulate(rows, by, order, values, F.max, F.greatest)
+    return _accumulate(rows, by, order, values, F.max)
 
 
 def _accumulate(
@@ -36,37 +36,34 @@ def _accumulate(
     order: Sequence[ColumnOrName],
     values: Mapping[str, Column],
     aggregate: Callable[[ColumnOrName], Column],
-    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """A cumulative window that does not sort a whole group in one task.
 
-    The rows are cut into ranges of about equal size, each range is accumulated on its own, and the
-    result for all earlier ranges is combined with that. The ranges are written out first, because
-    Spark would choose other ones on a recomputation.
+    The rows are cut into ranges of about equal size. Each range is accumulated on its own, behind an
+    extra first row that carries in the result of all earlier ranges. The ranges are written out
+    first, because Spark would choose other ones on a recomputation.
     """
-    # Unlike bare columns, structs with null members are equal in a join.
-    keys = {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumns(keys), "ranges")
-    range_count = max(len(ranged.inputFiles()), 1)
-    piece = list(keys)
+    piece = {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumns(piece), "ranges").withColumns(values)
 
-    # These windows see one row per range.
+    # These two windows see one row per range.
     group = Window.partitionBy("_group")
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(piece)
-        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+    carried = (
+        ranged.groupBy(*piece)
+        .agg(*[aggregate(name).alias(name) for name in values], F.lit(True).alias("_carried"))
         .withColumns({f"{name}_all": aggregate(name).over(group) for name in values})
-        .withColumns({f"_before_{name}": aggregate(name).over(earlier_ranges) for name in values})
-        .drop(*values)
+        .withColumns({name: aggregate(name).over(earlier_ranges) for name in values})
     )
-    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*piece).orderBy(F.desc("_carried"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    results = {name: aggregate(name).over(so_far) for name in values}
+    results |= {f"{name}_all": F.first(f"{name}_all").over(so_far) for name in values}
     return (
-        ranged.repartitionById(range_count, "_range")
-        .withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
-        .join(offsets, piece)
-        .withColumns({name: combine(F.col(f"_before_{name}"), F.col(name)) for name in values})
-        .drop(*piece, *(f"_before_{name}" for name in values))
+        ranged.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(len(ranged.inputFiles()) + 1, "_range")
+        .withColumns(results)
+        .where(F.isnull("_carried"))
+        .drop(*piece, "_carried")
     )
 
 

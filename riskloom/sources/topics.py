@@ -17,6 +17,9 @@ StartPosition = Literal["earliest", "latest"]
 TOPIC_NAME = "fraud-transaction-stream"
 PRODUCER_OPTIONS = {"kafka.acks": "1", "kafka.linger.ms": "0"}
 
+# A backlog is read in micro-batches about as large as those of a folder topic.
+CONSUMER_OPTIONS = {"maxOffsetsPerTrigger": "400000000"}
+
 # `monotonically_increasing_id` keeps a row's number within its task in the lower 33 bits.
 _ROW_IN_TASK = 2**33 - 1
 
@@ -47,20 +50,21 @@ class KafkaTopic:
     servers: str
     name: str = TOPIC_NAME
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS, **self.options}
 
     def reader_options(self, start: StartPosition) -> dict[str, str]:
         source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
-        return source | dict(self.options)
+        return {**source, **CONSUMER_OPTIONS, **self.options}
 
     def publish(self, payloads: DataFrame) -> None:
         records = payloads.select(F.col("payload").alias("value"))
-        records.write.format("kafka").options(**self.writer_options()).save()
+        records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
 
     def subscribe(self, start: StartPosition, checkpoint: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
+        reader = self.spark.readStream.format(self.connector).options(**self.reader_options(start))
         return from_kafka_records(reader.load())
 
 

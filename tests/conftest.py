@@ -61,16 +61,27 @@ def registry(odd):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan small tables the way large ones are planned: many partitions, and no automatic broadcasts."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
+def with_settings(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(with_settings):
+    """Plan small tables the way large ones are planned: many partitions, and no automatic broadcasts."""
+    with_settings(
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )

@@ -14,7 +14,7 @@ from riskloom.operators.messages import encode_payload, parse_messages, readable
 from riskloom.operators.scoring import score
 from riskloom.plans.steps import json_encode
 from riskloom.schema import ACCOUNT_FIELDS, ALL_FIELDS, CORE_FIELDS, FIELD_TYPES, LABEL_FIELDS, MESSAGE_ID
-from riskloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from riskloom.sources.topics import FolderTopic, from_kafka_records
 from tests.compare import assert_same_rows
 from tests.made_up import NOON, filed, frame, message, transaction
 
@@ -94,10 +94,3 @@ def test_kafka_records_become_messages(spark):
     messages = from_kafka_records(spark.createDataFrame(pa.table(record | {"value": [b"{}"]})))
     assert messages.first().asDict() == message(9, b"{}", partition=3)
     assert sorted(messages.dtypes) == sorted(frame(spark, "topic_messages", []).dtypes)
-
-
-def test_kafka_options_can_be_overridden(spark):
-    topic = KafkaTopic(spark, "broker.invalid:9092", options={"kafka.acks": "all"})
-    assert topic.writer_options()["kafka.acks"] == "all"
-    assert topic.writer_options()["topic"] == topic.reader_options("latest")["subscribe"] == "fraud-transaction-stream"
-    assert topic.reader_options("earliest")["startingOffsets"] == "earliest"

@@ -3,14 +3,16 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.cli import available_queries
-from riskloom.jobs.daily import land
+from riskloom.jobs.daily import land, store_silver
 from riskloom.jobs.publishing import publish_transactions
 from riskloom.operators import skew
+from riskloom.operators.investigation import receiver_activity, transfer_cashout_pairs
 from riskloom.operators.requests import judge_requests
 from riskloom.plans import sql
 from riskloom.schema import MESSAGE_ID
@@ -84,6 +86,36 @@ def test_results_hold_when_keys_are_salted_and_groups_are_split(spark, odd_dir,
     assert_matches_sql(available_queries()[name](spark, odd_dir), odd_dir, sql.statement(name))
 
 
+def test_a_heavy_day_is_written_by_several_tasks(spark, with_settings, tmp_path):
+    with_settings(
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+        }
+    )
+    day = "date_from_unix_date(int(if(id % 3 = 0, 0, id % 30))) AS batch_date"
+    store_silver(spark.range(90_000).selectExpr("id AS row_id", day, "id / 7 AS amount"), Lake(spark, str(tmp_path)))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("silver/*/*.parquet")]
+    assert sum(sizes) == 90_000 and max(sizes) < 10_000 and len(sizes) < 40
+
+
+def test_a_busy_mule_is_matched_without_forming_all_pairs(spark, as_if_large):
+    """200,000 transfers in and as many cash-outs, all of one account and amount within two hours."""
+    legs = spark.range(400_000).selectExpr(
+        "id AS row_id",
+        "if(id % 2 = 0, 'TRANSFER', 'CASH_OUT') AS type",
+        "int(id % 2) AS step",
+        "'mule' AS nameOrig",
+        "'mule' AS nameDest",
+        "500D AS amount",
+        "0.9D AS score",
+    )
+    assert transfer_cashout_pairs(legs).groupBy("cashout_row_id").count().collect() == [(1, 200_000)]
+    activity = receiver_activity(legs).groupBy("received_24h").count()
+    assert sorted(activity.collect()) == [(200_000, 200_000), (400_000, 200_000)]
+
+
 def dying_once(rows):
     """The same rows, but each task's first attempt fails after it has handed all of them on."""
 

@@ -13,6 +13,7 @@ from riskloom.jobs.training import backtest_weekly, promote_if_better, train_and
 from riskloom.models.boosting import Boosting, fit_boosted_trees
 from riskloom.models.trees import trees_from_nodes
 from riskloom.operators.cleaning import dated, labelled
+from riskloom.operators.evaluation import classifier_summary
 from riskloom.operators.features import training_matrix
 from riskloom.operators.scoring import score
 from riskloom.plans import steps, training
@@ -93,6 +94,10 @@ def test_training_records_its_run_and_moves_only_its_alias(odd, runs, tmp_path):
     assert (run.version, run.params["trees"]) == (8, "2")
     assert int(run.params["left_out_rows"]) == matrix.where("NOT is_complete").count() > 0
     assert sum(map(sum, run.confusion_matrix)) == matrix.count()
+    recorded = dict(runs.read().select("metric", "metric_value").collect())
+    summary = classifier_summary(score(odd.history(), model)).drop("row_count").first().asDict()
+    assert set(recorded) == {"f2_score_custom", "auc_pr_custom", "recall_custom", *summary}
+    assert {name: recorded[name] for name in summary} == pytest.approx(summary)
 
 
 def test_the_alias_stays_if_the_version_cannot_be_stored(odd, runs, tmp_path, monkeypatch):
