@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import date, timedelta
+from datetime import timedelta
 from itertools import product
 from statistics import fmean
 
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.days import week_start
 from riskloom.functions.measures import CONFUSION_COUNTS, weighted_rates
 from riskloom.functions.verdicts import ALERT_THRESHOLD, sigmoid
-from riskloom.models.boosting import Boosting, Fit, fit_boosted_trees, fit_examples, prepare_examples
+from riskloom.models.boosting import Boosting, Fit, fit_boosted_trees, fit_examples, fit_variants, prepare_examples
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.comparison import quality_by_version
 from riskloom.operators.evaluation import model_quality
 from riskloom.operators.scoring import score, score_with_chosen, with_margins
 from riskloom.schema import RAW_FEATURES
-from riskloom.session import side_by_side, small_table
+from riskloom.session import small_table
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.sources.runs import Run, RunLog
 from riskloom.workspace import materialize
@@ -168,17 +168,15 @@ def tune_by_cross_validation(
     rows = labelled(history).withColumn("fold", fold)
     examples = prepare_examples(rows, "fold")
     numbers = range(1, folds + 1)
+    variants = {
+        (depth, held_out): (F.col("fold") != held_out, replace(settings, max_depth=depth, trees=max(tree_counts)))
+        for depth, held_out in product(depths, numbers)
+    }
+    fits = fit_variants(examples, variants)
 
-    def fit_without(depth_and_fold: tuple[int, int]) -> FraudModel:
-        depth, held_out = depth_and_fold
-        longest = replace(settings, max_depth=depth, trees=max(tree_counts))
-        return fit_examples(examples.where(F.col("fold") != held_out), longest).model
-
-    fits = list(product(depths, numbers))
-    fitted = dict(zip(fits, side_by_side(spark, fit_without, fits, threads=len(fits)), strict=True))
     grid = list(product(sorted(depths), sorted(tree_counts)))
     models = {
-        (depth, trees, held_out): fitted[depth, held_out].first_trees(trees)
+        (depth, trees, held_out): fits[depth, held_out].model.first_trees(trees)
         for (depth, trees), held_out in product(grid, numbers)
     }
     measured = model_quality(_score_held_out(rows, models), ["max_depth", "trees", "fold"]).collect()
@@ -219,10 +217,8 @@ def backtest_weekly(history: DataFrame, recent: DataFrame, settings: Boosting =
     weeks = sorted(row.week_start for row in rows.select("week_start").distinct().collect())
     examples = prepare_examples(rows.unionByName(history.select(*columns), allowMissingColumns=True), "week_start")
 
-    def fit_before(week: date) -> Fit:
-        return fit_examples(examples.where(F.isnull("week_start") | (F.col("week_start") < week)), settings)
-
-    fits = dict(zip(weeks, side_by_side(history.sparkSession, fit_before, weeks), strict=True))
+    from_history = F.isnull("week_start")
+    fits = fit_variants(examples, {week: (from_history | (F.col("week_start") < week), settings) for week in weeks})
     offered = [F.when(F.col("week_start") == week, fit.offered_rows) for week, fit in fits.items()]
     return score_with_chosen(rows, {week: fit.model for week, fit in fits.items()}, "week_start").select(
         "row_id",

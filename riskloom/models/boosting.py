@@ -5,13 +5,13 @@ the same way.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.balances import FeatureStep
@@ -21,11 +21,13 @@ from riskloom.models.trees import FraudModel, Split, Tree
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.features import BalanceFeatures, feature_assembler, with_model_inputs
 from riskloom.schema import FEATURES, RAW_FEATURES
+from riskloom.session import side_by_side
 from riskloom.workspace import materialize, new_folder
 
 # Fitting makes one pass per tree level, so tasks should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_MOST_FITS_AT_ONCE = 12
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,22 @@ def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
     return Fit(model, pipeline, settings, facts.offered, facts.left_out, fraud_weight)
 
 
+def fit_variants(examples: DataFrame, variants: Mapping[Hashable, tuple[Column, Boosting]]) -> dict[Hashable, Fit]:
+    """One fit per variant, which is a filter on the examples and the settings to use.
+
+    A small fit leaves most cores idle, so several run at once, but only as many as can be cached.
+    """
+    spark = examples.sparkSession
+    room = spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK // max(examples.count(), 1)
+
+    def fit(key: Hashable) -> Fit:
+        chosen, settings = variants[key]
+        return fit_examples(examples.where(chosen), settings)
+
+    fits = side_by_side(spark, fit, variants, threads=max(1, min(room, _MOST_FITS_AT_ONCE)))
+    return dict(zip(variants, fits, strict=True))
+
+
 @contextmanager
 def _in_fixed_layout(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Cache the rows, arranged by their values alone. MLlib samples by position, so this makes a fit repeatable."""
