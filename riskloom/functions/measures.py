@@ -34,10 +34,12 @@ def confusion_counts(flagged: Column) -> list[Column]:
 
 
 def precision(tp: ColumnOrName = "tp", fp: ColumnOrName = "fp") -> Column:
+    """The share of alerts that are fraud."""
     return ratio(tp, as_column(tp) + as_column(fp))
 
 
 def recall(tp: ColumnOrName = "tp", fn: ColumnOrName = "fn") -> Column:
+    """The share of fraud that raises an alert."""
     return ratio(tp, as_column(tp) + as_column(fn))
 
 

@@ -10,6 +10,8 @@ from riskloom.sources.registry import PRODUCTION, ModelRegistry
 
 
 class Decisions(NamedTuple):
+    """The two stored outputs of `decide_requests`. Every request is in exactly one."""
+
     verdicts: DataFrame
     rejects: DataFrame
 

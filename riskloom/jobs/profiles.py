@@ -27,6 +27,7 @@ class ReceiverProfiles:
         self._journal_path = f"{root}/merged_days"
 
     def read(self) -> DataFrame:
+        """The current profile of every account."""
         return self._table.read()
 
     def merge(self, scored: DataFrame) -> list[date]:

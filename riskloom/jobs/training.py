@@ -1,26 +1,21 @@
-"""The life of a model: fitting, evaluating, tuning, registering and promoting."""
+"""The life of a model: fitting, evaluating, registering and promoting."""
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
-from itertools import product
-from statistics import fmean
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.days import week_start
 from riskloom.functions.measures import CONFUSION_COUNTS, weighted_rates
-from riskloom.functions.verdicts import ALERT_THRESHOLD, sigmoid
-from riskloom.models.boosting import Boosting, Fit, fit_boosted_trees, fit_examples, fit_variants, prepare_examples
+from riskloom.functions.verdicts import ALERT_THRESHOLD
+from riskloom.models.boosting import EXAMPLE_COLUMNS, Boosting, fit_boosted_trees
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.comparison import quality_by_version
 from riskloom.operators.evaluation import model_quality
-from riskloom.operators.scoring import score, score_with_chosen, with_margins
-from riskloom.schema import RAW_FEATURES
-from riskloom.session import small_table
+from riskloom.operators.scoring import score
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.sources.runs import Run, RunLog
 from riskloom.workspace import materialize
@@ -42,11 +37,6 @@ def evaluation_run(
     return Run(name, version, {**params, "alert_threshold": ALERT_THRESHOLD}, metrics, matrix)
 
 
-def _fit_params(fit: Fit) -> dict[str, object]:
-    rows = {"offered_rows": fit.offered_rows, "left_out_rows": fit.left_out_rows}
-    return asdict(fit.settings) | rows | {"fraud_weight": fit.fraud_weight}
-
-
 def evaluate_aliases(rows: DataFrame, registry: ModelRegistry, runs: RunLog, aliases: Sequence[str] = ()) -> None:
     """Record one run per alias (by default, every alias) with its model's quality on the labelled rows."""
     models = registry.load_aliases(*(aliases or registry.aliases()))
@@ -76,19 +66,11 @@ def train_and_promote(
     rates = weighted_rates()
     quality = model_quality(score(history if evaluation is None else evaluation, fit.model)).withColumns(rates).first()
     model = registry.register(fit.model)
-    runs.record([evaluation_run("training", model.version, quality, _fit_params(fit), [*rates, "log_loss", "roc_auc"])])
+    runs.record([evaluation_run("training", model.version, quality, fit.params(), [*rates, "log_loss", "roc_auc"])])
     registry.set_alias(alias, model.version)
     return model
 
 
-def score_holdout(history: DataFrame, holdout: DataFrame, runs: RunLog, settings: Boosting = Boosting()) -> DataFrame:
-    """Fit on the history alone, record the quality on the holdout and return its `row_id`, label and `score`."""
-    fit = fit_boosted_trees(history, settings)
-    scored = materialize(score(holdout, fit.model).select("row_id", "isFraud", "score"), "holdout")
-    runs.record([evaluation_run("holdout", None, model_quality(scored).first(), _fit_params(fit))])
-    return scored
-
-
 @dataclass(frozen=True)
 class Promotion:
     """The outcome of `promote_if_better`."""
@@ -118,12 +100,12 @@ def promote_if_better(
     fitted on the history and everything before those dates, and is registered either way.
     """
     incumbent = registry.load(alias)
-    columns = [*RAW_FEATURES, "isFraud"]
-    recent = materialize(labelled(recent).select("batch_date", *columns), "recent")
+    recent = materialize(labelled(recent).select("batch_date", *EXAMPLE_COLUMNS), "recent")
     last_day = recent.agg(F.max("batch_date")).first()[0]
     is_test = F.col("batch_date") > last_day - timedelta(test_days) if last_day else F.lit(False)
 
-    fit = fit_boosted_trees(history.select(*columns).union(recent.where(~is_test).select(*columns)), settings)
+    earlier = history.select(*EXAMPLE_COLUMNS).union(recent.where(~is_test).drop("batch_date"))
+    fit = fit_boosted_trees(earlier, settings)
     candidate = registry.register(fit.model)
     measured = quality_by_version(recent.where(is_test), {model.version: model for model in (incumbent, candidate)})
     quality = {row.version: row for row in measured.collect()}
@@ -132,7 +114,7 @@ def promote_if_better(
     runs.record(
         [
             evaluation_run("incumbent", incumbent.version, old, test),
-            evaluation_run("candidate", candidate.version, new, test | _fit_params(fit)),
+            evaluation_run("candidate", candidate.version, new, test | fit.params()),
         ]
     )
     if new.f2 > old.f2:
@@ -147,82 +129,3 @@ def promote_if_better(
         promoted=new.f2 > old.f2,
         production_version=registry.aliases()[alias],
     )
-
-
-def tune_by_cross_validation(
-    history: DataFrame,
-    registry: ModelRegistry,
-    depths: Sequence[int] = (2, 3, 4),
-    tree_counts: Sequence[int] = (5, 10),
-    folds: int = 3,
-    settings: Boosting = Boosting(),
-) -> DataFrame:
-    """Find the depth and number of trees with the best mean average precision, and register that model.
-
-    Returns one row per setting and fold. Folds go by a hash of the features, so copies of a row
-    never end up on both sides. Boosting only appends trees, so one fit per depth and fold serves
-    every number of trees, and all models are then judged in a single pass.
-    """
-    spark = history.sparkSession
-    fold = F.pmod(F.xxhash64(F.lit(settings.seed), *RAW_FEATURES), F.lit(folds)).cast("int") + 1
-    rows = labelled(history).withColumn("fold", fold)
-    examples = prepare_examples(rows, "fold")
-    numbers = range(1, folds + 1)
-    variants = {
-        (depth, held_out): (F.col("fold") != held_out, replace(settings, max_depth=depth, trees=max(tree_counts)))
-        for depth, held_out in product(depths, numbers)
-    }
-    fits = fit_variants(examples, variants)
-
-    grid = list(product(sorted(depths), sorted(tree_counts)))
-    models = {
-        (depth, trees, held_out): fits[depth, held_out].model.first_trees(trees)
-        for (depth, trees), held_out in product(grid, numbers)
-    }
-    measured = model_quality(_score_held_out(rows, models), ["max_depth", "trees", "fold"]).collect()
-    precision = dict.fromkeys(models, 0.0) | {tuple(row[:3]): row.average_precision for row in measured}
-    sizes = dict.fromkeys(numbers, 0) | {row.fold: sum(row[count] for count in CONFUSION_COUNTS) for row in measured}
-
-    best = max(grid, key=lambda setting: fmean(precision[*setting, number] for number in numbers))
-    winner = registry.register(fit_examples(examples, replace(settings, max_depth=best[0], trees=best[1])).model)
-    log.info("registered depth %d with %d trees as version %d", *best, winner.version)
-    report = [(*trial, sum(sizes.values()), sizes[trial[2]], precision[trial], trial[:2] == best) for trial in models]
-    schema = (
-        "max_depth int, trees int, fold int, labelled_rows bigint, test_rows bigint, "
-        "average_precision double, is_best boolean"
-    )
-    return small_table(spark, report, schema)
-
-
-def _score_held_out(rows: DataFrame, models: Mapping[tuple[int, int, int], FraudModel]) -> DataFrame:
-    """Score each row under every `max_depth` and number of `trees`, by the model that did not see its fold."""
-    names = {trial: "margin_{}_{}_{}".format(*trial) for trial in models}
-    margins = with_margins(
-        rows,
-        {names[trial]: model for trial, model in models.items()},
-        only_where={name: F.col("fold") == held_out for (_, _, held_out), name in names.items()},
-    )
-    cells = ", ".join(f"{depth}, {trees}, {name}" for (depth, trees, _), name in names.items())
-    stacked = margins.selectExpr("isFraud", "fold", f"stack({len(names)}, {cells}) AS (max_depth, trees, margin)")
-    return stacked.where(F.col("margin").isNotNull()).withColumn("score", sigmoid("margin"))
-
-
-def backtest_weekly(history: DataFrame, recent: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
-    """Score each week of `recent` by a model fitted on the history and the weeks before it.
-
-    Returns `row_id`, `week_start`, the `available_rows` of that week's fit and `probability`.
-    """
-    columns = [*RAW_FEATURES, "isFraud"]
-    rows = materialize(recent.select("row_id", week_start("batch_date").alias("week_start"), *columns), "weeks")
-    weeks = sorted(row.week_start for row in rows.select("week_start").distinct().collect())
-    examples = prepare_examples(rows.unionByName(history.select(*columns), allowMissingColumns=True), "week_start")
-
-    from_history = F.isnull("week_start")
-    fits = fit_variants(examples, {week: (from_history | (F.col("week_start") < week), settings) for week in weeks})
-    offered = [F.when(F.col("week_start") == week, fit.offered_rows) for week, fit in fits.items()]
-    return score_with_chosen(rows, {week: fit.model for week, fit in fits.items()}, "week_start").select(
-        "row_id",
-        "week_start",
-        F.coalesce(*offered, F.lit(0)).cast("bigint").alias("available_rows"),
-        F.col("score").alias("probability"),
-    )

@@ -7,7 +7,7 @@ the same way.
 import math
 from collections.abc import Hashable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -24,6 +24,9 @@ from riskloom.schema import FEATURES, RAW_FEATURES
 from riskloom.session import side_by_side
 from riskloom.workspace import materialize, new_folder
 
+# All that a fit needs of a transaction.
+EXAMPLE_COLUMNS = (*RAW_FEATURES, "isFraud")
+
 # Fitting makes one pass per tree level, so tasks should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
@@ -54,13 +57,18 @@ class Fit:
     left_out_rows: int
     fraud_weight: float
 
+    def params(self) -> dict[str, object]:
+        """What a run should record about this fit."""
+        rows = {"offered_rows": self.offered_rows, "left_out_rows": self.left_out_rows}
+        return asdict(self.settings) | rows | {"fraud_weight": self.fraud_weight}
+
 
 def prepare_examples(history: DataFrame, *keep: str) -> DataFrame:
     """Store the labelled rows as fits need them: raw features, label and the columns in `keep`.
 
     Equal rows are folded into one with their number as `copies`. Several fits can share the result.
     """
-    folded = labelled(history).groupBy(*RAW_FEATURES, "isFraud", *keep).agg(F.count("*").alias("copies"))
+    folded = labelled(history).groupBy(*EXAMPLE_COLUMNS, *keep).agg(F.count("*").alias("copies"))
     return materialize(folded, "examples")
 
 
@@ -84,7 +92,7 @@ def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
     fraud_weight = others / facts.frauds if settings.balance_classes and facts.frauds and others else 1.0
 
     weight = F.col("copies") * F.when(is_fraud(), fraud_weight).otherwise(1.0)
-    usable = checked.where("usable").select(*RAW_FEATURES, "isFraud", weight.alias("weight"))
+    usable = checked.where("usable").select(*EXAMPLE_COLUMNS, weight.alias("weight"))
     classifier = GBTClassifier(
         labelCol="isFraud",
         weightCol="weight",

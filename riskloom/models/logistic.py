@@ -106,6 +106,7 @@ class Calibration:
     intercept: float = 0.0
 
     def probability(self, margin: str = "margin") -> Column:
+        """The calibrated probability of fraud for a scored row."""
         return sigmoid(self.slope * F.col(margin) + self.intercept)
 
 

@@ -46,6 +46,7 @@ class FraudModel:
         return replace(self, trees=self.trees[:count], version=None)
 
     def splits(self) -> Iterator[Split]:
+        """Every split of every tree, in no particular order."""
         pending = list(self.trees)
         while pending:
             tree = pending.pop()

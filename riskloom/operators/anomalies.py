@@ -47,7 +47,10 @@ def _traits() -> dict[str, Column]:
 
 
 def learn_normal(history: DataFrame) -> DataFrame:
-    """One row per `type_group`, with a map for each trait from its values to how often they occurred."""
+    """One row per `type_group`, with a map for each trait from its values to how often they occurred.
+
+    That is at most six small rows, however long the history is.
+    """
     traits = _traits()
     return (
         history.withColumns(traits | {"type_group": type_group()})

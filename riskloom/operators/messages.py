@@ -55,6 +55,7 @@ def parse_messages(messages: DataFrame, optional: Sequence[str] = ()) -> DataFra
 
 
 def is_readable() -> Column:
+    """Whether a parsed message can be scored. All others are corrupt."""
     return F.col("status") == "ok"
 
 
@@ -76,4 +77,5 @@ def route_messages(messages: DataFrame, model: FraudModel) -> DataFrame:
 
 
 def on_route(routed: DataFrame, route: str) -> DataFrame:
+    """The result of `route_messages`, narrowed to one route."""
     return routed.where(F.col("route") == route)

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.daily import land, rescore_history, resume_daily, run_daily, store_gold, store_silver
 from riskloom.operators.cleaning import dated
+from riskloom.plans.outputs import new_lake, own_registry
 from riskloom.schema import ALL_FIELDS, UNLABELLED_FIELDS
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.lake import Lake
 from riskloom.sources.registry import CHALLENGER, PRODUCTION
 from riskloom.workspace import new_folder
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_folder(spark, "lake"))
-
-
 def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, after every incoming day has been landed, cleaned and classified by the production model."""
     inputs, lake = Inputs(spark, data_dir), new_lake(spark)
@@ -82,7 +78,7 @@ def daily_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts in gold that change when the challenger is promoted and the history is scored again."""
     inputs, lake = Inputs(spark, data_dir), new_lake(spark)
-    registry = inputs.registry.copy_to(new_folder(spark, "registry"))
+    registry = own_registry(inputs)
     store_silver(dated(inputs.daily()), lake)
     store_gold(lake, lake.silver.days(), registry.load(PRODUCTION))
     registry.set_alias(PRODUCTION, registry.load(CHALLENGER).version)

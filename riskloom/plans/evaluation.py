@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.verdicts import is_risky_type
 from riskloom.jobs.training import evaluate_aliases
 from riskloom.operators import comparison, evaluation, explanation
-from riskloom.plans.training import new_run_log
+from riskloom.plans.outputs import new_run_log
 from riskloom.schema import RAW_FEATURES
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.registry import CHALLENGER, PRODUCTION

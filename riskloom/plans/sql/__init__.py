@@ -28,4 +28,5 @@ def with_terms(select: str) -> str:
 
 
 def statement(name: str) -> str:
+    """The query's SQL, ready to run on views named after the input tables."""
     return with_terms((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))

@@ -19,9 +19,7 @@ from riskloom.models.trees import NODE_SCHEMA, trees_to_nodes
 from riskloom.operators import cleaning, evaluation, features, messages
 from riskloom.operators.requests import decide, validate_requests
 from riskloom.operators.scoring import score
-from riskloom.plans.daily import new_lake
-from riskloom.plans.streams import from_the_start, new_alert_outputs, new_table
-from riskloom.plans.training import new_run_log
+from riskloom.plans.outputs import from_the_start, new_alert_outputs, new_lake, new_run_log, new_table
 from riskloom.schema import CORE_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
 from riskloom.session import small_table
 from riskloom.sources.inputs import Inputs

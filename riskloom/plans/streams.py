@@ -5,30 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.jobs.publishing import publish_transactions
+from riskloom.plans.outputs import from_the_start, new_alert_outputs, new_table, new_topic
 from riskloom.schema import CORE_FIELDS
 from riskloom.session import small_table
 from riskloom.sources.files import read_or_empty
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.sinks import Layout, ParquetTable
-from riskloom.sources.topics import FolderTopic
 from riskloom.streaming import alerts, decisions, incidents, monitors, tables
-from riskloom.streaming.alerts import AlertOutputs, start_alerts
-from riskloom.streaming.runner import StreamRun
+from riskloom.streaming.alerts import start_alerts
 from riskloom.workspace import new_folder
 
 
-def from_the_start(spark: SparkSession) -> StreamRun:
-    return StreamRun(new_folder(spark, "progress"), start="earliest")
-
-
-def new_table(spark: SparkSession, name: str, layout: Layout) -> ParquetTable:
-    return ParquetTable(spark, new_folder(spark, name), layout)
-
-
-def new_alert_outputs(spark: SparkSession, receipts: bool = False) -> AlertOutputs:
-    return AlertOutputs.in_folder(spark, new_folder(spark, "alerts"), receipts)
-
-
 def stream_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after the production model has scored the whole topic."""
     inputs, outputs = Inputs(spark, data_dir), new_alert_outputs(spark)
@@ -53,7 +39,7 @@ def legitimate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher and alert stream end to end: the alerts raised by the daily files sent as messages."""
     inputs, outputs = Inputs(spark, data_dir), new_alert_outputs(spark)
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
+    topic = new_topic(spark)
     publish_transactions(inputs.daily(), topic)
     start_alerts(topic, inputs.registry, outputs, from_the_start(spark)).awaitTermination()
     return outputs.alerts.read().select(*CORE_FIELDS, "prediction_proba")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.verdicts import is_risky_type, predicted_class
-from riskloom.jobs import training
+from riskloom.jobs import experiments, training
 from riskloom.models.boosting import Boosting, fit_boosted_trees
 from riskloom.models.logistic import fit_calibration, odds_ratios
 from riskloom.operators import features
@@ -14,21 +14,15 @@ from riskloom.operators.cleaning import labelled
 from riskloom.operators.messages import encode_payload
 from riskloom.operators.requests import decide, validate_requests
 from riskloom.operators.scoring import score
-from riskloom.plans.streams import from_the_start, new_table
+from riskloom.plans.outputs import from_the_start, new_run_log, new_table, new_topic, own_registry
 from riskloom.schema import CORE_FIELDS
 from riskloom.session import small_table
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
-from riskloom.sources.runs import RunLog
-from riskloom.sources.topics import FolderTopic
 from riskloom.streaming.tables import SCORES, start_scoring
 from riskloom.workspace import materialize, new_folder
 
 
-def new_run_log(spark: SparkSession) -> RunLog:
-    return RunLog(spark, new_folder(spark, "runs"))
-
-
 def _with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumns({"probability": F.col("score"), "prediction": predicted_class()})
 
@@ -41,7 +35,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history, scored through the production alias after a newly fitted model took it over."""
     inputs = Inputs(spark, data_dir)
-    registry = inputs.registry.copy_to(new_folder(spark, "registry"))
+    registry = own_registry(inputs)
     training.train_and_promote(inputs.history(), registry, new_run_log(spark))
     model = registry.load(PRODUCTION)
     version = F.lit(model.version).cast("bigint").alias("version")
@@ -52,7 +46,7 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows, scored by a model that has seen only the earlier history."""
     inputs = Inputs(spark, data_dir)
-    scored = training.score_holdout(inputs.history(), inputs.silver(), new_run_log(spark))
+    scored = experiments.score_holdout(inputs.history(), inputs.silver(), new_run_log(spark))
     return _with_prediction(scored).drop("score")
 
 
@@ -68,19 +62,19 @@ def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out average precision of each tree depth and number of trees, fold by fold."""
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    return training.tune_by_cross_validation(Inputs(spark, data_dir).history(), registry)
+    return experiments.tune_by_cross_validation(Inputs(spark, data_dir).history(), registry)
 
 
 def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that the silver rows would have had if the model had been retrained every Monday."""
     inputs = Inputs(spark, data_dir)
-    return training.backtest_weekly(inputs.history(), inputs.silver())
+    return experiments.backtest_weekly(inputs.history(), inputs.silver())
 
 
 def gated_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a retrained model beats production on the latest labelled week, and so takes over."""
     inputs = Inputs(spark, data_dir)
-    registry = inputs.registry.copy_to(new_folder(spark, "registry"))
+    registry = own_registry(inputs)
     outcome = training.promote_if_better(inputs.history(), inputs.silver(), registry, new_run_log(spark))
     schema = (
         "test_rows bigint, test_frauds bigint, incumbent_version bigint, candidate_version bigint, "
@@ -101,7 +95,7 @@ def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = score(risky, ModelRegistry(spark, root).load()).withColumnRenamed("score", "batch_probability")
     decided = decide(batch, ModelRegistry(spark, root).load())
 
-    topic, scores = FolderTopic(spark, new_folder(spark, "topic")), new_table(spark, "scores", SCORES)
+    topic, scores = new_topic(spark), new_table(spark, "scores", SCORES)
     messages = risky.withColumns({"topic_partition": F.lit(0).cast("bigint"), "payload": encode_payload(CORE_FIELDS)})
     topic.deliver(messages.withColumnsRenamed({"request_id": "topic_offset", "received_at": "sent_at"}))
     start_scoring(topic, ModelRegistry(spark, root), scores, from_the_start(spark)).awaitTermination()
@@ -120,7 +114,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def sigmoid_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver row's score, and that score bent to fit the fraud rates seen in the daily data."""
     inputs = Inputs(spark, data_dir)
-    registry, version = inputs.registry.copy_to(new_folder(spark, "registry")), inputs.production.version
+    registry, version = own_registry(inputs), inputs.production.version
     scored = materialize(inputs.scored_silver().select("row_id", "isFraud", "margin", "score"), "scored")
     registry.set_calibration(version, fit_calibration(scored))
     return scored.select("row_id", "score", registry.calibration(version).probability().alias("calibrated"))

@@ -38,6 +38,7 @@ class Inputs:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
+        """The table as a stream of its files."""
         return files.stream_parquet(self.spark, self.path(table), TABLE_SCHEMAS[table])
 
     def daily(self) -> DataFrame:
@@ -61,6 +62,7 @@ class Inputs:
         return self.read("decision_requests")
 
     def topic(self) -> FolderTopic:
+        """The messages as a topic that a streaming job can subscribe to."""
         return FolderTopic(self.spark, self.path("topic_messages"))
 
     @cached_property
@@ -77,9 +79,11 @@ class Inputs:
         return drop_repeats(dated(self.daily()))
 
     def scored_history(self) -> DataFrame:
+        """The history with the production model's `margin` and `score`."""
         return score(self.history(), self.production)
 
     def scored_silver(self) -> DataFrame:
+        """The silver rows with the production model's `margin` and `score`."""
         return score(self.silver(), self.production)
 
     def silver_alerts(self) -> DataFrame:

@@ -70,6 +70,7 @@ class DayTable:
         return [date.fromisoformat(partition.name.partition("=")[2]) for partition in partitions]
 
     def read(self) -> DataFrame:
+        """All stored days."""
         return files.read_or_empty(self.spark, self.path, self.schema)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:

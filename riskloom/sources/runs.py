@@ -37,6 +37,7 @@ class RunLog:
     experiment: str = "fraud-detection"
 
     def record(self, runs: Iterable[Run]) -> None:
+        """Append the runs in one write. Earlier runs are kept."""
         logged_at = datetime.now(UTC)
         rows = []
         for run in runs:

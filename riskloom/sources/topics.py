@@ -25,6 +25,8 @@ _ROW_IN_TASK = 2**33 - 1
 
 
 class Topic(Protocol):
+    """What the publisher and the streaming jobs need from a topic."""
+
     def publish(self, payloads: DataFrame) -> None:
         """Send each row's `payload` as a message without a key. Returns once all are stored, or raises."""
 

@@ -25,12 +25,15 @@ DAILY_OUTCOME_SCHEMA = "request_date date, outcome string, requests bigint, tota
 
 @dataclass(frozen=True)
 class DecisionOutputs:
+    """Where the decision stream writes."""
+
     verdicts: AppendOnlyTable
     rejects: AppendOnlyTable
     daily_outcomes: UpsertTable
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> "DecisionOutputs":
+        """Parquet tables below one root."""
         return cls(
             ParquetTable(spark, f"{root}/verdicts", VERDICTS),
             ParquetTable(spark, f"{root}/rejects", REJECTED_REQUESTS),

@@ -36,6 +36,7 @@ def _time_slot(instant: str, length: timedelta) -> Column:
 
 
 def case_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that `start_cases` keeps."""
     schema = (
         f"case_id string, {MESSAGE_ID_SCHEMA}, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, "
         "copies bigint, nameDest string, amount double, prediction_proba double"
@@ -63,6 +64,7 @@ def start_cases(topic: Topic, model: FraudModel, table: UpsertTable, run: Stream
 
 
 def burst_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that `start_bursts` keeps."""
     schema = (
         "nameDest string, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, alerts bigint, "
         "total_amount double, max_score double"

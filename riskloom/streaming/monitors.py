@@ -21,6 +21,7 @@ from riskloom.streaming.runner import StreamRun, once_each
 
 
 def hourly_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that `start_hourly_traffic` keeps."""
     schema = (
         "hour_start timestamp_ntz, messages bigint, corrupt bigint, alerts bigint, "
         "alert_amount double, alert_rate double"
@@ -48,6 +49,7 @@ def start_hourly_traffic(topic: Topic, model: FraudModel, table: UpsertTable, ru
 
 
 def live_quality_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that `start_live_quality` keeps."""
     schema = (
         "window_start timestamp_ntz, tp bigint, fp bigint, fn bigint, tn bigint, "
         "precision double, recall double, f2 double"

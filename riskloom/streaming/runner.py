@@ -107,11 +107,13 @@ class StreamRun:
         return timed.withWatermark("event_time", self.max_lateness) if self.max_lateness else timed
 
     def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with this run's progress folder and trigger."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _ONE_START_AT_A_TIME, _state_store_defaults(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Start a query that hands each micro-batch to `handle`, which must cope with getting one twice."""
         return self.launch(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def upsert_into(self, table: UpsertTable, stream: DataFrame, merge: BatchHandler | None = None) -> StreamingQuery:

@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import all_finite
-from riskloom.jobs.training import backtest_weekly, promote_if_better, train_and_promote, tune_by_cross_validation
+from riskloom.jobs.experiments import backtest_weekly, tune_by_cross_validation
+from riskloom.jobs.training import promote_if_better, train_and_promote
 from riskloom.models.boosting import Boosting, fit_boosted_trees
 from riskloom.models.trees import trees_from_nodes
 from riskloom.operators.cleaning import dated, labelled
@@ -146,7 +147,7 @@ def test_cross_validation_marks_the_best_setting(spark, large):
 def test_of_equally_good_settings_the_smallest_is_refitted_and_stored(spark, tmp_path):
     rows = [make(step=step) for make in (transaction, theft) for step in range(20)]
     history, registry = frame(spark, "training_transactions", filed(rows)), ModelRegistry(spark, str(tmp_path))
-    report = tune_by_cross_validation(history, registry, depths=(2, 1), tree_counts=(2, 1), folds=2).collect()
+    report = tune_by_cross_validation(history, registry, depths=(2, 1), tree_counts=(2, 1), fold_count=2).collect()
     assert {row.average_precision for row in report} == {1.0}
     assert {(row.max_depth, row.trees) for row in report if row.is_best} == {(1, 1)}
     assert [len(model.trees) for model in registry.load_all().values()] == [1]
