@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.values import signed_log
 from riskloom.functions.verdicts import is_alert, type_group
+from riskloom.operators.columns import compute_once
 
 _ABOUT_A_CENT = 0.015
 
@@ -70,18 +71,21 @@ def with_anomaly_score(rows: DataFrame, normal: DataFrame) -> DataFrame:
     The score sums how much rarer each trait is than that trait's most common value, as logarithms.
     A trait that cannot be told adds nothing: gaps are a matter of data quality, not of behaviour.
     """
+    traits = _traits()
+    own_values = {f"_own_{name}": value for name, value in traits.items()}
     rarities = {}
-    for name, value in _traits().items():
+    for name in traits:
+        value = F.col(f"_own_{name}")
         most_common, this_common = F.array_max(F.map_values(name)), F.zeroifnull(F.col(name)[value])
         rarity = F.log((most_common + _SMOOTHING) / (this_common + _SMOOTHING))
         rarities[name] = F.zeroifnull(F.when(value.isNotNull(), rarity / len(_SIZES) if name in _SIZES else rarity))
     rarest = F.greatest(*[F.struct(F.col(name).alias("rarity"), F.lit(name).alias("trait")) for name in rarities])
     return (
-        rows.withColumn("type_group", type_group())
+        compute_once(rows, own_values | {"type_group": type_group()})
         .join(F.broadcast(normal), "type_group", "left")
         .withColumns(rarities)
         .withColumns({"anomaly_score": F.expr(" + ".join(rarities)), "rarest_trait": rarest["trait"]})
-        .drop("type_group", *rarities)
+        .drop("type_group", *own_values, *rarities)
     )
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.profiles import ReceiverProfiles
 from riskloom.operators import anomalies, explanation, graphs, investigation
+from riskloom.operators.cleaning import dated
+from riskloom.operators.scoring import score
 from riskloom.sources.inputs import Inputs
 from riskloom.workspace import materialize, new_folder
 
@@ -59,7 +61,9 @@ def fraud_money_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk for every account on a risky payment, inherited from the alerted accounts that pay it."""
-    return graphs.spread_risk(Inputs(spark, data_dir).scored_silver())
+    inputs = Inputs(spark, data_dir)
+    # Repeated rows give the same links, so there is no need to drop them first.
+    return graphs.spread_risk(score(dated(inputs.daily()), inputs.production))
 
 
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
