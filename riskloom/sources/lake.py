@@ -43,9 +43,9 @@ def days_in(rows: DataFrame) -> set[date | None]:
     return {row.batch_date for row in rows.select("batch_date").distinct().collect()}
 
 
-def gather_days(rows: DataFrame) -> DataFrame:
+def gather_days(rows: DataFrame, *also_by: str) -> DataFrame:
     """Shuffle rows so that a write by day gives few, evenly sized files. A heavy day is split over tasks."""
-    return rows.hint("rebalance", "batch_date")
+    return rows.hint("rebalance", "batch_date", *also_by)
 
 
 @dataclass(frozen=True)

@@ -31,14 +31,14 @@ class Layout:
     """The columns of an append-only table and what identifies a row in it.
 
     To look for rows that are already there, only the stored rows within the new rows' range of the
-    `near` columns are read. Each value of `near_per`, an integer in SQL, gets a range of its own.
-    The defaults suit a table of messages.
+    `near` columns are read. `lane` may name an integer column whose values each get a range of their
+    own and are kept together in the files. The defaults suit a table of messages.
     """
 
     schema: str
     key: Sequence[str] = MESSAGE_ID
     near: Sequence[str] = MESSAGE_ID
-    near_per: str = "topic_partition"
+    lane: str | None = "topic_partition"
 
     @property
     def columns(self) -> list[str]:
@@ -48,7 +48,7 @@ class Layout:
         """A filter that all `rows` pass and that Parquet statistics or a database index can answer."""
         if not self.near:
             return F.lit(True)
-        group = F.expr(f"pmod({self.near_per}, {_MOST_RANGES})")
+        group = F.pmod(self.lane, F.lit(_MOST_RANGES)) if self.lane else F.lit("all")
         spans = [F.struct(F.min(name), F.max(name)).alias(name) for name in self.near]
         ranges = [
             reduce(operator.and_, (F.col(name).between(*found[name]) for name in self.near))
@@ -113,7 +113,8 @@ class ParquetTable(AppendOnlyTable):
 
     def append(self, rows: DataFrame) -> None:
         rows = rows.select(self.layout.columns)
-        writer = gather_days(rows).write.partitionBy("batch_date") if self.by_day else rows.write
+        lanes = [self.layout.lane] if self.layout.lane else []
+        writer = gather_days(rows, *lanes).write.partitionBy("batch_date") if self.by_day else rows.write
         writer.mode("append").parquet(self.path)
 
 

@@ -13,7 +13,7 @@ from riskloom.sources.sinks import AppendOnlyTable, Layout, ParquetTable
 from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming.runner import StreamRun
 
-_BY_REQUEST = {"key": ("request_id",), "near": ("request_id",), "near_per": "0"}
+_BY_REQUEST = {"key": ("request_id",), "near": ("request_id",), "lane": None}
 VERDICTS = Layout(
     "request_id bigint, status string, decision string, probability double, prediction int, note string, "
     "batch_date date",

@@ -38,8 +38,9 @@ GOLD = Layout(
     f"batch_date date, {ddl(UNLABELLED_FIELDS)}, prediction_isfraud int, fingerprint binary",
     key=("batch_date", "fingerprint"),
     near=(),
+    lane=None,
 )
-UNDATED = Layout(INCOMING_SCHEMA, key=("file_name", "row_id"), near=("row_id",), near_per="hash(file_name)")
+UNDATED = Layout(INCOMING_SCHEMA, key=("file_name", "row_id"), near=("row_id",), lane=None)
 
 
 def start_archive(topic: Topic, bronze: AppendOnlyTable, rejects: AppendOnlyTable, run: StreamRun) -> StreamingQuery:

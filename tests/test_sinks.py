@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.profiles import ReceiverProfiles
 from riskloom.operators.investigation import receiver_profiles
+from riskloom.schema import MESSAGE_ID_SCHEMA
 from riskloom.session import small_table
 from riskloom.sources.sinks import JdbcTable, Layout, ParquetTable, embedded_database
 from riskloom.sources.upserts import UpsertTable
@@ -49,6 +50,14 @@ def test_only_nearby_offsets_are_searched_for_repeats(spark):
     assert stored.where(NOTES.surroundings(batch)).collect() == [(0, 11, "near")]
 
 
+def test_a_batch_from_one_day_is_written_by_several_tasks(spark, as_if_large, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "today"), Layout(f"{MESSAGE_ID_SCHEMA}, batch_date date"))
+    identity = ["id % 20 AS topic_partition", "id AS topic_offset"]
+    table.add(spark.range(2000).selectExpr(*identity, "DATE '2026-03-08' AS batch_date"))
+    assert table.read().count() == 2000
+    assert len(table.read().inputFiles()) > 4
+
+
 def test_upserts_and_deletes_behave_like_a_dictionary_across_snapshots(spark, counters):
     dice, expected = random.Random(3), {}
     for revision in (0, 1, 23, 24, 30, 100, 101):
