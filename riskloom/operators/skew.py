@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ _SKETCH_SIZE = 2_000
 _PIECES_PER_PARTITION = 32
 
 
+def _pieces(rows: DataFrame, busiest: Iterable[tuple[int, int]], total: int) -> dict[int, int]:
+    all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = {key: count * all_pieces // total for key, count in busiest if count >= HOT_KEY_ROWS}
+    return {key: count for key, count in pieces.items() if count > 1}
+
+
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hashes of the busiest keys, each with the number of pieces that its rows should be cut into.
 
@@ -23,9 +29,14 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """
     sketch = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS}, {_SKETCH_SIZE})")
     busiest, total = rows.select(F.xxhash64(*on).alias("key")).agg(sketch, F.count("*")).first()
-    all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = {key: count * all_pieces // total for key, count in busiest if count >= HOT_KEY_ROWS}
-    return {key: count for key, count in pieces.items() if count > 1}
+    return _pieces(rows, busiest, total)
+
+
+def hot_keys_from_counts(counted: DataFrame, on: Sequence[str], count: str) -> dict[int, int]:
+    """Like `find_hot_keys`, from a stored table that already holds the number of rows of each key."""
+    large = counted.where(F.col(count) >= HOT_KEY_ROWS)
+    busiest = large.orderBy(F.desc(count)).select(F.xxhash64(*on), count).take(_MOST_HOT_KEYS)
+    return _pieces(counted, busiest, counted.agg(F.sum(count)).first()[0]) if busiest else {}
 
 
 def salted_join(
