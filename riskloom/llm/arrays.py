@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def positions_in(rising: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is in a rising array that is not empty, or -1."""
+    positions = np.minimum(np.searchsorted(rising, values), len(rising) - 1)
+    return np.where(rising[positions] == values, positions, -1)
+
+
 def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Group rows of 32-bit natural numbers exactly: one row number per group in sorted order, and each row's group."""
     keys, bits = np.zeros(len(columns[0]), np.int64), 0
@@ -116,6 +123,12 @@ def split_words(texts: pa.Array, belongs=is_word_byte) -> Words:
     return Words(strings_between(data[inside], offsets_of(ends - starts)), np.searchsorted(starts, offsets))
 
 
+def flips(bits: int, most: int) -> np.ndarray:
+    """All masks of that width with at most `most` bits set, those with fewer first."""
+    chosen = (places for count in range(most + 1) for places in combinations(range(bits), count))
+    return np.array([sum(1 << place for place in places) for places in chosen], np.uint64).view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of unsigned 64-bit numbers in which every bit affects every other."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,14 +13,16 @@ Four differing bits fall on the segments in one of two ways:
 - They fall as 1, 1 and at most 2. The key is a codeword near each. The first fingerprint's own codeword
   can serve in one segment and the second's in another, so only keys with an own codeword are needed.
 
-That makes about 100 keys per fingerprint, and one chance in ten million that two unrelated ones meet.
+That makes about 100 keys per fingerprint, and one chance in two million that two unrelated ones meet.
 """
 
 from functools import cache
-from itertools import combinations, permutations, product
+from itertools import permutations, product
 
 import numpy as np
 
+from riskloom.llm.arrays import flips
+
 MAX_DISTANCE = 4
 WORD_BITS = 23
 
@@ -34,12 +36,6 @@ _MOST_NEARBY = 6
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
 
-def flips(bits: int, most: int) -> np.ndarray:
-    """All masks of that width with at most `most` bits set."""
-    chosen = (places for count in range(most + 1) for places in combinations(range(bits), count))
-    return np.array([sum(1 << place for place in places) for places in chosen], np.uint64).view(np.int64)
-
-
 def _syndromes(words: np.ndarray) -> np.ndarray:
     for bit in reversed(range(_CHECK_BITS, WORD_BITS)):
         words = words ^ (words >> bit & 1) * (_GENERATOR << bit - _CHECK_BITS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskloom.llm import golay
-from riskloom.llm.arrays import flat_bytes, ranges, split_words, text_slices
+from riskloom.llm.arrays import flat_bytes, flips, ranges, split_words, text_slices
 from riskloom.llm.tables import document_key, in_groups, store, whole_text
 from riskloom.llm.tasks import Batches, map_batches
 from riskloom.operators.graphs import connected_components
@@ -148,7 +148,7 @@ def link_fingerprints(
     if crowded.isEmpty():
         return links(keyed)
     family = store(keyed.join(crowded, "key", "left_semi").select("fingerprint").distinct(), "crowded-fingerprints")
-    half_way = partial(_midpoint_keys, masks=golay.flips(64, (max_distance + 1) // 2))
+    half_way = partial(_midpoint_keys, masks=flips(64, (max_distance + 1) // 2))
     return links(keyed.join(crowded, "key", "left_anti")).union(links(_keyed(family, half_way)))
 
 

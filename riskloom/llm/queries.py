@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.boilerplate import remove_boilerplate
+from riskloom.llm.decontamination import flag_contaminated
+from riskloom.llm.language_model import score_documents, train_model
 from riskloom.llm.near_duplicates import group_near_duplicates
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import MEASURES, judge_documents
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.secret_scan import BASE_RULES, SecretLedger
+from riskloom.llm.sharding import shard_documents
+from riskloom.llm.warc import read_archives, write_archives
 from riskloom.workspace import new_folder
 
 
@@ -27,6 +31,27 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under an n-gram model of six sevenths of them."""
+    docs = read_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_model(docs.where(~held_out), new_folder(spark, "language-model"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and the item that it comes closest to."""
+    return flag_contaminated(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document as `kind:start:end`, with counts and a digest for the generic rules."""
 
@@ -47,6 +72,19 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of eight shards that hold nearly the same number of bytes."""
+    return shard_documents(read_table(spark, data_dir)).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a loader can verify what it reads."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -73,3 +111,9 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the lowest id in its group of near copies."""
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return group_near_duplicates(read_table(spark, data_dir)).select("doc_id", fingerprint, "component_id")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from WARC archives that store large repeated payloads only once."""
+    archives = write_archives(read_table(spark, data_dir, "pages"), new_folder(spark, "archives"))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -1,55 +1,60 @@
-"""Token ids for many texts, at the price of tokenising each distinct word once."""
+"""Token ids for many texts, at about the price of tokenising each distinct word once."""
 
 import json
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from riskloom.llm.arrays import flat_bytes, offsets_of, ranges, strings_between
+from riskloom.llm.arrays import flat_bytes, offsets_of, strings_between
 
 TOKEN = np.dtype("<u4")
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_MEMO_BYTES = 96 * 2**20
-_MEMO_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 750_000
+_WORDS_PER_CALL = 100
 
 
 def _splits_at_white_space(definition: dict) -> bool:
-    """Whether no token of this tokenizer reaches from a word into the white space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether every byte of a text is in a token, and no token reaches from a word into the white space after it."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow a character which is certainly not white space."""
+    """Marks the spaces and line feeds that follow a character which is certainly not white space."""
     ends = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
-    return ends[(data[ends - 1] < 0x80) | ~np.isin(data[ends - 2], _WIDE_SPACE_BYTES)]
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[ends] = (data[ends - 1] < 0x80) | ~np.isin(data[ends - 2], _WIDE_SPACE_BYTES)
+    return is_end
 
 
 class Encoder:
     """Gives the ids that a `tokenizers` definition gives, without special tokens added.
 
-    Where the tokenizer itself splits after every word, texts are cut there and the ids of recent words
-    are remembered. Any other tokenizer is handed whole texts.
+    Where the tokenizer itself splits after every word, texts are cut there and only unfamiliar words are
+    tokenised. The first words seen, which include the frequent ones, are remembered. Any other tokenizer
+    is handed whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = _splits_at_white_space(json.loads(definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,30 +63,37 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unseen = [word for word in words if word not in self._memo]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[first : first + _WORDS_PER_CALL]
-            for word, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._memo[word] = ids = np.array(encoded.ids, TOKEN).tobytes()
-                self._memo_bytes += len(word) + len(ids) + _MEMO_ENTRY_BYTES
-        return list(map(self._memo.__getitem__, words))
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _tokenise(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Words go to the tokenizer in runs, wherever it would split them apart again by itself."""
+        data, offsets = flat_bytes(words)
+        is_break = ~_word_ends(data)[offsets]
+        is_break[::_WORDS_PER_CALL] = True
+        runs = strings_between(data, offsets[is_break]).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._tokenise, runs)), TOKEN)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
+        if not self._by_word:
+            return [np.array(self._tokenise(text), TOKEN) for text in texts.to_pylist()]
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[text_offsets] = True
-        if self._by_word:
-            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        words = strings_between(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known, known_offsets = flat_bytes(pa.array(self._ids_of(distinct), pa.large_binary()))
-        known_offsets = known_offsets // TOKEN.itemsize
-        which = words.indices.to_numpy()
-        lengths = np.diff(known_offsets)[which]
-        ids = known.view(TOKEN)[ranges(known_offsets[which], lengths)]
-        return np.split(ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets[1:-1])])
+
+        familiar = len(self._words)
+        words = pa.concat_arrays([self._words, strings_between(data, cuts)]).dictionary_encode()
+        known_ids = pa.concat_arrays([self._ids, self._ids_of(words.dictionary[familiar:])])
+        self._words, self._ids = words.dictionary[:_REMEMBERED_WORDS], known_ids[:_REMEMBERED_WORDS]
+        ids = known_ids.take(words.indices[familiar:])
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets[1:-1])])
