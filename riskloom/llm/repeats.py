@@ -9,11 +9,12 @@ The suffix array of a corpus does not fit one machine, but only suffixes that ag
    are folded into one with a count, and those with the same anchor form a bucket.
 3. Each bucket's enhanced suffix array is scanned for maximal repeats. Bytes are compared, not hashes.
 
-A repeat is maximal within its excerpts, so a passage longer than those is a chain of overlapping repeats.
+That gives a passage longer than its excerpts as a chain of overlapping repeats, which is all that removal
+needs. `Repeats.at_full_length` scans the heads of those chains once more, to report each repeat in one piece.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import SLICE_BYTES, SubstringHashes, changes, flat_bytes, text_slices
-from riskloom.llm.suffix_array import Excerpt, maximal_repeats, sorted_suffixes
+from riskloom.llm.suffix_array import Excerpt, anchored_suffixes, maximal_repeats, sorted_suffixes
 from riskloom.llm.tables import document_key, in_groups, store, stored_briefly, whole_text
 from riskloom.llm.tasks import Batches, map_batches, map_rows
 from riskloom.operators.skew import hot_keys_from_counts, salted_join
@@ -89,27 +90,32 @@ def _locate_excerpts(batches: Batches, min_length: int) -> Iterator[list]:
 
 
 def _identified(excerpts: DataFrame) -> DataFrame:
-    digest = F.sha2(F.concat(F.col("bucket").cast("string").cast("binary"), F.lit(b":"), "content"), 256)
+    digest = F.sha2(F.concat(F.concat_ws(":", "bucket", "lead", F.lit("")).cast("binary"), "content"), 256)
     return excerpts.withColumn("excerpt_id", F.unhex(F.substring(digest, 1, 32)))
 
 
-def _shared_excerpts(docs: DataFrame, min_length: int) -> DataFrame:
-    """Every excerpt whose anchor is not unique. It lies at `start`, and `times` in all at steps of `period`."""
-    texts = _texts(docs).where(F.length("text") >= min_length)
+def _per_document(places: DataFrame) -> DataFrame:
+    listed = F.collect_set(F.struct("bucket", "start", "length", "lead", "times")).alias("places")
+    return store(places.groupBy("doc_key").agg(listed), "wanted-excerpts")
+
+
+def _shared_places(texts: DataFrame, min_length: int) -> DataFrame:
+    """Per document, where the excerpts lie whose anchor is not unique."""
     bases = F.sequence(F.lit(0), F.length("text") - min_length, F.lit(SLICE_BYTES))
-    parts = texts.withColumn("base", F.explode(bases)).select(
-        "doc_key", "base", _bytes_at("text", F.col("base"), SLICE_BYTES + min_length - 1).alias("text")
+    parts = (
+        texts.where(F.length("text") >= min_length)
+        .withColumn("base", F.explode(bases))
+        .select("doc_key", "base", _bytes_at("text", F.col("base"), SLICE_BYTES + min_length - 1).alias("text"))
     )
     located = map_batches(parts, partial(_locate_excerpts, min_length=min_length), _PLACE_SCHEMA)
     with stored_briefly(located, "anchors") as places:
         shared = store(places.groupBy("bucket").agg(F.sum("times").alias("seen")).where("seen > 1"), "shared-anchors")
         hot = hot_keys_from_counts(shared, ["bucket"], "seen")
-        wanted = (
-            salted_join(places, shared.select("bucket"), ["bucket"], hot_keys=hot)
-            .groupBy("doc_key")
-            .agg(F.collect_set(F.struct("bucket", "start", "length", "lead", "times")).alias("places"))
-        )
-        wanted = store(wanted, "wanted-excerpts")
+        return _per_document(salted_join(places, shared.select("bucket"), ["bucket"], hot_keys=hot))
+
+
+def _cut_out(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
+    """The excerpts with their `content`. Each lies at `start`, and `times` in all at steps of `period`."""
     excerpts = (
         texts.join(wanted, "doc_key")
         .select("doc_id", "doc_key", "text", F.inline("places"))
@@ -151,12 +157,18 @@ def _split_crowded_buckets(excerpts: DataFrame, min_length: int, bucket_limit: i
     return excerpts
 
 
-def _scan_buckets(rows: Iterator[tuple], min_length: int) -> Iterator[tuple]:
-    for bucket, members in groupby(rows, itemgetter(0)):
-        excerpts = [Excerpt(*member[1:]) for member in members]
-        if len(excerpts) > 1 or excerpts[0].copies > 1:
-            for repeat in maximal_repeats(sorted_suffixes(excerpts, min_length), min_length):
-                yield bucket, *repeat
+def _scan(excerpts: DataFrame, suffix_array: Callable, min_length: int) -> DataFrame:
+    """Fold equal excerpts, and read the maximal repeats off each bucket's suffix array."""
+
+    def scan_buckets(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for bucket, members in groupby(rows, itemgetter(0)):
+            distinct = [Excerpt(*member[1:]) for member in members]
+            if len(distinct) > 1 or distinct[0].copies > 1:
+                for repeat in maximal_repeats(suffix_array(distinct, min_length), min_length):
+                    yield bucket, *repeat
+
+    folded = excerpts.groupBy("bucket", "excerpt_id", "lead", "content").agg(F.sum("times").alias("copies"))
+    return store(map_rows(in_groups(folded, "bucket"), scan_buckets, _REPEAT_SCHEMA), "repeats")
 
 
 @dataclass(frozen=True)
@@ -164,16 +176,23 @@ class Repeats:
     """The maximal repeats of a corpus.
 
     `groups` has one row per repeat: its interval (`bucket`, `first_rank`, `last_rank`) in the suffix
-    array, its `length` and its number of `occurrences`. `excerpts` ties the suffixes to documents.
+    array, its `length` and its number of `occurrences`. `excerpts` ties the suffixes to the `texts`.
     """
 
-    groups: DataFrame
+    texts: DataFrame
     excerpts: DataFrame
+    groups: DataFrame
+    min_length: int
 
     def _in_documents(self, per_excerpt: DataFrame) -> DataFrame:
         places = self.excerpts.select("excerpt_id", "doc_id", "doc_key", "start", "period", "times")
         return salted_join(places, per_excerpt, ["excerpt_id"])
 
+    def _with_starts(self, suffixes: DataFrame) -> DataFrame:
+        first = F.col("start") + F.col("offset")
+        starts = F.sequence(first, first + (F.col("times") - 1) * F.col("period"), "period")
+        return self._in_documents(suffixes).withColumn("start", F.explode(starts))
+
     def occurrences(self) -> DataFrame:
         """Every occurrence of every repeat: the struct `repeat`, `length`, `occurrences`, `doc_id` and byte `start`."""
         suffixes = self.groups.select("bucket", F.inline("innermost"))
@@ -184,11 +203,8 @@ class Repeats:
             "occurrences",
             F.explode(F.sequence("first_rank", "last_rank")).alias("rank"),
         )
-        first = F.col("start") + F.col("offset")
-        starts = F.sequence(first, first + (F.col("times") - 1) * F.col("period"), "period")
-        return self._in_documents(members.join(suffixes, ["bucket", "rank"])).select(
-            "repeat", "length", "occurrences", "doc_id", F.explode(starts).alias("start")
-        )
+        located = self._with_starts(members.join(suffixes, ["bucket", "rank"]))
+        return located.select("repeat", "length", "occurrences", "doc_id", "start")
 
     def spans(self) -> DataFrame:
         """Per `doc_key` that has any: the `starts` and `ends` of the maximal runs of bytes that repeats cover."""
@@ -209,6 +225,33 @@ class Repeats:
             .select("doc_key", opens.alias("starts"), closes.alias("ends"))
         )
 
+    def at_full_length(self) -> "Repeats":
+        """The repeats that are maximal in the texts themselves, each in one piece however long it is.
+
+        Such a repeat begins with a window that follows different bytes in different places. Only suffixes
+        that begin with such a window are sorted, each as far as repeats cover its text. Their volume follows
+        the total length of the repeats, which is quadratic in the length of a periodic run.
+        """
+        heads = self._with_starts(self.groups.select(F.inline("innermost")))
+        heads = heads.groupBy("doc_key").agg(F.collect_set("start").alias("heads")).join(self.spans(), "doc_key")
+        head, lead = F.col("head"), F.least("head", F.lit(1))
+        end = F.array_min(F.filter("ends", lambda end: end > head))
+        suffixes = self.texts.join(heads, "doc_key").withColumn("head", F.explode("heads"))
+        suffixes = suffixes.select(
+            "doc_key",
+            F.xxhash64(_bytes_at("text", head, self.min_length)).alias("bucket"),
+            _bytes_at("text", head - lead, lead).alias("before"),
+            (head - lead).alias("start"),
+            (end - head + lead).alias("length"),
+            lead.alias("lead"),
+            F.lit(1).alias("times"),
+        )
+        suffixes = store(suffixes, "repeat-heads")
+        is_diverse = (F.min("before") != F.max("before")) | (F.min("lead") == 0)
+        diverse = suffixes.groupBy("bucket").agg(is_diverse.alias("diverse")).where("diverse")
+        excerpts = _cut_out(self.texts, _per_document(salted_join(suffixes, diverse, ["bucket"])), self.min_length)
+        return replace(self, excerpts=excerpts, groups=_scan(excerpts, anchored_suffixes, self.min_length))
+
 
 def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: int = BUCKET_LIMIT) -> Repeats:
     """Find all strings of at least `min_length` UTF-8 bytes that start in two or more places.
@@ -216,10 +259,10 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: in
     Occurrences may overlap and may lie in one document, but none crosses from one into another.
     `bucket_limit` bounds the distinct excerpts that a task sorts at once, and has no effect on the spans.
     """
-    excerpts = _split_crowded_buckets(_shared_excerpts(docs, min_length), min_length, bucket_limit)
-    distinct = excerpts.groupBy("bucket", "excerpt_id", "lead", "content").agg(F.sum("times").alias("copies"))
-    groups = map_rows(in_groups(distinct, "bucket"), partial(_scan_buckets, min_length=min_length), _REPEAT_SCHEMA)
-    return Repeats(store(groups, "repeats"), excerpts)
+    texts = _texts(docs)
+    excerpts = _cut_out(texts, _shared_places(texts, min_length), min_length)
+    excerpts = _split_crowded_buckets(excerpts, min_length, bucket_limit)
+    return Repeats(texts, excerpts, _scan(excerpts, sorted_suffixes, min_length), min_length)
 
 
 def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -235,6 +278,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit:
     Every occurrence goes, the first included, and so do both of two equal rows. `kept` is binary, because
     a span can end inside a character. Null texts are empty, and texts below `min_length` stay whole.
     """
-    spans = store(find_repeats(docs, min_length, bucket_limit).spans(), "repeated-spans")
-    rows = _texts(docs).join(spans, "doc_key", "left").select("doc_id", "text", "starts", "ends")
+    repeats = find_repeats(docs, min_length, bucket_limit)
+    spans = store(repeats.spans(), "repeated-spans")
+    rows = repeats.texts.join(spans, "doc_key", "left").select("doc_id", "text", "starts", "ends")
     return map_rows(rows, _cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

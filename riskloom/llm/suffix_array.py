@@ -84,6 +84,12 @@ def sorted_suffixes(excerpts: Sequence[Excerpt], min_length: int) -> list[Suffix
     return sorted(suffixes)
 
 
+def anchored_suffixes(excerpts: Sequence[Excerpt], min_length: int) -> list[Suffix]:
+    """The suffix array of just the suffixes that start at the anchor."""
+    suffixes = (Suffix(excerpt.content[excerpt.lead :], excerpt.lead, excerpt) for excerpt in excerpts)
+    return sorted(suffix for suffix in suffixes if len(suffix.content) >= min_length)
+
+
 def maximal_repeats(suffixes: Sequence[Suffix], min_length: int) -> Iterator[Repeat]:
     """The maximal repeats of at least `min_length` bytes among sorted suffixes, inner ones first."""
     shared = [common_prefix(one.content, other.content) for one, other in pairwise(suffixes)] + [0]

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -103,6 +104,30 @@ def test_a_passage_in_many_documents_is_spread_and_reported_with_every_occurrenc
         assert sorted(found) == [(doc_id, text.find(content)) for doc_id, text in texts.items() if content in text]
 
 
+def test_at_full_length_the_groups_are_the_maximal_repeats_of_the_texts(spark):
+    chance = random.Random(3)
+    original = "".join(chance.choices("abcd", k=150))
+    texts = ["".join("x" if chance.random() < 0.02 else byte for byte in original[start:]) for start in range(8)]
+    texts += [original, original, original[40:90] * 2, "ab" * 20]
+    places = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for start, end in combinations(range(len(text) + 1), 2):
+            if end - start >= 12:
+                places[text[start:end]].add((doc_id, start))
+
+    def is_maximal(repeat):
+        longer = [side for byte in "abcdx" for side in (byte + repeat, repeat + byte)]
+        return max(1, *(len(places.get(side, ())) for side in longer)) < len(places[repeat])
+
+    found = defaultdict(list)
+    for row in find_repeats(table(spark, enumerate(texts)), 12).at_full_length().occurrences().collect():
+        found[texts[row.doc_id][row.start : row.start + row.length]].append((row.doc_id, row.start))
+    assert original in found
+    assert {repeat: sorted(found[repeat]) for repeat in found} == {
+        repeat: sorted(places[repeat]) for repeat in filter(is_maximal, places)
+    }
+
+
 def test_a_long_run_of_one_byte_stays_a_few_rows(spark):
     repeats = find_repeats(table(spark, [(1, "a" * 1_200_000)]))
     assert repeats.excerpts.count() <= 3
