@@ -1,8 +1,9 @@
 """The life of a model: fitting, evaluating, registering and promoting."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row
@@ -16,6 +17,7 @@ from riskloom.operators.cleaning import labelled
 from riskloom.operators.comparison import quality_by_version
 from riskloom.operators.evaluation import model_quality
 from riskloom.operators.scoring import score
+from riskloom.session import small_table
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.sources.runs import Run, RunLog
 from riskloom.workspace import materialize
@@ -55,22 +57,54 @@ def train_and_promote(
     settings: Boosting = Boosting(),
     alias: str = PRODUCTION,
     evaluation: DataFrame | None = None,
+    run_name: str = "training",
 ) -> FraudModel:
     """Fit a model, register it, record its quality and only then move the alias to it.
 
     There is no quality gate; see `promote_if_better`. Quality is measured on `evaluation`, or on the
-    training rows if there is none.
+    training rows if there is none. With an `alias` of the form `name@alias`, the version is registered
+    under that name. Every call is a new run in the experiment of `runs`, and the version records which.
     """
+    registry, alias = registry.locate(alias)
     fit = fit_boosted_trees(history, settings)
     log.info("left out %d of %d labelled rows as incomplete", fit.left_out_rows, fit.offered_rows)
     rates = weighted_rates()
     quality = model_quality(score(history if evaluation is None else evaluation, fit.model)).withColumns(rates).first()
-    model = registry.register(fit.model)
-    runs.record([evaluation_run("training", model.version, quality, fit.params(), [*rates, "log_loss", "roc_auc"])])
+    params = fit.params() | {"model_name": registry.name or ""}
+    run = evaluation_run(run_name, None, quality, params, [*rates, "log_loss", "roc_auc"])
+    model = registry.register(replace(fit.model, run_id=run.run_id))
+    runs.record([replace(run, version=model.version)])
     registry.set_alias(alias, model.version)
     return model
 
 
+def trace_versions(registry: ModelRegistry, runs: RunLog) -> DataFrame:
+    """Each version of a named model with the run that made it, in any experiment, numbered in the order of the runs."""
+    versions = []
+    for owner in map(registry.named, registry.names()):
+        serving = owner.aliases().get(PRODUCTION)
+        versions += [(one.run_id, one.name, one.version, one.version == serving) for one in owner.load_all().values()]
+    schema = "run_id string, model_name string, version bigint, in_production boolean"
+    metrics = ["f2_score_custom", "recall_custom", "auc_pr_custom"]
+    max_depth = F.col("params.max_depth").cast("int").alias("max_depth")
+    return (
+        runs.read_all()
+        .groupBy("experiment", "run_name", "run_id", "logged_at", max_depth, "confusion_matrix")
+        .pivot("metric", metrics)
+        .max("metric_value")
+        .join(small_table(runs.spark, versions, schema), "run_id")
+        .selectExpr(
+            "row_number() OVER (ORDER BY logged_at, run_id) AS run_number",
+            *("experiment", "run_name", "model_name", "max_depth", "run_id", "version", "in_production"),
+            "confusion_matrix[1][1] AS tp",
+            "confusion_matrix[0][1] AS fp",
+            "confusion_matrix[1][0] AS fn",
+            "confusion_matrix[0][0] AS tn",
+            *metrics,
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Promotion:
     """The outcome of `promote_if_better`."""
@@ -99,6 +133,7 @@ def promote_if_better(
     Both are judged on the last `test_days` dates of `recent` that end with labels. The candidate is
     fitted on the history and everything before those dates, and is registered either way.
     """
+    registry, alias = registry.locate(alias)
     incumbent = registry.load(alias)
     recent = materialize(labelled(recent).select("batch_date", *EXAMPLE_COLUMNS), "recent")
     last_day = recent.agg(F.max("batch_date")).first()[0]
@@ -106,7 +141,7 @@ def promote_if_better(
 
     earlier = history.select(*EXAMPLE_COLUMNS).union(recent.where(~is_test).drop("batch_date"))
     fit = fit_boosted_trees(earlier, settings)
-    candidate = registry.register(fit.model)
+    candidate = registry.register(replace(fit.model, run_id=uuid.uuid4().hex))
     measured = quality_by_version(recent.where(is_test), {model.version: model for model in (incumbent, candidate)})
     quality = {row.version: row for row in measured.collect()}
     old, new = quality[incumbent.version], quality[candidate.version]
@@ -114,7 +149,7 @@ def promote_if_better(
     runs.record(
         [
             evaluation_run("incumbent", incumbent.version, old, test),
-            evaluation_run("candidate", candidate.version, new, test | fit.params()),
+            replace(evaluation_run("candidate", candidate.version, new, test | fit.params()), run_id=candidate.run_id),
         ]
     )
     if new.f2 > old.f2:

@@ -11,12 +11,13 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.balances import FeatureStep
 from riskloom.functions.measures import is_fraud
-from riskloom.functions.values import all_finite, count_total
+from riskloom.functions.values import all_finite, count_total, sql_double
 from riskloom.models.trees import FraudModel, Split, Tree
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.features import BalanceFeatures, feature_assembler, with_model_inputs
@@ -30,12 +31,20 @@ EXAMPLE_COLUMNS = (*RAW_FEATURES, "isFraud")
 # Fitting makes one pass per tree level, so tasks should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_MOST_SMALL_TASKS = 256
 _MOST_FITS_AT_ONCE = 12
 
+# MLlib takes only finite features, so larger ones are clipped to this, and missing ones stand in at its negative.
+_LARGEST_FEATURE = 1e300
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """What to fit. With `balance_classes`, fraud rows together weigh as much as all the others."""
+    """What to fit.
+
+    With `balance_classes`, fraud rows together weigh as much as all the others. With `learn_missing`,
+    rows with missing or infinite features take part, and a split can single out a missing value.
+    """
 
     trees: int = 10
     max_depth: int = 3
@@ -43,6 +52,7 @@ class Boosting:
     max_bins: int = 256
     seed: int = 42
     balance_classes: bool = False
+    learn_missing: bool = False
     feature_step: FeatureStep = FeatureStep()
 
 
@@ -77,9 +87,16 @@ def fit_boosted_trees(history: DataFrame, settings: Boosting = Boosting()) -> Fi
     return fit_examples(prepare_examples(history), settings)
 
 
+def _missing_as_lowest() -> SQLTransformer:
+    limit = sql_double(_LARGEST_FEATURE)
+    filled = [f"least(greatest(nanvl(double({name}), NULL), -{limit}), {limit}) AS {name}" for name in FEATURES]
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(FEATURES)}), {', '.join(filled)} FROM __THIS__")
+
+
 def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
     """Fit the model on the result of `prepare_examples`, or on a part of it."""
-    checked = with_model_inputs(examples, settings.feature_step).withColumn("usable", all_finite(FEATURES))
+    is_usable = F.lit(True) if settings.learn_missing else all_finite(FEATURES)
+    checked = with_model_inputs(examples, settings.feature_step).withColumn("usable", is_usable)
     facts = checked.agg(
         count_total("copies").alias("offered"),
         count_total("copies", where=is_fraud()).alias("frauds"),
@@ -102,7 +119,8 @@ def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    stages = [BalanceFeatures(settings.feature_step), feature_assembler(), classifier]
+    filling = [_missing_as_lowest()] if settings.learn_missing else []
+    stages = [BalanceFeatures(settings.feature_step), *filling, feature_assembler(), classifier]
     with _in_fixed_layout(usable, facts.distinct_usable) as rows:
         pipeline = Pipeline(stages=stages).fit(rows)
     model = export_model(examples.sparkSession, pipeline)
@@ -127,9 +145,9 @@ def fit_variants(examples: DataFrame, variants: Mapping[Hashable, tuple[Column,
 
 @contextmanager
 def _in_fixed_layout(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cache the rows, arranged by their values alone. MLlib samples by position, so this makes a fit repeatable."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(count / _FEWEST_ROWS_PER_TASK), cores), math.ceil(count / _MOST_ROWS_PER_TASK))
+    """Cache the rows, arranged by their values alone. MLlib samples by position, so any cluster fits the same model."""
+    small_tasks = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), _MOST_SMALL_TASKS)
+    tasks = max(small_tasks, math.ceil(count / _MOST_ROWS_PER_TASK))
     arranged = rows.repartition(tasks, *rows.columns).sortWithinPartitions(F.xxhash64(*rows.columns)).persist()
     try:
         arranged.count()
@@ -141,9 +159,10 @@ def _in_fixed_layout(rows: DataFrame, count: int) -> Iterator[DataFrame]:
 def export_model(spark: SparkSession, pipeline: PipelineModel) -> FraudModel:
     """The same model as plain data. It scores complete rows exactly as the pipeline does.
 
-    MLlib never sees a missing value, so at each split they go the way most distinct training rows went.
+    If the pipeline fills in missing values, they go left as they did in the fit. Otherwise MLlib never saw
+    one, and at each split they go the way most distinct training rows went.
     """
-    features, _, classifier = pipeline.stages
+    features, *filling, _, classifier = pipeline.stages
     # PySpark has no accessor for the nodes of a tree, but saves them as a small Parquet table.
     saved = new_folder(spark, "classifier")
     classifier.save(saved)
@@ -157,7 +176,7 @@ def export_model(spark: SparkSession, pipeline: PipelineModel) -> FraudModel:
             feature=FEATURES[node.split.featureIndex],
             # MLlib goes left at or below its threshold, a `Split` strictly below.
             threshold=math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf),
-            missing_left=left.rawCount >= right.rawCount,
+            missing_left=bool(filling) or left.rawCount >= right.rawCount,
             left=export(tree, left, scale),
             right=export(tree, right, scale),
         )

@@ -34,12 +34,17 @@ Tree = Split | float
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A row's margin is `base_margin` plus the leaf it reaches in each tree, added in tree order."""
+    """A row's margin is `base_margin` plus the leaf it reaches in each tree, added in tree order.
+
+    A stored model knows its `version`, the `name` under which that counts, and the training run that made it.
+    """
 
     base_margin: float
     trees: tuple[Tree, ...]
     feature_step: FeatureStep = FeatureStep()
     version: int | None = None
+    name: str | None = None
+    run_id: str | None = None
 
     def first_trees(self, count: int) -> "FraudModel":
         """The model as it stood after `count` boosting iterations."""

@@ -1,6 +1,6 @@
 """Learning from the labelled history. New versions go to a copy of the registry."""
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,17 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "isFraud", version, "probability", "prediction")
 
 
+def named_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two routine runs for one model and a deeper trial for another, each version traced back to its run."""
+    history, runs = Inputs(spark, data_dir).history(), new_run_log(spark)
+    registry = ModelRegistry(spark, new_folder(spark, "registry"))
+    routine, trial = ("weekly", "routine", "daily", 3), ("trials", "deeper", "live", 4)
+    for experiment, run_name, model_name, depth in (routine, trial, routine):
+        log, settings = replace(runs, experiment=experiment), Boosting(max_depth=depth)
+        training.train_and_promote(history, registry, log, settings, f"{model_name}@{PRODUCTION}", run_name=run_name)
+    return training.trace_versions(registry, runs)
+
+
 def holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows, scored by a model that has seen only the earlier history."""
     inputs = Inputs(spark, data_dir)

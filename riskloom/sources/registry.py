@@ -1,9 +1,13 @@
 """The model registry: append-only tables of versions, alias moves and calibrations.
 
+A registry holds any number of named models, each with its own versions and aliases, and one without
+a name. Wherever an alias is asked for, `name@alias` addresses that of a named model.
+
 Its size follows the number of models, never the number of transactions. It expects one writer at
 a time.
 """
 
+import re
 from collections.abc import Iterable
 from dataclasses import asdict, astuple, replace
 from datetime import UTC, datetime
@@ -23,7 +27,7 @@ CHALLENGER = "challenger"
 
 VERSION_SCHEMA = (
     f"version bigint, created_at timestamp_ntz, base_margin double, nodes array<struct<{NODE_SCHEMA}>>, "
-    "feature_step struct<empty_balance double, suspicious_error double>"
+    "feature_step struct<empty_balance double, suspicious_error double>, run_id string"
 )
 ALIAS_SCHEMA = "change_id bigint, alias_name string, version bigint, set_at timestamp_ntz"
 CALIBRATION_SCHEMA = "version bigint, fitted_at timestamp_ntz, slope double, intercept double"
@@ -37,21 +41,39 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _to_model(stored: Row) -> FraudModel:
+def _to_model(stored: Row, name: str | None) -> FraudModel:
     step = FeatureStep(**stored.feature_step.asDict()) if stored.feature_step else FeatureStep()
-    return FraudModel(stored.base_margin, trees_from_nodes(stored.nodes), step, stored.version)
+    return FraudModel(stored.base_margin, trees_from_nodes(stored.nodes), step, stored.version, name, stored.run_id)
 
 
 class ModelRegistry:
-    """The registry in one folder. Its tables come into being when they are first written."""
+    """The registry in one folder, opened at one of its models. Tables come into being when they are first written."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+        if name is not None and not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+            raise ValueError(f"a model name is made of letters, digits, '_', '.' and '-', unlike {name!r}")
         self.spark = spark
         self.root = root
-        self._versions_path = f"{root}/model_versions.parquet"
-        self._aliases_path = f"{root}/model_aliases.parquet"
-        self._calibrations_path = f"{root}/model_calibrations.parquet"
+        self.name = name
+        self._folder = root if name is None else f"{root}/models/{name}"
+        self._versions_path = f"{self._folder}/model_versions.parquet"
+        self._aliases_path = f"{self._folder}/model_aliases.parquet"
+        self._calibrations_path = f"{self._folder}/model_calibrations.parquet"
         self._loaded: dict[int, FraudModel] = {}
+        self._opened: dict[str, ModelRegistry] = {}
+
+    def names(self) -> list[str]:
+        """The named models."""
+        return [entry.name for entry in files.find(self.spark, self.root, "models/*")]
+
+    def named(self, name: str) -> "ModelRegistry":
+        """The same registry, opened at the model of that name."""
+        return self._opened.setdefault(name, ModelRegistry(self.spark, self.root, name))
+
+    def locate(self, address: str) -> tuple["ModelRegistry", str]:
+        """The model and the alias that `name@alias` means. A bare alias belongs to this model."""
+        name, at, alias = address.partition("@")
+        return (self.named(name), alias) if at else (self, address)
 
     def _versions(self) -> DataFrame:
         return files.read_or_empty(self.spark, self._versions_path, VERSION_SCHEMA)
@@ -75,62 +97,66 @@ class ModelRegistry:
         wanted = set(versions)
         if unread := wanted.difference(self._loaded):
             stored = self._versions().where(F.col("version").isin(*unread)).collect()
-            self._loaded |= {row.version: _to_model(row) for row in stored}
+            self._loaded |= {row.version: _to_model(row, self.name) for row in stored}
         if absent := wanted.difference(self._loaded):
-            raise UnknownModelError(f"{self.root} has no model version {min(absent)}")
+            raise UnknownModelError(f"{self._folder} has no model version {min(absent)}")
         return {version: self._loaded[version] for version in sorted(wanted)}
 
     def load_all(self) -> dict[int, FraudModel]:
         """Every registered version."""
-        models = {row.version: _to_model(row) for row in self._versions().collect()}
+        models = {row.version: _to_model(row, self.name) for row in self._versions().collect()}
         if not models:
-            raise UnknownModelError(f"{self.root} has no model versions")
+            raise UnknownModelError(f"{self._folder} has no model versions")
         return dict(sorted(models.items()))
 
     def load_aliases(self, *aliases: str) -> dict[str, FraudModel]:
         """The models that the aliases name, all resolved at the same moment."""
         named = self.aliases()
         if absent := set(aliases).difference(named):
-            raise UnknownModelError(f"{self.root} has no alias {min(absent)!r}")
+            raise UnknownModelError(f"{self._folder} has no alias {min(absent)!r}")
         models = self.load_versions(named[alias] for alias in aliases)
         return {alias: models[named[alias]] for alias in aliases}
 
     def load(self, alias: str = PRODUCTION) -> FraudModel:
         """The model that the alias names now. Later moves do not affect it."""
-        return self.load_aliases(alias)[alias]
+        owner, alias = self.locate(alias)
+        return owner.load_aliases(alias)[alias]
 
     def timeline(self, alias: str = PRODUCTION, since: datetime | None = None) -> list[tuple[datetime, FraudModel]]:
         """When the alias moved and to which model, oldest first and rollbacks included.
 
         With `since`, moves that had already been superseded by then are left out.
         """
-        moves = [move for move in self.moves() if move.alias_name == alias]
+        owner, alias = self.locate(alias)
+        moves = [move for move in owner.moves() if move.alias_name == alias]
         if not moves:
-            raise UnknownModelError(f"{self.root} has no alias {alias!r}")
+            raise UnknownModelError(f"{owner._folder} has no alias {alias!r}")
         while since and len(moves) > 1 and moves[1].set_at <= since:
             del moves[0]
-        models = self.load_versions(move.version for move in moves)
+        models = owner.load_versions(move.version for move in moves)
         return [(move.set_at, models[move.version]) for move in moves]
 
     def register(self, model: FraudModel) -> FraudModel:
         """Store the feature step and the trees as the next version, and return it as read back."""
         version = (self._versions().agg(F.max("version")).first()[0] or 0) + 1
-        row = (version, _now(), model.base_margin, trees_to_nodes(model.trees), asdict(model.feature_step))
+        nodes = trees_to_nodes(model.trees)
+        row = (version, _now(), model.base_margin, nodes, asdict(model.feature_step), model.run_id)
         small_table(self.spark, [row], VERSION_SCHEMA).write.mode("append").parquet(self._versions_path)
         stored = self.load_versions([version])[version]
-        if stored != replace(model, version=version):
-            raise RuntimeError(f"version {version} in {self.root} is not the model that was just stored")
+        if stored != replace(model, version=version, name=self.name):
+            raise RuntimeError(f"version {version} in {self._folder} is not the model that was just stored")
         return stored
 
     def set_alias(self, alias: str, version: int) -> None:
         """Point the alias at a stored version. Earlier moves stay in the log."""
-        self.load_versions([version])
-        moves = self.moves()
+        owner, alias = self.locate(alias)
+        owner.load_versions([version])
+        moves = owner.moves()
         change_id = max((move.change_id for move in moves), default=0) + 1
         # The move must win even against one that was stamped by a clock running ahead.
         set_at = max([_now(), *(move.set_at for move in moves if move.alias_name == alias)])
         move = small_table(self.spark, [(change_id, alias, version, set_at)], ALIAS_SCHEMA)
-        move.write.mode("append").parquet(self._aliases_path)
+        move.write.mode("append").parquet(owner._aliases_path)
 
     def set_calibration(self, version: int, calibration: Calibration) -> None:
         """Store a calibration with the version whose margins it was fitted to."""
@@ -145,9 +171,10 @@ class ModelRegistry:
 
     def copy_to(self, root: str) -> "ModelRegistry":
         """Start a new registry with everything that this one holds."""
-        copy = ModelRegistry(self.spark, root)
-        self._versions().write.parquet(copy._versions_path)
-        self._aliases().write.parquet(copy._aliases_path)
-        if files.exists(self.spark, self._calibrations_path):
-            self._calibrations().write.parquet(copy._calibrations_path)
-        return copy
+        for name in (None, *self.names()):
+            source, copy = ModelRegistry(self.spark, self.root, name), ModelRegistry(self.spark, root, name)
+            source._versions().write.parquet(copy._versions_path)
+            source._aliases().write.parquet(copy._aliases_path)
+            if files.exists(self.spark, source._calibrations_path):
+                source._calibrations().write.parquet(copy._calibrations_path)
+        return ModelRegistry(self.spark, root, self.name)

@@ -46,7 +46,11 @@ class RunLog:
             rows += [(*about, run.confusion_matrix, *metric) for metric in run.metrics.items()]
         small_table(self.spark, rows, RUN_SCHEMA).write.mode("append").parquet(self.path)
 
+    def read_all(self) -> DataFrame:
+        """The runs of every experiment at this path."""
+        return files.read_or_empty(self.spark, self.path, RUN_SCHEMA)
+
     def read(self) -> DataFrame:
         """All runs of this experiment."""
-        stored = files.read_or_empty(self.spark, self.path, RUN_SCHEMA)
+        stored = self.read_all()
         return stored.where(stored.experiment == self.experiment)

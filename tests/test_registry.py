@@ -33,6 +33,25 @@ def test_a_new_version_keeps_its_feature_step_and_leaves_the_rest_usable(spark,
     assert [model.version for _, model in reopened.timeline()] == [1, 2, 7, 2, 8]
 
 
+def test_named_models_each_have_their_own_versions_and_aliases(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "first"))
+    for name, versions in (("daily", (1, 2)), ("live", (7,))):
+        for version in versions:
+            registry.set_alias(f"{name}@produccion", registry.named(name).register(MODELS[version]).version)
+    registry.set_alias("daily@challenger", 1)
+
+    registry = registry.copy_to(str(tmp_path / "second"))
+    assert registry.names() == ["daily", "live"]
+    assert registry.load("daily@produccion") == replace(MODELS[2], name="daily")
+    assert registry.load("live@produccion") == replace(MODELS[7], version=1, name="live")
+    assert [model.version for _, model in registry.timeline("daily@produccion")] == [1, 2]
+    for address in ("live@challenger", "weekly@produccion", "produccion"):
+        with pytest.raises(UnknownModelError):
+            registry.load(address)
+    with pytest.raises(ValueError, match="model name"):
+        registry.load("../first@produccion")
+
+
 def test_a_move_wins_against_one_dated_in_the_future(spark, tmp_path):
     ahead = {"change_id": 5, "alias_name": "produccion", "version": 1, "set_at": datetime(2999, 1, 1)}
     registry = ModelRegistry(spark, write_tables(tmp_path, model_aliases=[ahead])).copy_to(str(tmp_path / "copy"))

@@ -18,7 +18,7 @@ from riskloom.operators.evaluation import classifier_summary
 from riskloom.operators.features import training_matrix
 from riskloom.operators.scoring import score
 from riskloom.plans import steps, training
-from riskloom.schema import FEATURES
+from riskloom.schema import FEATURES, MONEY_FIELDS
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.runs import RunLog
@@ -62,6 +62,37 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_laid_out(odd):
     assert fit_boosted_trees(shuffled, QUICK).model == fit_boosted_trees(odd.history(), QUICK).model
 
 
+def test_a_large_fit_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    money = [f"pmod(xxhash64(id, '{name}'), 1000000) / 100 AS {name}" for name in MONEY_FIELDS]
+    label = "int(amount > 8 * oldbalanceOrg) AS isFraud"
+    history = spark.range(110_000).selectExpr("int(id % 700) AS step", *money, label)
+    probes, scores = history.limit(2000), []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append([row.score for row in score(probes, fit_boosted_trees(history, QUICK).model).collect()])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+
+
+def test_a_model_that_learns_missing_values_serves_them_as_it_was_fitted(odd):
+    fit = fit_boosted_trees(odd.history(), Boosting(trees=4, learn_missing=True))
+    both = fit.pipeline.transform(score(odd.history(), fit.model))
+    assert fit.left_out_rows == 0 < training_matrix(odd.history()).where("NOT is_complete").count()
+    assert both.agg(F.max(F.abs(vector_to_array("probability")[1] - F.col("score")))).first()[0] < 1e-12
+
+
+def test_named_runs_number_versions_per_model_and_can_be_traced(spark, odd):
+    first, trial, again = training.named_training_runs(spark, odd.folder).sort("run_number").collect()
+    assert [(*run[:5], run.version, run.in_production) for run in (first, trial, again)] == [
+        (1, "weekly", "routine", "daily", 3, 1, False),
+        (2, "trials", "deeper", "live", 4, 1, True),
+        (3, "weekly", "routine", "daily", 3, 2, True),
+    ]
+    assert len({first.run_id, trial.run_id, again.run_id}) == 3
+    assert first[8:] == again[8:]
+    assert first.tp + first.fn == odd.history().where("isFraud = 1").count()
+    assert first.f2_score_custom == 5 * first.tp / (5 * first.tp + 4 * first.fn + first.fp)
+
+
 @pytest.mark.parametrize(("copied_step", "missing_left"), [(1, False), (99, True)])
 def test_missing_values_go_with_most_rows_not_with_most_copies(spark, copied_step, missing_left):
     rows = [transaction(step=copied_step, isFraud=1)] * 50 + [transaction(step=step) for step in range(10, 15)]
