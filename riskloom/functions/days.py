@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.values import ColumnOrName, as_column
 
 # A daily file is called yyyy_MM_dd.parquet, with or without the prefix "data_".
-DAILY_FILE_NAME = r"\A(?:data_)?((?!0000)\d{4}_\d{2}_\d{2})\.parquet\z"
+DAILY_FILE_NAME = r"(?:data_)?((?!0000)\d{4}_\d{2}_\d{2})\.parquet"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def day_of_file(file_name: ColumnOrName) -> Column:
     """The date in a daily file's name; null for any other name and for dates that do not exist."""
-    digits = F.regexp_extract(file_name, DAILY_FILE_NAME, 1)
+    digits = F.regexp_extract(file_name, rf"\A{DAILY_FILE_NAME}\z", 1)
     return F.replace(digits, F.lit("_"), F.lit("-")).try_cast("date")
 
 

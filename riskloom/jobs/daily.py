@@ -15,26 +15,47 @@ from riskloom.functions.verdicts import predicted_class
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import conform, drop_repeats, strip_labels, with_batch_date
 from riskloom.operators.scoring import score
+from riskloom.session import small_table
+from riskloom.sources.incoming import open_deliveries
 from riskloom.sources.lake import Lake, MissingDayError, days_in, gather_days
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
 
 log = logging.getLogger(__name__)
 
+# Up to this many undated files are picked out by name, which Parquet can answer from its statistics.
+_MOST_NAMES_IN_A_FILTER = 1_000
+
 
 def land(incoming: DataFrame, lake: Lake) -> list[date]:
     """Store incoming rows in bronze under the day of their `file_name`, and return the days landed.
 
     Files whose name gives no day go to the quarantine. A day must come with all of its files,
     because it replaces what bronze held for that day. Rows arrive file by file and so day by day,
-    which is why they can be written without a shuffle.
+    which is why they can be written without a shuffle. Their `unfit_values`, if noted, are stored too.
     """
-    found = days_in(with_batch_date(incoming.select("file_name").distinct()))
+    is_undated = F.isnull("batch_date")
+    names = F.slice(F.collect_list(F.when(is_undated, F.col("file_name"))), 1, _MOST_NAMES_IN_A_FILTER + 1)
+    found = dict(with_batch_date(incoming.select("file_name").distinct()).groupBy("batch_date").agg(names).collect())
     rows = with_batch_date(conform(incoming))
     if None in found:
         log.warning("some files have no usable date; their rows go to %s", lake.quarantine.path)
-        lake.quarantine.replace_files(rows.where(F.col("batch_date").isNull()))
-    lake.bronze.replace_days(rows.where(F.col("batch_date").isNotNull()))
-    return sorted(found - {None})
+        undated = rows.where(is_undated)
+        if len(found[None]) <= _MOST_NAMES_IN_A_FILTER:
+            undated = undated.where(F.col("file_name").isin(found[None]) | F.isnull("file_name"))
+        lake.quarantine.replace_files(undated)
+    if "unfit_values" in rows.columns:
+        lake.unfit_values.replace_files(rows.select("*", F.explode("unfit_values").alias("field", "value")))
+    lake.bronze.replace_days(rows.where(~is_undated))
+    return sorted(found.keys() - {None})
+
+
+def ingest_folder(folder: str, lake: Lake, pattern: str = "*") -> tuple[list[date], list[str]]:
+    """Land, quarantine or report every file in the folder. Returns the days landed and the unreadable files."""
+    rows, unreadable = open_deliveries(lake.spark, folder, pattern)
+    if unreadable:
+        names = small_table(lake.spark, [(name,) for name in unreadable], lake.unreadable_files.schema)
+        lake.unreadable_files.replace_files(names)
+    return land(rows, lake), unreadable
 
 
 def store_silver(bronze: DataFrame, lake: Lake, single_day: bool = False) -> None:

@@ -1,6 +1,6 @@
 """From incoming rows to clean ones: declared types, a day, no repeats, no labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.days import day_of_file
@@ -9,20 +9,43 @@ from riskloom.operators.columns import compute_once
 from riskloom.schema import ALL_FIELDS, FIELD_TYPES, LABEL_FIELDS, MONEY_FIELDS
 
 
+def _as_declared(name: str, stored: str) -> Column:
+    declared = FIELD_TYPES[name]
+    if name in MONEY_FIELDS:
+        return nan_to_null(F.col(name).try_cast("double"))
+    if declared == "int" and stored != declared:
+        number = F.col(name).try_cast("double")
+        return F.when(number == F.rint(number), number.try_cast("int"))
+    return (nan_to_null(name) if stored in ("float", "double") else F.col(name)).cast(declared)
+
+
 def conform(rows: DataFrame) -> DataFrame:
-    """Give the transaction fields their declared types. Absent fields and NaN become null."""
+    """Give the transaction fields their declared types.
+
+    Absent fields and NaN become null. So does a value that its type cannot hold, such as a label of
+    0.7, which is never rounded into one. `unfit_values` tells which those are.
+    """
     types = dict(rows.dtypes)
     changes = {}
     for name, declared in FIELD_TYPES.items():
         if name not in types:
             changes[name] = F.lit(None).cast(declared)
-        elif name in MONEY_FIELDS or types[name] in ("float", "double"):
-            changes[name] = nan_to_null(F.col(name).cast("double")).cast(declared)
-        elif types[name] != declared:
-            changes[name] = F.col(name).cast(declared)
+        elif name in MONEY_FIELDS or types[name] != declared:
+            changes[name] = _as_declared(name, types[name])
     return rows.withColumns(changes)
 
 
+def unfit_values(rows: DataFrame) -> Column:
+    """A map from each field whose value `conform` has to give up to that value as text."""
+    lost = F.create_map().cast("map<string, string>")
+    for name, stored in rows.dtypes:
+        if FIELD_TYPES.get(name, stored) != stored:
+            text = F.col(name).cast("string")
+            unfit = F.when(F.isnull(_as_declared(name, stored)) & (text != "NaN"), text)
+            lost = F.map_concat(lost, F.map_filter(F.create_map(F.lit(name), unfit), lambda _, kept: kept.isNotNull()))
+    return lost
+
+
 def with_batch_date(incoming: DataFrame) -> DataFrame:
     """Add `batch_date`, the day in `file_name`. It is null where the name gives none."""
     return compute_once(incoming, {"batch_date": day_of_file("file_name")})

@@ -1,8 +1,10 @@
 """Reading a folder of daily files whose writers did not agree on a layout."""
 
 import logging
+import re
 from collections import defaultdict
 from functools import reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,13 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.cleaning import conform
+from riskloom.functions.days import DAILY_FILE_NAME
+from riskloom.operators.cleaning import conform, unfit_values
 from riskloom.schema import ALL_FIELDS
 from riskloom.session import side_by_side
 from riskloom.sources import files
 
 log = logging.getLogger(__name__)
 
+# What Hadoop itself leaves beside the data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|\..*\.crc")
+
+
+class Deliveries(NamedTuple):
+    """Everything in an incoming folder: the `rows` of the files that Spark can read, and the names of the rest."""
+
+    rows: DataFrame
+    unreadable: list[str]
+
 
 def _stored_name(is_folder: bool) -> Column:
     """The name of the delivery a row came in, which is a file or a folder of part files."""
@@ -25,40 +38,48 @@ def _stored_name(is_folder: bool) -> Column:
 
 
 def _layout(spark: SparkSession, entry: files.Entry) -> StructType | None:
-    """The file's own schema; None for an unreadable file under a provisional name, such as a running upload."""
+    """The file's own schema, or None if Spark cannot read it. That is an error if its name gives a day."""
+    # Spark passes over such names even when it is asked for the file directly.
+    if entry.name.startswith((".", "_")):
+        return None
     try:
         return spark.read.parquet(files.literal(entry.path)).schema
     except (Py4JJavaError, PySparkException):
-        if entry.name.endswith(".parquet"):
+        if re.fullmatch(DAILY_FILE_NAME, entry.name):
             raise
-        log.warning("skipping %s, which cannot be read as Parquet", entry.path)
         return None
 
 
 def _read_layout(spark: SparkSession, layout: StructType, is_folder: bool, paths: list[str]) -> DataFrame:
     rows = spark.read.schema(layout).parquet(*paths).withColumn("file_name", _stored_name(is_folder))
     row_id = F.col("row_id") if "row_id" in layout.names else F.lit(None)
-    return conform(rows).select(row_id.cast("bigint").alias("row_id"), "file_name", *ALL_FIELDS)
+    conformed = conform(rows.withColumn("unfit_values", unfit_values(rows)))
+    return conformed.select(row_id.cast("bigint").alias("row_id"), "file_name", *ALL_FIELDS, "unfit_values")
 
 
-def read_daily_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The rows of the Parquet files in `folder`, as `row_id`, `file_name` and the declared fields.
+def open_deliveries(spark: SparkSession, folder: str, pattern: str = "*") -> Deliveries:
+    """Look at every file in `folder`, whatever its name. Rows have `row_id`, `file_name` and the declared fields.
 
     Each file is read by its own types and its columns are matched by name: other types are cast,
-    absent fields are null and unknown columns are dropped. Files of one layout share a scan. Rows
-    that bring no `row_id` are numbered on arrival.
+    absent fields are null and unknown columns are dropped. A value that does not survive the cast is
+    null, and is kept in the map `unfit_values`. Files of one layout share a scan. Rows that bring no
+    `row_id` are numbered on arrival.
     """
-    entries = [
-        entry
-        for entry in files.find(spark, folder, pattern)
-        if ".parquet" in entry.name.lower() and not entry.name.startswith((".", "_"))
-    ]
-    alike = defaultdict(list)
+    entries = [entry for entry in files.find(spark, folder, pattern) if not _MARKER.fullmatch(entry.name)]
+    alike, unreadable = defaultdict(list), []
     for entry, layout in zip(entries, side_by_side(spark, lambda entry: _layout(spark, entry), entries), strict=True):
         if layout:
             alike[layout, entry.is_folder].append(files.literal(entry.path))
+        else:
+            log.warning("Spark cannot read %s as Parquet", entry.path)
+            unreadable.append(entry.name)
     if not alike:
-        raise FileNotFoundError(f"there are no Parquet files in {folder}")
+        raise FileNotFoundError(f"there are no Parquet files that Spark can read in {folder}, only {unreadable}")
     scans = [_read_layout(spark, layout, is_folder, paths) for (layout, is_folder), paths in alike.items()]
     rows = reduce(DataFrame.unionByName, scans)
-    return rows.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id()))
+    return Deliveries(rows.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id())), unreadable)
+
+
+def read_daily_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The rows of `open_deliveries`. Unreadable files are only logged."""
+    return open_deliveries(spark, folder, pattern).rows

@@ -18,6 +18,7 @@ GOLD_SCHEMA = (
     f"{SILVER_SCHEMA}, prediction_isfraud int, inference_timestamp timestamp, "
     "prediction_proba double, model_version bigint, run_id string"
 )
+UNFIT_SCHEMA = "row_id bigint, file_name string, field string, value string"
 
 
 class MissingDayError(FileNotFoundError):
@@ -103,29 +104,35 @@ class DayTable:
 
 @dataclass(frozen=True)
 class Quarantine:
-    """The rows of files whose names give no day, kept until someone renames or discards them."""
+    """What could not be landed, kept by `file_name` until someone mends or discards the file."""
 
     spark: SparkSession
     path: str
+    schema: str = INCOMING_SCHEMA
 
     def replace_files(self, rows: DataFrame) -> None:
         """Store the rows in place of earlier ones from the same files."""
-        # These are exactly the names that cannot be trusted in a path, so folders go by their hash.
-        keyed = rows.select("row_id", "file_name", *ALL_FIELDS, F.sha1("file_name").alias("file_key"))
+        # These names cannot be trusted in a path, so folders go by their hash.
+        keyed = rows.select(*column_names(self.schema), F.sha1("file_name").alias("file_key"))
         _replace_partitions(keyed, self.path, "file_key")
 
     def read(self) -> DataFrame:
-        stored = files.read_or_empty(self.spark, self.path, f"{INCOMING_SCHEMA}, file_key string")
-        return stored.drop("file_key")
+        return files.read_or_empty(self.spark, self.path, f"{self.schema}, file_key string").drop("file_key")
 
 
 class Lake:
-    """The tables of the daily job below one storage root."""
+    """The tables of the daily job below one storage root. `bronze` may name another source, such as a stream archive.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Beside the three layers there are the rows of files whose names give no day, the values that did not
+    fit their field, and the names of files that could not be read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bronze: str | None = None):
         self.spark = spark
         self.root = root
-        self.bronze = DayTable(spark, f"{root}/bronze", BRONZE_SCHEMA)
+        self.bronze = DayTable(spark, bronze or f"{root}/bronze", BRONZE_SCHEMA)
         self.silver = DayTable(spark, f"{root}/silver", SILVER_SCHEMA)
         self.gold = DayTable(spark, f"{root}/gold", GOLD_SCHEMA)
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
+        self.unfit_values = Quarantine(spark, f"{root}/unfit_values", UNFIT_SCHEMA)
+        self.unreadable_files = Quarantine(spark, f"{root}/unreadable_files", "file_name string")

@@ -5,13 +5,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.jobs.daily import land, rescore_history, resume_daily, run_daily, store_silver, unfinished_days
+from riskloom.jobs.daily import (
+    ingest_folder,
+    land,
+    rescore_history,
+    resume_daily,
+    run_daily,
+    store_silver,
+    unfinished_days,
+)
 from riskloom.operators.cleaning import dated, with_batch_date
 from riskloom.operators.quality import reconcile_layers
 from riskloom.plans.steps import inference_timestamp
 from riskloom.schema import ALL_FIELDS, LABEL_FIELDS
 from riskloom.sources.incoming import read_daily_files
-from riskloom.sources.lake import Lake, MissingDayError
+from riskloom.sources.lake import Lake, MissingDayError, Quarantine
 from riskloom.sources.registry import UnknownModelError
 from tests.made_up import NAN, arrow_table, filed, frame, theft, transaction
 
@@ -164,6 +172,43 @@ def test_files_of_any_layout_land_in_one_schema(spark, lake, tmp_path):
     assert stored_files(folder) == before
 
 
+def test_every_incoming_file_is_landed_quarantined_or_reported(lake, tmp_path):
+    undated, hidden = ["2026_04_16", "2026_04_17.pq", "latest.parquet"], [".2026_04_19.parquet", "_2026_04_18.parquet"]
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    for name in ("2026_03_08.parquet", *undated, *hidden):
+        pq.write_table(pa.Table.from_pylist([transaction()] * 3), folder / name)
+    for name in ("_SUCCESS", ".gone.crc", "notes.txt"):
+        (folder / name).write_text("")
+
+    assert ingest_folder(str(folder), lake) == ([FIRST], [*hidden, "notes.txt"])
+    assert lake.bronze.read().count() == 3
+    assert sorted(row.file_name for row in lake.quarantine.read().collect()) == sorted(undated * 3)
+    assert sorted(row.file_name for row in lake.unreadable_files.read().collect()) == [*hidden, "notes.txt"]
+
+
+def test_values_that_do_not_fit_their_field_are_reported_and_never_rounded(lake, tmp_path):
+    rows = [transaction(step=1.5, isFraud=0.7), transaction(step=2.0, isFraud=1.2, isFlaggedFraud=2**32)]
+    rows += [transaction(step=NAN, isFraud=1.0)]
+    (tmp_path / "incoming").mkdir()
+    pq.write_table(pa.Table.from_pylist(filed(rows)), tmp_path / "incoming" / "2026_03_08.parquet")
+    ingest_folder(str(tmp_path / "incoming"), lake)
+    landed = lake.bronze.read().sort("row_id").select("step", *LABEL_FIELDS)
+    assert landed.collect() == [(None, 0, None), (2, None, None), (None, 0, 1)]
+    assert sorted(lake.unfit_values.read().drop("file_name").collect()) == [
+        (1, "isFraud", "0.7"),
+        (1, "step", "1.5"),
+        (2, "isFlaggedFraud", str(2**32)),
+        (2, "isFraud", "1.2"),
+    ]
+
+
+def test_undated_rows_are_picked_out_in_the_scan(odd, lake, monkeypatch, capsys):
+    monkeypatch.setattr(Quarantine, "replace_files", lambda _, rows: rows.explain("formatted"))
+    land(odd.daily(), lake)
+    assert "In(file_name" in capsys.readouterr().out
+
+
 def test_a_damaged_daily_file_is_never_skipped(spark, tmp_path):
     (tmp_path / "2026_03_06.parquet").write_text("damaged on purpose for the test")
     with pytest.raises(Exception, match="2026_03_06.parquet"):
