@@ -1,7 +1,7 @@
 """Checks that data arrived whole and that the paths it takes agree."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,6 +132,21 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
     )
 
 
+def expected_layers(bronze: DataFrame, model: FraudModel) -> DataFrame:
+    """What `reconcile_layers` shows once the daily job has run, worked out in one pass over conformed bronze rows."""
+    silver = score(bronze.groupBy("batch_date", *ALL_FIELDS).agg(F.count("*").alias("copies")), model)
+    return silver.groupBy("batch_date").agg(
+        F.sum("copies").alias("bronze_rows"),
+        F.sum(F.col("copies") - 1).alias("repeats_removed"),
+        F.count("*").alias("silver_rows"),
+        F.count_if(is_alert()).alias("predicted_fraud"),
+        F.count_if(~is_alert()).alias("predicted_legitimate"),
+        money_total(F.col("amount") * F.col("copies")).alias("bronze_amount"),
+        money_total("amount").alias("silver_amount"),
+        money_total("amount", where=is_alert()).alias("alert_amount"),
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that were never delivered, with the times of the messages on either side.
 
@@ -162,43 +177,54 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return gaps.drop("gap")
 
 
-def lateness_losses(routed: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
+def lateness_losses(routed: DataFrame, arrivals: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
     """For each limit in minutes, how many distinct messages and alerts were later than that.
 
-    A message is as late as its `sent_at` lies behind the latest one up to its offset. That is how
-    far a watermark could have passed it, so this shows what a limit on lateness would lose.
+    A message is as late as its `sent_at` lies behind the latest that had arrived, from any partition,
+    before its own first arrival. That is how far a watermark can have passed it. Messages for which
+    `arrivals` has no time are counted as `untimed_messages`, and not in `later_share`.
     """
+    first_arrivals = arrivals.groupBy(*MESSAGE_ID).agg(F.min("arrived_at").alias("arrived_at"))
     messages = routed.select(*MESSAGE_ID, "sent_at", "is_fraud_alert").distinct()
-    timed = running_maxima(messages, ["topic_partition"], ["topic_offset"], {"latest": F.col("sent_at")})
+    messages = materialize(messages.join(first_arrivals, list(MESSAGE_ID), "left"), "arrivals")
+    # Messages that arrive together are taken by rising `sent_at`, so that none makes another late.
+    order = [F.asc_nulls_last("arrived_at"), "sent_at", *MESSAGE_ID]
+    timed = running_maxima(messages, (), order, {"latest": F.col("sent_at")})
     results = []
     for limit in limits:
-        too_late = F.col("latest") - F.col("sent_at") > timedelta(minutes=limit)
+        too_late = F.isnotnull("arrived_at") & (F.col("latest") - F.col("sent_at") > timedelta(minutes=limit))
         results.append(
             F.struct(
                 F.lit(limit).alias("limit_minutes"),
                 F.count_if(too_late).alias("later_messages"),
                 F.count_if(too_late & F.col("is_fraud_alert")).alias("later_alerts"),
-                ratio(F.count_if(too_late), F.count("*")).alias("later_share"),
+                ratio(F.count_if(too_late), F.count("arrived_at")).alias("later_share"),
+                F.count_if(F.isnull("arrived_at")).alias("untimed_messages"),
             )
         )
     return timed.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def filing_delays(scored: DataFrame) -> DataFrame:
+def filing_delays(scored: DataFrame, first_step_date: date | None = None) -> DataFrame:
     """Per day, its rows and alerts by how many days before that day they took place.
 
-    `step` counts hours from 1, and the 24 steps that hold most of a day's rows are taken to be that
-    day's own. `days_late` is null for rows without a step, and negative for rows from the future.
+    `step` counts hours from 1, which is the start of `first_step_date`. If that is not given, one date is
+    inferred for all files. Every row suggests one by being on time, and as rows can be late but not
+    early, the earliest wins that has at least a quarter of the support of the most common.
+    `days_late` is null for rows without a step, and negative for rows from the future.
     """
-    step_day = F.floor((F.col("step").cast("bigint") - 1) / 24).alias("step_day")
-    counts = scored.groupBy("batch_date", step_day).agg(
+    suggested = F.unix_date("batch_date") - F.floor((F.col("step").cast("bigint") - 1) / 24)
+    counts = scored.groupBy("batch_date", suggested.alias("suggested")).agg(
         F.count("*").alias("row_count"), F.count_if(is_alert()).alias("alerts")
     )
-    fullest_first = Window.partitionBy("batch_date").orderBy(
-        F.isnull("step_day"), F.desc("row_count"), F.desc("step_day")
-    )
-    days_late = F.first("step_day").over(fullest_first) - F.col("step_day")
-    return counts.select("batch_date", days_late.alias("days_late"), "row_count", "alerts")
+    if first_step_date:
+        start = F.unix_date(F.lit(first_step_date))
+    else:
+        counts = materialize(counts, "filing-counts")
+        support = counts.dropna().groupBy("suggested").agg(F.sum("row_count").alias("rows"))
+        most = support.agg(F.max("rows")).first()[0]
+        start = F.lit(support.where(4 * F.col("rows") >= most).agg(F.min("suggested")).first()[0])
+    return counts.select("batch_date", (F.col("suggested") - start).alias("days_late"), "row_count", "alerts")
 
 
 def request_faults(validated: DataFrame) -> DataFrame:

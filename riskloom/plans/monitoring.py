@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.daily import gold_rows
 from riskloom.operators import drift, quality, sketches
 from riskloom.operators.cleaning import dated
 from riskloom.operators.messages import readable_messages, route_messages
@@ -33,8 +32,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's rows and money go between bronze, silver and gold."""
     inputs = Inputs(spark, data_dir)
-    silver = inputs.silver()
-    return quality.reconcile_layers(dated(inputs.daily()), silver, gold_rows(silver, inputs.production))
+    return quality.expected_layers(dated(inputs.daily()), inputs.production)
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +41,9 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages and alerts each limit on lateness would cost, to choose one for the streaming jobs."""
+    """How many messages and alerts arrive later than each limit, which tells when an hour's figures are settled."""
     inputs = Inputs(spark, data_dir)
-    return quality.lateness_losses(route_messages(inputs.messages(), inputs.production))
+    return quality.lateness_losses(route_messages(inputs.messages(), inputs.production), inputs.arrivals())
 
 
 def late_filed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,16 @@
-WITH timed AS (
-    SELECT route, max(sent_at) OVER (PARTITION BY topic_partition ORDER BY topic_offset) - sent_at AS lateness
+WITH arrived AS (
+    SELECT route, sent_at, arrived_at
     FROM routed_messages
+    LEFT JOIN (SELECT topic_partition, topic_offset, min(arrived_at) AS arrived_at FROM topic_arrivals GROUP BY ALL)
+        USING (topic_partition, topic_offset)
+),
+timed AS (
+    SELECT *, (SELECT max(sent_at) FROM arrived earlier WHERE earlier.arrived_at < own.arrived_at) - sent_at AS lateness
+    FROM arrived own
 )
 SELECT limit_minutes, count(*) FILTER (lateness > to_minutes(limit_minutes)) AS later_messages,
        count(*) FILTER (lateness > to_minutes(limit_minutes) AND route = 'alert') AS later_alerts,
-       later_messages / count(*) AS later_share
+       later_messages / greatest(count(arrived_at), 1) AS later_share,
+       count(route) - count(arrived_at) AS untimed_messages
 FROM unnest([1, 10, 60, 360, 1440, 2880, 5760, 10080]) limits(limit_minutes) LEFT JOIN timed ON true
 GROUP BY limit_minutes

@@ -47,3 +47,4 @@ MESSAGE_SCHEMA = f"{MESSAGE_ID_SCHEMA}, sent_at timestamp_ntz, payload binary"
 INCOMING_SCHEMA = f"row_id bigint, file_name string, {ddl(ALL_FIELDS)}"
 HISTORY_SCHEMA = f"row_id bigint, {ddl(ALL_FIELDS)}"
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
+ARRIVAL_SCHEMA = f"arrival_id bigint, {MESSAGE_ID_SCHEMA}, arrived_at timestamp_ntz"

@@ -9,7 +9,7 @@ from riskloom.functions.verdicts import is_alert
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import conform, dated, drop_repeats
 from riskloom.operators.scoring import score
-from riskloom.schema import HISTORY_SCHEMA, INCOMING_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
+from riskloom.schema import ARRIVAL_SCHEMA, HISTORY_SCHEMA, INCOMING_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from riskloom.sources import files
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.topics import FolderTopic
@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "resent_transactions": INCOMING_SCHEMA,
     "training_transactions": HISTORY_SCHEMA,
     "topic_messages": MESSAGE_SCHEMA,
+    "topic_arrivals": ARRIVAL_SCHEMA,
     "decision_requests": REQUEST_SCHEMA,
 }
 
@@ -57,6 +58,10 @@ class Inputs:
         """The topic's messages as delivered, repeats included."""
         return self.read("topic_messages")
 
+    def arrivals(self) -> DataFrame:
+        """The consumer's log of when each delivery reached it."""
+        return self.read("topic_arrivals")
+
     def requests(self) -> DataFrame:
         """The logged calls for a verdict."""
         return self.read("decision_requests")

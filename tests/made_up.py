@@ -36,6 +36,7 @@ SCHEMAS = {
     "resent_transactions": {"row_id": _ID, "file_name": pa.string(), **_FIELDS},
     "training_transactions": {"row_id": _ID, **_FIELDS},
     "topic_messages": {"topic_partition": _ID, "topic_offset": _ID, "sent_at": _TIME, "payload": pa.binary()},
+    "topic_arrivals": {"arrival_id": _ID, "topic_partition": _ID, "topic_offset": _ID, "arrived_at": _TIME},
     "decision_requests": {"request_id": _ID, "received_at": _TIME, "body": pa.string()},
     "model_versions": {"version": _ID, "created_at": _TIME, "base_margin": pa.float64(), "nodes": pa.list_(_NODE)},
     "model_aliases": {"change_id": _ID, "alias_name": pa.string(), "version": _ID, "set_at": _TIME},
@@ -98,6 +99,11 @@ def message(offset: int, content: Mapping | bytes | None, minutes: float = 0, pa
     return {"topic_partition": partition, "topic_offset": offset, "sent_at": sent_at, "payload": payload}
 
 
+def arrivals(messages: Iterable[Mapping], minutes: Iterable[float | None]) -> list[dict]:
+    times = [None if later is None else NOON + timedelta(minutes=later) for later in minutes]
+    return [{**sent, "arrival_id": number, "arrived_at": at} for number, (sent, at) in enumerate(zip(messages, times))]
+
+
 def request(request_id: int, content: Mapping | str | None, minutes: float = 0) -> dict:
     body = json.dumps(content) if isinstance(content, Mapping) else content
     return {"request_id": request_id, "received_at": NOON + timedelta(minutes=minutes), "body": body}
@@ -214,4 +220,5 @@ def odd_tables() -> dict[str, list[dict]]:
         "training_transactions": filed(_with_copies(dice, pool[100:])),
         "topic_messages": dice.sample(messages, len(messages)),
         "decision_requests": [request(number, body, dice.choice(times)) for number, body in enumerate(bodies)],
+        "topic_arrivals": arrivals([message(-1, None), *messages[20:]], dice.choices([*times, None], k=len(messages))),
     }
