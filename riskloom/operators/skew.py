@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is no burden for a single task.
@@ -12,6 +13,9 @@ HOT_KEY_ROWS = 10_000
 _MOST_HOT_KEYS = 100
 _SKETCH_SIZE = 2_000
 
+# One task merges the sketches of this many files at most. Beyond that they are merged in two levels.
+_MOST_SKETCHES_PER_MERGE = 256
+
 # Pieces land in partitions at random, so they must be much smaller than a partition to even out.
 _PIECES_PER_PARTITION = 32
 
@@ -27,9 +31,17 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     This takes one sketching pass over the key columns and does not shuffle the rows.
     """
-    sketch = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS}, {_SKETCH_SIZE})")
-    busiest, total = rows.select(F.xxhash64(*on).alias("key")).agg(sketch, F.count("*")).first()
-    return _pieces(rows, busiest, total)
+    keys = rows.select(F.xxhash64(*on).alias("key"), F.spark_partition_id().alias("task"))
+    if len(rows.inputFiles()) <= _MOST_SKETCHES_PER_MERGE:
+        sketch = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS}, {_SKETCH_SIZE})")
+        return _pieces(rows, *keys.agg(sketch, F.count("*")).first())
+    partial = keys.groupBy(F.col("task") % _MOST_SKETCHES_PER_MERGE).agg(
+        F.expr(f"approx_top_k_accumulate(key, {_SKETCH_SIZE}) AS sketch"), F.count("*").alias("count")
+    )
+    sketch = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_SKETCH_SIZE}), {_MOST_HOT_KEYS})")
+    # Spark cannot combine zero sketches. With a constant group, empty input gives no row instead.
+    merged = partial.groupBy(F.lit("all")).agg(sketch, F.sum("count")).first()
+    return _pieces(rows, *merged[1:]) if merged else {}
 
 
 def hot_keys_from_counts(counted: DataFrame, on: Sequence[str], count: str) -> dict[int, int]:
@@ -39,6 +51,10 @@ def hot_keys_from_counts(counted: DataFrame, on: Sequence[str], count: str) -> d
     return _pieces(counted, busiest, counted.agg(F.sum(count)).first()[0]) if busiest else {}
 
 
+def _per_key(values: Mapping[int, int], on: Sequence[str]) -> Column:
+    return F.coalesce(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.xxhash64(*on)], F.lit(1))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -55,8 +71,39 @@ def salted_join(
     hot_keys = find_hot_keys(rows, on) if hot_keys is None else hot_keys
     if not hot_keys:
         return rows.join(lookup, list(on), how)
-    pieces_by_key = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-    pieces = F.coalesce(pieces_by_key[F.xxhash64(*on)], F.lit(1))
+    pieces = _per_key(hot_keys, on)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many rows on both sides. Both should be stored.
+
+    The pairs of a hot key form a grid that is cut into tiles about as long as they are wide. Every row
+    is copied to one strip of tiles, so each pair meets exactly once.
+    """
+    sizes = [side.groupBy(*on).agg(F.count("*").alias(name)) for name, side in (("_rows", left), ("_columns", right))]
+    grids = sizes[0].join(sizes[1], list(on)).withColumn("_pairs", F.expr("double(_rows) * _columns"))
+    heaviest = grids.where(F.col("_pairs") >= HOT_KEY_ROWS).orderBy(F.desc("_pairs"))
+    hot = heaviest.select(F.xxhash64(*on), "_rows", "_columns").take(_MOST_HOT_KEYS)
+    if not hot:
+        return left.join(right, list(on))
+
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = max(1.0, sum(rows * columns for _, rows, columns in hot) / (tasks * _PIECES_PER_PARTITION))
+
+    def strips(length: int, breadth: int) -> int:
+        return math.ceil(length * min(breadth, math.sqrt(tile)) / tile)
+
+    cuts = {
+        "_row": _per_key({key: strips(rows, columns) for key, rows, columns in hot}, on),
+        "_column": _per_key({key: strips(columns, rows) for key, rows, columns in hot}, on),
+    }
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.withColumn(own, F.pmod(F.hash(*side.columns), cuts[own]))
+        # The number of tasks is fixed, because Spark would size them by the small input and not the large output.
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), cuts[other] - 1))).repartition(tasks, *on, *cuts)
+
+    return tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), [*on, *cuts]).drop(*cuts)

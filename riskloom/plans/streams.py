@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.jobs.publishing import publish_transactions
+from riskloom.jobs.recovery import RECOVERIES, alert_outcomes, recover_rejects
 from riskloom.plans.outputs import from_the_start, new_alert_outputs, new_table, new_topic
 from riskloom.schema import CORE_FIELDS
 from riskloom.session import small_table
@@ -45,12 +46,22 @@ def replay_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.alerts.read().select(*CORE_FIELDS, "prediction_proba")
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert and every corrupt message, after the rejects were read again by the lenient request rules."""
+    inputs, outputs = Inputs(spark, data_dir), new_alert_outputs(spark)
+    start_alerts(inputs.topic(), inputs.registry, outputs, from_the_start(spark)).awaitTermination()
+    recoveries = new_table(spark, "recoveries", RECOVERIES)
+    for _ in ("run", "retry"):
+        recover_rejects(outputs, recoveries, inputs.production)
+    return alert_outcomes(outputs.alerts.read(), recoveries.read())
+
+
 def stream_archive_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic archived by day, with accounts and labels, for batch scoring and training."""
     bronze, rejects = new_table(spark, "bronze", tables.ARCHIVE), new_table(spark, "rejects", alerts.REJECTS)
     topic = Inputs(spark, data_dir).topic()
     tables.start_archive(topic, bronze, rejects, from_the_start(spark)).awaitTermination()
-    return bronze.read()
+    return bronze.read().drop("row_id")
 
 
 def stream_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +110,7 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, run = Inputs(spark, data_dir), from_the_start(spark)
     cases = incidents.case_table(spark, new_folder(spark, "cases"))
     incidents.start_cases(inputs.topic(), inputs.production, cases, run).awaitTermination()
-    return cases.read().drop("case_id")
+    return cases.read().drop("case_id", "step")
 
 
 def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,9 +101,10 @@ class FolderTopic:
         stored_at = F.unix_micros("_metadata.file_modification_time")
         # Where "latest" was is saved with the progress, so that a restart does not skip ahead again.
         marker = f"{checkpoint}/subscribed_after"
-        if start == "latest" and not files.exists(self.spark, checkpoint):
+        has_started = files.exists(self.spark, f"{checkpoint}/offsets") or files.find(self.spark, marker, "*.parquet")
+        if start == "latest" and not has_started:
             present = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-            present.agg(F.coalesce(F.max(stored_at), F.lit(-1)).alias("micros")).write.parquet(marker)
-        if files.exists(self.spark, marker):
+            present.agg(F.coalesce(F.max(stored_at), F.lit(-1)).alias("micros")).write.mode("append").parquet(marker)
+        if files.find(self.spark, marker, "*.parquet"):
             return messages.where(stored_at > self.spark.read.parquet(marker).first().micros)
         return messages

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import column_names, small_table
@@ -23,13 +23,15 @@ class UpsertTable:
 
     The first revision of a snapshot holds the whole table and the others only what they change, so
     a read takes the newest row of each key from the newest snapshot. Older snapshots may be expired.
-    A revision counts only once it is completely written, and nothing is ever overwritten.
+    A revision counts only once it is completely written, and nothing is ever overwritten. A snapshot is
+    `sorted_by` some columns, so that a filter on those skips most of its files.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    sorted_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -43,13 +45,18 @@ class UpsertTable:
                 return sorted(_number_in(marker.path.split("/")[-2]) for marker in markers)
         return []
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match one of its rows in its key columns."""
+    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows; with `among`, only those that match one of its rows in its key columns.
+
+        `where` is applied to the files, so once it holds for a row it must hold for all its updates.
+        """
         revisions = self.revisions()
         if not revisions:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, deleted boolean, snapshot bigint, revision bigint")
         changes = reader.option("basePath", self.path).parquet(*map(self._folder, revisions))
+        if where is not None:
+            changes = changes.where(where | F.col("deleted"))
         if among is not None:
             changes = changes.join(among, among.columns, "left_semi")
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"), "deleted")
@@ -71,6 +78,8 @@ class UpsertTable:
         if revisions and revision // _REVISIONS_PER_SNAPSHOT > revisions[-1] // _REVISIONS_PER_SNAPSHOT:
             untouched = self.read().join(changes.select(*self.key), list(self.key), "left_anti")
             changes = changes.unionByName(untouched.withColumn("deleted", F.lit(False)))
+            if self.sorted_by:
+                changes = changes.sort(*self.sorted_by)
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(self._folder(revision))
 

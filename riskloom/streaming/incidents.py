@@ -6,42 +6,52 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.days import utc_instant
 from riskloom.functions.values import fingerprint, total_of_totals
 from riskloom.functions.verdicts import is_alert
 from riskloom.models.trees import FraudModel
 from riskloom.operators.messages import readable_messages
 from riskloom.operators.scoring import score
+from riskloom.operators.skew import tiled_join
 from riskloom.schema import ACCOUNT_FIELDS, MESSAGE_ID, MESSAGE_ID_SCHEMA, UNLABELLED_FIELDS
 from riskloom.session import column_names
+from riskloom.sources import files
+from riskloom.sources.lake import DayTable
+from riskloom.sources.sinks import Layout, ParquetTable
 from riskloom.sources.topics import Topic
 from riskloom.sources.upserts import UpsertTable
-from riskloom.streaming.runner import StreamRun, once_each
+from riskloom.streaming.runner import StreamRun, with_cached_batch
 
 ESCALATION_SCHEMA = (
     "transfer_partition bigint, transfer_offset bigint, cashout_partition bigint, cashout_offset bigint, "
     "account string, transfer_amount double, cashout_amount double"
 )
+_LEGS = Layout(
+    f"{MESSAGE_ID_SCHEMA}, leg string, account string, amount double, sent_at timestamp_ntz, batch_id bigint, "
+    "batch_date date"
+)
 
 
-def _messages(topic: Topic, run: StreamRun) -> DataFrame:
-    return readable_messages(run.subscribe_in_event_time(topic), optional=ACCOUNT_FIELDS)
+def _scored(topic: Topic, model: FraudModel, run: StreamRun) -> DataFrame:
+    return score(readable_messages(run.subscribe(topic), optional=ACCOUNT_FIELDS), model)
 
 
-def _alerts(messages: DataFrame, model: FraudModel) -> DataFrame:
-    return score(messages, model).where(is_alert())
+def _alerts(topic: Topic, model: FraudModel, run: StreamRun, *more: Column | str) -> DataFrame:
+    alerts = _scored(topic, model, run).where(is_alert())
+    return alerts.select(*MESSAGE_ID, "sent_at", "batch_date", "nameDest", "amount", "score", *more)
 
 
-def _time_slot(instant: str, length: timedelta) -> Column:
-    return F.floor(F.unix_seconds(instant) / length.total_seconds())
+def _time_slot(length: timedelta) -> Column:
+    return F.floor(F.unix_seconds(utc_instant("sent_at")) / length.total_seconds())
 
 
 def case_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that `start_cases` keeps."""
     schema = (
         f"case_id string, {MESSAGE_ID_SCHEMA}, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, "
-        "copies bigint, nameDest string, amount double, prediction_proba double"
+        "copies bigint, nameDest string, amount double, prediction_proba double, step int"
     )
-    return UpsertTable(spark, path, schema, ["case_id"])
+    return UpsertTable(spark, path, schema, ["case_id"], sorted_by=["step"])
 
 
 def start_cases(topic: Topic, model: FraudModel, table: UpsertTable, run: StreamRun) -> StreamingQuery:
@@ -49,18 +59,27 @@ def start_cases(topic: Topic, model: FraudModel, table: UpsertTable, run: Stream
 
     A case points at its earliest message, even if that arrives last. `case_id` never changes.
     """
-    alerts = _alerts(_messages(topic, run), model).withColumn("case_id", fingerprint(UNLABELLED_FIELDS))
-    cases = (
-        once_each(alerts, "case_id", "sent_at", "nameDest", "amount", "score")
-        .groupBy("case_id")
-        .agg(
-            F.min(F.struct(F.col("sent_at").alias("first_sent_at"), *MESSAGE_ID, "nameDest", "amount")).alias("first"),
-            F.max("sent_at").alias("last_sent_at"),
-            F.count("*").alias("copies"),
-            F.max("score").alias("prediction_proba"),
+    alerts = _alerts(topic, model, run, "step", fingerprint(UNLABELLED_FIELDS).alias("case_id"))
+
+    @with_cached_batch
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        single = {"first_sent_at": F.col("sent_at"), "last_sent_at": F.col("sent_at"), "copies": F.lit(1)}
+        arrivals = batch.withColumns(single).withColumnRenamed("score", "prediction_proba").select(table.columns)
+        # Copies of a transaction share its step, so most stored cases need not be read.
+        same_steps = F.isnull("step") | F.col("step").between(*batch.agg(F.min("step"), F.max("step")).first())
+        cases = (
+            arrivals.union(table.read(among=batch.select("case_id").distinct(), where=same_steps))
+            .groupBy("case_id", "step")
+            .agg(
+                F.min(F.struct("first_sent_at", *MESSAGE_ID, "nameDest", "amount")).alias("first"),
+                F.max("last_sent_at").alias("last_sent_at"),
+                F.sum("copies").alias("copies"),
+                F.max("prediction_proba").alias("prediction_proba"),
+            )
         )
-    )
-    return run.upsert_into(table, cases.select("*", "first.*").drop("first"))
+        table.upsert(batch_id, cases.select("*", "first.*"))
+
+    return run.count_into(table, alerts, merge)
 
 
 def burst_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -69,7 +88,7 @@ def burst_table(spark: SparkSession, path: str) -> UpsertTable:
         "nameDest string, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, alerts bigint, "
         "total_amount double, max_score double"
     )
-    return UpsertTable(spark, path, schema, ["nameDest", "first_sent_at"])
+    return UpsertTable(spark, path, schema, ["nameDest", "first_sent_at"], sorted_by=["last_sent_at"])
 
 
 def _combine_bursts(pieces: DataFrame, together: str) -> DataFrame:
@@ -100,50 +119,84 @@ def start_bursts(
     Alerts within one slot of `max_gap` always share a burst and are summed first, so an account
     under attack costs one row per slot.
     """
-    alerts = _alerts(_messages(topic, run), model).where(F.isnotnull("nameDest"))
-    single_alerts = once_each(alerts, "sent_at", "nameDest", "amount", "score").select(
-        "nameDest",
-        _time_slot("event_time", max_gap).alias("slot"),
-        F.col("sent_at").alias("first_sent_at"),
-        F.col("sent_at").alias("last_sent_at"),
-        F.lit(1).alias("alerts"),
-        F.zeroifnull("amount").alias("total_amount"),
-        F.col("score").alias("max_score"),
-    )
 
+    @with_cached_batch
     def merge(batch: DataFrame, batch_id: int) -> None:
-        known = table.read(among=batch.select("nameDest").distinct())
-        bursts = _join_close_bursts(_combine_bursts(batch, "slot").unionByName(known), max_gap)
+        single_alerts = batch.select(
+            "nameDest",
+            _time_slot(max_gap).alias("slot"),
+            F.col("sent_at").alias("first_sent_at"),
+            F.col("sent_at").alias("last_sent_at"),
+            F.lit(1).alias("alerts"),
+            F.zeroifnull("amount").alias("total_amount"),
+            F.col("score").alias("max_score"),
+        )
+        since = batch.agg((F.min("sent_at") - F.lit(max_gap)).cast("string")).first()[0]
+        within_reach = F.col("last_sent_at") >= F.lit(since).cast("timestamp_ntz")
+        known = table.read(among=batch.select("nameDest").distinct(), where=within_reach)
+        bursts = _join_close_bursts(_combine_bursts(single_alerts, "slot").unionByName(known), max_gap)
         table.upsert(batch_id, bursts, delete=known)
 
-    return run.upsert_into(table, single_alerts, merge)
+    return run.count_into(table, _alerts(topic, model, run).where(F.isnotnull("nameDest")), merge)
 
 
-def start_escalations(
-    topic: Topic, model: FraudModel, path: str, run: StreamRun, within: timedelta = timedelta(hours=2)
-) -> StreamingQuery:
-    """Pair each alerted transfer with every cash-out that its receiver makes `within` the time after it.
+def _pair_up(transfer_legs: DataFrame, cashout_legs: DataFrame, within: timedelta) -> DataFrame:
+    """The join is by account and time slot, which keeps messages that are far apart from ever being compared."""
+    slot = _time_slot(within)
 
-    Either may arrive first. The join is by account and time slot, which spreads a busy account over
-    many tasks and keeps messages that are far apart from ever being compared.
-    """
-    messages = _messages(topic, run)
-    slot = _time_slot("event_time", within)
-
-    def leg(name: str, rows: DataFrame, account: str, slots: Column) -> DataFrame:
-        return once_each(rows.where(F.isnotnull(account)), account, "amount").select(
-            F.col(account).alias("account"),
+    def leg(name: str, rows: DataFrame, slots: Column) -> DataFrame:
+        return rows.where(F.col("leg") == name).select(
+            "account",
             slots.alias("slot"),
             F.col("topic_partition").alias(f"{name}_partition"),
             F.col("topic_offset").alias(f"{name}_offset"),
             F.col("amount").alias(f"{name}_amount"),
-            F.col("event_time").alias(f"{name}_time"),
+            F.col("sent_at").alias(f"{name}_time"),
         )
 
-    alerted = _alerts(messages.where(F.col("type") == "TRANSFER"), model)
-    transfers = leg("transfer", alerted, "nameDest", F.explode(F.array(slot, slot + 1)))
-    cashouts = leg("cashout", messages.where(F.col("type") == "CASH_OUT"), "nameOrig", slot)
+    transfers = leg("transfer", transfer_legs, F.explode(F.array(slot, slot + 1)))
     in_time = F.col("cashout_time").between(F.col("transfer_time"), F.col("transfer_time") + F.lit(within))
-    pairs = transfers.join(cashouts, ["account", "slot"]).where(in_time)
-    pairs = pairs.select(column_names(ESCALATION_SCHEMA))
-    return run.launch(pairs.sparkSession, pairs.writeStream.format("parquet").option("path", path))
+    pairs = tiled_join(transfers, leg("cashout", cashout_legs, slot), ["account", "slot"]).where(in_time)
+    return pairs.select(column_names(ESCALATION_SCHEMA))
+
+
+def _legs_around(legs: ParquetTable, batch: DataFrame, within: timedelta) -> DataFrame:
+    """The stored legs of the days on which a partner of one in `batch` can have been sent."""
+    first, last = (F.to_date(F.col("sent_at") + F.lit(shift)) for shift in (-within, within))
+    days = {day for (day,) in batch.select(F.explode(F.sequence(first, last))).distinct().collect()}
+    table = DayTable(batch.sparkSession, legs.path, legs.layout.schema)
+    return table.read_days(days.intersection(table.days()))
+
+
+def start_escalations(
+    topic: Topic, model: FraudModel, path: str, run: StreamRun, within: timedelta = timedelta(hours=2)
+) -> StreamingQuery:
+    """Pair each alerted transfer with every cash-out that its receiver makes `within` the time after it.
+
+    Either may arrive first, however late. Both legs are kept by day beside the progress, and each
+    micro-batch stores the pairs that it completes in a partition of `path`. The pairs of a busy account
+    are formed by many tasks.
+    """
+    is_transfer, is_cashout = (F.col("type") == "TRANSFER") & is_alert(), F.col("type") == "CASH_OUT"
+    roles = {
+        "leg": F.when(is_transfer, "transfer").when(is_cashout, "cashout"),
+        "account": F.when(is_transfer, F.col("nameDest")).when(is_cashout, F.col("nameOrig")),
+    }
+    messages = _scored(topic, model, run).withColumns(roles).where(F.isnotnull("account"))
+    spark = messages.sparkSession
+    if files.find(spark, path, "batch_id=*"):
+        run.require_progress(spark, path)
+    legs = ParquetTable(spark, f"{run.checkpoint}/legs", _LEGS)
+
+    @with_cached_batch
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        legs.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        nearby, is_new = _legs_around(legs, batch, within), F.col("batch_id") == batch_id
+        new, old = nearby.where(is_new), nearby.where(~is_new)
+        pairs = _pair_up(new, nearby, within).union(_pair_up(old, new, within))
+        folder = f"{path}/batch_id={batch_id}"
+        if files.exists(spark, folder):
+            pairs = pairs.exceptAll(files.read_or_empty(spark, folder, ESCALATION_SCHEMA))
+        pairs.write.mode("append").parquet(folder)
+
+    return run.for_each_batch(messages.select(*MESSAGE_ID, *roles, "amount", "sent_at", "batch_date"), pair)

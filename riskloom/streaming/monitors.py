@@ -3,21 +3,22 @@
 Only the windows that a micro-batch changes are written, so a late message updates its own window.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.days import utc_clock_time
-from riskloom.functions.measures import confusion_counts, rates
-from riskloom.functions.values import money_total, ratio
+from riskloom.functions.days import utc_clock_time, utc_instant
+from riskloom.functions.measures import CONFUSION_COUNTS, confusion_counts, rates
+from riskloom.functions.values import money_total, ratio, total_of_totals
 from riskloom.functions.verdicts import is_alert
 from riskloom.models.trees import FraudModel
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.messages import readable_messages, route_messages
 from riskloom.operators.scoring import score
+from riskloom.schema import MESSAGE_ID
 from riskloom.sources.topics import Topic
 from riskloom.sources.upserts import UpsertTable
-from riskloom.streaming.runner import StreamRun, once_each
+from riskloom.streaming.runner import StreamRun, with_cached_batch
 
 
 def hourly_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -31,21 +32,31 @@ def hourly_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def start_hourly_traffic(topic: Topic, model: FraudModel, table: UpsertTable, run: StreamRun) -> StreamingQuery:
     """Count messages, corrupt ones and alerts per clock hour. The alert rate is among readable messages."""
-    routed = route_messages(run.subscribe_in_event_time(topic), model)
+    routed = route_messages(run.subscribe(topic), model).select(*MESSAGE_ID, "sent_at", "batch_date", "route", "amount")
     alert = F.col("route") == "alert"
-    hours = (
-        once_each(routed, "route", "amount")
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(
+
+    def per_hour(messages: DataFrame) -> DataFrame:
+        hours = messages.groupBy(F.window(utc_instant("sent_at"), "1 hour")).agg(
             F.count("*").alias("messages"),
             F.count_if(F.col("route") == "corrupt").alias("corrupt"),
             F.count_if(alert).alias("alerts"),
             money_total("amount", where=alert).alias("alert_amount"),
         )
-        .withColumn("hour_start", utc_clock_time("window.start"))
-        .withColumn("alert_rate", ratio("alerts", F.col("messages") - F.col("corrupt")))
-    )
-    return run.upsert_into(table, hours)
+        return hours.withColumn("hour_start", utc_clock_time("window.start")).drop("window")
+
+    @with_cached_batch
+    def add(hours: DataFrame, batch_id: int) -> None:
+        totals = (
+            hours.unionByName(table.read(among=hours.select("hour_start")).drop("alert_rate"))
+            .groupBy("hour_start")
+            .agg(
+                *[F.sum(name).alias(name) for name in ("messages", "corrupt", "alerts")],
+                total_of_totals("alert_amount").alias("alert_amount"),
+            )
+        )
+        table.upsert(batch_id, totals.withColumn("alert_rate", ratio("alerts", F.col("messages") - F.col("corrupt"))))
+
+    return run.count_into(table, routed, lambda messages, batch_id: add(per_hour(messages), batch_id))
 
 
 def live_quality_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -66,11 +77,20 @@ def start_live_quality(
     slide: str = "6 hours",
 ) -> StreamingQuery:
     """Measure the model over sliding windows, on the messages that carry a label."""
-    messages = labelled(readable_messages(run.subscribe_in_event_time(topic), optional=["isFraud"]))
-    windows = (
-        once_each(score(messages, model), "isFraud", "score")
-        .groupBy(F.window("event_time", length, slide))
-        .agg(*confusion_counts(is_alert()))
-        .withColumns({"window_start": utc_clock_time("window.start")} | rates())
-    )
-    return run.upsert_into(table, windows)
+    scored = score(labelled(readable_messages(run.subscribe(topic), optional=["isFraud"])), model)
+    scored = scored.select(*MESSAGE_ID, "sent_at", "batch_date", "isFraud", "score")
+
+    def per_window(messages: DataFrame) -> DataFrame:
+        windows = messages.groupBy(F.window(utc_instant("sent_at"), length, slide)).agg(*confusion_counts(is_alert()))
+        return windows.withColumn("window_start", utc_clock_time("window.start")).drop("window")
+
+    @with_cached_batch
+    def add(windows: DataFrame, batch_id: int) -> None:
+        totals = (
+            windows.unionByName(table.read(among=windows.select("window_start")).select(windows.columns))
+            .groupBy("window_start")
+            .agg(*[F.sum(name).alias(name) for name in CONFUSION_COUNTS])
+        )
+        table.upsert(batch_id, totals.withColumns(rates()))
+
+    return run.count_into(table, scored, lambda messages, batch_id: add(per_window(messages), batch_id))

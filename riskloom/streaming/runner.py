@@ -1,54 +1,28 @@
-"""How a streaming job is started, where it keeps its progress and how long it remembers."""
+"""How a streaming job is started, where it keeps its progress and how it counts each message once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.days import utc_instant
-from riskloom.schema import MESSAGE_ID
 from riskloom.sources import files
+from riskloom.sources.sinks import Layout, ParquetTable
 from riskloom.sources.topics import StartPosition, Topic
 from riskloom.sources.upserts import UpsertTable
-from riskloom.workspace import runs_in_one_process
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-# State lives on the executors' disks instead of their heaps, only its changes are checkpointed, and
-# a join keeps one store per partition instead of four.
-_ROCKSDB = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-_ONE_START_AT_A_TIME = threading.Lock()
-
-
-def once_each(messages: DataFrame, *keep: str) -> DataFrame:
-    """Drop redeliveries from a stream in event time. Only the identity, the time and `keep` are shuffled.
-
-    On a stream, Spark sends all copies of a row to one task without combining any first. Folding
-    them within each Arrow batch beforehand keeps a flood of one message from swamping that task.
-    """
-
-    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    identity = [*MESSAGE_ID, "event_time"]
-    narrow = messages.select(*identity, *keep)
-    return narrow.mapInArrow(fold_copies, narrow.schema).dropDuplicates(identity)
+# One bit per offset, 64 to a word.
+_WORD = ("topic_partition", "word")
+_SEEN_OFFSETS = Layout(
+    "topic_partition bigint, word bigint, bits bigint, batch_id bigint, batch_date date", key=_WORD, near=_WORD
+)
 
 
 def with_cached_batch(handle: BatchHandler) -> BatchHandler:
-    """For a handler that reads its micro-batch more than once: parse the batch and update state only once."""
+    """For a handler that reads its micro-batch more than once: parse the batch only once."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -60,78 +34,72 @@ def with_cached_batch(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    defaults = {} if spark.conf.get(_PROVIDER, None) else dict(_ROCKSDB)
-    if runs_in_one_process(spark):
-        # Every shuffle partition opens a store of its own, and Spark never merges those of a stream.
-        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """One copy of each message that no earlier micro-batch had, by a bitmap of offsets that is kept at `path`.
+
+    Only the days and offset ranges of this batch are read, so its cost does not grow with the age of
+    the stream, and a message is recognised however late it comes again. A repeated batch ignores its
+    own marks and so gets the same answer.
+    """
+    seen = ParquetTable(batch.sparkSession, path, _SEEN_OFFSETS)
+    bit = F.expr("shiftleft(1L, int(topic_offset & 63))")
+    batch = batch.withColumn("word", F.shiftright("topic_offset", 6))
+    earlier = seen.read_near(batch).where(F.col("batch_id") < batch_id)
+    seen.append(
+        batch.groupBy(*_WORD, "batch_date").agg(F.bit_or(bit).alias("bits"), F.expr(f"{batch_id}L AS batch_id"))
+    )
+    return (
+        batch.distinct()
+        .join(earlier.groupBy(*_WORD).agg(F.bit_or("bits").alias("bits")), list(_WORD), "left")
+        .where(F.zeroifnull("bits").bitwiseAND(bit) == 0)
+        .drop("word", "bits")
+    )
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """The settings of one start of a streaming job.
 
-    checkpoint: the folder for progress and state. Starting again with it continues the job.
+    checkpoint: the folder for progress, and for what the job remembers. Starting again with it continues the job.
     start: where to begin in the topic when there is no progress yet.
     every: the time between micro-batches, such as "10 seconds". Without it, the job reads what has
         arrived and then stops.
-    max_lateness: for jobs with state, how late a message may be, such as "7 days". Later ones are
-        dropped and old state is freed. Without it nothing is ever dropped, and state keeps growing.
     """
 
     checkpoint: str
     start: StartPosition = "latest"
     every: str | None = None
-    max_lateness: str | None = None
 
     def subscribe(self, topic: Topic) -> DataFrame:
         """The topic's messages, with the day they were sent on as `batch_date`."""
         return topic.subscribe(self.start, self.checkpoint).withColumn("batch_date", F.to_date("sent_at"))
 
-    def subscribe_in_event_time(self, topic: Topic) -> DataFrame:
-        """For jobs with state: the messages with `sent_at` as the instant `event_time`.
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Start a query that hands each micro-batch to `handle`, which must cope with getting one twice."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).start()
 
-        The watermark is set here, ahead of any filter, so that all traffic moves it on.
-        """
-        timed = self.subscribe(topic).withColumn("event_time", utc_instant("sent_at"))
-        return timed.withWatermark("event_time", self.max_lateness) if self.max_lateness else timed
+    def require_progress(self, spark: SparkSession, output: str) -> None:
+        """Refuse to add to an output that goes by batch numbers if those would start again from 0."""
+        if not files.exists(spark, f"{self.checkpoint}/offsets"):
+            raise ValueError(f"{output} was not filled with the progress in {self.checkpoint}")
 
-    def launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query with this run's progress folder and trigger."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _ONE_START_AT_A_TIME, _state_store_defaults(spark):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+    def upsert_into(self, table: UpsertTable, stream: DataFrame, merge: BatchHandler) -> StreamingQuery:
+        """Start a query in which `merge` makes each micro-batch one revision of the table, unless it already is."""
+        if table.revisions():
+            self.require_progress(table.spark, table.path)
 
-    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Start a query that hands each micro-batch to `handle`, which must cope with getting one twice."""
-        return self.launch(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if batch_id not in table.revisions():
+                with_cached_batch(merge)(batch, batch_id)
 
-    def upsert_into(self, table: UpsertTable, stream: DataFrame, merge: BatchHandler | None = None) -> StreamingQuery:
-        """Start a query that makes each micro-batch one revision of the table.
+        return self.for_each_batch(stream, store)
 
-        By default the rows that the batch changed are upserted. `merge` may write the revision instead.
-        """
-        if table.revisions() and not files.exists(table.spark, f"{self.checkpoint}/offsets"):
-            raise ValueError(f"{table.path} was not filled with the progress in {self.checkpoint}")
+    def count_into(self, table: UpsertTable, messages: DataFrame, merge: BatchHandler) -> StreamingQuery:
+        """Like `upsert_into`, but `merge` sees each message only once. They must keep their id and `batch_date`."""
 
-        @with_cached_batch
-        def store(batch: DataFrame, batch_id: int) -> None:
-            if batch_id in table.revisions():
-                # A repeated batch is already stored, but must be read for its state to be saved.
-                batch.write.format("noop").mode("append").save()
-            elif merge:
-                merge(batch, batch_id)
-            else:
-                table.upsert(batch_id, batch)
-
-        return self.for_each_batch(stream, store, "update")
+        def merge_new(batch: DataFrame, batch_id: int) -> None:
+            merge(first_deliveries(batch, batch_id, f"{self.checkpoint}/seen_offsets"), batch_id)
+
+        return self.upsert_into(table, messages, merge_new)

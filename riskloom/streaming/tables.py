@@ -4,7 +4,7 @@ Like the alert stream they keep no state. Each micro-batch is checked against ju
 stored table in which its repeats could lie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +30,7 @@ from riskloom.sources.topics import Topic
 from riskloom.streaming.alerts import keep_corrupt_payloads
 from riskloom.streaming.runner import StreamRun, with_cached_batch
 
-ARCHIVE = Layout(f"{MESSAGE_ID_SCHEMA}, batch_date date, {ddl(ALL_FIELDS)}")
+ARCHIVE = Layout(f"{MESSAGE_ID_SCHEMA}, batch_date date, {ddl(ALL_FIELDS)}, row_id bigint")
 SCORES = Layout(
     f"{MESSAGE_ID_SCHEMA}, batch_date date, version bigint, prediction_proba double, is_fraud_alert boolean"
 )
@@ -43,9 +43,20 @@ GOLD = Layout(
 UNDATED = Layout(INCOMING_SCHEMA, key=("file_name", "row_id"), near=("row_id",), lane=None)
 
 
+def _row_id() -> Column:
+    """Partition and offset in one number. Should they not fit, a hash of them that is negative and so cannot clash."""
+    fits = "shiftright(topic_partition, 15) = 0 AND shiftright(topic_offset, 48) = 0"
+    hashed = "xxhash64(topic_partition, topic_offset) | shiftleft(1L, 63)"
+    return F.expr(f"if({fits}, shiftleft(topic_partition, 48) | topic_offset, {hashed})")
+
+
 def start_archive(topic: Topic, bronze: AppendOnlyTable, rejects: AppendOnlyTable, run: StreamRun) -> StreamingQuery:
-    """Store each readable message, with its accounts and labels, under the day on which it was sent."""
-    parsed = parse_messages(run.subscribe(topic), optional=(*ACCOUNT_FIELDS, *LABEL_FIELDS))
+    """Store each readable message, with its accounts and labels, under the day on which it was sent.
+
+    Each gets a `row_id` that never changes, so the daily job can use the archive as its bronze table.
+    """
+    messages = run.subscribe(topic).withColumn("row_id", _row_id())
+    parsed = parse_messages(messages, optional=(*ACCOUNT_FIELDS, *LABEL_FIELDS))
 
     @with_cached_batch
     def store(batch: DataFrame, _: int) -> None:

@@ -9,15 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.jobs.daily import run_daily
+from riskloom.jobs.recovery import RECOVERIES, recover_rejects
 from riskloom.plans import sql
 from riskloom.plans.steps import filter_legitimate
 from riskloom.plans.streams import legitimate_preview
 from riskloom.schema import MESSAGE_ID
 from riskloom.sources.files import read_or_empty, stream_parquet
 from riskloom.sources.inputs import TABLE_SCHEMAS
+from riskloom.sources.lake import Lake
 from riskloom.sources.registry import UnknownModelError
 from riskloom.sources.sinks import ParquetTable
 from riskloom.sources.topics import FolderTopic
+from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming import alerts, decisions, incidents, monitors, tables
 from riskloom.streaming.alerts import AlertOutputs, start_alerts
 from riskloom.streaming.runner import StreamRun
@@ -96,7 +100,7 @@ def test_alerts_legitimate_messages_and_rejects_add_up(feed, outputs, odd):
 def test_state_survives_a_crash(spark, feed, odd, name, open_table, start):
     table = open_table(spark, feed.output)
     feed.play(lambda: start(feed.topic, odd.production, table, feed.run))
-    assert_matches_sql(table.read().drop("case_id"), odd.folder, sql.statement(name))
+    assert_matches_sql(table.read().drop("case_id", "step"), odd.folder, sql.statement(name))
 
 
 def test_either_leg_of_an_escalation_may_arrive_first(spark, feed, odd):
@@ -109,10 +113,39 @@ def test_either_leg_of_an_escalation_may_arrive_first(spark, feed, odd):
 def test_the_archive_and_its_rejects_hold_each_message_once(spark, feed, outputs, odd):
     bronze = ParquetTable(spark, f"{feed.output}/bronze", tables.ARCHIVE)
     feed.play(lambda: tables.start_archive(feed.topic, bronze, outputs.rejects, feed.run))
-    assert_matches_sql(bronze.read(), odd.folder, sql.statement("stream_archive_to_bronze"))
+    assert_matches_sql(bronze.read().drop("row_id"), odd.folder, sql.statement("stream_archive_to_bronze"))
     assert bronze.read().count() + outputs.rejects.read().count() == odd.messages().distinct().count()
 
 
+def test_the_daily_job_gives_archived_messages_unique_keys(spark, feed, outputs, registry):
+    places = [(0, 0), (0, 1), (1, 0), (0, 2**48), (2**15, 0), (-1, 5), (3, -5)]
+    feed.arrive([message(offset, theft(step=step), 0, partition) for step, (partition, offset) in enumerate(places)])
+    archive = ParquetTable(spark, f"{feed.output}/archive", tables.ARCHIVE)
+    tables.start_archive(feed.topic, archive, outputs.rejects, feed.run).awaitTermination()
+    lake = Lake(spark, feed.output, bronze=archive.path)
+    run_daily(lake, registry, lake.bronze.days())
+    assert len({row.row_id for row in lake.gold.read().collect()} - {None}) == len(places)
+
+
+def test_recovery_adds_lost_alerts_once_even_if_it_is_interrupted(spark, feed, outputs, registry):
+    contents = [theft(), theft(amount="2000"), transaction(step=1.0), theft(step=1.5), b"cut off on purpose"]
+    feed.arrive([message(offset, content) for offset, content in enumerate(contents)] * 2)
+    start_alerts(feed.topic, registry, outputs, feed.run).awaitTermination()
+    earlier, recoveries = outputs.alerts.read().collect(), ParquetTable(spark, f"{feed.output}/recoveries", RECOVERIES)
+
+    recover_rejects(outputs, replace(recoveries, path=f"{feed.output}/lost"), MODELS[2])
+    for _ in range(2):
+        recover_rejects(outputs, recoveries, MODELS[2])
+        assert offsets(outputs.alerts) == [0, 1]
+        assert sorted(recoveries.read().selectExpr("topic_offset", "outcome", "payload IS NOT NULL").collect()) == [
+            (1, "recovered_alert", False),
+            (2, "recovered_legitimate", False),
+            (3, "unrecoverable", True),
+            (4, "unrecoverable", True),
+        ]
+    assert outputs.alerts.read().where("topic_offset = 0").collect() == earlier
+
+
 def test_repeats_are_dropped_across_arrivals_of_files(spark, feed, odd):
     gold = ParquetTable(spark, f"{feed.output}/gold", tables.GOLD)
     quarantine = ParquetTable(spark, f"{feed.output}/quarantine", tables.UNDATED)
@@ -160,34 +193,47 @@ def test_a_late_alert_joins_two_bursts(spark, feed):
         assert [row.alerts for row in bursts.read().sort("first_sent_at").collect()] == sizes
 
 
-def test_a_flood_of_redeliveries_is_folded_before_it_is_shuffled(spark, feed):
-    hours = monitors.hourly_traffic_table(spark, feed.output)
-    feed.arrive([message(0, theft())] * 30_000 + [message(1, theft())])
+def test_messages_count_once_however_late_and_leave_only_a_bit_each(spark, feed):
+    hours, year = monitors.hourly_traffic_table(spark, feed.output), 365 * 24 * 60
+    feed.arrive([message(0, theft())] * 30_000 + [message(offset, theft()) for offset in range(-64, 6336, 2)])
+    feed.arrive([message(10**9, theft(), year)])
+    feed.arrive([message(offset, theft()) for offset in range(-64, 6336)])
     query = monitors.start_hourly_traffic(feed.topic, MODELS[2], hours, feed.run)
     query.awaitTermination()
-    assert hours.read().first().messages == 2
-    (dedup,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
-    assert dedup.customMetrics["numDroppedDuplicateRows"] < 10
+    assert [row.messages for row in hours.read().sort("hour_start").collect()] == [6400, 1]
+    assert query.lastProgress.stateOperators == []
+    assert spark.read.parquet(f"{feed.run.checkpoint}/seen_offsets").count() == 100 + 1 + 100
 
 
-def test_a_lateness_limit_frees_state_and_drops_what_is_later(spark, feed):
-    hours, run = monitors.hourly_traffic_table(spark, feed.output), replace(feed.run, max_lateness="1 day")
-    week = 7 * 24 * 60
-    for offset in (0, 2):
-        feed.arrive([message(offset, theft()), message(offset + 1, theft(), week)])
-        query = monitors.start_hourly_traffic(feed.topic, MODELS[2], hours, run)
-        query.awaitTermination()
-    assert [row.messages for row in hours.read().sort("hour_start").collect()] == [1, 2]
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 2]
+def test_a_crash_between_marking_messages_and_counting_them_loses_none(spark, feed, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    hours = monitors.hourly_traffic_table(spark, feed.output)
+    feed.arrive([message(0, theft()), message(1, theft())])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(UpsertTable, "upsert", fail)
+        monitors.start_hourly_traffic(feed.topic, MODELS[2], hours, feed.run).awaitTermination()
+    monitors.start_hourly_traffic(feed.topic, MODELS[2], hours, feed.run).awaitTermination()
+    assert hours.read().first().messages == 2
 
 
-def test_a_lateness_limit_frees_the_state_of_escalations(spark, feed):
+def test_all_pairs_of_a_busy_account_are_formed_by_several_tasks_across_a_restart(spark, feed, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "8"})
     cashout = transaction(type="CASH_OUT", nameOrig="C2")
-    feed.arrive([message(0, theft()), message(1, cashout, 120), message(2, cashout, 7 * 24 * 60)])
-    query = incidents.start_escalations(feed.topic, MODELS[2], feed.output, replace(feed.run, max_lateness="1 day"))
-    query.awaitTermination()
-    assert [row.cashout_offset for row in spark.read.parquet(feed.output).collect()] == [1]
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [0, 1, 1]
+    legs = [message(offset, cashout if offset % 2 else theft(), offset % 2) for offset in range(1000)]
+    for half in (legs[:500], legs):
+        feed.arrive(half)
+        query = incidents.start_escalations(feed.topic, MODELS[2], feed.output, feed.run)
+        query.awaitTermination()
+    pairs = read_or_empty(spark, feed.output, incidents.ESCALATION_SCHEMA)
+    assert pairs.count() == pairs.select("transfer_offset", "cashout_offset").distinct().count() == 250_000
+    assert query.lastProgress.stateOperators == []
+    for batch in Path(feed.output).glob("batch_id=*"):
+        per_task = [pq.read_metadata(path).num_rows for path in batch.glob("*.parquet")]
+        assert max(per_task) < 0.2 * sum(per_task)
+    with pytest.raises(ValueError, match="progress"):
+        incidents.start_escalations(feed.topic, MODELS[2], feed.output, StreamRun(f"{feed.run.checkpoint}-lost"))
 
 
 def test_a_table_of_totals_refuses_a_job_that_lost_its_progress(spark, feed):
@@ -197,7 +243,10 @@ def test_a_table_of_totals_refuses_a_job_that_lost_its_progress(spark, feed):
         monitors.start_hourly_traffic(feed.topic, MODELS[2], hours, feed.run)
 
 
-def test_a_new_job_starts_at_the_latest_message_but_a_restart_skips_nothing(feed, outputs, registry):
+@pytest.mark.parametrize("folder_exists", [False, True])
+def test_a_new_job_starts_at_the_latest_message_but_a_restart_skips_nothing(feed, outputs, registry, folder_exists):
+    if folder_exists:
+        Path(feed.run.checkpoint).mkdir()
     for offset in range(3):
         feed.arrive([message(offset, theft())])
         start_alerts(feed.topic, registry, outputs, StreamRun(feed.run.checkpoint)).awaitTermination()
