@@ -4,6 +4,8 @@ Each loop writes its state to the shared workspace, so plans stay short and a lo
 little. Joins on accounts are salted, because a few merchants touch most of the graph.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from riskloom.operators.skew import find_hot_keys, salted_join
 from riskloom.workspace import materialize
 
 _SPREAD_STEPS_PER_SAVE = 5
-_SHORTCUT_BLOCK_STEPS = 2**16
+_SHORTCUTS_PER_ACCOUNT = 3
+_PASSES_PER_MERGE = 8
 
 
 def _lot(node: str, level: int) -> Column:
@@ -65,57 +68,66 @@ def alert_rings(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _first_shortcuts(hops: DataFrame) -> DataFrame:
-    """One way back from each arrival of money: to the latest arrival at one of its senders before it."""
-    arrivals = hops.groupBy("receiver", "arrives").agg(F.min("account").alias("account"))
-    arrivals = materialize(arrivals, "arrivals")
-    events = arrivals.selectExpr("stack(2, receiver, arrives, account, NULL) AS (account, received)", "arrives")
-    # Shortcuts only save passes, so it does no harm that none crosses the border of a block.
-    earlier = Window.partitionBy("account", F.floor(F.col("arrives") / _SHORTCUT_BLOCK_STEPS)).orderBy("arrives")
-    latest_receipt = (
-        events.groupBy("account", "arrives")
-        .agg(F.max("received").alias("received"))
-        .select("account", "arrives", F.max("received").over(earlier).alias("leaves"))
-        .dropna()
+def _promising(shortcuts: DataFrame, reached: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """A few shortcuts into each account, of those that start at a reached account or at the end of another one.
+
+    The rest lead back to a dead end, as an unrelated receipt does. Shortcuts only save passes, so leaving
+    some out never changes what is reached.
+    """
+    ends = shortcuts.selectExpr("receiver AS account", "arrives AS first_step").unionByName(reached)
+    fed = ends.groupBy("account").agg(F.min("first_step").alias("first_step"))
+    earliest_first = Window.partitionBy("receiver").orderBy("arrives", F.desc("leaves"), "account")
+    return (
+        salted_join(shortcuts, fed, ["account"], hot_keys=hot)
+        .where("first_step <= leaves AND account != receiver")
+        .withColumn("place", F.row_number().over(earliest_first))
+        .where(F.col("place") <= _SHORTCUTS_PER_ACCOUNT)
+        .drop("first_step", "place")
     )
-    return salted_join(arrivals, latest_receipt, ["account", "arrives"])
 
 
-def _double_shortcuts(shortcuts: DataFrame) -> DataFrame:
-    """Extend each shortcut backwards by the one that ends where it starts."""
-    before = shortcuts.selectExpr(
-        "receiver AS account", "arrives AS leaves", "account AS origin", "leaves AS origin_leaves"
-    )
-    longer = salted_join(shortcuts, before, ["account", "leaves"]).where("origin != receiver")
-    return longer.selectExpr("origin AS account", "origin_leaves AS leaves", "receiver", "arrives")
+def _doubled(shortcuts: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """Every shortcut extended backwards by those that reach its start in time."""
+    before = shortcuts.selectExpr("receiver AS account", "arrives AS ready", "account AS origin", "leaves AS start")
+    longer = salted_join(shortcuts, before, ["account"], hot_keys=hot).where("ready <= leaves")
+    return longer.selectExpr("origin AS account", "start AS leaves", "receiver", "arrives").distinct()
 
 
 def earliest_arrivals(hops: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per `account` that can be reached from the seeds, the `first_step` at which it can.
 
     A hop means: what is at `account` by the step `leaves` is at `receiver` by the step `arrives`.
-    The given hops take no time. Each pass follows all hops until nothing improves, and adds
-    shortcuts twice as long as the last ones, so a plain chain takes a logarithmic number of passes.
+    Each pass follows the known hops from just the accounts that the last one improved, stores just what
+    it improves, and adds shortcuts twice as long as the last ones. A chain therefore takes a logarithmic
+    number of passes, also when its accounts have other business. Passes go on until nothing improves.
     """
-    reached = materialize(seeds.groupBy("account").agg(F.min("first_step").alias("first_step")), "reached")
-    shortcuts = materialize(_first_shortcuts(hops), "shortcuts")
-    hot = find_hot_keys(hops, ["account"])
-    while True:
-        if not shortcuts.isEmpty():
-            shortcuts = materialize(_double_shortcuts(shortcuts), "shortcuts")
-            hops = hops.unionByName(shortcuts)
-        taken = salted_join(hops, reached, ["account"], hot_keys=hot).where("first_step <= leaves")
-        offers = taken.selectExpr("receiver AS account", "arrives AS offered")
-        best = F.least(F.min("first_step"), F.min("offered"))
-        merged = (
+    earliest = F.min("first_step").alias("first_step")
+    reached = improved = materialize(seeds.groupBy("account").agg(earliest), "reached")
+    tried, untried, hot = hops.limit(0), hops, find_hot_keys(hops, ["account"])
+    for passes in count(1):
+        taken = salted_join(tried, improved, ["account"], hot_keys=hot).unionByName(
+            salted_join(untried, reached, ["account"], hot_keys=hot)
+        )
+        offers = taken.where("first_step <= leaves").selectExpr("receiver AS account", "arrives AS offered")
+        improved = (
             reached.unionByName(offers, allowMissingColumns=True)
             .groupBy("account")
-            .agg(best.alias("first_step"), (~best.eqNullSafe(F.min("first_step"))).alias("improved"))
+            .agg(F.min("offered").alias("offered"), F.min("first_step").alias("known"))
+            .where("offered < known OR known IS NULL")
         )
-        merged = materialize(merged, "reached")
-        reached = merged.drop("improved")
-        if merged.where("improved").isEmpty():
-            return reached
+        improved = materialize(improved.selectExpr("account", "offered AS first_step"), "reached")
+        if improved.isEmpty():
+            return reached.groupBy("account").agg(earliest)
+        reached = reached.union(improved)
+        if passes % _PASSES_PER_MERGE == 0:
+            reached = materialize(reached.groupBy("account").agg(earliest), "all-reached")
+        if untried.isEmpty():
+            untried = hops.limit(0)
+        else:
+            tried = tried.unionByName(untried)
+            halves = materialize(_promising(untried, reached, hot), "shortcut-halves")
+            untried = materialize(_doubled(halves, hot), "shortcuts")
+            hot = find_hot_keys(untried, ["account"]) | hot
 
 
 def trace_fraud(rows: DataFrame) -> DataFrame:

@@ -41,6 +41,17 @@ def test_a_long_trail_is_followed_to_its_end_in_few_passes(spark, saved_tables):
     assert saved_tables.count("reached") < 25
 
 
+def test_a_long_trail_takes_few_passes_although_its_accounts_have_other_business(spark, saved_tables):
+    chain = random.Random(6).sample([f"C{number}" for number in range(1001)], 1001)
+    trail = [(*pair, 10 * number, int(number == 0)) for number, pair in enumerate(pairwise(chain))]
+    receipts = [(f"A{name}{step}", receiver, step + name, 0) for _, receiver, step, _ in trail for name in (-1, 1)]
+    incomes = [(f"B{sender}", sender, step - 5, 0) for sender, _, step, _ in receipts[::2]]
+    payments = [(receiver, f"M{step}", step + 1, 0) for _, receiver, step, _ in trail]
+    reached = graphs.trace_fraud(transfers(spark, trail + receipts + incomes + payments)).collect()
+    assert sorted(reached) == sorted((receiver, step, 1, bool(label)) for _, receiver, step, label in trail + payments)
+    assert saved_tables.count("reached") < 25
+
+
 def test_taint_respects_time_and_needs_a_fraud_to_start_from(spark):
     hops = [("thief", "mule", 10, 1), ("mule", "too early", 9, 0), ("mule", "slow", 50, 0), ("mule", "fast", 10, None)]
     hops += [("fast", "slow", 11, 0), ("slow", "beyond", 12, 0), ("loop a", "loop b", 5, 0), ("loop b", "loop a", 5, 0)]
