@@ -1,5 +1,6 @@
 """Transactions as JSON messages: encoding, parsing and routing. All of it also works on streams."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,15 @@ from riskloom.schema import ACCOUNT_FIELDS, ALL_FIELDS, CORE_FIELDS, MONEY_FIELD
 
 
 def encode_payload(fields: Sequence[str] = ALL_FIELDS) -> Column:
-    """The fields as a UTF-8 JSON object. A missing value keeps its key and is sent as null."""
+    """The fields as a UTF-8 JSON object. A missing value keeps its key and is sent as null.
+
+    JSON has no word for infinity, so that is sent as a number too large for a double.
+    """
     values = [nan_to_null(name).alias(name) if name in MONEY_FIELDS else F.col(name) for name in fields]
-    return F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+    is_infinite = F.lit(math.inf).isin([F.abs(name) for name in fields if name in MONEY_FIELDS])
+    as_numbers = F.regexp_replace(text, f'("(?:{"|".join(MONEY_FIELDS)})":)"(?<sign>-?)Infinity"', "$1${sign}1e999")
+    return F.when(is_infinite, as_numbers).otherwise(text).cast("binary")
 
 
 def payload_text(payload: ColumnOrName = "payload") -> Column:

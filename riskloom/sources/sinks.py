@@ -140,10 +140,27 @@ class JdbcTable(AppendOnlyTable):
     def __post_init__(self):
         self.append(small_table(self.spark, [], self.layout.schema))
 
+    def _read_in_slices(self, lowest: int | None = None, highest: int | None = None) -> DataFrame:
+        """The whole table, over connections that share this range of the last `near` column evenly."""
+        reader = self.spark.read.options(**self.options)
+        if lowest is not None:
+            bounds = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+            reader = reader.options(partitionColumn=self.layout.near[-1], **bounds)
+        stored = reader.jdbc(self.url, self.name).select(self.layout.columns)
+        return _swap_extremes(stored, sys.float_info.max, math.inf)
+
     def read(self) -> DataFrame:
-        stored = self.spark.read.options(**self.options).jdbc(self.url, self.name)
-        restored = _swap_extremes(stored.select(self.layout.columns), sys.float_info.max, math.inf)
-        return restored.dropDuplicates(list(self.layout.key))
+        bounds = ()
+        if self.layout.near:
+            dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            column = dialect.quoteIdentifier(self.layout.near[-1])
+            query = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}) extremes"
+            bounds = self.spark.read.options(**self.options).jdbc(self.url, query).first()
+        return self._read_in_slices(*bounds).dropDuplicates(list(self.layout.key))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        bounds = rows.agg(F.min(self.layout.near[-1]), F.max(self.layout.near[-1])).first() if self.layout.near else ()
+        return self._read_in_slices(*bounds).where(self.layout.surroundings(rows))
 
     def append(self, rows: DataFrame) -> None:
         rows = rows.select(self.layout.columns)
