@@ -1,19 +1,23 @@
 """Features, scores, verdicts and messages for whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.days import end_of_day
-from riskloom.functions.verdicts import predicted_class
+from riskloom.functions.verdicts import is_alert, is_risky_type, predicted_class
 from riskloom.jobs.decisions import decide_requests
+from riskloom.jobs.history import store_account_history
 from riskloom.jobs.publishing import publish_transactions
+from riskloom.models.trees import FraudModel
 from riskloom.operators import messages, requests
 from riskloom.operators.features import BalanceFeatures
 from riskloom.operators.scoring import score, score_as_of
+from riskloom.plans.outputs import from_the_start, new_table
 from riskloom.schema import ACCOUNT_FIELDS, ALL_FIELDS, CORE_FIELDS, DERIVED_FEATURES, LABEL_FIELDS, MESSAGE_ID
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.registry import CHALLENGER
+from riskloom.sources.registry import CHALLENGER, PRODUCTION, ModelRegistry
 from riskloom.sources.topics import FolderTopic
+from riskloom.streaming.tables import SCORES, start_scoring
 from riskloom.workspace import new_folder
 
 
@@ -22,6 +26,11 @@ def balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return BalanceFeatures().transform(Inputs(spark, data_dir).daily()).select("row_id", *DERIVED_FEATURES)
 
 
+def account_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sender and the receiver of each silver row had done before it."""
+    return store_account_history(Inputs(spark, data_dir).silver(), new_folder(spark, "account-history"))
+
+
 def score_with_alias(spark: SparkSession, data_dir: str, alias: str = CHALLENGER) -> DataFrame:
     """The probability and class of every incoming row under the version that an alias names."""
     inputs = Inputs(spark, data_dir)
@@ -34,6 +43,37 @@ def score_with_alias(spark: SparkSession, data_dir: str, alias: str = CHALLENGER
     )
 
 
+def _served_per_date(path: str, scored: DataFrame, model: FraudModel, flagged: Column) -> DataFrame:
+    return scored.groupBy(F.lit(path).alias("path"), F.col("batch_date").alias("item_date")).agg(
+        F.lit(model.name).alias("model_name"),
+        F.lit(model.version).cast("bigint").alias("version"),
+        F.count("*").alias("scored"),
+        F.avg("score").alias("mean_score"),
+        F.count_if(flagged).alias("flagged"),
+    )
+
+
+def serve_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each path scores and flags per date when the stream has a model of its own in the same registry."""
+    inputs, registry = Inputs(spark, data_dir), ModelRegistry(spark, new_folder(spark, "registry"))
+    versions, aliases = list(inputs.registry.load_all().values()), inputs.registry.aliases()
+    for name, models, alias in (("daily", versions, PRODUCTION), ("live", versions[::-1], CHALLENGER)):
+        copies = {model.version: registry.named(name).register(model) for model in models}
+        registry.set_alias(f"{name}@{PRODUCTION}", copies[aliases[alias]].version)
+    daily, live = registry.load(f"daily@{PRODUCTION}"), registry.load(f"live@{PRODUCTION}")
+
+    risky = requests.validate_requests(inputs.requests()).where(F.col("is_valid") & is_risky_type())
+    decided = score(requests.decide(risky, daily), daily).withColumn("batch_date", F.to_date("received_at"))
+    streamed = new_table(spark, "scores", SCORES)
+    start_scoring(inputs.topic(), registry, streamed, from_the_start(spark), f"live@{PRODUCTION}").awaitTermination()
+    messages_scored = streamed.read().withColumnRenamed("prediction_proba", "score")
+    return (
+        _served_per_date("batch", score(inputs.silver(), daily), daily, is_alert())
+        .union(_served_per_date("decision", decided, daily, F.col("prediction") == 1))
+        .union(_served_per_date("stream", messages_scored, live, is_alert()))
+    )
+
+
 def score_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For an audit: each silver row's verdict under the model in production when its day ended, and today's."""
     inputs = Inputs(spark, data_dir)
