@@ -5,12 +5,14 @@ histograms for each transaction type: a row is as unusual as its traits are rare
 type. The traits say how each side's balance reacted to the amount, and how large all three are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import signed_log
 from riskloom.functions.verdicts import is_alert, type_group
 from riskloom.operators.columns import compute_once
+from riskloom.operators.ordering import running_totals
+from riskloom.workspace import materialize
 
 _ABOUT_A_CENT = 0.015
 
@@ -89,12 +91,10 @@ def with_anomaly_score(rows: DataFrame, normal: DataFrame) -> DataFrame:
     )
 
 
-def overlooked_anomalies(scored: DataFrame, history: DataFrame, per_day: int = 50) -> DataFrame:
-    """Each day's most unusual transactions among those that raised no alert."""
-    most_unusual_first = Window.partitionBy("batch_date").orderBy(F.desc("anomaly_score"), "row_id")
-    return (
-        with_anomaly_score(scored.where(~is_alert()), learn_normal(history))
-        .withColumn("place", F.row_number().over(most_unusual_first))
-        .where(F.col("place") <= per_day)
-        .select("batch_date", "place", "row_id", "type", "amount", "score", "anomaly_score", "rarest_trait")
-    )
+def overlooked_anomalies(scored: DataFrame, history: DataFrame) -> DataFrame:
+    """Every transaction that raised no alert, with its `place` within its day from the most unusual one down."""
+    columns = ["row_id", "type", "amount", "score", "anomaly_score", "rarest_trait"]
+    unflagged = with_anomaly_score(scored.where(~is_alert()), learn_normal(history))
+    unflagged = materialize(unflagged.select("batch_date", *columns), "anomaly-scores")
+    ranked = running_totals(unflagged, ["batch_date"], [F.desc("anomaly_score"), "row_id"], {"place": F.lit(1)})
+    return ranked.select("batch_date", "place", *columns)

@@ -6,7 +6,7 @@ counted per distinct score, and only those counts are ever ordered.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import measures
@@ -16,6 +16,7 @@ from riskloom.functions.verdicts import is_alert, is_risky_type
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.ordering import running_totals, trailing_days
 from riskloom.session import small_table
+from riskloom.workspace import materialize
 
 BUDGETS_PER_MILLE = (1, 2, 5, 10, 20, 50, 100, 200, 500, 1000)
 ALERT_COSTS = (100.0, 1_000.0, 10_000.0, 100_000.0)
@@ -143,18 +144,27 @@ def cheapest_thresholds(scored: DataFrame, alert_costs: Sequence[float] = ALERT_
 def budget_gains(scored: DataFrame, budgets: Sequence[int] = BUDGETS_PER_MILLE) -> DataFrame:
     """What is caught if only the top so many per mille of the labelled rows can be looked at.
 
-    Rows are taken by falling score, then rising `row_id`, so a budget may end inside a tie.
+    Rows are taken by falling score, then rising `row_id`, so a budget may end inside a tie. Only the
+    rows of such ties are put in order; all others are counted per score.
     """
     stolen = F.when(is_fraud(), F.zeroifnull("amount")).otherwise(0.0)
-    ranked = running_totals(
-        labelled(scored).select("score", "row_id", "isFraud", stolen.alias("stolen")),
-        by=(),
-        order=[F.desc("score"), "row_id"],
-        values={"reviewed": F.lit(1), "frauds_caught": F.col("isFraud"), "amount_caught": F.col("stolen")},
-    )
-    last_taken = ranked.withColumn("budget_per_mille", F.explode(F.lit(list(budgets)))).where(
-        "reviewed = (reviewed_all * budget_per_mille + 999) div 1000"
-    )
+    rows = materialize(labelled(scored).select("score", "row_id", "isFraud", stolen.alias("stolen")), "labelled")
+
+    def accumulated(tie_break: Column) -> DataFrame:
+        tally = rows.groupBy("score", tie_break.alias("tie_break")).agg(
+            F.count("*").alias("size"), F.sum("isFraud").alias("frauds"), F.sum("stolen").alias("stolen")
+        )
+        totals = {"reviewed": F.col("size"), "frauds_caught": F.col("frauds"), "amount_caught": F.col("stolen")}
+        return running_totals(tally, (), [F.desc("score"), "tie_break"], totals)
+
+    def budgets_that_end(where: str) -> Column:
+        listed = ", ".join(map(str, budgets))
+        return F.expr(f"filter(array({listed}), budget -> (reviewed_all * budget + 999) div 1000 {where})")
+
+    is_cut = F.size(budgets_that_end("BETWEEN reviewed - size + 1 AND reviewed - 1")) > 0
+    cut_scores = [score for (score,) in accumulated(F.lit("none")).where(is_cut).select("score").collect()]
+    ranked = accumulated(F.when(F.col("score").isin(cut_scores), F.col("row_id")))
+    last_taken = ranked.withColumn("budget_per_mille", F.explode(budgets_that_end("= reviewed")))
     every_budget = small_table(scored.sparkSession, [(budget,) for budget in budgets], "budget_per_mille int")
     return every_budget.join(last_taken, "budget_per_mille", "left").select(
         "budget_per_mille",

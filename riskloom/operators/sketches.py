@@ -19,18 +19,25 @@ _HLL_PRECISION = 14
 _MERGE_GROUPS = 64
 
 
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def feature_percentiles(rows: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Percentiles 1 to 99 of each continuous feature. Each is a real value, within `rank_error` in rank."""
     features = [*RAW_FEATURES, *ERROR_FEATURES]
     percentiles = range(1, 100)
     fractions = F.expr(f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})")
+    # A KLL sketch of size k is off by less than 3 / k in rank 99 times in 100. Twice that size leaves no real chance.
+    size = math.ceil(6 / rank_error)
     sketched = (
-        with_model_inputs(rows)
-        .unpivot([], features, "feature", "value")
+        _in_merge_groups(with_model_inputs(rows).unpivot([], features, "feature", "value").dropna())
+        .groupBy("feature", "merge_group")
+        .agg(F.count("*").alias("count"), F.kll_sketch_agg_double("value", size).alias("sketch"))
         .groupBy("feature")
         .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", fractions, math.ceil(1 / rank_error)).alias("estimates"),
+            F.sum("count").alias("value_count"),
+            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), fractions).alias("estimates"),
         )
     )
     grid = [(feature, percentile) for feature in features for percentile in percentiles]
@@ -61,8 +68,12 @@ def active_accounts(scored: DataFrame, spans: Sequence[int] = (1, 7)) -> DataFra
         "receivers": F.col("nameDest"),
         "alerted_receivers": F.when(is_alert(), F.col("nameDest")),
     }
-    days = scored.groupBy("batch_date").agg(
-        F.count("*").alias("row_count"), *[_account_sketch(accounts[name]).alias(name) for name in accounts]
+    days = (
+        _in_merge_groups(scored)
+        .groupBy("batch_date", "merge_group")
+        .agg(F.count("*").alias("row_count"), *[_account_sketch(accounts[name]).alias(name) for name in accounts])
+        .groupBy("batch_date")
+        .agg(F.sum("row_count").alias("row_count"), *[F.hll_union_agg(name).alias(name) for name in accounts])
     )
     return (
         trailing_days(days.withColumn("span_days", F.explode(F.lit(list(spans)))), F.col("span_days"))
@@ -85,8 +96,7 @@ def heavy_receivers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(14 / share)
     partial = (
-        rows.where(F.col("nameDest").isNotNull())
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        _in_merge_groups(rows.where(F.col("nameDest").isNotNull()))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(nameDest, {counters}) AS sketch"), F.count("*").alias("count"))
     )

@@ -67,6 +67,6 @@ def account_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's fifty transactions that look least like the history although the model let them through."""
+    """Every transaction that the model let through, ranked within its day by how unlike the history it looks."""
     inputs = Inputs(spark, data_dir)
     return anomalies.overlooked_anomalies(inputs.scored_silver(), inputs.history())

@@ -146,10 +146,25 @@ def test_a_planted_oddity_is_ranked_first_and_explained(spark):
 
 def test_anomalies_hold_far_more_of_the_missed_fraud_than_chance(spark, large_sample_dir):
     missed = labelled(Inputs(spark, large_sample_dir).scored_silver().where("score <= 0.5"))
-    ranked = missed.join(unlabelled_anomaly_scores(spark, large_sample_dir), "row_id", "left_semi")
+    ranked = missed.join(unlabelled_anomaly_scores(spark, large_sample_dir).where("place <= 50"), "row_id", "left_semi")
     assert ranked.agg(F.avg("isFraud")).first()[0] > 5 * missed.agg(F.avg("isFraud")).first()[0]
 
 
+def test_anomalies_also_hold_more_missed_fraud_in_data_that_the_traits_were_not_chosen_on(spark, sample_dir):
+    missed = labelled(Inputs(spark, sample_dir).scored_silver().where("score <= 0.5"))
+    ranked = missed.join(unlabelled_anomaly_scores(spark, sample_dir).where("place <= 50"), "row_id", "left_semi")
+    assert ranked.agg(F.avg("isFraud")).first()[0] > 2 * missed.agg(F.avg("isFraud")).first()[0]
+
+
+def test_every_unflagged_row_has_a_place_in_its_day(spark, sample_dir, as_if_large):
+    scores = unlabelled_anomaly_scores(spark, sample_dir)
+    ranked = scores.sort("batch_date", F.desc("anomaly_score"), "row_id").collect()
+    unflagged = Inputs(spark, sample_dir).scored_silver().where("score <= 0.5").select("row_id").collect()
+    assert sorted(row.row_id for row in ranked) == sorted(row.row_id for row in unflagged)
+    per_day = Counter(row.batch_date for row in ranked)
+    assert [row.place for row in ranked] == [place + 1 for count in per_day.values() for place in range(count)]
+
+
 def test_estimates_without_rows(spark, empty_dir):
     assert monitoring.approx_heavy_receivers(spark, empty_dir).collect() == []
     assert monitoring.approx_distinct_accounts(spark, empty_dir).collect() == []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.cli import available_queries
 from riskloom.jobs.daily import land, store_silver
 from riskloom.jobs.publishing import publish_transactions
-from riskloom.operators import skew
+from riskloom.operators import evaluation, skew
 from riskloom.operators.investigation import receiver_activity, transfer_cashout_pairs
 from riskloom.operators.requests import judge_requests
 from riskloom.plans import sql
@@ -52,6 +52,46 @@ def test_a_filter_on_the_verdict_repeats_neither_parsing_nor_scoring(odd, plan_o
         assert 0 < filtered.count(work) <= everything.count(work)
 
 
+def nodes(plan: str, name: str) -> int:
+    return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
+
+
+def test_the_layers_are_reconciled_from_one_scan(spark, odd_dir, plan_of):
+    plan = plan_of(available_queries()["layer_reconciliation"](spark, odd_dir))
+    assert (nodes(plan, "Scan"), nodes(plan, "Exchange")) == (1, 2)
+
+
+@pytest.mark.parametrize("name", ["approx_feature_quantiles", "approx_distinct_accounts", "approx_heavy_receivers"])
+def test_sketches_come_from_one_scan_and_are_merged_in_two_levels(spark, odd_dir, plan_of, name):
+    plan = plan_of(available_queries()[name](spark, odd_dir))
+    assert nodes(plan, "Scan") == 1
+    assert re.search(r"hashpartitioning\(.*merge_group", plan)
+
+
+def test_hot_keys_are_the_same_from_two_levels_of_sketches_and_from_counts(spark, monkeypatch):
+    rows = spark.range(0, 90_000, 1, 6).selectExpr("if(id % 3 = 0, -1, id % 500) AS key")
+    hot = skew.find_hot_keys(rows, ["key"])
+    monkeypatch.setattr(type(rows), "inputFiles", lambda _: range(10_000))
+    assert len(hot) == 1
+    assert skew.find_hot_keys(rows, ["key"]) == hot
+    assert skew.find_hot_keys(rows.limit(0), ["key"]) == {}
+    assert skew.hot_keys_from_counts(rows.groupBy("key").count(), ["key"], "count") == hot
+
+
+def test_budgets_put_only_the_ties_that_they_cut_in_order(spark, monkeypatch):
+    ordered, running_totals = [], evaluation.running_totals
+
+    def counting(rows, *arguments):
+        ordered.append(rows.count())
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr(evaluation, "running_totals", counting)
+    scored = spark.range(10_000).selectExpr("id AS row_id", "id % 100 / 100 AS score", "1 AS isFraud", "1D AS amount")
+    gains = evaluation.budget_gains(scored, [15, 500]).select("budget_per_mille", "frauds_caught")
+    assert sorted(gains.collect()) == [(15, 150), (500, 5000)]
+    assert ordered == [100, 199]
+
+
 def test_daily_top_lists_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(available_queries()["daily_review_queue"](spark, odd_dir))
     assert "row_number(), 50, Partial" in plan
@@ -70,12 +110,14 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large,
 @pytest.mark.parametrize(
     "name",
     [
+        "account_history_features",
         "account_risk_spread",
         "alert_budget_gains",
         "alert_receiver_activity",
         "alert_rings",
         "fraud_money_trace",
         "score_drift",
+        "stream_transfer_cashout",
         "threshold_curve",
         "topic_offset_gaps",
         "transfer_cashout_pairs",
