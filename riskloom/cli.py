@@ -12,9 +12,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.jobs.daily import land, rescore_history, resume_daily, run_daily
+from riskloom.jobs.daily import ingest_folder, rescore_history, resume_daily, run_daily
 from riskloom.jobs.decisions import decide_requests
 from riskloom.jobs.publishing import publish_transactions
+from riskloom.jobs.recovery import RECOVERIES, recover_rejects
 from riskloom.jobs.training import train_and_promote
 from riskloom.models.boosting import Boosting
 from riskloom.operators.cleaning import conform
@@ -22,7 +23,6 @@ from riskloom.operators.quality import reconcile_layers
 from riskloom.plans import daily, evaluation, investigation, monitoring, serving, steps, streams, training
 from riskloom.schema import REQUEST_SCHEMA
 from riskloom.session import build_session
-from riskloom.sources.incoming import read_daily_files
 from riskloom.sources.lake import Lake
 from riskloom.sources.registry import PRODUCTION, ModelRegistry
 from riskloom.sources.runs import RunLog
@@ -58,14 +58,17 @@ def available_queries() -> dict[str, Callable]:
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
-    """Land a folder of daily files in bronze."""
-    for day in land(read_daily_files(spark, args.incoming, args.pattern), Lake(spark, args.lake)):
+    """Land a folder of daily files in bronze, quarantine those without a day and report those that cannot be read."""
+    days, unreadable = ingest_folder(args.incoming, Lake(spark, args.lake), args.pattern)
+    for day in days:
         print(f"{day} landed")
+    for name in unreadable:
+        print(f"{name} is unreadable")
 
 
 def score_days(spark: SparkSession, args: Arguments) -> None:
     """Take days from bronze through silver to gold. Without --day, finish every day that is still open."""
-    lake, registry = Lake(spark, args.lake), ModelRegistry(spark, args.registry)
+    lake, registry = Lake(spark, args.lake, args.bronze), ModelRegistry(spark, args.registry)
     if args.day:
         predictions = run_daily(lake, registry, args.day, args.alias)
     else:
@@ -89,10 +92,12 @@ def reconcile(spark: SparkSession, args: Arguments) -> None:
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit a model on labelled transactions, register it and move an alias to it."""
-    settings = Boosting(trees=args.trees, max_depth=args.max_depth, balance_classes=args.balance_classes)
+    settings = Boosting(
+        args.trees, args.max_depth, balance_classes=args.balance_classes, learn_missing=args.learn_missing
+    )
     history = conform(spark.read.parquet(args.history))
-    registry, runs = ModelRegistry(spark, args.registry), RunLog(spark, args.runs)
-    model = train_and_promote(history, registry, runs, settings, args.alias)
+    registry, runs = ModelRegistry(spark, args.registry), RunLog(spark, args.runs, args.experiment)
+    model = train_and_promote(history, registry, runs, settings, args.alias, run_name=args.run_name)
     print(f"{args.alias} now names version {model.version}")
 
 
@@ -119,6 +124,14 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     _start_stream(spark, args).awaitTermination()
 
 
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Read the alert stream's rejects again by the lenient request rules, and add the alerts among them."""
+    recoveries = ParquetTable(spark, f"{args.output}/recoveries", RECOVERIES)
+    recover_rejects(_alert_outputs(spark, args), recoveries, ModelRegistry(spark, args.registry).load(args.alias))
+    for outcome, count in sorted(recoveries.read().groupBy("outcome").count().collect()):
+        print(f"{count} {outcome}")
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = available_queries()[args.name](spark, args.data)
@@ -134,9 +147,17 @@ def _topic(spark: SparkSession, args: Arguments) -> Topic:
     return FolderTopic(spark, args.topic_folder)
 
 
+def _alert_outputs(spark: SparkSession, args: Arguments) -> alerts.AlertOutputs:
+    outputs = alerts.AlertOutputs.in_folder(spark, args.output)
+    if not args.jdbc_url:
+        return outputs
+    database = JdbcTable(spark, args.jdbc_url, alerts.ALERT_TABLE, alerts.ALERTS, args.jdbc_options)
+    return replace(outputs, alerts=database)
+
+
 def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:
     topic, registry = _topic(spark, args), ModelRegistry(spark, args.registry)
-    run = StreamRun(args.checkpoint, args.start, args.every, args.max_lateness)
+    run = StreamRun(args.checkpoint, args.start, args.every)
     path = f"{args.output}/{args.job}"
     if args.job == "archive":
         rejects = ParquetTable(spark, f"{args.output}/archive_rejects", alerts.REJECTS)
@@ -145,11 +166,7 @@ def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:
         scores = ParquetTable(spark, path, tables.SCORES)
         return tables.start_scoring_as_sent(topic, registry, scores, run, args.alias)
     if args.job == "alerts":
-        outputs = alerts.AlertOutputs.in_folder(spark, args.output)
-        if args.jdbc_url:
-            database = JdbcTable(spark, args.jdbc_url, alerts.ALERT_TABLE, alerts.ALERTS, args.jdbc_options)
-            outputs = replace(outputs, alerts=database)
-        return alerts.start_alerts(topic, registry, outputs, run, args.alias)
+        return alerts.start_alerts(topic, registry, _alert_outputs(spark, args), run, args.alias)
     if args.job == "escalations":
         return incidents.start_escalations(topic, registry.load(args.alias), path, run)
     open_table, start = {
@@ -168,7 +185,12 @@ def _options_file(path: str) -> dict[str, str]:
 
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--registry", required=True, help="folder of the model registry")
-    parser.add_argument("--alias", default=PRODUCTION, help="model alias (default: %(default)s)")
+    parser.add_argument("--alias", default=PRODUCTION, help="model as ALIAS or NAME@ALIAS (default: %(default)s)")
+
+
+def _add_database_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="database that holds the table fraud_alerts")
+    parser.add_argument("--jdbc-options", type=_options_file, default={}, help="JSON file of connector options")
 
 
 def _add_topic_options(parser: argparse.ArgumentParser) -> None:
@@ -201,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = command("daily", score_days)
     parser.add_argument("--lake", required=True, help=_LAKE_HELP)
+    parser.add_argument("--bronze", help="table to read instead of the lake's bronze, such as a stream archive")
     parser.add_argument("--day", nargs="+", type=date.fromisoformat, help="days to run, or to run again")
     _add_model_options(parser)
 
@@ -215,9 +238,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = command("train", train)
     parser.add_argument("--history", required=True, help="Parquet table of labelled transactions")
     parser.add_argument("--runs", required=True, help="table that parameters and metrics are appended to")
+    parser.add_argument("--experiment", default=RunLog.experiment)
+    parser.add_argument("--run-name", default="training")
     parser.add_argument("--trees", type=int, default=Boosting.trees)
     parser.add_argument("--max-depth", type=int, default=Boosting.max_depth)
     parser.add_argument("--balance-classes", action="store_true", help="weigh fraud up to favour recall")
+    parser.add_argument("--learn-missing", action="store_true", help="also fit on rows with missing features")
     _add_model_options(parser)
 
     parser = command("promote", promote)
@@ -235,16 +261,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = command("stream", stream, STREAM_JOBS)
     parser.add_argument("job", choices=STREAM_JOBS)
-    parser.add_argument("--checkpoint", required=True, help="folder for this job's progress and state")
+    parser.add_argument("--checkpoint", required=True, help="folder for this job's progress")
     parser.add_argument("--output", required=True, help="root of the job's tables")
     parser.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a new job begins")
     parser.add_argument("--every", help="time between micro-batches, such as '10 seconds'")
-    parser.add_argument("--max-lateness", help="let jobs with state drop later messages, such as '7 days'")
-    parser.add_argument("--jdbc-url", help="database for the table fraud_alerts (alerts only)")
-    parser.add_argument("--jdbc-options", type=_options_file, default={}, help="JSON file of connector options")
+    _add_database_options(parser)
     _add_topic_options(parser)
     _add_model_options(parser)
 
+    parser = command("recover", recover)
+    parser.add_argument("--output", required=True, help="root of the alert stream's tables")
+    _add_database_options(parser)
+    _add_model_options(parser)
+
     purposes = {name: function.__doc__ for name, function in sorted(available_queries().items())}
     parser = command("query", query, purposes)
     parser.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")

@@ -242,14 +242,6 @@ def microbatch_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.receipts.read().groupBy(*MESSAGE_ID, "route").agg(F.sum("deliveries").alias("deliveries"))
 
 
-def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts after a run and a restart from its saved progress, with the run that stored each."""
-    inputs, outputs, run = Inputs(spark, data_dir), new_alert_outputs(spark), from_the_start(spark)
-    for run_id in ("first", "restart"):
-        alerts.start_alerts(inputs.topic(), inputs.registry, outputs, run, run_id=run_id).awaitTermination()
-    return outputs.alerts.read().select(*MESSAGE_ID, "prediction_proba", "run_id")
-
-
 def jdbc_alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts as stored in a SQL database. A local session without one uses Derby inside its own process."""
     url = spark.conf.get(ALERT_DATABASE_SETTING, None) or embedded_database(spark)

@@ -1,6 +1,7 @@
 """Looking at paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """What matches a glob pattern below `folder`; nothing if the folder is absent."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")

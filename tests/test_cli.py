@@ -7,11 +7,11 @@ from tests.made_up import arrow_table, filed, request, theft, transaction
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
-    """Run a command line, in which @ stands for a scratch folder, and return what it printed."""
+    """Run a command line, in which @/ stands for a scratch folder, and return what it printed."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run_command(line: str) -> str:
-        cli.main([word.replace("@", str(tmp_path)) for word in line.split()])
+        cli.main([word.replace("@/", f"{tmp_path}/") for word in line.split()])
         return capsys.readouterr().out.strip()
 
     return run_command
@@ -38,6 +38,15 @@ def test_from_an_empty_registry_to_gold_alerts_and_verdicts(spark, run, tmp_path
     source = "--topic-folder @/topic --registry @/models --start earliest"
     run(f"stream alerts {source} --checkpoint @/saved --output @/live")
     assert spark.read.parquet(str(tmp_path / "live" / "fraud_alerts")).count() == 2
+    assert run("recover --output @/live --registry @/models") == ""
+
+
+def test_training_takes_names_for_the_experiment_the_run_and_the_model(spark, run, odd, tmp_path):
+    places = f"--history {odd.path('training_transactions')} --registry @/models --runs @/runs"
+    names = "--experiment trials --run-name quick --alias live@produccion"
+    assert run(f"train {places} {names} --trees 1 --learn-missing") == "live@produccion now names version 1"
+    stored = spark.read.parquet(str(tmp_path / "runs")).first()
+    assert (stored.experiment, stored.run_name, stored.params["model_name"]) == ("trials", "quick", "live")
 
 
 @pytest.mark.parametrize("job", [job for job in cli.STREAM_JOBS if job != "alerts"])
