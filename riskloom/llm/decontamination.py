@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import (
@@ -191,9 +191,14 @@ class _BenchmarkBlock:
         ]
 
 
+def _readable_text() -> Column:
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def _in_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
     block, size = [], 0
-    for item_id, text in benchmark.select("item_id", whole_text()).distinct().toLocalIterator(prefetchPartitions=True):
+    items = benchmark.select("item_id", _readable_text()).distinct()
+    for item_id, text in items.toLocalIterator(prefetchPartitions=True):
         item_bytes = len(text.encode()) + 8
         if block and size + item_bytes > block_bytes:
             yield block
@@ -226,14 +231,15 @@ def find_benchmark_passages(
     The benchmark is broadcast in blocks of at most `block_bytes`, each of which takes one pass over the
     documents. These are never shuffled.
     """
-    texts = docs.select("doc_id", document_key().alias("doc_key"), whole_text())
+    texts = docs.select("doc_id", document_key().alias("doc_key"), _readable_text())
     broadcast = docs.sparkSession.sparkContext.broadcast
     blocks = (broadcast(_BenchmarkBlock(items, matching)) for items in _in_blocks(benchmark, block_bytes))
-    return reduce(DataFrame.union, (map_batches(texts, partial(_search, block=block), _MATCH_SCHEMA) for block in blocks))
+    matches = (map_batches(texts, partial(_search, block=block), _MATCH_SCHEMA) for block in blocks)
+    return reduce(DataFrame.union, matches)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, by `n_items` items, and the closest `item_id` and `similarity`."""
+    """Per row: `doc_id`, whether it is `contaminated`, by `n_items`, and the closest `item_id` and `similarity`."""
     found = (
         find_benchmark_passages(docs, benchmark, matching)
         .groupBy("doc_key", "item_id")

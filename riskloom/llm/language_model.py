@@ -28,6 +28,7 @@ from riskloom.llm.ngrams import END, Block, Grams, add_up, pack, unpack
 from riskloom.llm.tables import in_groups, store, stored_briefly, whole_text
 from riskloom.llm.tasks import Batches, create_file, locate, map_batches, map_rows
 from riskloom.llm.trie import PROBABILITY_OF_CODE, ZERO_CODE, EliasFano, Trie, quantise, write_trie
+from riskloom.sources import files
 
 ORDER = 2
 DISCOUNT = 0.75
@@ -176,13 +177,15 @@ def train_model(
     shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> NgramModel:
-    """Count every n-gram of up to `order` tokens in `docs`, and store the model in `folder`, which executors share.
+    """Count every n-gram of up to `order` tokens in `docs`, and store the model in a new, shared `folder`.
 
     Each row counts, repeated ones too, and a null or empty text is one end token. Without rows, the model
     knows no token. `shard_tokens` and `block_bytes` size the tasks and have no effect on the scores.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError("the order must be at least 1, and the discount between 0 and 1")
+    if files.exists(docs.sparkSession, f"{folder}/1-grams"):
+        raise FileExistsError(f"{folder} already holds a model, or a part of one")
     with stored_briefly(_blocks(docs, block_bytes), "training-blocks") as blocks:
         tokens, documents = blocks.agg(F.zeroifnull(F.sum("tokens")), F.zeroifnull(F.sum(F.size("ids")))).first()
         model = NgramModel(folder, max(1, math.ceil(tokens / shard_tokens)), tokens)

@@ -173,7 +173,7 @@ def group_near_duplicates(
     linked = store(distinct.join(components, "fingerprint"), "linked-fingerprints")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = salted_join(linked, leaders, ["component"]).select("fingerprint", "leader")
-    groups = distinct.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("first"))
+    groups = distinct.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first) AS first")
     return salted_join(documents, groups, ["fingerprint"]).select(
         "doc_id",
         "doc_key",

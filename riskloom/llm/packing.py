@@ -141,7 +141,7 @@ def pack_documents(
 
     Returns one row per piece: `doc_id`, `start` and `length` within the document's `doc_tokens` ids,
     `sequence_id`, `offset` within that sequence, and the `ids` as little-endian 32-bit numbers. A null
-    or empty text is just the end id, and a repeated row is packed again.
+    or empty text is just the end id, bytes that are not UTF-8 become U+FFFD, and a repeated row is packed again.
 
     Documents are dealt by a hash of their id into lanes of about `lane_documents`, each packed on its
     own in hash order. Sources are thus mixed, and neither the input's layout nor a retried task changes
@@ -153,7 +153,8 @@ def pack_documents(
     lanes = max(1, math.ceil(docs.count() / lane_documents))
     lot = F.xxhash64(document_key())
     dealt = (
-        docs.select("doc_id", whole_text(), F.pmod(lot, F.lit(lanes)).cast("int").alias("lane"))
+        docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+        .withColumn("lane", F.pmod(lot, F.lit(lanes)).cast("int"))
         .repartitionById(lanes, "lane")
         .sortWithinPartitions("lane", lot, "text")
     )

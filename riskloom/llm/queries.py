@@ -117,3 +117,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it reads back from WARC archives that store large repeated payloads only once."""
     archives = write_archives(read_table(spark, data_dir, "pages"), new_folder(spark, "archives"))
     return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+REPORTS = (
+    suffix_array_dedup,
+    language_model_scores,
+    benchmark_decontamination,
+    secret_scan,
+    balanced_shards,
+    sequence_packing,
+    host_quality_rules,
+    site_line_dedup,
+    simhash_near_dedup,
+    warc_round_trip,
+)

@@ -42,7 +42,12 @@ class Rule:
 
 # Generic shapes of secrets: an assignment to a telling name, a cloud access key id, a long hex string.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        value_group=2,
+        min_value_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}", hint="AKIA"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )

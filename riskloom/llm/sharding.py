@@ -151,11 +151,11 @@ def _node(rows: DataFrame, shards: int) -> Column:
     """Equal texts are one node. The few groups that outgrow a shard are cut into pieces of about a quarter of one."""
     mean = rows.agg(F.zeroifnull(F.sum("size"))).first()[0] / shards
     oversized = rows.groupBy("text_hash").agg(F.sum("size").alias("size")).where(F.col("size") > mean)
-    node = F.col("text_hash")
-    for text_hash, size in oversized.collect():
-        piece = F.pmod(F.xxhash64("doc_key"), F.lit(math.ceil(4 * size / mean)))
-        node = F.when(F.col("text_hash") == text_hash, F.xxhash64("text_hash", piece)).otherwise(node)
-    return node
+    pieces = {text_hash: math.ceil(4 * size / mean) for text_hash, size in oversized.collect()}
+    if not pieces:
+        return F.col("text_hash")
+    count = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))[F.col("text_hash")]
+    return F.xxhash64("text_hash", F.pmod(F.xxhash64("doc_key"), count))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, slack: float = SLACK, passes: int = PASSES) -> DataFrame:

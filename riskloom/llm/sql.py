@@ -36,12 +36,14 @@ WITH split AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + shift) AS n_repeat_words
-    FROM (SELECT * FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1), range(5) AS shifts(shift)
+    FROM (SELECT * FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+        range(5) AS shifts(shift)
     GROUP BY doc_id
 ),
 measures AS (
@@ -80,7 +82,8 @@ WITH lines AS (
 trimmed AS (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS core FROM lines),
 sites AS (SELECT source, count(*) AS pages FROM documents GROUP BY source),
 boilerplate AS (
-    SELECT source, core, true AS goes FROM trimmed JOIN sites USING (source) WHERE core != '' GROUP BY source, core, pages
+    SELECT source, core, true AS goes FROM trimmed JOIN sites USING (source) WHERE core != ''
+    GROUP BY source, core, pages
     HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id) / pages > 0.05
 ),
 rebuilt AS (
@@ -95,7 +98,8 @@ FROM documents LEFT JOIN rebuilt USING (doc_id)
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
-    SELECT page_id, strlen(body) AS payload_bytes, sha1(body) AS payload_digest, max(page_id) OVER (PARTITION BY body) AS latest
+    SELECT page_id, strlen(body) AS payload_bytes, sha1(body) AS payload_digest,
+        max(page_id) OVER (PARTITION BY body) AS latest
     FROM (SELECT page_id, coalesce(html, '') AS body FROM pages)
 )
 SELECT page_id, payload_bytes, payload_digest,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources import files
 from riskloom.workspace import new_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -49,8 +50,7 @@ def ship_package(spark: SparkSession) -> None:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
         path = f"{new_folder(spark, 'code')}/{_CODE_ARCHIVE}"
-        with create_file(path) as file:
-            file.write(content.getvalue())
+        files.create(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
 
 

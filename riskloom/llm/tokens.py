@@ -16,7 +16,7 @@ TOKEN = np.dtype("<u4")
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 750_000, 2**24
 _WORDS_PER_CALL = 100
 
 
@@ -94,6 +94,7 @@ class Encoder:
         familiar = len(self._words)
         words = pa.concat_arrays([self._words, strings_between(data, cuts)]).dictionary_encode()
         known_ids = pa.concat_arrays([self._ids, self._ids_of(words.dictionary[familiar:])])
-        self._words, self._ids = words.dictionary[:_REMEMBERED_WORDS], known_ids[:_REMEMBERED_WORDS]
+        kept = min(_REMEMBERED_WORDS, np.searchsorted(flat_bytes(words.dictionary)[1], _REMEMBERED_BYTES) - 1)
+        self._words, self._ids = words.dictionary[:kept], known_ids[:kept]
         ids = known_ids.take(words.indices[familiar:])
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets[1:-1])])

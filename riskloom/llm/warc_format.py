@@ -44,7 +44,7 @@ def format_response(payload: bytes | None, chunk_bytes: int) -> bytes:
 
 
 def response_payload(message: bytes) -> bytes:
-    """The body of an HTTP response, without chunk sizes, extensions and trailers. Raises ValueError if they are wrong."""
+    """The body of an HTTP response, without its chunk framing and trailers. Raises ValueError if that is broken."""
     head, separator, body = message.partition(2 * _CRLF)
     if not separator:
         raise ValueError("the HTTP head does not end")

@@ -10,7 +10,7 @@ def by_brute_force(rows, ratio, min_pages):
 
     pages = Counter(host for _, _, host in rows)
     seen = Counter((host, line) for _, text, host in rows for line in set(map(core, (text or "").split("\n"))))
-    frequent = {(host, line) for (host, line), count in seen.items() if count >= min_pages and count / pages[host] > ratio}
+    frequent = {key for key, count in seen.items() if count >= min_pages and count / pages[key[0]] > ratio}
     for doc_id, text, host in rows:
         lines = text.split("\n") if text else []
         kept = [line for line in lines if host is None or not core(line) or (host, core(line)) not in frequent]

@@ -64,7 +64,8 @@ def test_matches_are_those_of_brute_force(spark, block_bytes):
     rows += [(300 + number, edited(text, *range(3, 200, 6))) for number, text in ITEMS]
     rows += [(400, "so: QUUX, frob (nitz)."), (401, "quux frob"), (402, "nitz"), (403, items[-1][1])]
     rows += [(404, ITEMS[2][1].replace(" ", ",\n").replace("ta", "TA")), (405, f"{ITEMS[0][1]} {ITEMS[1][1]} " * 2)]
-    found = find_benchmark_passages(table(spark, rows, 1).orderBy("doc_id"), benchmark(spark, items), block_bytes=block_bytes)
+    docs = table(spark, rows, 1).orderBy("doc_id")
+    found = find_benchmark_passages(docs, benchmark(spark, items), block_bytes=block_bytes)
     expected = bag(by_brute_force(rows, items))
     assert bag(found.select("doc_id", "item_id", "similarity")) == expected
     assert sum(similarity < 1 for _, _, similarity in expected) >= 15
@@ -81,7 +82,8 @@ def test_odd_rows_are_clean_and_a_passage_at_the_end_of_a_long_text_is_not(spark
     leaks = [(1, f"{prose(150_000, 1)} {ITEMS[3][1]}", None), *[(2, ITEMS[4][1], "a")] * 2, (None, ITEMS[5][1], "a")]
     docs = table(spark, clean + leaks)
     flags = [(1, True, 1, 3, 1.0), *[(2, True, 1, 4, 1.0)] * 2, (None, True, 1, 5, 1.0)]
-    assert bag(flag_contaminated(docs, benchmark(spark))) == bag(flags + [(row[0], False, 0, None, None) for row in clean])
+    flags += [(row[0], False, 0, None, None) for row in clean]
+    assert bag(flag_contaminated(docs, benchmark(spark))) == bag(flags)
     assert bag(drop_contaminated(docs, benchmark(spark))) == bag(table(spark, clean))
 
 

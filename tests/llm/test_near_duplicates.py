@@ -43,7 +43,8 @@ def test_fingerprints_within_four_bits_share_a_key_however_the_bits_fall():
         for _ in range(60):
             one = chance.getrandbits(64)
             flipped = [bit for bits, count in zip(segments, counts, strict=True) for bit in chance.sample(bits, count)]
-            keys = [set(golay.fuzzy_keys(signed([value]))[0]) for value in (one, one ^ sum(1 << bit for bit in flipped))]
+            other = one ^ sum(1 << bit for bit in flipped)
+            keys = [set(golay.fuzzy_keys(signed([value]))[0]) for value in (one, other)]
             assert keys[0] & keys[1], counts
 
 

@@ -37,7 +37,8 @@ def test_the_prior_is_recovered_from_hosts_of_any_size(spark):
 
 
 def test_a_large_bad_host_takes_its_good_pages_with_it_but_a_small_one_does_not(spark):
-    sites = {f"good{number}": (30, number % 5) for number in range(30)} | {"spam": (60, 52), "tiny": (3, 2), None: (9, 8)}
+    sites = {f"good{number}": (30, number % 5) for number in range(30)}
+    sites |= {"spam": (60, 52), "tiny": (3, 2), None: (9, 8)}
     pages = [(host, page < bad) for host, (count, bad) in sites.items() for page in range(count)]
     rows = [(number, "too short" if bad else prose(30, number), host) for number, (host, bad) in enumerate(pages)]
     rows += [rows[40], (None, prose(30, 1), "good1"), (None, None, "good1")]

@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from riskloom.llm import __main__ as command
 from riskloom.llm import queries, sql
 from riskloom.session import side_by_side, small_table
 from tests.compare import assert_same_rows
@@ -14,14 +15,6 @@ STATEMENTS = {
     queries.site_line_dedup: sql.TEXT_WITHOUT_BOILERPLATE_SQL,
     queries.warc_round_trip: sql.ARCHIVED_PAGES_SQL,
 }
-OTHERS = [
-    queries.language_model_scores,
-    queries.benchmark_decontamination,
-    queries.secret_scan,
-    queries.balanced_shards,
-    queries.sequence_packing,
-    queries.simhash_near_dedup,
-]
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
@@ -38,5 +31,17 @@ def test_empty_tables_give_empty_reports(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     small_table(spark, [], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     small_table(spark, [(1, "an item")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    reports = side_by_side(spark, lambda query: query(spark, str(tmp_path)).collect(), [*STATEMENTS, *OTHERS])
+    reports = side_by_side(spark, lambda query: query(spark, str(tmp_path)).collect(), queries.REPORTS)
     assert reports == [[]] * 10
+
+
+def test_the_command_stores_a_report(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["benchmark_decontamination", "--data", sample_dir, "--output", f"{tmp_path}/report"])
+    flagged = {row.doc_id for row in spark.read.parquet(f"{tmp_path}/report").where("contaminated").collect()}
+
+    items = [" ".join(row.text.split()) for row in queries.read_table(spark, sample_dir, "benchmark").collect()]
+    texts = {row.doc_id: " ".join(row.text.split()) for row in queries.read_table(spark, sample_dir).collect()}
+    whole = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
+    in_part = {doc_id for doc_id, text in texts.items() for item in items if item[:40] in text or item[-40:] in text}
+    assert set() < whole <= flagged <= in_part

@@ -85,14 +85,16 @@ def test_mutated_copies_match_brute_force_however_buckets_are_split(spark, min_l
     mutated = ("".join(chance.choice("abcd") if chance.random() < 0.03 else c for c in original) for _ in range(30))
     rows = [(number, text[chance.randrange(99) :]) for number, text in enumerate(mutated)]
     rows += [(100, "abc" * 70 + "d"), (101, "".join(chance.choices("abcdefgh", k=500)))]
-    assert removed(spark, rows, min_length=min_length, bucket_limit=bucket_limit) == bag(by_brute_force(rows, min_length))
+    expected = bag(by_brute_force(rows, min_length))
+    assert removed(spark, rows, min_length=min_length, bucket_limit=bucket_limit) == expected
 
 
 def test_a_passage_in_many_documents_is_spread_and_reported_with_every_occurrence(spark):
     passage = prose(40, 0)
     texts = {number: f"{prose(40, 100 + number)} {passage} {prose(40, 500 + number)}".encode() for number in range(60)}
     repeats = find_repeats(table(spark, [(number, text.decode()) for number, text in texts.items()]), bucket_limit=20)
-    assert max(size for _, size in repeats.excerpts.groupBy("bucket").agg(F.count_distinct("excerpt_id")).collect()) <= 20
+    buckets = repeats.excerpts.groupBy("bucket").agg(F.count_distinct("excerpt_id"))
+    assert max(size for _, size in buckets.collect()) <= 20
 
     groups = defaultdict(list)
     for repeat, length, occurrences, doc_id, start in repeats.occurrences().collect():

@@ -24,7 +24,7 @@ def assert_gapless(placed):
 
 @given(st.lists(st.tuples(st.floats(0, 1), st.integers(0, 3), st.integers(1, 3), st.integers(1, 30)), max_size=30))
 def test_granted_moves_keep_every_shard_within_its_quota(moves):
-    bundles = [Bundle(worth, shard, (shard + step) % 4, lot, size) for lot, (worth, shard, step, size) in enumerate(moves)]
+    bundles = [Bundle(worth, at, (at + step) % 4, lot, size) for lot, (worth, at, step, size) in enumerate(moves)]
     granted, loads = grant_within_quotas(bundles, [1000] * 4, 990, 1010)
     for shard, load in enumerate(loads):
         assert 990 <= load <= 1010

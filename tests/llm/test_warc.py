@@ -41,8 +41,9 @@ def test_broken_chunks_are_refused(body):
 
 def test_pages_come_back_whole_from_segments_in_different_files(spark, tmp_path):
     large, borderline, small = prose(400, 1), "é" * 500, "é" * 499 + "x"
-    rows = [(number, f"http://example.org/{number}", html) for number, html in enumerate([large, borderline, small] * 3)]
-    rows += [(20, None, None), (21, "", ""), (22, "http://example.org/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n0\r\n")]
+    rows = [(page, f"http://example.org/{page}", html) for page, html in enumerate([large, borderline, small] * 3)]
+    rows += [(20, None, None), (21, "", "")]
+    rows += [(22, "http://example.org/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n0\r\n")]
     rows += [(23, "http://example.org/long", prose(150_000, 2)), (None, None, large), rows[0], rows[6]]
     layout = ArchiveLayout(chunk_bytes=100, segment_bytes=700, file_bytes=100_000)
     archives = write_archives(pages(spark, rows), str(tmp_path), layout)
