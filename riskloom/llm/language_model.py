@@ -12,7 +12,8 @@ Smoothing is interpolated absolute discounting, down to add-one unigrams with on
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
@@ -23,9 +24,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import changes, hash_rows, positions_in, text_slices
-from riskloom.llm.ngrams import END, Block, Grams, add_up, pack, unpack
-from riskloom.llm.tables import in_groups, store, stored_briefly, whole_text
+from riskloom.llm.arrays import changes, hash_rows, offsets_of, positions_in, text_slices
+from riskloom.llm.exchange import addressed_parcels, delivered
+from riskloom.llm.ngrams import END, Block, Grams, add_up
+from riskloom.llm.tables import store, stored_briefly, whole_text
 from riskloom.llm.tasks import Batches, create_file, locate, map_batches, map_rows
 from riskloom.llm.trie import PROBABILITY_OF_CODE, ZERO_CODE, EliasFano, Trie, quantise, write_trie
 from riskloom.sources import files
@@ -41,11 +43,20 @@ _DROPPED_NAME_BITS = 23
 # Beyond the busiest 100,000 contexts, none precedes more than a hundred-thousandth of all tokens.
 _MOST_BUSY_CONTEXTS = 100_000
 
-_PARCEL_SCHEMA = "shard int, length int, block long, payload binary"
-_SUMMARY_SCHEMA = "entries long, gram long, seen long, context long, weight double"
+_FINDING_SCHEMA = "entries long, gram long, seen long, context long, weight double"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+class _Finding(NamedTuple):
+    """What a shard reports: its size, a very frequent n-gram, or its part of the weight of a busy context."""
+
+    entries: int | None = None
+    gram: int | None = None
+    seen: int | None = None
+    context: int | None = None
+    weight: float | None = None
+
+
 class BusyContexts(NamedTuple):
     """Contexts so frequent that their n-grams are spread over all shards, with what no one shard can know."""
 
@@ -100,38 +111,27 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _hashes(short_names: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+def _hashes(short_names: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
     return hash_rows([short_names[column] for column in columns]).view(np.int64)
 
 
-def _route(block: Block, length: int, model: NgramModel) -> tuple[Grams, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's n-grams, each token's n-gram, each n-gram's shard, and the n-grams in the order of their shards."""
+def _grams(block: Block, length: int) -> tuple[Grams, np.ndarray]:
     grams, of_token = block.grams(length)
-    if length == 1:
-        lots = grams.names
-    else:
-        grams = grams._replace(names=grams.names >> _DROPPED_NAME_BITS)
-        lots = _hashes(grams.names, grams.columns[:-1])
-        is_busy = positions_in(model.busy[length - 2].hashes, lots) >= 0
-        lots[is_busy] += grams.names[grams.columns[-1][is_busy]]
-    shards = (lots % model.shards).astype(np.min_scalar_type(model.shards))
-    return grams, of_token, shards, np.argsort(shards, kind="stable")
+    return grams._replace(names=grams.names >> _DROPPED_NAME_BITS * (length > 1)), of_token
 
 
-def _parcels(blocks: DataFrame, lengths: range, model: NgramModel) -> DataFrame:
-    def split(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for block_id, payload in rows:
-            block = Block.from_bytes(payload)
-            for length in lengths:
-                grams, _, shards, order = _route(block, length, model)
-                for members in np.split(order, np.flatnonzero(changes(shards[order]))[1:]):
-                    yield int(shards[members[0]]), length, block_id, grams.take(members).to_bytes()
+def _shards_of(grams: Grams, model: NgramModel) -> np.ndarray:
+    """A context's n-grams lie in one shard, which can therefore smooth them, unless the context is busy."""
+    *context, last = grams.columns
+    lots = grams.names[last]
+    if context:
+        hashes = _hashes(grams.names, context)
+        lots = hashes + lots * (positions_in(model.busy[len(context) - 1].hashes, hashes) >= 0)
+    return (lots % model.shards).astype(np.min_scalar_type(model.shards))
 
-    return map_rows(blocks.select("block", "payload"), split, _PARCEL_SCHEMA)
 
-
-def _by_shard(parcels: DataFrame, model: NgramModel) -> DataFrame:
-    return parcels.repartitionById(model.shards, "shard").sortWithinPartitions("shard", "length")
+def _counted(payloads: Iterator[tuple], length: int) -> Iterator[tuple[int, Grams]]:
+    return ((length, _grams(Block.from_bytes(payload), length)[0]) for (payload,) in payloads)
 
 
 def _publish(path: str, grams: Grams, context_values: bytes, leaf_values: bytes) -> None:
@@ -143,30 +143,41 @@ def _publish(path: str, grams: Grams, context_values: bytes, leaf_values: bytes)
     system.move(locate(draft)[1], location)
 
 
-def _build_shards(rows: Iterator[tuple], model: NgramModel, discount: float, busy_count: int) -> Iterator[tuple]:
-    """Write each shard's trie, and report its size, its very frequent n-grams and its part in busy contexts."""
+def _smooth(path: str, grams: Grams, busy: BusyContexts, discount: float) -> Iterator[_Finding]:
+    (counts,), is_first = grams.values, changes(*grams.columns[:-1])
+    context = np.cumsum(is_first) - 1
+    hashes = _hashes(grams.names, [column[is_first] for column in grams.columns[:-1]])
+    among_busy = positions_in(busy.hashes, hashes)
+    totals = np.where(among_busy >= 0, busy.counts[among_busy], np.bincount(context, counts))
+    weights = discount * np.bincount(context) / totals
+    _publish(path, grams, quantise(weights).tobytes(), quantise((counts - discount) / totals[context]).tobytes())
+    for row in np.flatnonzero(among_busy >= 0):
+        yield _Finding(context=int(hashes[row]), weight=float(weights[row]))
+
+
+def _build_shards(rows: Iterator[tuple], model: NgramModel, discount: float, busy_count: int) -> Iterator[_Finding]:
     for (shard, length), parcels in groupby(rows, itemgetter(0, 1)):
         grams = add_up((Grams.from_bytes(payload) for *_, payload in parcels if payload), length)
-        path, short_names = model.trie_path(length, shard), grams.names
+        (counts,), path = grams.values, model.trie_path(length, shard)
         if length == 1:
-            short_names = grams.names >> _DROPPED_NAME_BITS
-            _publish(path, grams, b"", EliasFano.encode(np.append(0, np.cumsum(grams.counts))))
+            _publish(path, grams, b"", EliasFano.encode(offsets_of(counts)))
         else:
-            busy, is_first = model.busy[length - 2], changes(*grams.columns[:-1])
-            context = np.cumsum(is_first) - 1
-            hashes = _hashes(grams.names, [column[is_first] for column in grams.columns[:-1]])
-            among_busy = positions_in(busy.hashes, hashes)
-            totals = np.where(among_busy >= 0, busy.counts[among_busy], np.bincount(context, grams.counts))
-            weights = discount * np.bincount(context) / totals
-            shares = (grams.counts - discount) / totals[context]
-            _publish(path, grams, quantise(weights).tobytes(), quantise(shares).tobytes())
-            for row in np.flatnonzero(among_busy >= 0):
-                yield None, None, None, int(hashes[row]), float(weights[row])
-        frequent = np.flatnonzero(grams.counts > busy_count)
-        hashes = _hashes(short_names, [column[frequent] for column in grams.columns])
-        for gram, seen in zip(hashes.tolist(), grams.counts[frequent].tolist(), strict=True):
-            yield None, gram, seen, None, None
-        yield len(grams.counts), None, None, None, None
+            yield from _smooth(path, grams, model.busy[length - 2], discount)
+        frequent = grams.take(np.flatnonzero(counts > busy_count))
+        hashes = _hashes(frequent.names >> _DROPPED_NAME_BITS * (length == 1), frequent.columns)
+        for gram, seen in zip(hashes.tolist(), frequent.values[0].tolist(), strict=True):
+            yield _Finding(gram=gram, seen=seen)
+        yield _Finding(entries=grams.size)
+
+
+def _train_length(blocks: DataFrame, length: int, model: NgramModel, discount: float, busy_count: int) -> DataFrame:
+    """Write the tries of one n-gram length, and return what their shards found."""
+    source, address_of = partial(_counted, length=length), partial(_shards_of, model=model)
+    parcels = addressed_parcels(blocks.select("payload"), source, address_of, model.shards)
+    # A shard that gets no n-gram is written all the same, so that a missing file is always an error.
+    every_shard = blocks.sparkSession.range(model.shards).selectExpr("int(id)", str(length), "NULL")
+    build = partial(_build_shards, model=model, discount=discount, busy_count=busy_count)
+    return store(map_rows(delivered(parcels.union(every_shard), model.shards), build, _FINDING_SCHEMA), "model-shards")
 
 
 def train_model(
@@ -189,27 +200,16 @@ def train_model(
     with stored_briefly(_blocks(docs, block_bytes), "training-blocks") as blocks:
         tokens, documents = blocks.agg(F.zeroifnull(F.sum("tokens")), F.zeroifnull(F.sum(F.size("ids")))).first()
         model = NgramModel(folder, max(1, math.ceil(tokens / shard_tokens)), tokens)
-        # A shard that gets no n-gram is written all the same, so that a missing file is always an error.
-        every_shard = docs.sparkSession.range(model.shards).select(F.col("id").cast("int").alias("shard"))
-        counts: dict[int, int] = {}
-        for length in range(1, order + 1):
-            shorter = model.busy
-            if length > 1:
-                start_of_text = int(hash_rows([np.array([END])] * (length - 1)).view(np.int64)[0])
-                counts[start_of_text] = documents
-                model = replace(model, busy=(*shorter, BusyContexts.of(counts, {})))
-            parcels = _parcels(blocks, range(length, length + 1), model).unionByName(
-                every_shard.withColumn("length", F.lit(length)), allowMissingColumns=True
-            )
-            build = partial(_build_shards, model=model, discount=discount, busy_count=shard_tokens // 4)
-            summary = store(map_rows(_by_shard(parcels, model), build, _SUMMARY_SCHEMA), "model-shards")
-            if length == 1:
-                model = replace(model, distinct_tokens=summary.agg(F.sum("entries")).first()[0])
-            else:
-                weights = summary.dropna(subset="context").groupBy("context").sum("weight")
-                model = replace(model, busy=(*shorter, BusyContexts.of(counts, dict(weights.collect()))))
-            frequent = summary.select("gram", "seen").dropna().orderBy(F.desc("seen"), "gram")
-            counts = dict(frequent.take(_MOST_BUSY_CONTEXTS))
+        train_length = partial(_train_length, blocks, discount=discount, busy_count=shard_tokens // 4)
+        findings = train_length(1, model)
+        model = replace(model, distinct_tokens=findings.agg(F.sum("entries")).first()[0])
+        for length in range(2, order + 1):
+            frequent = findings.select("gram", "seen").dropna().orderBy(F.desc("seen"), "gram")
+            start_of_text = int(hash_rows([np.array([END])] * (length - 1)).view(np.int64)[0])
+            counts = dict(frequent.take(_MOST_BUSY_CONTEXTS)) | {start_of_text: documents}
+            findings = train_length(length, replace(model, busy=(*model.busy, BusyContexts.of(counts, {}))))
+            weights = dict(findings.dropna(subset="context").groupBy("context").sum("weight").collect())
+            model = replace(model, busy=(*model.busy, BusyContexts.of(counts, weights)))
     model.save()
     return model
 
@@ -233,34 +233,63 @@ def _look_up(trie: Trie, grams: Grams, model: NgramModel) -> list[np.ndarray]:
     return [_values_at(trie.leaf_values, leaves, ZERO_CODE), weights]
 
 
-def _reply(rows: Iterator[tuple], model: NgramModel) -> Iterator[tuple]:
+def _tickets(grams: Grams, model: NgramModel) -> np.ndarray:
+    """A number for each n-gram of a block. Those of one shard are consecutive, so they cost nothing to send."""
+    tickets = np.empty(grams.size, np.int32)
+    tickets[np.argsort(_shards_of(grams, model), kind="stable")] = np.arange(grams.size)
+    return tickets
+
+
+def _ask(blocks: Iterator[tuple], model: NgramModel) -> Iterator[tuple[int, Grams]]:
+    for block_id, payload in blocks:
+        block = Block.from_bytes(payload)
+        for length in range(1, model.order + 1):
+            grams, _ = _grams(block, length)
+            yield length, grams._replace(values=(), tags=[np.full(grams.size, block_id), _tickets(grams, model)])
+
+
+def _answer(rows: Iterator[tuple], model: NgramModel) -> Iterator[tuple[int, Grams]]:
     for (shard, length), parcels in groupby(rows, itemgetter(0, 1)):
         system, location = locate(model.trie_path(length, shard))
         with system.open_input_file(location) as file:
             trie = Trie(file)
-            for *_, block_id, payload in parcels:
-                yield shard, length, block_id, pack(_look_up(trie, Grams.from_bytes(payload), model))
+            for questions in (Grams.from_bytes(payload) for *_, payload in parcels):
+                yield length, Grams(questions.names[:0], (), _look_up(trie, questions, model), questions.tags)
+
+
+def _address_of_block(replies: Grams, addresses: int) -> np.ndarray:
+    return (replies.tags[0] % addresses).astype(np.min_scalar_type(addresses))
+
+
+def _score_block(block_id: int, block: Block, replies: Mapping[int, list[bytes]], model: NgramModel) -> list[list]:
+    """Per text: its tokens, the known ones, and its log10 probabilities under the unigrams and the whole model."""
+    for length in range(1, model.order + 1):
+        grams, of_token = _grams(block, length)
+        answers = np.full((2, grams.size), -1)
+        for _, _, values, (askers, tickets) in map(Grams.from_bytes, replies[length]):
+            answers[:, tickets[askers == block_id]] = np.array(values)[:, askers == block_id]
+        if answers.min() < 0:
+            raise RuntimeError(f"some {length}-grams of block {block_id} got no reply")
+        answers = answers[:, _tickets(grams, model)[of_token]]
+        if length == 1:
+            is_known = answers[0] > 0
+            probability = base = (answers[0] + 1) / (model.train_tokens + model.distinct_tokens + 1)
+        else:
+            probability = PROBABILITY_OF_CODE[answers[0]] + PROBABILITY_OF_CODE[answers[1]] * probability
+    per_token = is_known.astype(np.int64), np.log10(base), np.log10(probability)
+    return [block.lengths.tolist(), *(np.add.reduceat(values, block.starts).tolist() for values in per_token)]
 
 
 def _combine(rows: Iterator[tuple], model: NgramModel) -> Iterator[tuple]:
-    """Each block comes first, followed by the replies to its parcels in the order in which it made them."""
     for _, members in groupby(rows, itemgetter(0)):
-        _, _, payload, doc_ids = next(members)
-        block = Block.from_bytes(payload)
-        for length, replies in groupby(members, itemgetter(1)):
-            _, of_token, _, order = _route(block, length, model)
-            places = np.empty_like(order)
-            places[order] = np.arange(len(order))
-            answers = zip(*(unpack(payload) for _, _, payload, _ in replies), strict=True)
-            values = [np.concatenate(parts)[places][of_token] for parts in answers]
-            if length == 1:
-                is_known = values[0] > 0
-                probability = base = (values[0] + 1) / (model.train_tokens + model.distinct_tokens + 1)
+        blocks, replies = [], defaultdict(list)
+        for _, length, payload, block_id, doc_ids in members:
+            if block_id is None:
+                replies[length].append(payload)
             else:
-                probability = PROBABILITY_OF_CODE[values[0]] + PROBABILITY_OF_CODE[values[1]] * probability
-        per_token = is_known.astype(np.int64), np.log10(base), np.log10(probability)
-        sums = [np.add.reduceat(values, block.starts).tolist() for values in per_token]
-        yield from zip(doc_ids, block.lengths.tolist(), *sums, strict=True)
+                blocks.append((block_id, payload, doc_ids))
+        for block_id, payload, doc_ids in blocks:
+            yield from zip(doc_ids, *_score_block(block_id, Block.from_bytes(payload), replies, model), strict=True)
 
 
 def score_documents(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -270,8 +299,13 @@ def score_documents(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK
     is scored as its end token.
     """
     blocks = store(_blocks(docs, block_bytes), "scoring-blocks")
-    questions = _by_shard(_parcels(blocks, range(1, model.order + 1), model), model)
-    replies = store(map_rows(questions, partial(_reply, model=model), _PARCEL_SCHEMA), "model-replies")
-    both = blocks.withColumn("length", F.lit(0)).unionByName(replies, allowMissingColumns=True)
-    ordered = in_groups(both, "block", ["length", "shard"]).select("block", "length", "payload", "ids")
-    return map_rows(ordered, partial(_combine, model=model), _SCORE_SCHEMA)
+    ask, shard_of = partial(_ask, model=model), partial(_shards_of, model=model)
+    questions = addressed_parcels(blocks.select("block", "payload"), ask, shard_of, model.shards)
+
+    # An odd number, because block ids differ mostly by multiples of a power of two.
+    addresses = blocks.count() | 1
+    answer, asker_of = partial(_answer, model=model), partial(_address_of_block, addresses=addresses)
+    replies = store(addressed_parcels(delivered(questions, model.shards), answer, asker_of, addresses), "replies")
+    askers = blocks.select((F.col("block") % addresses).cast("int").alias("address"), "payload", "block", "ids")
+    both = delivered(replies.unionByName(askers, allowMissingColumns=True), addresses)
+    return map_rows(both, partial(_combine, model=model), _SCORE_SCHEMA)

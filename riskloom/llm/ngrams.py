@@ -41,46 +41,75 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return arrays
 
 
+def _steps(values: np.ndarray) -> np.ndarray:
+    """The differences between neighbours, with the sign in the lowest bit."""
+    steps = np.diff(values.astype(np.int64, copy=False), prepend=0)
+    return steps << 1 ^ steps >> 63
+
+
+def _from_steps(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(steps >> 1 ^ -(steps & 1))
+
+
 class Grams(NamedTuple):
-    """Sorted n-grams with their counts. Each column holds one of their words, as a position in the rising `names`."""
+    """Rows of n-grams. Each of the `columns` holds one of their words, as a position in the rising `names`.
+
+    `values` are further columns, such as counts, and `tags` further ones that change little from row to row.
+    """
 
     names: np.ndarray
-    columns: list[np.ndarray]
-    counts: np.ndarray
+    columns: Sequence[np.ndarray]
+    values: Sequence[np.ndarray] = ()
+    tags: Sequence[np.ndarray] = ()
+
+    @property
+    def size(self) -> int:
+        return len((self.columns or self.tags)[0])
 
     def to_bytes(self) -> bytes:
-        first, *others = self.columns
-        return pack([self.counts, np.diff(self.names, prepend=0), np.diff(first, prepend=0), *others])
+        shape = np.array([len(self.tags), len(self.values)])
+        columns = [*map(_steps, self.columns[:1]), *self.columns[1:]]
+        return pack([shape, np.diff(self.names, prepend=0), *map(_steps, self.tags), *self.values, *columns])
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> "Grams":
-        counts, names, first, *others = unpack(packed)
-        return cls(np.cumsum(names), [np.cumsum(first), *others], counts)
+        (tags, values), names, *arrays = unpack(packed)
+        columns = arrays[tags + values :]
+        columns[:1] = map(_from_steps, columns[:1])
+        return cls(np.cumsum(names), columns, arrays[tags : tags + values], list(map(_from_steps, arrays[:tags])))
 
     def take(self, rows: np.ndarray) -> "Grams":
         """Those rows, with only the names that they use."""
-        used, columns = np.unique(np.stack([column[rows] for column in self.columns]), return_inverse=True)
-        return Grams(self.names[used], list(columns), self.counts[rows])
+        columns, values, tags = ([array[rows] for array in arrays] for arrays in self[1:])
+        used, columns = np.unique(np.array(columns, np.int32), return_inverse=True)
+        return Grams(self.names[used], list(columns), values, tags)
+
+
+def concatenate(parcels: Sequence[Grams]) -> Grams:
+    """The rows of all parcels, one parcel after the other."""
+    if len(parcels) == 1:
+        return parcels[0]
+    own_names, columns, values, tags = zip(*parcels, strict=True)
+    names, places = np.unique(np.concatenate(own_names), return_inverse=True)
+    places = np.split(places.astype(np.int32), np.cumsum(list(map(len, own_names)))[:-1])
+    renamed = [[place[column] for column in own] for place, own in zip(places, columns, strict=True)]
+    return Grams(names, *(list(map(np.concatenate, zip(*arrays, strict=True))) for arrays in (renamed, values, tags)))
 
 
 def _fold(parcels: Sequence[Grams]) -> Grams:
-    names, places = np.unique(np.concatenate([parcel.names for parcel in parcels]), return_inverse=True)
-    places = np.split(places.astype(np.int32), np.cumsum([len(parcel.names) for parcel in parcels])[:-1])
-    renamed = [[place[column] for column in parcel.columns] for place, parcel in zip(places, parcels, strict=True)]
-    columns = [np.concatenate(pieces) for pieces in zip(*renamed, strict=True)]
+    names, columns, (counts,), _ = concatenate(parcels)
     distinct, groups = rank_rows(columns)
-    counts = np.bincount(groups, np.concatenate([parcel.counts for parcel in parcels])).astype(np.int64)
-    return Grams(names, [column[distinct] for column in columns], counts)
+    return Grams(names, [column[distinct] for column in columns], [np.bincount(groups, counts).astype(np.int64)])
 
 
 def add_up(parcels: Iterable[Grams], length: int) -> Grams:
-    """The total count of each n-gram. Memory follows the distinct n-grams, however many parcels repeat them."""
+    """The sorted n-grams with their total counts. Memory follows the distinct ones, however often they repeat."""
     nothing = np.empty(0, np.int64)
-    held, rows = [Grams(nothing, [nothing] * length, nothing)], 0
+    held, rows = [Grams(nothing, [nothing] * length, [nothing])], 0
     for parcel in parcels:
         held.append(parcel)
-        rows += len(parcel.counts)
-        if rows > max(_ROWS_BEFORE_FOLDING, len(held[0].counts)):
+        rows += parcel.size
+        if rows > max(_ROWS_BEFORE_FOLDING, held[0].size):
             held, rows = [_fold(held)], 0
     return _fold(held)
 
@@ -115,13 +144,13 @@ class Block(NamedTuple):
         return offsets_of(self.lengths)[:-1]
 
     def grams(self, length: int) -> tuple[Grams, np.ndarray]:
-        """The distinct n-grams of that length, and for each token the one that ends with it."""
+        """The distinct n-grams of that length with their counts, and for each token the one that ends with it."""
         if length == 1:
-            return Grams(self.names, [np.arange(len(self.names))], np.bincount(self.tokens)), self.tokens
+            return Grams(self.names, [np.arange(len(self.names))], [np.bincount(self.tokens)]), self.tokens
         columns = [self.tokens]
         while len(columns) < length:
             before = np.roll(columns[0], 1)
             before[self.starts] = 0
             columns.insert(0, before)
         distinct, groups = rank_rows(columns)
-        return Grams(self.names, [column[distinct] for column in columns], np.bincount(groups)), groups
+        return Grams(self.names, [column[distinct] for column in columns], [np.bincount(groups)]), groups

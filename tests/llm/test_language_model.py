@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm import exchange
 from riskloom.llm.language_model import DISCOUNT, NgramModel, score_documents, train_model
 from riskloom.llm.ngrams import pack, unpack
 from riskloom.llm.tasks import locate
@@ -86,8 +87,9 @@ def test_a_mapped_trie_holds_exactly_its_ngrams(tmp_path):
     assert leaves.tolist() == [stored.index(gram) if gram in stored else -1 for gram in everything]
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(1, 10**6), (2, 10**6), (3, 1500), (4, 4000)])
-def test_scores_match_brute_force_however_the_model_is_sharded(spark, tmp_path, order, shard_tokens):
+@pytest.mark.parametrize(("order", "shard_tokens", "fan_out"), [(1, 10**6, 256), (3, 1500, 2), (4, 4000, 256)])
+def test_scores_match_brute_force_however_they_are_routed(spark, tmp_path, monkeypatch, order, shard_tokens, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     rows = [(number, prose(150, number, 300)) for number in range(40)] + [(50, "so it goes " * 900)] + odd_rows(2000)
     training = [row for number, row in enumerate(rows) if number % 7 != 2]
     train_model(table(spark, training), str(tmp_path), order, shard_tokens=shard_tokens, block_bytes=8000)
@@ -119,3 +121,5 @@ def test_a_model_of_nothing_knows_no_token(spark, tmp_path):
     rows = [(1, "a b"), (2, None)]
     model = train_model(table(spark, []), str(tmp_path))
     assert_same_scores(score_documents(table(spark, rows), model), by_brute_force([], rows, model.order))
+    with pytest.raises(FileExistsError):
+        train_model(table(spark, rows), str(tmp_path))
