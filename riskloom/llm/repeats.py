@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import SLICE_BYTES, SubstringHashes, changes, flat_bytes, text_slices
 from riskloom.llm.suffix_array import Excerpt, anchored_suffixes, maximal_repeats, sorted_suffixes
-from riskloom.llm.tables import document_key, in_groups, store, stored_briefly, whole_text
+from riskloom.llm.tables import document_key, in_groups, store, store_bucketed, stored_briefly, whole_text
 from riskloom.llm.tasks import Batches, map_batches, map_rows
 from riskloom.operators.skew import hot_keys_from_counts, salted_join
 
@@ -259,7 +259,7 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_limit: in
     Occurrences may overlap and may lie in one document, but none crosses from one into another.
     `bucket_limit` bounds the distinct excerpts that a task sorts at once, and has no effect on the spans.
     """
-    texts = _texts(docs)
+    texts = store_bucketed(_texts(docs), "doc_key", "texts")
     excerpts = _cut_out(texts, _shared_places(texts, min_length), min_length)
     excerpts = _split_crowded_buckets(excerpts, min_length, bucket_limit)
     return Repeats(texts, excerpts, _scan(excerpts, sorted_suffixes, min_length), min_length)

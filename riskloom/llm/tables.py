@@ -1,9 +1,10 @@
 """Document columns and intermediate tables that the corpus operators share."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from riskloom.workspace import new_folder
@@ -27,25 +28,42 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(unwanted, document_key() == unwanted["doc_key"], "left_anti")
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def _writing(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """Nothing reads the shuffles behind a written table again, so their disk is released at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield rows.write.format("parquet").option("compression", "zstd")
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with _writing(rows) as writer:
+        writer.save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into the shared workspace, where the table outlives any executor.
-
-    Nothing reads the shuffles behind a written table again, so their disk is released at once.
-    """
+    """Compute `rows` once into the shared workspace, where the table outlives any executor."""
     return _write(rows, new_folder(rows.sparkSession, label))
 
 
+def store_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like `store`, in buckets by `key`, so that no later join on that key has to shuffle these rows."""
+    spark, name = rows.sparkSession, f"riskloom_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with _writing(rows.repartition(buckets, key)) as writer:
+        writer.bucketBy(buckets, key).saveAsTable(name, path=new_folder(spark, label))
+    # Only a catalog entry can declare buckets. The table is external, so it stays readable without one.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `store`, for a large table that is deleted after the block. Store whatever is derived from it."""
