@@ -78,7 +78,7 @@ def salted_join(
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join of distinct rows in which a key may have many rows on both sides. Both should be stored.
+    """An inner join of distinct rows in which a key may have many rows on both sides. Both are read twice.
 
     The pairs of a hot key form a grid that is cut into tiles about as long as they are wide. Every row
     is copied to one strip of tiles, so each pair meets exactly once.

@@ -12,7 +12,7 @@ from riskloom.functions.verdicts import is_alert
 from riskloom.models.trees import FraudModel
 from riskloom.operators.messages import readable_messages
 from riskloom.operators.scoring import score
-from riskloom.operators.skew import tiled_join
+from riskloom.operators.skew import salted_join, tiled_join
 from riskloom.schema import ACCOUNT_FIELDS, MESSAGE_ID, MESSAGE_ID_SCHEMA, UNLABELLED_FIELDS
 from riskloom.session import column_names
 from riskloom.sources import files
@@ -161,11 +161,13 @@ def _pair_up(transfer_legs: DataFrame, cashout_legs: DataFrame, within: timedelt
 
 
 def _legs_around(legs: ParquetTable, batch: DataFrame, within: timedelta) -> DataFrame:
-    """The stored legs of the days on which a partner of one in `batch` can have been sent."""
+    """The stored legs that share an account with one in `batch`, in the same time slot or the next on either side."""
     first, last = (F.to_date(F.col("sent_at") + F.lit(shift)) for shift in (-within, within))
     days = {day for (day,) in batch.select(F.explode(F.sequence(first, last))).distinct().collect()}
-    table = DayTable(batch.sparkSession, legs.path, legs.layout.schema)
-    return table.read_days(days.intersection(table.days()))
+    table, slot = DayTable(batch.sparkSession, legs.path, legs.layout.schema), _time_slot(within)
+    places = batch.select("account", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+    stored = table.read_days(days.intersection(table.days())).withColumn("slot", slot)
+    return salted_join(stored, places, ["account", "slot"])
 
 
 def start_escalations(
@@ -189,14 +191,17 @@ def start_escalations(
     legs = ParquetTable(spark, f"{run.checkpoint}/legs", _LEGS)
 
     @with_cached_batch
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        legs.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        nearby, is_new = _legs_around(legs, batch, within), F.col("batch_id") == batch_id
-        new, old = nearby.where(is_new), nearby.where(~is_new)
+    def pair(nearby: DataFrame, batch_id: int) -> None:
+        new, old = nearby.where(F.col("batch_id") == batch_id), nearby.where(F.col("batch_id") < batch_id)
         pairs = _pair_up(new, nearby, within).union(_pair_up(old, new, within))
         folder = f"{path}/batch_id={batch_id}"
         if files.exists(spark, folder):
             pairs = pairs.exceptAll(files.read_or_empty(spark, folder, ESCALATION_SCHEMA))
         pairs.write.mode("append").parquet(folder)
 
-    return run.for_each_batch(messages.select(*MESSAGE_ID, *roles, "amount", "sent_at", "batch_date"), pair)
+    @with_cached_batch
+    def store(batch: DataFrame, batch_id: int) -> None:
+        legs.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        pair(_legs_around(legs, batch, within), batch_id)
+
+    return run.for_each_batch(messages.select(*MESSAGE_ID, *roles, "amount", "sent_at", "batch_date"), store)
