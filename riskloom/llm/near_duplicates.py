@@ -21,7 +21,7 @@ from riskloom.llm.arrays import flat_bytes, flips, ranges, split_words, text_sli
 from riskloom.llm.tables import document_key, in_groups, store, whole_text
 from riskloom.llm.tasks import Batches, map_batches
 from riskloom.operators.graphs import connected_components
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import hot_keys_from_counts, salted_join
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -142,14 +142,15 @@ def link_fingerprints(
 
     one_in = max(1, bucket_limit // _SAMPLED_AT_LIMIT)
     sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0)
-    sizes = _keyed(sample, golay.fuzzy_keys).groupBy("key").count()
-    crowded = store(sizes.where(F.col("count") * one_in > bucket_limit).select("key"), "crowded-keys")
+    sizes = _keyed(sample, golay.fuzzy_keys).groupBy("key").agg((F.count("*") * one_in).alias("size"))
+    crowded = store(sizes.where(F.col("size") > bucket_limit), "crowded-keys")
     keyed = _keyed(fingerprints, golay.fuzzy_keys)
     if crowded.isEmpty():
         return links(keyed)
-    family = store(keyed.join(crowded, "key", "left_semi").select("fingerprint").distinct(), "crowded-fingerprints")
+    marked = salted_join(keyed, crowded, ["key"], "left", hot_keys_from_counts(crowded, ["key"], "size"))
+    family = store(marked.where(F.isnotnull("size")).select("fingerprint").distinct(), "crowded-fingerprints")
     half_way = partial(_midpoint_keys, masks=flips(64, (max_distance + 1) // 2))
-    return links(keyed.join(crowded, "key", "left_anti")).union(links(_keyed(family, half_way)))
+    return links(marked.where(F.isnull("size")).drop("size")).union(links(_keyed(family, half_way)))
 
 
 def group_near_duplicates(

@@ -149,11 +149,12 @@ def _split_crowded_buckets(excerpts: DataFrame, min_length: int, bucket_limit: i
     """A passage that very many documents share has different surroundings in each. Spread those over tasks."""
     for windows in _NARROWED_WINDOWS:
         sizes = excerpts.groupBy("bucket").agg(F.count_distinct("excerpt_id").alias("size"))
-        crowded = store(sizes.where(F.col("size") > bucket_limit).select("bucket"), "crowded-buckets")
+        crowded = store(sizes.where(F.col("size") > bucket_limit), "crowded-buckets")
         if crowded.isEmpty():
             break
-        narrowed = _narrow(excerpts.join(crowded, "bucket", "left_semi"), min(windows, min_length), min_length)
-        excerpts = excerpts.join(crowded, "bucket", "left_anti").unionByName(store(narrowed, "narrowed-excerpts"))
+        marked = salted_join(excerpts, crowded, ["bucket"], "left")
+        narrowed = _narrow(marked.where(F.isnotnull("size")), min(windows, min_length), min_length)
+        excerpts = marked.where(F.isnull("size")).unionByName(store(narrowed, "narrowed-excerpts")).drop("size")
     return excerpts
 
 

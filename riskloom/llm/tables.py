@@ -32,12 +32,15 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def _writing(rows: DataFrame) -> Iterator[DataFrameWriter]:
     """Nothing reads the shuffles behind a written table again, so their disk is released at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    was_off = settings.get(_RELEASE_SHUFFLES) == "false"
     try:
+        # Only a write that turned the setting on turns it off, so that concurrent ones cannot leave it on.
+        if was_off:
+            settings.set(_RELEASE_SHUFFLES, "true")
         yield rows.write.format("parquet").option("compression", "zstd")
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        if was_off:
+            settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:

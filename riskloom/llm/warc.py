@@ -124,9 +124,12 @@ def write_archives(
     Read the listed files, not the folder.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    is_large = F.length("payload") >= layout.revisit_bytes
+    # A small payload has nothing to find, so it joins on its page id and its copies do not meet in one task.
+    digest = F.when(is_large, F.sha1("payload")).otherwise(F.col("page_id").cast("string"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("digest", digest)
     repeated = (
-        rows.where(F.length("payload") >= layout.revisit_bytes)
+        rows.where(is_large)
         .groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
