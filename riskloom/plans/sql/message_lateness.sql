@@ -5,8 +5,8 @@ WITH arrived AS (
         USING (topic_partition, topic_offset)
 ),
 timed AS (
-    SELECT *, (SELECT max(sent_at) FROM arrived earlier WHERE earlier.arrived_at < own.arrived_at) - sent_at AS lateness
-    FROM arrived own
+    SELECT *, if(arrived_at IS NULL, NULL, max(sent_at) OVER earlier - sent_at) AS lateness FROM arrived
+    WINDOW earlier AS (ORDER BY arrived_at NULLS LAST RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
 )
 SELECT limit_minutes, count(*) FILTER (lateness > to_minutes(limit_minutes)) AS later_messages,
        count(*) FILTER (lateness > to_minutes(limit_minutes) AND route = 'alert') AS later_alerts,
