@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from riskloom.llm import golay
 from riskloom.llm.arrays import flat_bytes, flips, ranges, split_words, text_slices
-from riskloom.llm.tables import document_key, in_groups, store, whole_text
+from riskloom.llm.tables import document_key, in_groups, store, whole_text, without_documents
 from riskloom.llm.tasks import Batches, map_batches
 from riskloom.operators.graphs import connected_components
 from riskloom.operators.skew import hot_keys_from_counts, salted_join
@@ -189,8 +189,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of `docs` for each group of near copies: that with the lowest id, once even if it is repeated."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    leaders = store(groups.where("doc_key = component_key").groupBy("doc_key").count(), "leaders")
+    is_leader = (F.col("doc_key") == F.col("component_key")).alias("is_leader")
+    surplus = store(groups.groupBy("doc_key", is_leader).count().where("NOT is_leader OR count > 1"), "surplus")
+    kept, repeated = without_documents(docs, surplus), surplus.where("is_leader")
+    if repeated.isEmpty():
+        return kept
     rows = docs.select(document_key().alias("doc_key"), F.struct("*").alias("document"))
-    if not leaders.where("count > 1").isEmpty():
-        rows = rows.dropDuplicates(["doc_key"])
-    return rows.join(leaders, "doc_key", "left_semi").select("document.*")
+    return kept.union(rows.join(repeated, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select("document.*"))
