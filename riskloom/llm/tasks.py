@@ -21,6 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 _CODE_ARCHIVE = "riskloom-code.zip"
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 4 * 2**20
+_ITEM_BYTES = {bytes: 1, list: 100}
 _shipping = threading.Lock()
 
 
@@ -69,6 +70,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
     def apply(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(list(map(typed, columns, fields.types)), schema=fields)
+        # The worker lives on, and would keep the memory of its largest task from the rest of the executor.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -87,11 +91,11 @@ def as_tuples(batches: Batches) -> Iterator[tuple]:
 
 
 def as_columns(rows: Iterable[Sequence]) -> Iterator[list]:
-    """Gather rows into batches of columns, bounded both in rows and in the bytes of their binary values."""
+    """Gather rows into batches of columns, bounded both in rows and in the size of their binary and list values."""
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += sum(len(value) for value in row if isinstance(value, bytes))
+        size += sum(len(value) * _ITEM_BYTES[type(value)] for value in row if type(value) in _ITEM_BYTES)
         if len(held) >= _BATCH_ROWS or size >= _BATCH_BYTES:
             yield list(zip(*held, strict=True))
             held, size = [], 0

@@ -16,7 +16,7 @@ TOKEN = np.dtype("<u4")
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 750_000, 2**24
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 400_000, 2**23
 _WORDS_PER_CALL = 100
 
 
