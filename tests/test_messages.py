@@ -53,6 +53,12 @@ def test_mistyped_accounts_and_labels_are_null_but_leave_the_message_readable(sp
     assert [[row[name] for name in wrong] for row in rows] == [[None, None, None, None, 3], list(right.values())]
 
 
+def test_infinite_money_is_published_as_a_json_number(spark):
+    row = transaction(amount=math.inf, oldbalanceOrg=-math.inf, type='"amount":"Infinity"', nameOrig="Infinity")
+    (payload,) = frame(spark, "daily_transactions", filed([row])).select(encode_payload()).first()
+    assert json.loads(payload, parse_constant=str) == row
+
+
 def test_parsed_fields_can_be_filtered_and_pruned_around_scoring(odd):
     messages = readable_messages(odd.messages(), ACCOUNT_FIELDS)
     alerted = score(messages.where("type = 'TRANSFER'"), odd.production).where("score > 0.5")

@@ -44,6 +44,16 @@ def test_values_that_databases_refuse_do_not_fail_a_write(spark):
     assert_same_rows(table.read().collect(), [(0, 1, "a\ufffdb", INF), (0, 2, None, -INF), (0, 3, "", 0.1)])
 
 
+def test_a_database_table_is_read_over_several_connections(spark, capsys):
+    table = JdbcTable(spark, embedded_database(spark), "notes", NOTES, connections=4)
+    rows = spark.range(100).selectExpr("id % 3 AS topic_partition", "id AS topic_offset", "'a' AS note")
+    table.add(rows)
+    for stored in (table.read(), table.read_near(rows)):
+        stored.explain("formatted")
+        assert "numPartitions=4" in capsys.readouterr().out
+        assert stored.count() == 100
+
+
 def test_only_nearby_offsets_are_searched_for_repeats(spark):
     batch = small_table(spark, [(0, 10, ""), (0, 12, ""), (1, 900, "")], NOTES.schema)
     stored = small_table(spark, [(0, 9, ""), (0, 11, "near"), (0, 900, ""), (1, 11, ""), (2, 11, "")], NOTES.schema)
