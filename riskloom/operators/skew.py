@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is no burden for a single task.
-HOT_KEY_ROWS = 10_000
+HOT_KEY_ROWS = 1_000
 
 # Beyond the busiest 100 keys, none holds over 1% of the rows. Adaptive skew joins take care of those.
 _MOST_HOT_KEYS = 100
