@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.jobs.compaction import ROWS_PER_FILE, compact
 from riskloom.jobs.daily import ingest_folder, rescore_history, resume_daily, run_daily
 from riskloom.jobs.decisions import decide_requests
 from riskloom.jobs.publishing import publish_transactions
@@ -44,6 +45,9 @@ STREAM_JOBS = {
     "escalations": "Pair alerted transfers with the cash-outs that follow them.",
 }
 
+# The stream tables that are filed by day, by the names of their folders.
+DAY_TABLES = {"archive": tables.ARCHIVE, "archive_rejects": alerts.REJECTS, "scores": tables.SCORES}
+
 _LAKE_HELP = "root of the bronze, silver and gold tables"
 
 
@@ -132,6 +136,20 @@ def recover(spark: SparkSession, args: Arguments) -> None:
         print(f"{count} {outcome}")
 
 
+def compact_table(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a stream's table, day by day. The stream may keep running."""
+    for day, counts in compact(_day_table(spark, args), args.rows_per_file, args.day).items():
+        print(f"{day} from {counts.before} files to {counts.after}")
+
+
+def list_superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the files of a stream's table that compactions have replaced, and that may be expired."""
+    table = _day_table(spark, args).as_days()
+    for day in table.days():
+        for path in table.compactions.superseded(day):
+            print(path)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = available_queries()[args.name](spark, args.data)
@@ -147,6 +165,10 @@ def _topic(spark: SparkSession, args: Arguments) -> Topic:
     return FolderTopic(spark, args.topic_folder)
 
 
+def _day_table(spark: SparkSession, args: Arguments) -> ParquetTable:
+    return ParquetTable(spark, f"{args.output}/{args.table}", DAY_TABLES[args.table])
+
+
 def _alert_outputs(spark: SparkSession, args: Arguments) -> alerts.AlertOutputs:
     outputs = alerts.AlertOutputs.in_folder(spark, args.output)
     if not args.jdbc_url:
@@ -193,6 +215,11 @@ def _add_database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--jdbc-options", type=_options_file, default={}, help="JSON file of connector options")
 
 
+def _add_day_table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=DAY_TABLES)
+    parser.add_argument("--output", required=True, help="root of the stream's tables")
+
+
 def _add_topic_options(parser: argparse.ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
@@ -274,6 +301,13 @@ def build_parser() -> argparse.ArgumentParser:
     _add_database_options(parser)
     _add_model_options(parser)
 
+    parser = command("compact", compact_table)
+    parser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    parser.add_argument("--day", nargs="+", type=date.fromisoformat, help="days to look at (default: all)")
+    _add_day_table_options(parser)
+
+    _add_day_table_options(command("superseded", list_superseded))
+
     purposes = {name: function.__doc__ for name, function in sorted(available_queries().items())}
     parser = command("query", query, purposes)
     parser.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")

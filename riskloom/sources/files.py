@@ -40,6 +40,13 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """What matches a glob pattern below `folder`; nothing if the folder is absent."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")

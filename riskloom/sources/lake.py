@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.schema import ALL_FIELDS, INCOMING_SCHEMA, UNLABELLED_FIELDS, ddl
 from riskloom.session import column_names, small_table
 from riskloom.sources import files
+from riskloom.sources.day_files import CompactionLog
 
 BRONZE_SCHEMA = f"row_id bigint, batch_date date, file_name string, {ddl(ALL_FIELDS)}"
 SILVER_SCHEMA = f"row_id bigint, batch_date date, {ddl(UNLABELLED_FIELDS)}"
@@ -61,27 +62,43 @@ class DayTable:
     def columns(self) -> list[str]:
         return column_names(self.schema)
 
+    @property
+    def compactions(self) -> CompactionLog:
+        return CompactionLog(self.spark, self.path)
+
     def replace_days(self, rows: DataFrame) -> None:
         """Store the days that occur in `rows`, in place of what they held. Other days are not touched."""
+        if self.compactions.exists():
+            raise ValueError(f"{self.path} is a stream's compacted table, which can only be appended to")
         _replace_partitions(rows.select(*self.columns), self.path, "batch_date")
 
     def days(self) -> list[date]:
         """The stored days, earliest first."""
         partitions = files.find(self.spark, self.path, "batch_date=*")
-        return [date.fromisoformat(partition.name.partition("=")[2]) for partition in partitions]
+        written = {date.fromisoformat(partition.name.partition("=")[2]) for partition in partitions}
+        return sorted(written.union(self.compactions.days()))
+
+    def require(self, days: Iterable[date]) -> list[date]:
+        """The given days, earliest first. One that is not stored is an error."""
+        wanted = set(days)
+        if absent := wanted.difference(self.days()):
+            raise MissingDayError(self.path, absent)
+        return sorted(wanted)
 
     def read(self) -> DataFrame:
         """All stored days."""
+        if self.compactions.exists():
+            return self.read_days(self.days())
         return files.read_or_empty(self.spark, self.path, self.schema)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of the given days. The files of other days are not even listed."""
-        wanted = set(days)
+        wanted = self.require(days)
         if not wanted:
             return small_table(self.spark, [], self.schema)
-        if absent := wanted.difference(self.days()):
-            raise MissingDayError(self.path, absent)
-        partitions = [f"{self.path}/batch_date={day}" for day in sorted(wanted)]
+        if self.compactions.exists():
+            return self.compactions.read(map(self.compactions.files_of, wanted), self.schema, self.columns)
+        partitions = [f"{self.path}/batch_date={day}" for day in wanted]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*partitions).select(*self.columns)
 
@@ -96,9 +113,12 @@ class DayTable:
         """What is stored for each day. Only file footers are read."""
         if not files.exists(self.spark, self.path):
             return {}
-        written_at = F.unix_micros("_metadata.file_modification_time")
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        per_day = stored.groupBy("batch_date").agg(F.count("*"), F.max(written_at))
+        columns = ["batch_date", F.unix_micros("_metadata.file_modification_time").alias("written_at")]
+        if self.compactions.exists():
+            stored = self.compactions.read(map(self.compactions.files_of, self.days()), self.schema, columns)
+        else:
+            stored = self.spark.read.schema(self.schema).parquet(self.path).select(columns)
+        per_day = stored.groupBy("batch_date").agg(F.count("*"), F.max("written_at"))
         return {day: StoredDay(rows, written) for day, rows, written in per_day.collect()}
 
 

@@ -100,15 +100,20 @@ class ParquetTable(AppendOnlyTable):
     def by_day(self) -> bool:
         return "batch_date" in self.layout.columns
 
+    def as_days(self) -> DayTable:
+        if not self.by_day:
+            raise ValueError(f"{self.path} is not filed by day")
+        return DayTable(self.spark, self.path, self.layout.schema)
+
     def read(self) -> DataFrame:
-        return files.read_or_empty(self.spark, self.path, self.layout.schema)
+        return self.as_days().read() if self.by_day else files.read_or_empty(self.spark, self.path, self.layout.schema)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return self.read()
         if not self.by_day:
             return super().read_near(rows)
-        table = DayTable(self.spark, self.path, self.layout.schema)
+        table = self.as_days()
         return table.read_days(days_in(rows).intersection(table.days())).where(self.layout.surroundings(rows))
 
     def append(self, rows: DataFrame) -> None:
