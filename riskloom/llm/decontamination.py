@@ -135,8 +135,12 @@ class _ItemIndex:
         self._sieve = np.zeros(2 ** (64 - int(self._sieve_shift)), bool)
         self._sieve[self._known >> self._sieve_shift] = True
 
-    def _promising_windows(self, texts: _Shingled) -> Iterator[tuple[int, np.ndarray]]:
-        """Spare the fingerprints of windows in which too little weight occurs in any item for them to verify."""
+    def _promising_windows(self, texts: _Shingled) -> Iterator[tuple[int, int, np.ndarray]]:
+        """An item size, and the length and starts of some windows for it. A shorter text is one window as a whole.
+
+        This spares the fingerprints of windows in which too little weight occurs in any item for them to verify.
+        """
+        text_sizes = texts.words.counts - self._shingle_words + 1
         sifted = np.flatnonzero(self._sieve[(texts.hashes >> self._sieve_shift).view(np.int64)])
         size_bits = self._size_bits[positions_in(self._known, texts.hashes[sifted])]
         present, all_weight = int(np.bitwise_or.reduce(size_bits)), offsets_of(texts.weights)
@@ -147,25 +151,30 @@ class _ItemIndex:
             starts = starts[starts >= 0]
             text_ends = texts.words.offsets[np.searchsorted(texts.words.offsets, starts, "right")]
             starts = starts[starts + size + self._shingle_words - 1 <= text_ends]
-            hit_weight = offsets_of(texts.weights[hits])
-            known = hit_weight[np.searchsorted(hits, starts + size)] - hit_weight[np.searchsorted(hits, starts)]
-            starts = starts[known / (all_weight[starts + size] - all_weight[starts]) >= self._matching.min_similarity]
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                yield size, starts[first : first + _WINDOWS_AT_ONCE]
+            short = np.flatnonzero((text_sizes > 0) & (text_sizes < size))
+            lengths = np.concatenate([np.full(len(starts), size), text_sizes[short]])
+            starts = np.concatenate([starts, texts.words.offsets[short]])
+            hit_weight, ends = offsets_of(texts.weights[hits]), starts + lengths
+            known = hit_weight[np.searchsorted(hits, ends)] - hit_weight[np.searchsorted(hits, starts)]
+            is_promising = known / (all_weight[ends] - all_weight[starts]) >= self._matching.min_similarity
+            for length in np.unique(lengths[is_promising]).tolist():
+                chosen = starts[is_promising & (lengths == length)]
+                for first in range(0, len(chosen), _WINDOWS_AT_ONCE):
+                    yield size, length, chosen[first : first + _WINDOWS_AT_ONCE]
 
     def matches(self, documents: pa.Array) -> Iterator[tuple]:
         """The best window for each text and item: row, item id, similarity, distance, first word and words."""
         texts = _Shingled(documents, self._shingle_words)
         best: dict[tuple[int, int], tuple] = {}
-        for size, starts in self._promising_windows(texts):
+        for size, length, starts in self._promising_windows(texts):
             members, index = self._by_size[size]
             rows = np.searchsorted(texts.words.offsets, starts, "right") - 1
-            for distance, window, member in index.search(texts.fingerprints(starts, size)):
+            for distance, window, member in index.search(texts.fingerprints(starts, length)):
                 row, item, start = int(rows[window]), int(members[member]), int(starts[window])
                 so_far = best.get((row, item), (0,))[0]
                 if so_far == 1:
                     continue
-                one, other = texts.bag(start, size), self._items.bag(self._items.words.offsets[item], size)
+                one, other = texts.bag(start, length), self._items.bag(self._items.words.offsets[item], size)
                 similarity = (one & other).total() / (one | other).total()
                 if similarity >= self._matching.min_similarity and similarity > so_far:
                     first_word = start - int(texts.words.offsets[row])
@@ -226,7 +235,7 @@ def find_benchmark_passages(
     Returns `doc_id`, `doc_key`, `item_id`, `similarity`, the fingerprints' `distance`, and the window's
     `first_word` and number of `words`. Case and ASCII punctuation are ignored. An item shorter than a
     shingle must occur word for word, one without words matches nothing, and a repeated item counts once.
-    A text shorter than an item has no window for it.
+    A text shorter than an item is compared with it as a whole.
 
     The benchmark is broadcast in blocks of at most `block_bytes`, each of which takes one pass over the
     documents. These are never shuffled.

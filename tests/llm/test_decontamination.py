@@ -37,7 +37,8 @@ def by_brute_force(rows, items):
         width = min(len(item), 5)
         wanted = weights(item, width)
         for doc_id, words in ((row[0], letters(row[1])) for row in rows if item):
-            windows = (weights(words[start : start + len(item)], width) for start in range(len(words) - len(item) + 1))
+            starts = range(max(len(words) - len(item), 0) + 1)
+            windows = (weights(words[start : start + len(item)], width) for start in starts)
             best = max(((window & wanted).total() / (window | wanted).total() for window in windows), default=0)
             if best >= 0.8:
                 yield doc_id, item_id, best
@@ -71,6 +72,14 @@ def test_matches_are_those_of_brute_force(spark, block_bytes):
     assert sum(similarity < 1 for _, _, similarity in expected) >= 15
 
 
+def test_a_text_that_is_most_of_an_item_matches_and_a_small_part_does_not(spark):
+    cuts = [slice(1, None), slice(None, -1), slice(None, 8), slice(None, 4)]
+    rows = [(10 * item + kind, " ".join(text.split()[cut])) for item, text in ITEMS for kind, cut in enumerate(cuts)]
+    found = bag(find_benchmark_passages(table(spark, rows), benchmark(spark)).select("doc_id", "item_id", "similarity"))
+    assert found == bag(by_brute_force(rows, ITEMS))
+    assert {doc_id for doc_id, _, _ in found} == {doc_id for doc_id, _ in rows if doc_id % 10 < 2}
+
+
 def test_a_smaller_radius_gives_up_edited_passages_but_never_exact_ones(spark):
     rows = [(1, f"one two {ITEMS[9][1]}"), (2, edited(ITEMS[9][1], 40))]
     found = find_benchmark_passages(table(spark, rows), benchmark(spark), Matching(radius=0))
