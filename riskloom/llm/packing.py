@@ -28,7 +28,7 @@ END_ID = 1
 LANE_DOCUMENTS = 8192
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-_ENCODED_BYTES_AT_ONCE = 2**22
+_ENCODED_BYTES_AT_ONCE = 2**20
 
 
 class Piece(NamedTuple):

@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -82,6 +83,22 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(map(self._tokenise, runs)), TOKEN)
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Remembered words probe a hash table of these, and so need none of their own."""
+        places = pc.index_in(self._words, words)
+        familiar = places.drop_null().to_numpy()
+        unfamiliar = np.delete(np.arange(len(words)), familiar)
+        new_words = words.take(unfamiliar)
+        new_ids = self._ids_of(new_words)
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+
+        free_bytes = _REMEMBERED_BYTES - len(flat_bytes(self._words)[0])
+        fitting = np.searchsorted(flat_bytes(new_words)[1], free_bytes, "right") - 1
+        if room := min(_REMEMBERED_WORDS - len(self._words), fitting):
+            self._words = pa.concat_arrays([self._words, new_words[:room]])
+            self._ids = pa.concat_arrays([self._ids, new_ids[:room]])
+        return ids.take(np.argsort(np.concatenate([familiar, unfamiliar])))
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._by_word:
@@ -91,10 +108,6 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        familiar = len(self._words)
-        words = pa.concat_arrays([self._words, strings_between(data, cuts)]).dictionary_encode()
-        known_ids = pa.concat_arrays([self._ids, self._ids_of(words.dictionary[familiar:])])
-        kept = min(_REMEMBERED_WORDS, np.searchsorted(flat_bytes(words.dictionary)[1], _REMEMBERED_BYTES) - 1)
-        self._words, self._ids = words.dictionary[:kept], known_ids[:kept]
-        ids = known_ids.take(words.indices[familiar:])
+        words = strings_between(data, cuts).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets[1:-1])])

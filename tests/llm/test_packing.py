@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from riskloom.llm import tokens
 from riskloom.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, default_tokenizer, pack_documents
 from riskloom.llm.tokens import TOKEN, Encoder
 from tests.llm.corpus import bag, odd_rows, prose, table
@@ -30,6 +31,16 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     check()
 
 
+@pytest.mark.parametrize("limit", ["_REMEMBERED_WORDS", "_REMEMBERED_BYTES"])
+def test_the_ids_stay_right_once_no_more_words_can_be_remembered(monkeypatch, limit):
+    monkeypatch.setattr(tokens, limit, 150)
+    definition = Path(default_tokenizer()).read_text(encoding="utf-8")
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    for text in [prose(100, seed) for seed in (1, 1, 2, 3, 4, 5, 1)] + [""]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < len(encoder._words) <= 150
+
+
 @given(st.lists(st.integers(1, 12), max_size=60))
 @settings(deadline=None)
 def test_each_placement_minimises_the_sum_of_squares(sizes):
