@@ -1,28 +1,22 @@
 """Running Python inside Spark tasks: shipping the code, batching rows and reaching shared files."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.sources import files
-from riskloom.workspace import new_folder
+from riskloom.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
-_CODE_ARCHIVE = "riskloom-code.zip"
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 4 * 2**20
 _ITEM_BYTES = {bytes: 1, list: 100}
-_shipping = threading.Lock()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -40,21 +34,6 @@ def create_file(path: str) -> pa.NativeFile:
     return system.open_output_stream(location, compression=None)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that it need not be installed there."""
-    with _shipping:
-        if any(name.endswith(_CODE_ARCHIVE) for name in spark.sparkContext.listFiles):
-            return
-        package = Path(__file__).parents[1]
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        path = f"{new_folder(spark, 'code')}/{_CODE_ARCHIVE}"
-        files.create(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

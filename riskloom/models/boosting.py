@@ -1,4 +1,4 @@
-"""Fitting the fraud model with MLlib's gradient-boosted trees.
+"""Fitting the fraud model with gradient-boosted trees, as an MLlib pipeline.
 
 The fitted pipeline is exported as a `FraudModel`, so new and old versions are stored and served in
 the same way.
@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.balances import FeatureStep
 from riskloom.functions.measures import is_fraud
 from riskloom.functions.values import all_finite, count_total, sql_double
+from riskloom.models.classifier import BinnedBoosting
 from riskloom.models.trees import FraudModel, Split, Tree
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.features import BalanceFeatures, feature_assembler, with_model_inputs
@@ -28,11 +28,13 @@ from riskloom.workspace import materialize, new_folder
 # All that a fit needs of a transaction.
 EXAMPLE_COLUMNS = (*RAW_FEATURES, "isFraud")
 
-# Fitting makes one pass per tree level, so tasks should be neither tiny nor too large to cache.
+# Rows are read several times to be binned, so tasks should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _MOST_SMALL_TASKS = 256
 _MOST_FITS_AT_ONCE = 12
+# A fit caches each row twice, as values and as bins, in some 80 bytes together.
+_CACHED_ROWS_PER_CORE = 6_000_000
 
 # MLlib takes only finite features, so larger ones are clipped to this, and missing ones stand in at its negative.
 _LARGEST_FEATURE = 1e300
@@ -110,7 +112,7 @@ def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
 
     weight = F.col("copies") * F.when(is_fraud(), fraud_weight).otherwise(1.0)
     usable = checked.where("usable").select(*EXAMPLE_COLUMNS, weight.alias("weight"))
-    classifier = GBTClassifier(
+    classifier = BinnedBoosting(
         labelCol="isFraud",
         weightCol="weight",
         maxIter=settings.trees,
@@ -133,7 +135,7 @@ def fit_variants(examples: DataFrame, variants: Mapping[Hashable, tuple[Column,
     A small fit leaves most cores idle, so several run at once, but only as many as can be cached.
     """
     spark = examples.sparkSession
-    room = spark.sparkContext.defaultParallelism * _MOST_ROWS_PER_TASK // max(examples.count(), 1)
+    room = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE // max(examples.count(), 1)
 
     def fit(key: Hashable) -> Fit:
         chosen, settings = variants[key]
