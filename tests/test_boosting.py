@@ -41,7 +41,10 @@ def level_cost(spark, examples):
             total.update(tasks=stage.numCompleteTasks(), read=stage.inputBytes(), returned=stage.resultSize())
         return total
 
-    return cost(2) - cost(1)
+    # Saving a larger tree takes more tasks too, but no pass over the rows.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("riskloom.models.boosting.export_model", lambda *_: None)
+        return cost(2) - cost(1)
 
 
 def test_the_trees_are_those_of_mllib(examples, monkeypatch):
@@ -59,3 +62,8 @@ def test_the_trees_are_those_of_mllib(examples, monkeypatch):
 
 def test_a_level_reads_a_few_bytes_of_every_row(level_cost):
     assert 10 * ROWS < level_cost["read"] < 40 * ROWS
+
+
+def test_a_level_is_reported_by_no_more_tasks_than_its_rows_need(level_cost):
+    assert level_cost["tasks"] == 1
+    assert level_cost["returned"] < 15_000
