@@ -72,9 +72,10 @@ def tune_by_cross_validation(
     rows = labelled(history).withColumn("fold", own_fold)
     examples = prepare_examples(rows, "fold")
 
+    outside = {fold: F.col("fold") != fold for fold in folds}
     # Boosting only appends trees, so the longest fit of each depth and fold contains the shorter ones.
     variants = {
-        (depth, fold): (F.col("fold") != fold, replace(settings, max_depth=depth, trees=max(tree_counts)))
+        (depth, fold): (outside[fold], replace(settings, max_depth=depth, trees=max(tree_counts)))
         for depth, fold in product(depths, folds)
     }
     fits = fit_variants(examples, variants)

@@ -5,11 +5,12 @@ the same way.
 """
 
 import math
-from collections.abc import Hashable, Iterator, Mapping
+from collections import ChainMap, defaultdict
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,12 @@ def _missing_as_lowest() -> SQLTransformer:
 
 def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
     """Fit the model on the result of `prepare_examples`, or on a part of it."""
+    return _fit_depths(examples, settings, [settings.max_depth])[0]
+
+
+def _fit_depths(examples: DataFrame, settings: Boosting, depths: Sequence[int]) -> list[Fit]:
+    """One fit per depth. The rows are counted, arranged and binned once for all of them."""
+    spark = examples.sparkSession
     is_usable = F.lit(True) if settings.learn_missing else all_finite(FEATURES)
     checked = with_model_inputs(examples, settings.feature_step).withColumn("usable", is_usable)
     facts = checked.agg(
@@ -122,27 +129,37 @@ def fit_examples(examples: DataFrame, settings: Boosting = Boosting()) -> Fit:
         seed=settings.seed,
     )
     filling = [_missing_as_lowest()] if settings.learn_missing else []
-    stages = [BalanceFeatures(settings.feature_step), *filling, feature_assembler(), classifier]
+    stages = [BalanceFeatures(settings.feature_step), *filling, feature_assembler()]
+    grid = [{classifier.maxDepth: depth} for depth in depths]
     with _in_fixed_layout(usable, facts.distinct_usable) as rows:
-        pipeline = Pipeline(stages=stages).fit(rows)
-    model = export_model(examples.sparkSession, pipeline)
-    return Fit(model, pipeline, settings, facts.offered, facts.left_out, fraud_weight)
+        fitted = classifier.fit(PipelineModel(stages).transform(rows), grid)
+    pipelines = [PipelineModel([*stages, trees]) for trees in fitted]
+    models = side_by_side(spark, lambda pipeline: export_model(spark, pipeline), pipelines)
+    return [
+        Fit(model, pipeline, replace(settings, max_depth=depth), facts.offered, facts.left_out, fraud_weight)
+        for model, pipeline, depth in zip(models, pipelines, depths, strict=True)
+    ]
 
 
 def fit_variants(examples: DataFrame, variants: Mapping[Hashable, tuple[Column, Boosting]]) -> dict[Hashable, Fit]:
     """One fit per variant, which is a filter on the examples and the settings to use.
 
+    Variants that have the same filter object and differ only in depth share their binned rows.
     A small fit leaves most cores idle, so several run at once, but only as many as can be cached.
     """
     spark = examples.sparkSession
     room = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE // max(examples.count(), 1)
+    groups = defaultdict(list)
+    for key, (chosen, settings) in variants.items():
+        groups[id(chosen), replace(settings, max_depth=0)].append(key)
 
-    def fit(key: Hashable) -> Fit:
-        chosen, settings = variants[key]
-        return fit_examples(examples.where(chosen), settings)
+    def fit(keys: list[Hashable]) -> dict[Hashable, Fit]:
+        chosen, settings = variants[keys[0]]
+        depths = [variants[key][1].max_depth for key in keys]
+        return dict(zip(keys, _fit_depths(examples.where(chosen), settings, depths), strict=True))
 
-    fits = side_by_side(spark, fit, variants, threads=max(1, min(room, _MOST_FITS_AT_ONCE)))
-    return dict(zip(variants, fits, strict=True))
+    fits = ChainMap(*side_by_side(spark, fit, groups.values(), threads=max(1, min(room, _MOST_FITS_AT_ONCE))))
+    return {key: fits[key] for key in variants}
 
 
 @contextmanager

@@ -7,18 +7,19 @@ neither the choice of thresholds nor the constructors of a tree, so both are rea
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.histograms import BinnedTree, binned_blocks, children, grow_trees, variance
 from riskloom.schema import FEATURES
+from riskloom.session import side_by_side
 
 # Every task of every pass reports back, so there are only as many as the rows need.
 _BINNED_ROWS_PER_TASK = 500_000
@@ -40,7 +41,19 @@ class BinnedBoosting(GBTClassifier):
             seed=seed,
         )
 
-    def _fit_java(self, dataset: DataFrame) -> JavaObject:
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict]
+    ) -> Iterator[tuple[int, GBTClassificationModel]]:
+        """One model per map. If the maps set nothing but the depth, the rows are binned once for all of them."""
+        if any(param != self.maxDepth for params in paramMaps for param in params):
+            return super().fitMultiple(dataset, paramMaps)
+        return enumerate(self._fit_on_same_bins(dataset, [self.copy(params) for params in paramMaps]))
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        return self._fit_on_same_bins(dataset, [self])[0]
+
+    def _fit_on_same_bins(self, dataset: DataFrame, learners: Sequence[GBTClassifier]) -> list[GBTClassificationModel]:
+        spark = dataset.sparkSession
         self._transfer_params_to_java()
         if self.getMaxIter() < 1:
             raise ValueError("a model needs at least one tree")
@@ -48,12 +61,16 @@ class BinnedBoosting(GBTClassifier):
         tree_weights = [1.0] + [self.getStepSize()] * (self.getMaxIter() - 1)
         columns = [F.col(name).cast("double") for name in (self.getLabelCol(), self.getWeightCol(), *FEATURES)]
         blocks = binned_blocks(dataset.select(columns), thresholds, math.ceil(row_count / _BINNED_ROWS_PER_TASK))
+
+        def grow(learner: GBTClassifier) -> GBTClassificationModel:
+            trees = grow_trees(blocks, max(map(len, thresholds)) + 1, tree_weights, learner.getMaxDepth())
+            return learner._copyValues(self._create_model(self._assemble(spark, trees, tree_weights, thresholds)))
+
         blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            trees = grow_trees(blocks, max(map(len, thresholds)) + 1, tree_weights, self.getMaxDepth())
+            return side_by_side(spark, grow, learners)
         finally:
             blocks.unpersist()
-        return self._assemble(dataset.sparkSession, trees, tree_weights, thresholds)
 
     def _thresholds(self, dataset: DataFrame) -> tuple[list[np.ndarray], int]:
         """MLlib's candidate thresholds for each feature, and the number of rows."""

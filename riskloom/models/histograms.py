@@ -1,15 +1,15 @@
 """Growing boosted trees from histograms of binned rows.
 
 Rows are cached as blocks of arrays, about 20 bytes a row. A level of a tree is one Spark job: tasks add their blocks
-into a histogram per node, these are summed by node, and one small result per node is collected.
+into a histogram per node, these are summed by node, and only each node's best split is collected.
 """
 
 import math
 import operator
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -21,9 +21,12 @@ from riskloom.shipping import ship_package
 
 # Each row's bin by feature, its label as -1 or 1, and its weight.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-# A leaf's position, and its histogram from each task.
-_Partials = tuple[int, list[tuple[int, np.ndarray]]]
+# A leaf's histogram from each task. If one comes from `_PARENT`, the others are the sibling's, to subtract from it.
+_Shares = list[tuple[int, np.ndarray]]
+# A leaf's position, and its shares.
+_Partials = tuple[int, _Shares]
 
+_PARENT = -1
 _BLOCK_SCHEMA = "part bigint, number bigint, bins binary, signs binary, weights binary"
 _BATCHES_PER_BLOCK = 4
 _NODES_PER_PASS = 128
@@ -95,7 +98,8 @@ def grow_trees(blocks: RDD[Block], bin_count: int, tree_weights: Sequence[float]
 
 def _grow_tree(blocks: RDD[Block], bin_count: int, grown: _Grown, max_depth: int) -> BinnedTree:
     tasks = blocks.getNumPartitions()
-    # Large fits keep the histograms of inner nodes. Of two children they then add up only the smaller, and subtract.
+    # Of two children, large fits add up only the smaller, and subtract it from the parent's histogram. Tasks read that
+    # from the shuffle of the parent's pass, so it never leaves the executors.
     kept_levels = min(max_depth - 1, _MOST_KEPT_LEVELS) if tasks > 1 else 0
     tree, growing, from_parent = {0: Node(np.zeros(4), 0.0)}, [0], {}
     while growing:
@@ -104,19 +108,23 @@ def _grow_tree(blocks: RDD[Block], bin_count: int, grown: _Grown, max_depth: int
         sources = {position: _sibling(position) if position in parents else position for position in positions}
         by_node = blocks.mapPartitionsWithIndex(partial(_histograms, grown, tree, sources, bin_count))
         if tasks > 1:
-            by_node = by_node.reduceByKey(operator.add, math.ceil(len(positions) * tasks / _PARTIALS_PER_TASK), int)
-        found = by_node.map(partial(_best_split, tree, parents, kept_levels)).collect()
-        for position, node, sides, histogram in sorted(found):
+            inherited = [earlier.flatMap(partial(_hand_down, set(parents))) for earlier in set(parents.values())]
+            reducers = math.ceil(len(positions) * tasks / _PARTIALS_PER_TASK)
+            by_node = reduce(RDD.union, inherited, by_node).reduceByKey(operator.add, reducers, int)
+        histograms = by_node.mapValues(_added_up)
+        for position, node, sides in sorted(histograms.map(partial(_best_split, tree)).collect()):
             if position == 0:
                 tree[0] = _leaf(node.sums)
             if node.gain > 0 and _depth(position) < max_depth:
                 tree[position] = node
+                # Only leaves are added up, so a sibling in a later pass can no longer subtract this node.
+                from_parent.pop(_sibling(position), None)
                 for child, side in zip(children(position), sides, strict=True):
                     tree[child] = _leaf(side)
                     if _depth(child) < max_depth and abs(variance(side)) >= sys.float_info.epsilon:
                         growing.append(child)
-                        if histogram is not None and 2 * side[3] > node.sums[3]:
-                            from_parent[child] = histogram
+                        if _depth(position) < kept_levels and 2 * side[3] > node.sums[3]:
+                            from_parent[child] = histograms
     return tree
 
 
@@ -199,14 +207,26 @@ def _histograms(
             yield position, [(task, sums[:, :, starts[leaf] : starts[leaf] + bin_count])]
 
 
-def _best_split(tree: BinnedTree, parents: Mapping[int, np.ndarray], kept_levels: int, group: _Partials) -> tuple:
-    """A leaf's position, the first split that lowers its variance most, both sides' sums, and its histogram if kept."""
-    position, partials = group
+def _hand_down(heirs: Container[int], parent: tuple[int, np.ndarray]) -> list[_Partials]:
+    """A node's histogram, addressed to its child among the `heirs`."""
+    position, histogram = parent
+    return [(child, [(_PARENT, histogram)]) for child in children(position) if child in heirs]
+
+
+def _added_up(shares: _Shares) -> np.ndarray:
     # Added in a fixed order, so that rounding settles ties the same way in every run.
-    histogram = sum(share for _, share in sorted(partials))
-    if position in parents:
-        histogram = parents[position] - histogram
+    by_task = dict(sorted(shares))
+    parent = by_task.pop(_PARENT, None)
+    histogram = sum(by_task.values())
+    if parent is not None:
+        histogram = parent - histogram
         histogram[:, histogram[3] == 0] = 0
+    return histogram
+
+
+def _best_split(tree: BinnedTree, leaf: tuple[int, np.ndarray]) -> tuple:
+    """A leaf's position, the first split that lowers its variance most, and both sides' sums."""
+    position, histogram = leaf
     left = histogram.cumsum(axis=2)
     right = left[:, :, -1:] - left
     whole = tree[position].sums if position else left[:, 0, 0] + right[:, 0, 0]
@@ -217,4 +237,4 @@ def _best_split(tree: BinnedTree, parents: Mapping[int, np.ndarray], kept_levels
     feature, last = map(int, np.unravel_index(gains.argmax(), gains.shape))
     node = replace(_leaf(whole), feature=feature, last_left_bin=last, gain=float(gains[feature, last]))
     sides = left[:, feature, last], right[:, feature, last]
-    return position, node, sides, histogram if _depth(position) < kept_levels else None
+    return position, node, sides

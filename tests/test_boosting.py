@@ -2,13 +2,18 @@
 
 import uuid
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
-from riskloom.models.boosting import Boosting, fit_examples, prepare_examples
+from riskloom.jobs.experiments import tune_by_cross_validation
+from riskloom.models.boosting import Boosting, fit_examples, fit_variants, prepare_examples
+from riskloom.models.histograms import binned_blocks
 from riskloom.operators.scoring import score
 from riskloom.schema import MONEY_FIELDS
+from riskloom.sources.registry import ModelRegistry
 
 ROWS = 90_000
 
@@ -24,6 +29,10 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def level_cost(spark, examples):
+    return cost_of_a_level(spark, examples)
+
+
+def cost_of_a_level(spark, examples):
     """What one more level of a tree adds to a fit."""
     context = spark.sparkContext
 
@@ -67,3 +76,41 @@ def test_a_level_reads_a_few_bytes_of_every_row(level_cost):
 def test_a_level_is_reported_by_no_more_tasks_than_its_rows_need(level_cost):
     assert level_cost["tasks"] == 1
     assert level_cost["returned"] < 15_000
+
+
+def test_a_level_of_several_tasks_returns_no_histogram(spark, examples, monkeypatch):
+    monkeypatch.setattr("riskloom.models.classifier._BINNED_ROWS_PER_TASK", ROWS // 2)
+    # A single histogram takes over 80,000 bytes.
+    assert 0 < cost_of_a_level(spark, examples)["returned"] < 30_000
+
+
+def test_a_pass_finds_parents_from_several_earlier_passes(examples, monkeypatch):
+    settings = Boosting(trees=1, max_depth=5)
+    monkeypatch.setattr("riskloom.models.classifier._BINNED_ROWS_PER_TASK", ROWS // 2)
+    level_by_level = fit_examples(examples, settings)
+    monkeypatch.setattr("riskloom.models.histograms._NODES_PER_PASS", 3)
+    assert fit_examples(examples, settings).model == level_by_level.model
+
+
+def test_tuning_bins_once_per_fold_and_once_for_the_winner(spark, examples, monkeypatch, tmp_path):
+    binning = Mock(wraps=binned_blocks)
+    monkeypatch.setattr("riskloom.models.classifier.binned_blocks", binning)
+    registry = ModelRegistry(spark, str(tmp_path))
+    tune_by_cross_validation(examples.drop("copies"), registry, depths=(1, 2, 3), tree_counts=(1,), fold_count=2)
+    assert len(binning.call_args_list) == 2 + 1
+
+
+def test_variants_get_the_fit_that_they_would_get_alone(examples):
+    early, late = F.col("step") < 350, F.col("step") >= 350
+    variants = {
+        "deep": (early, Boosting(trees=2, max_depth=3)),
+        "late": (late, Boosting(trees=2, max_depth=1)),
+        "balanced": (early, Boosting(trees=2, max_depth=1, balance_classes=True)),
+        "shallow": (early, Boosting(trees=2, max_depth=1)),
+    }
+    fits = fit_variants(examples, variants)
+    assert list(fits) == list(variants)
+    for key, (chosen, settings) in variants.items():
+        alone = fit_examples(examples.where(chosen), settings)
+        assert (fits[key].model, fits[key].params()) == (alone.model, alone.params())
+        assert fits[key].pipeline.stages[-1].getMaxDepth() == settings.max_depth
