@@ -14,6 +14,9 @@ from riskloom.workspace import materialize
 
 RECENT_STEPS = 24
 
+_CONTACT = ("nameOrig", "nameDest", "step")
+_IS_CONTACT = "nameOrig IS NOT NULL AND nameDest IS NOT NULL AND step IS NOT NULL"
+
 
 def _past(account: str, steps: int | None = None) -> WindowSpec:
     return Window.partitionBy(account).orderBy("step").rangeBetween(-steps if steps else Window.unboundedPreceding, -1)
@@ -42,9 +45,18 @@ def _senders(rows: DataFrame) -> DataFrame:
     )
 
 
+def _first_contacts(rows: DataFrame) -> DataFrame:
+    """The step at which each sender first paid each of its receivers.
+
+    They are filtered and partitioned as their join needs them, so `_receivers` reads that same shuffle.
+    """
+    earliest = rows.groupBy("nameOrig", "nameDest").agg(F.min("step").alias("step"))
+    return earliest.where(_IS_CONTACT).repartition(*_CONTACT)
+
+
 def _receivers(rows: DataFrame, first_contacts: DataFrame) -> DataFrame:
     """Each sender is new to a receiver exactly once, so the distinct senders are a running sum."""
-    newcomers = first_contacts.selectExpr("nameDest", "first_contact AS step", "1 AS newcomers")
+    newcomers = first_contacts.selectExpr("nameDest", "step", "1 AS newcomers")
     hourly = newcomers.union(rows.selectExpr("nameDest", "step", "0").dropna()).groupBy("nameDest", "step")
     senders = F.zeroifnull(F.sum("newcomers").over(_past("nameDest"))).alias("receiver_senders")
     return hourly.agg(F.sum("newcomers").alias("newcomers")).select("nameDest", "step", senders)
@@ -58,14 +70,14 @@ def account_history(transactions: DataFrame) -> DataFrame:
     """
     columns = ["row_id", F.col("step").cast("bigint"), "nameOrig", "nameDest", "amount"]
     rows = materialize(transactions.select(*columns, "oldbalanceOrg", "newbalanceOrig"), "transactions")
-    pair = ["nameOrig", "nameDest"]
-    first_contacts = rows.dropna(subset=[*pair, "step"]).groupBy(pair).agg(F.min("step").alias("first_contact"))
-    first_contacts = materialize(first_contacts, "first-contacts")
-
-    joined = rows
-    lookups = [_senders(rows), first_contacts, _receivers(rows, first_contacts)]
-    for lookup, key in zip(lookups, (["nameOrig", "step"], pair, ["nameDest", "step"]), strict=True):
-        joined = salted_join(joined, lookup, key, "left", find_hot_keys(rows, key))
+    receiver, sender = ["nameDest", "step"], ["nameOrig", "step"]
+    hot_contacts, hot_receivers, hot_senders = find_hot_keys(rows, _CONTACT, receiver, sender)
+    first_contacts = _first_contacts(rows)
+
+    joined = salted_join(rows, first_contacts.withColumn("is_first", F.lit(True)), _CONTACT, "left", hot_contacts)
+    joined = joined.withColumn("new_receiver", F.when(F.expr(_IS_CONTACT), F.col("is_first").isNotNull()))
+    joined = salted_join(joined.drop("is_first"), _receivers(rows, first_contacts), receiver, "left", hot_receivers)
+    joined = salted_join(joined.drop("nameDest"), _senders(rows), sender, "left", hot_senders)
     return joined.select(
         "row_id",
         "sent_before",
@@ -74,7 +86,7 @@ def account_history(transactions: DataFrame) -> DataFrame:
         "steps_since_last",
         nan_to_null(F.col("oldbalanceOrg") - F.col("last_balance")).alias("balance_jump"),
         "receiver_senders",
-        (F.col("step") == F.col("first_contact")).alias("new_receiver"),
+        "new_receiver",
     )
 
 

@@ -26,22 +26,28 @@ def _pieces(rows: DataFrame, busiest: Iterable[tuple[int, int]], total: int) ->
     return {key: count for key, count in pieces.items() if count > 1}
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def find_hot_keys(rows: DataFrame, on: Sequence[str], *also_on: Sequence[str]) -> dict[int, int] | list[dict[int, int]]:
     """The hashes of the busiest keys, each with the number of pieces that its rows should be cut into.
 
-    This takes one sketching pass over the key columns and does not shuffle the rows.
+    This takes one sketching pass over the key columns and does not shuffle the rows. Given the keys of
+    further joins as `also_on`, the same pass sketches them too, and the result is a list with an entry per join.
     """
-    keys = rows.select(F.xxhash64(*on).alias("key"), F.spark_partition_id().alias("task"))
+    hashes = {f"key_{number}": F.xxhash64(*key) for number, key in enumerate([on, *also_on])}
+    keys = rows.select(*[key.alias(name) for name, key in hashes.items()], F.spark_partition_id().alias("task"))
     if len(rows.inputFiles()) <= _MOST_SKETCHES_PER_MERGE:
-        sketch = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS}, {_SKETCH_SIZE})")
-        return _pieces(rows, *keys.agg(sketch, F.count("*")).first())
-    partial = keys.groupBy(F.col("task") % _MOST_SKETCHES_PER_MERGE).agg(
-        F.expr(f"approx_top_k_accumulate(key, {_SKETCH_SIZE}) AS sketch"), F.count("*").alias("count")
-    )
-    sketch = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_SKETCH_SIZE}), {_MOST_HOT_KEYS})")
-    # Spark cannot combine zero sketches. With a constant group, empty input gives no row instead.
-    merged = partial.groupBy(F.lit("all")).agg(sketch, F.sum("count")).first()
-    return _pieces(rows, *merged[1:]) if merged else {}
+        busiest = [F.expr(f"approx_top_k({name}, {_MOST_HOT_KEYS}, {_SKETCH_SIZE}) AS {name}") for name in hashes]
+        found = keys.agg(*busiest, F.count("*").alias("total")).first()
+    else:
+        sketches = [F.expr(f"approx_top_k_accumulate({name}, {_SKETCH_SIZE}) AS {name}") for name in hashes]
+        partial = keys.groupBy(F.col("task") % _MOST_SKETCHES_PER_MERGE).agg(*sketches, F.count("*").alias("count"))
+        busiest = [
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {_SKETCH_SIZE}), {_MOST_HOT_KEYS}) AS {name}")
+            for name in hashes
+        ]
+        # Spark cannot combine zero sketches. With a constant group, empty input gives no row instead.
+        found = partial.groupBy(F.lit("all")).agg(*busiest, F.sum("count").alias("total")).first()
+    hot = [_pieces(rows, found[name], found.total) if found else {} for name in hashes]
+    return hot if also_on else hot[0]
 
 
 def hot_keys_from_counts(counted: DataFrame, on: Sequence[str], count: str) -> dict[int, int]:

@@ -78,6 +78,17 @@ def test_hot_keys_are_the_same_from_two_levels_of_sketches_and_from_counts(spark
     assert skew.hot_keys_from_counts(rows.groupBy("key").count(), ["key"], "count") == hot
 
 
+@pytest.mark.parametrize("files", [1, 10_000])
+def test_keys_that_are_sketched_together_each_get_their_own_hot_values(spark, monkeypatch, files):
+    rows = spark.range(0, 9_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id % 500) AS a", "id % 2 AS b", "id % 100 AS c")
+    monkeypatch.setattr(type(rows), "inputFiles", lambda _: range(files))
+    keys = ["a"], ["b"], ["b", "c"]
+    together = skew.find_hot_keys(rows, *keys)
+    assert list(map(len, together)) == [1, 2, 0]
+    assert together == [skew.find_hot_keys(rows, key) for key in keys]
+    assert skew.find_hot_keys(rows.limit(0), *keys) == [{}, {}, {}]
+
+
 def test_budgets_put_only_the_ties_that_they_cut_in_order(spark, monkeypatch):
     ordered, running_totals = [], evaluation.running_totals
 
