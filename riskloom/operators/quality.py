Hold one field per task in column_quality_profile

Symptom: Profiling large files spilled to disk.
Evidence: Every task kept the distinct values of all eleven fields in one hash table with a four-column key, 151 MB for an input file of under 9 MB.
Fix: Each money and account field is profiled from a scan of its own column, keyed by file and value alone. Step, type and labels share one scan. Copies still collapse before the shuffle.
Effect: at 1 GB of input CPU 702 -> 436 s, shuffle 0.85 -> 0.90 GB, spill 1.39 -> 0.00 GB, read 0.64 -> 0.68 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 940 -> 202 MB; at 6 GB of input CPU 3610 -> 1538 s, shuffle 4.93 -> 5.42 GB, spill 9.02 -> 0.00 GB, read 3.86 -> 4.10 GB, longest task 64 -> 8 s, peak JVM execution memory of a task 885 -> 772 MB; with hot keys, at 1 GB of input CPU 742 -> 423 s, shuffle 0.83 -> 0.88 GB, spill 1.37 -> 0.00 GB, read 0.63 -> 0.67 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 940 -> 202 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from riskloom.operators.features import BalanceFeatures
 from riskloom.operators.ordering import exact_quantiles, running_maxima, running_totals
 from riskloom.operators.scoring import score
 from riskloom.schema import (
+    ACCOUNT_FIELDS,
     ALL_FIELDS,
     CORE_FIELDS,
     DERIVED_FEATURES,
     ERROR_FEATURES,
     FIELD_TYPES,
     MESSAGE_ID,
+    MONEY_FIELDS,
     UNLABELLED_FIELDS,
 )
 from riskloom.workspace import materialize
@@ -49,29 +52,38 @@ def column_profile(incoming: DataFrame) -> DataFrame:
     """Per file and field: nulls, NaN, the exact number of distinct values and the range.
 
     Give it the rows as stored, because conforming them would turn NaN into null.
+
+    Money and accounts can differ in every row, so each of those fields is profiled in a scan of its own column,
+    and no task holds the values of two of them. Step, type and labels have few values and share a scan.
     """
+    varied = (*MONEY_FIELDS, *ACCOUNT_FIELDS)
+    scans = [[name] for name in varied] + [[name for name in FIELD_TYPES if name not in varied]]
+    return reduce(DataFrame.union, [_profile_fields(incoming, fields) for fields in scans])
+
+
+def _profile_fields(incoming: DataFrame, fields: Sequence[str]) -> DataFrame:
     cells = [
-        F.struct(
+        [
             F.lit(name).alias("column_name"),
-            (F.lit(None) if declared == "string" else F.col(name)).cast("double").alias("number"),
-            (F.col(name) if declared == "string" else F.lit(None)).cast("string").alias("text"),
-        )
-        for name, declared in FIELD_TYPES.items()
+            (F.lit(None) if FIELD_TYPES[name] == "string" else F.col(name)).cast("double").alias("number"),
+            (F.col(name) if FIELD_TYPES[name] == "string" else F.lit(None)).cast("string").alias("text"),
+        ]
+        for name in fields
     ]
-    values = incoming.select("file_name", F.inline(F.array(*cells)))
+    if len(fields) == 1:
+        # The field is named only after counting, which keeps the hash table's keys short.
+        counted = incoming.groupBy("file_name", *fields).count().select("file_name", *cells[0], "count")
+    else:
+        values = incoming.select("file_name", F.inline(F.array(*map(F.struct, cells))))
+        counted = values.groupBy(*values.columns).count()
     number = nan_to_null("number")
-    return (
-        values.groupBy(*values.columns)
-        .count()
-        .groupBy("file_name", "column_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            count_total("count", where=F.isnull("number") & F.isnull("text")).alias("null_count"),
-            count_total("count", where=F.isnan("number")).alias("nan_count"),
-            (F.count(number) + F.count("text")).alias("distinct_values"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-        )
+    return counted.groupBy("file_name", "column_name").agg(
+        F.sum("count").alias("row_count"),
+        count_total("count", where=F.isnull("number") & F.isnull("text")).alias("null_count"),
+        count_total("count", where=F.isnan("number")).alias("nan_count"),
+        (F.count(number) + F.count("text")).alias("distinct_values"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     )
 
 
