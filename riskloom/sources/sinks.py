@@ -9,7 +9,7 @@ import operator
 import sys
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -25,6 +25,9 @@ from riskloom.workspace import runs_in_one_process
 # Beyond this many, ranges are shared. That only makes them wider than they need to be.
 _MOST_RANGES = 64
 
+# Gives a `Layout.surroundings` filter on demand, because finding one takes a pass over the rows.
+Surroundings = Callable[[], Column]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -70,18 +73,24 @@ class AppendOnlyTable(ABC):
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be new."""
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
+    def read_near(self, rows: DataFrame, surroundings: Surroundings | None = None) -> DataFrame:
         """A small part of the table that holds every stored copy of the given rows."""
-        return self.read().where(self.layout.surroundings(rows))
+        return self.read().where(self._is_near(rows, surroundings))
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
+    def unseen(self, rows: DataFrame, surroundings: Surroundings | None = None) -> DataFrame:
         """One copy of each row whose key is not stored yet. Rows with equal keys must be copies."""
         key = list(self.layout.key)
-        return rows.distinct().join(self.read_near(rows).select(key), key, "left_anti")
+        return rows.distinct().join(self.read_near(rows, surroundings).select(key), key, "left_anti")
+
+    def add(self, rows: DataFrame, surroundings: Surroundings | None = None) -> None:
+        """Store the rows that are not there yet. Stored rows stay as they are.
+
+        Tables that each take a part of one batch can share the `surroundings` of that whole batch.
+        """
+        self.append(self.unseen(rows.select(*self.layout.columns), surroundings))
 
-    def add(self, rows: DataFrame) -> None:
-        """Store the rows that are not there yet. Stored rows stay as they are."""
-        self.append(self.unseen(rows.select(*self.layout.columns)))
+    def _is_near(self, rows: DataFrame, surroundings: Surroundings | None) -> Column:
+        return surroundings() if surroundings else self.layout.surroundings(rows)
 
 
 @dataclass(frozen=True)
@@ -108,13 +117,15 @@ class ParquetTable(AppendOnlyTable):
     def read(self) -> DataFrame:
         return self.as_days().read() if self.by_day else files.read_or_empty(self.spark, self.path, self.layout.schema)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
+    def read_near(self, rows: DataFrame, surroundings: Surroundings | None = None) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return self.read()
         if not self.by_day:
-            return super().read_near(rows)
+            return super().read_near(rows, surroundings)
         table = self.as_days()
-        return table.read_days(days_in(rows).intersection(table.days())).where(self.layout.surroundings(rows))
+        days = days_in(rows).intersection(table.days())
+        stored = table.read_days(days)
+        return stored.where(self._is_near(rows, surroundings)) if days else stored
 
     def append(self, rows: DataFrame) -> None:
         rows = rows.select(self.layout.columns)
@@ -163,9 +174,9 @@ class JdbcTable(AppendOnlyTable):
             bounds = self.spark.read.options(**self.options).jdbc(self.url, query).first()
         return self._read_in_slices(*bounds).dropDuplicates(list(self.layout.key))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
+    def read_near(self, rows: DataFrame, surroundings: Surroundings | None = None) -> DataFrame:
         bounds = rows.agg(F.min(self.layout.near[-1]), F.max(self.layout.near[-1])).first() if self.layout.near else ()
-        return self._read_in_slices(*bounds).where(self.layout.surroundings(rows))
+        return self._read_in_slices(*bounds).where(self._is_near(rows, surroundings))
 
     def append(self, rows: DataFrame) -> None:
         rows = rows.select(self.layout.columns)

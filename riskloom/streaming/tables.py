@@ -4,6 +4,8 @@ Like the alert stream they keep no state. Each micro-batch is checked against ju
 stored table in which its repeats could lie.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,8 +62,9 @@ def start_archive(topic: Topic, bronze: AppendOnlyTable, rejects: AppendOnlyTabl
 
     @with_cached_batch
     def store(batch: DataFrame, _: int) -> None:
-        bronze.add(batch.where(is_readable()))
-        rejects.add(batch.where(~is_readable()))
+        surroundings = cache(lambda: ARCHIVE.surroundings(batch))
+        bronze.add(batch.where(is_readable()), surroundings)
+        rejects.add(batch.where(~is_readable()), surroundings)
 
     return run.for_each_batch(keep_corrupt_payloads(parsed), store)
 

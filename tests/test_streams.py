@@ -19,13 +19,13 @@ from riskloom.sources.files import read_or_empty, stream_parquet
 from riskloom.sources.inputs import TABLE_SCHEMAS
 from riskloom.sources.lake import Lake
 from riskloom.sources.registry import UnknownModelError
-from riskloom.sources.sinks import ParquetTable
+from riskloom.sources.sinks import Layout, ParquetTable
 from riskloom.sources.topics import FolderTopic
 from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming import alerts, decisions, incidents, monitors, tables
 from riskloom.streaming.alerts import AlertOutputs, start_alerts
 from riskloom.streaming.runner import StreamRun
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import MODELS, arrow_table, frame, message, odd_tables, theft, transaction
 
 
@@ -117,6 +117,37 @@ def test_the_archive_and_its_rejects_hold_each_message_once(spark, feed, outputs
     assert bronze.read().count() + outputs.rejects.read().count() == odd.messages().distinct().count()
 
 
+def test_the_archive_finds_offset_ranges_once_per_batch_and_only_for_stored_days(spark, feed, outputs, monkeypatch):
+    passes, surroundings = [], Layout.surroundings
+
+    def counting(layout, rows):
+        passes[-1] += 1
+        return surroundings(layout, rows)
+
+    monkeypatch.setattr(Layout, "surroundings", counting)
+    archive = ParquetTable(spark, f"{feed.output}/archive", tables.ARCHIVE)
+    # A day, the next one, and that one again. The broken payload is made up for the test.
+    for offset, minutes in [(0, 0), (2, 24 * 60), (2, 24 * 60)]:
+        passes.append(0)
+        feed.arrive([message(offset, theft(), minutes), message(offset + 1, b"cut off", minutes)])
+        tables.start_archive(feed.topic, archive, outputs.rejects, feed.run).awaitTermination()
+    assert (offsets(archive), offsets(outputs.rejects)) == ([0, 2], [1, 3])
+    assert passes == [0, 0, 1]
+
+
+def test_the_archive_knows_repeats_by_their_id_within_their_own_table_and_day(spark, feed, outputs):
+    # The messages, their missing ids and their reused ones are made up for the test.
+    first = [message(1, theft()), message(2, None), message(None, theft()), message(3, theft(), partition=None)]
+    feed.arrive(first * 2)
+    archive = ParquetTable(spark, f"{feed.output}/archive", tables.ARCHIVE)
+    tables.start_archive(feed.topic, archive, outputs.rejects, feed.run).awaitTermination()
+    for later in ([], first, [message(2, theft()), message(2, b"", minutes=24 * 60)]):
+        feed.arrive(later)
+    tables.start_archive(feed.topic, archive, outputs.rejects, feed.run).awaitTermination()
+    assert_same_rows(archive.read().select(*MESSAGE_ID).collect(), [(0, 1), (0, 2)] + [(0, None), (None, 3)] * 2)
+    assert offsets(outputs.rejects) == [2, 2]
+
+
 def test_the_daily_job_gives_archived_messages_unique_keys(spark, feed, outputs, registry):
     places = [(0, 0), (0, 1), (1, 0), (0, 2**48), (2**15, 0), (-1, 5), (3, -5)]
     feed.arrive([message(offset, theft(step=step), 0, partition) for step, (partition, offset) in enumerate(places)])
